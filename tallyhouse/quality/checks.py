@@ -1,0 +1,77 @@
+"""Uniqueness and not-null checks for any DataFrame. A check returns its violations."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.frames import labelled, union_all
+from tallyhouse.operators.joins import restrict
+
+
+def repeated_values(table: DataFrame, column: str) -> DataFrame:
+    """Each non-null `value` of a column that several rows hold, and their number, `n_records`."""
+    return (
+        table.where(F.col(column).isNotNull())
+        .groupBy(F.col(column).alias("value"))
+        .agg(F.count("*").alias("n_records"))
+        .where(F.col("n_records") > 1)
+    )
+
+
+def null_rows(table: DataFrame, column: str) -> DataFrame:
+    """The rows in which a column is null."""
+    return table.where(F.col(column).isNull())
+
+
+VIOLATIONS = {"unique": repeated_values, "not_null": null_rows}
+
+
+@dataclass(frozen=True)
+class Check:
+    """A declared check: one of `VIOLATIONS` on a column of a named table."""
+
+    table: str
+    column: str
+    kind: str
+
+
+def run_checks(read: Callable[[str], DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """One row per check with its number of violations. `read` gives a table by name."""
+    tables = {name: read(name) for name in {check.table for check in checks}}
+
+    def outcome(check: Check) -> DataFrame:
+        violations = VIOLATIONS[check.kind](tables[check.table], check.column)
+        counted = violations.agg(F.count("*").alias("failures"))
+        return labelled(
+            counted, table_name=check.table, column_name=check.column, check_name=check.kind
+        )
+
+    return union_all(map(outcome, checks)).withColumn("passed", F.col("failures") == 0)
+
+
+def key_profile(table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row that tells how well the `key` columns identify a table's rows."""
+    values = table.groupBy(*key).agg(F.count("*").alias("_rows"))
+    incomplete = reduce(or_, [F.col(name).isNull() for name in key])
+
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(rows), F.lit(0))
+
+    profile = values.agg(
+        total(F.col("_rows")).alias("total_rows"),
+        total(F.when(incomplete, F.col("_rows"))).alias("null_rows"),
+        F.count_if(~incomplete & (F.col("_rows") > 1)).alias("repeated_values"),
+        total(F.when(~incomplete, F.col("_rows") - 1)).alias("surplus_rows"),
+    )
+    return profile.withColumn("passed", F.col("null_rows") + F.col("repeated_values") == 0)
+
+
+def key_violations(table: DataFrame, column: str) -> DataFrame:
+    """The whole rows whose key is null or shared with another row."""
+    values = table.groupBy(column).agg(F.count("*").alias("_rows"))
+    offending = values.where(F.col(column).isNull() | (F.col("_rows") > 1))
+    return restrict(table, offending.select(column))

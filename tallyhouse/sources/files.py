@@ -1,0 +1,89 @@
+"""Small file operations on whatever file system Spark is configured to reach."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+
+
+class Folder:
+    """A local, HDFS or object-store folder. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        root = self._path_class(str(path))
+        self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._fs.makeQualified(root).toString().rstrip("/")
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def exists(self, name: str) -> bool:
+        """Whether a file or folder of that name exists."""
+        return self._fs.exists(self._resolve(name))
+
+    def is_file(self, name: str) -> bool:
+        """Whether an existing name is a file and not a folder."""
+        return self._fs.getFileStatus(self._resolve(name)).isFile()
+
+    def children(self, name: str = "") -> list[str]:
+        """The names directly inside a subfolder; none if it doesn't exist."""
+        if not self.exists(name):
+            return []
+        return sorted(item.getPath().getName() for item in self._fs.listStatus(self._resolve(name)))
+
+    def size(self, name: str) -> int:
+        """The bytes of all files at or below a name."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
+    def make_folder(self, name: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._fs.mkdirs(self._resolve(name))
+
+    def make_temporary_folder(self, label: str) -> str:
+        """Create a subfolder with a new name, which is removed when the application ends."""
+        name = f"{label}-{uuid4().hex}"
+        self.make_folder(name)
+        self._fs.deleteOnExit(self._resolve(name))
+        return self / name
+
+    def read_text(self, name: str) -> str:
+        """The content of a small text file."""
+        stream = self._fs.open(self._resolve(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small text file that appears whole or not at all, and replaces nothing."""
+        draft = self._resolve(f"{name}.{uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self.exists(name) or not self._fs.rename(draft, self._resolve(name)):
+            self._fs.delete(draft, False)
+            raise FileExistsError(self / name)
+
+    def _resolve(self, name: str):
+        return self._path_class(self / name)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that every executor can reach, and that lasts until the application ends.
+
+    It lies in the shared folder that `spark.checkpoint.dir` names. Only a local session may leave
+    that unset, and then gets a temporary folder of its own.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+        shared = context.getCheckpointDir()
+    return Folder(spark, shared).make_temporary_folder(f"tallyhouse-{label}")
