@@ -154,13 +154,14 @@ def _loop_totals(nodes: DataFrame, totals: DataFrame, measures: Sequence[str]) -
         .agg(*_combined(measures))
         .withColumn("reach", F.col("height") + F.col("position"))
     )
-    sliced = in_slices(hanging, ["loop"], ["position"])
-    loops = sliced.groupBy("loop").agg(
+    hanging = materialize(hanging)
+    sliced = in_slices(hanging.drop(*measures), ["loop"], ["position"])
+    loops = hanging.groupBy("loop").agg(
         *(F.sum(name).alias(name) for name in measures),
         F.count("*").alias("length"),
         F.max("reach").alias("longest_reach"),
     )
-    ranked = with_earlier_maximum(sliced.drop(*measures), ["loop"], ["position"], "reach")
+    ranked = with_earlier_maximum(sliced, ["loop"], ["position"], "reach")
     around = F.col("earlier_maximum") + F.col("length")
     height = F.greatest("longest_reach", around) - F.col("position")
     return lookup_join(ranked, loops, ["loop"]).select("id", *measures, height.alias("height"))

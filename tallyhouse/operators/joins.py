@@ -1,19 +1,11 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 1_000_000
-
-# A key just at the threshold is expected this often in the sample that looks for hot keys.
-SAMPLED_ROWS_PER_HOT_KEY = 200
-# Only the largest keys are salted. Any other holds under a 2,000th of the rows, and joins as is.
-MOST_SALTED_KEYS = 2_000
-LEAST_BYTES_PER_ROW = 8
+from tallyhouse.operators.skew import find_hot_keys
 
 SALT = "_salt"
 
@@ -34,12 +26,10 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
     key = list(key)
-    fingerprint = F.xxhash64(*key)
-    hot, pieces = _hot_keys(rows, fingerprint)
-    if hot:
-        # Equal keys have equal fingerprints only if they are of one type.
+    if hot := find_hot_keys(rows, key):
+        # Hot keys are recognised by their hash, which differs between types.
         lookup = lookup.withColumns({c: F.col(c).cast(rows.schema[c].dataType) for c in key})
-        spread = F.when(fingerprint.isin(hot), pieces).otherwise(1)
+        spread = F.when(hot.condition, hot.tasks).otherwise(1)
         # Unlike a random number, the partition id is the same when a lost task is run again.
         rows = rows.withColumn(SALT, F.spark_partition_id() % spread)
         lookup = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
@@ -54,25 +44,3 @@ def lookup_join(
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that have one of the distinct `keys`. Null is a key like any other."""
     return lookup_join(rows, keys, keys.columns, "left_semi", match_nulls=True)
-
-
-def _hot_keys(rows: DataFrame, fingerprint: Column) -> tuple[list[int], int]:
-    """The fingerprints of keys with too many rows for one task, and the tasks the largest needs."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if _estimated_bytes(rows) < limit * LEAST_BYTES_PER_ROW:
-        return [], 1
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / limit)
-    largest = (
-        rows.sample(fraction, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
-        .agg((F.count("*") / (fraction * limit)).alias("tasks"))
-        .where(F.col("tasks") > 1)
-        .orderBy(F.desc("tasks"))
-        .take(MOST_SALTED_KEYS)
-    )
-    return [key.fingerprint for key in largest], math.ceil(largest[0].tasks) if largest else 1
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimiser's size estimate. PySpark has no public accessor for it."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -3,6 +3,7 @@
 A plain window sorts each group in a single task. Here `in_slices` first cuts the ordered rows
 into slices of about equal size, splitting a large group among as many as it needs. Windows then
 run inside a slice, and one summary row per group and slice carries what the next slice needs.
+Where no group is that large, nothing is cut and the plain window does the work.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,18 +12,21 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import materialize
+from tallyhouse.operators.skew import find_hot_keys
 
 SLICE = "_slice"
 _CARRIED = "_carried"
 
 
 def in_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """`rows` with a `SLICE` number that never falls along `order` within a group.
+    """`rows` with a `SLICE` number that never falls along `order`, if some group needs one.
 
-    The result is stored, because Spark samples the cuts, and two computations could differ.
+    With no `group` columns all rows are one sequence, which is always sliced. Sliced rows are
+    stored, because Spark samples the cuts, and two computations could differ.
     """
-    ranged = rows.repartitionByRange(*group, *order)
-    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+    if group and not find_hot_keys(rows, group):
+        return rows
+    return _cut(rows, [*group, *order])
 
 
 def with_previous(
@@ -73,13 +77,15 @@ def exact_median(rows: DataFrame, group: Sequence[str], column: str) -> DataFram
     """Each group's `median` of non-null values; an even count takes the mean of the middle two.
 
     Spark's own `median` holds all of a group's distinct values in one task's memory. That suits
-    whole days, but not ratios. Here counts per slice show which slices hold the middle, and only
-    those are ranked.
+    whole days, but not the ratios of a huge group. If there is one, counts per slice show which
+    slices hold the middle, and only those are ranked.
     """
-    counts = rows.where(F.col(column).isNotNull()).groupBy(*group, column).count()
+    rows = rows.where(F.col(column).isNotNull())
+    if not find_hot_keys(rows, group):
+        return rows.groupBy(*group).agg(F.median(column).alias("median"))
     # As a struct, a null group is an ordinary join key.
-    counts = counts.select(F.struct(*group).alias("group"), column, "count")
-    sliced = in_slices(counts, ["group"], [column])
+    counts = rows.groupBy(F.struct(*group).alias("group"), column).count()
+    sliced = _cut(counts, ["group", column])
 
     def holds_middle(last_rank: str, size: str) -> Column:
         first_rank = F.col(last_rank) - F.col(size) + 1
@@ -104,6 +110,10 @@ def exact_median(rows: DataFrame, group: Sequence[str], column: str) -> DataFram
     )
 
 
+def _cut(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+
+
 def _scan(
     sliced: DataFrame,
     name: str,
@@ -118,6 +128,9 @@ def _scan(
     `summary` reduces a group's rows in one slice to a single value. Looking back over these gives
     a row to put in front of each slice, which stands in for all the slices before it.
     """
+    if SLICE not in sliced.columns:
+        whole_group = Window.partitionBy(*group).orderBy(*map(direction, order))
+        return sliced.withColumn(name, look_back(whole_group))
     across_slices = Window.partitionBy(*group).orderBy(direction(SLICE))
     carried = (
         sliced.groupBy(*group, SLICE)

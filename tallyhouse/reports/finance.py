@@ -81,9 +81,12 @@ def correlate_with_lags(months: DataFrame, longest_lag: int) -> DataFrame:
         # A variance in doubles can miss zero by a hair; the extremes tell a constant exactly.
         return F.when(F.min(column) < F.max(column), F.stddev_pop(column))
 
+    # Shifting changes neither result, and keeps small differences of huge totals in the doubles.
+    shifted = F.col("revenue") - F.min("revenue").over(Window.partitionBy("lag_months"))
     covariance = F.covar_pop("rating", "revenue")
     fits = (
         pairs.dropna()
+        .withColumn("revenue", shifted)
         .groupBy("lag_months")
         .agg(
             F.count("*").alias("month_pairs"),

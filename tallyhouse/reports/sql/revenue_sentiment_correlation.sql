@@ -5,10 +5,12 @@ WITH months AS (
     FROM revenue_vs_sentiment
 ), pairs AS (
     SELECT date_diff('month', rated.month, earned.month) AS lag_months,
-           rated.monthly_avg_rating AS rating, earned.monthly_revenue AS revenue
+           rated.monthly_avg_rating AS rating,
+           earned.monthly_revenue - min(earned.monthly_revenue) OVER (PARTITION BY lag_months)
+               AS revenue
     FROM months rated
     JOIN months earned ON earned.month BETWEEN rated.month AND rated.month + INTERVAL 3 MONTH
-    WHERE rating IS NOT NULL AND revenue IS NOT NULL
+    WHERE rating IS NOT NULL AND earned.monthly_revenue IS NOT NULL
 )
 SELECT lags.lag_months::INTEGER AS lag_months, count(rating) AS month_pairs,
        CASE WHEN count(DISTINCT rating) > 1 AND count(DISTINCT revenue) > 1
