@@ -3,11 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import ColumnOrName, as_column
+from tallyhouse.functions import ColumnOrName
 
 # A session id is 24 hexadecimal digits, and the first 8 are its sign-in time.
-TIMED_SESSION_ID = r"\A[0-9a-fA-F]{24}\z"
-SESSION_TIME_DIGITS = 8
+SESSION_ID_DIGITS, SESSION_TIME_DIGITS = 24, 8
 
 # A word of any script, with its inner hyphens and apostrophes, or a single symbol such as an emoji.
 WORD = r"[\p{L}\p{N}](?:[\p{L}\p{M}\p{N}'-]*[\p{L}\p{M}\p{N}])?|\p{So}"
@@ -18,11 +17,15 @@ def blank_to_null(text: ColumnOrName) -> Column:
     return F.nullif(F.trim(text), F.lit(""))
 
 
+def holds_sign_in_time(session_id: ColumnOrName) -> Column:
+    """Whether a session id has the form that holds a sign-in time."""
+    # `unhex` gives null for anything but hexadecimal digits, and is much faster than a pattern.
+    return (F.octet_length(session_id) == SESSION_ID_DIGITS) & F.unhex(session_id).isNotNull()
+
+
 def sign_in_seconds(session_id: ColumnOrName) -> Column:
-    """The sign-in time inside a session id, in seconds since 1970; null for ids of other forms."""
-    session_id = as_column(session_id)
-    seconds = F.conv(F.substring(session_id, 1, SESSION_TIME_DIGITS), 16, 10).try_cast("bigint")
-    return F.when(session_id.rlike(TIMED_SESSION_ID), seconds)
+    """The time in an id that `holds_sign_in_time`, in seconds since 1970."""
+    return F.conv(F.substring(session_id, 1, SESSION_TIME_DIGITS), 16, 10).try_cast("bigint")
 
 
 def words(text: ColumnOrName) -> Column:

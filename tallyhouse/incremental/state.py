@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import restrict
-from tallyhouse.operators.versions import unseen, winning_changes
+from tallyhouse.operators.versions import is_live, unseen, winning_changes
 from tallyhouse.sources.warehouse import Transaction
 
 
@@ -20,8 +20,9 @@ def take_in(
     """Upsert the changes that beat a table's stored versions, and return them as stored.
 
     The table keeps tombstones and `_seq`, so that a late or repeated delivery loses. The returned
-    rows tell in `replaced` what the `remember` columns held before.
+    rows tell in `replaced` what the `remember` columns held before, and whether that was live.
     """
+    remember = [*remember, "_deleted"] if remember else []
     return tx.upsert(table, winning_changes(tx.read(table), changes, key, remember), key)
 
 
@@ -31,8 +32,9 @@ def replaced_versions(taken_in: DataFrame) -> DataFrame:
 
 
 def touched(taken_in: DataFrame, column: str) -> DataFrame:
-    """The distinct values, null included, that a column held before or after `take_in`."""
-    return taken_in.select(column).union(replaced_versions(taken_in).select(column)).distinct()
+    """The distinct values, null included, that a column of live rows held before or holds now."""
+    before = replaced_versions(taken_in).where(is_live()).select(column)
+    return taken_in.where(is_live()).select(column).union(before).distinct()
 
 
 def append_unseen(tx: Transaction, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:

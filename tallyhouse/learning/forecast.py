@@ -6,13 +6,12 @@ its trend, the season and the latest mean ratings, by one small regression per m
 unit's level is the mean of its distance from the climate, with recent months weighing most.
 
 All work per line and per unit is done by Spark. Only the company-wide series, at most
-`HISTORY_MONTHS` rows, is fitted locally.
+`HISTORY_MONTHS` values per forecast, is fitted locally. Months are given by `month_number`, and a
+forecast's origin is the last month that it knows of.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from datetime import date
-from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,11 +24,13 @@ from tallyhouse.functions.rules import is_valid_rating
 from tallyhouse.operators.frames import materialize
 from tallyhouse.operators.versions import is_live
 from tallyhouse.reports.finance import latest_copies
+from tallyhouse.session import concurrently
 from tallyhouse.sources.reader import read_sources
 from tallyhouse.sources.schemas import FEEDBACK, FINANCIAL_LINES
 from tallyhouse.staging.financials import countable_lines
 
 HORIZON_MONTHS = 3
+BACKTEST_ORIGINS = 12
 HISTORY_MONTHS = 60
 SENTIMENT_MONTHS = 3
 LEVEL_HALF_LIFE_MONTHS = 12
@@ -45,15 +46,6 @@ PRIOR_LOG_DEVIATION = 0.3
 INTERVAL_WIDTH = 1.2816
 
 
-@dataclass(frozen=True)
-class Outlook:
-    """The climate that is expected some months ahead, and the variance of its error."""
-
-    months_ahead: int
-    climate: float
-    variance: float
-
-
 def unit_history(raw_lines: DataFrame, run_date: date) -> DataFrame:
     """Each unit's revenue per month before that of `run_date`, without re-uploaded copies.
 
@@ -79,114 +71,86 @@ def monthly_ratings(raw_feedback: DataFrame, run_date: date) -> dict[int, float]
     return dict(rated.groupBy(month_number("feedback_date")).avg("rating").collect())
 
 
-def measure_climate(history: DataFrame) -> dict[int, float]:
-    """For each closed month, the median unit's log distance from its own median month."""
-    months = (
-        _with_logs(history)
-        .withColumn("distance", F.col("log_revenue") - _unit_median("log_revenue"))
-        .groupBy("month")
-        .agg(F.median(F.round("distance", 3)).alias("climate"), F.count("*").alias("units"))
-        .collect()
-    )
-    fullest = max((month.units for month in months), default=0)
-    return {m.month: m.climate for m in months if m.units >= LEAST_COVERAGE * fullest}
+def closed_months(history: DataFrame) -> list[int]:
+    """The months that enough units have reported, in order. A few misdated lines close none."""
+    units = dict(history.groupBy("month").count().collect())
+    return sorted(month for month in units if units[month] >= LEAST_COVERAGE * max(units.values()))
 
 
 def project_climate(
-    climate: Mapping[int, float], ratings: Mapping[int, float], months_ahead: int
-) -> Outlook:
-    """Regress the climate on what was known `months_ahead` earlier, and apply that to its end."""
-    origin, months = max(climate), sorted(climate)
-    known = {month: rating for month, rating in ratings.items() if month <= origin}
-    usual = np.mean(sorted(known.values())) if known else 0.0
+    climate: Mapping[int, float], ratings: Mapping[int, float], origin: int, months_ahead: int
+) -> tuple[float, float]:
+    """The climate expected some months after `origin`, and the variance of its error.
+
+    Each past month is regressed on what was known as many months before it.
+    """
+    known = {month: rating for month, rating in sorted(ratings.items()) if month <= origin}
+    usual = np.mean(list(known.values())) if known else 0.0
 
     def predictors(month: int) -> list[float]:
         angle = 2 * np.pi * (month % 12) / 12
         mood = [known.get(month - months_ahead - lag, usual) for lag in range(SENTIMENT_MONTHS)]
         return [(month - origin) / 12, np.sin(angle), np.cos(angle), *mood]
 
-    inputs = np.array([predictors(month) for month in months])
-    outputs = np.array([climate[month] for month in months])
+    inputs = np.array([predictors(month) for month in sorted(climate)])
+    outputs = np.array([climate[month] for month in sorted(climate)])
     centred = inputs - inputs.mean(axis=0)
     penalty = RIDGE_PENALTY * np.eye(inputs.shape[1])
     weights = np.linalg.solve(centred.T @ centred + penalty, centred.T @ outputs)
     expected = outputs.mean() + (predictors(origin + months_ahead) - inputs.mean(axis=0)) @ weights
-    return Outlook(months_ahead, float(expected), float(np.var(outputs - centred @ weights)))
+    return float(expected), float(np.var(outputs - centred @ weights))
 
 
 def forecast_units(
-    history: DataFrame, climate: Mapping[int, float], ratings: Mapping[int, float], horizon: int
+    history: DataFrame, ratings: Mapping[int, float], origins: Sequence[int], horizon: int
 ) -> DataFrame:
-    """Each unit's typical revenue and its 80% interval in the months after the climate's last.
+    """From each origin: every unit's typical revenue in the next months, and its 80% interval.
 
-    Only the months of `climate` are used, and only units that earned something in one of them.
+    A forecast uses nothing after its origin. Months without positive revenue are passed over.
     """
-    if not climate:
-        history, climate = history.where(F.lit(False)), {0: 0.0}
-    origin = max(climate)
-    climate_of = F.create_map(*map(F.lit, chain.from_iterable(climate.items())))
-    usual = _unit_median("level")
-    bounded = F.least(
-        F.greatest("level", usual - LARGEST_LOG_DEVIATION), usual + LARGEST_LOG_DEVIATION
+    known = (
+        history.withColumn("origin", F.explode(F.lit(list(origins)).cast("array<bigint>")))
+        .where((F.col("month") <= F.col("origin")) & (F.col("revenue") > 0))
+        .withColumn("log_revenue", F.log("revenue"))
     )
-    weight = F.pow(0.5, (origin - F.col("month")) / LEVEL_HALF_LIFE_MONTHS)
-    squares = F.var_pop("level") * F.count("*") + PRIOR_LOG_DEVIATION**2
-    units = (
-        _with_logs(history)
-        .where(F.col("month").isin(list(climate)))
-        .withColumn("level", F.col("log_revenue") - climate_of[F.col("month").cast("int")])
-        .withColumn("level", bounded)
-        .groupBy("business_unit")
-        .agg(
-            (F.sum(weight * F.col("level")) / F.sum(weight)).alias("level"),
-            (squares / F.count("*")).alias("own_variance"),
-            F.count("*").alias("history_months"),
-        )
+    # Rounding leaves a bounded number of distinct values for the median over all units to hold.
+    distance = F.round(F.col("log_revenue") - _unit_median("log_revenue"), 3)
+    climate = materialize(
+        known.withColumn("distance", distance)
+        .groupBy("origin", "month")
+        .agg(F.median("distance").alias("climate"))
     )
-    outlooks = [project_climate(climate, ratings, ahead) for ahead in range(1, horizon + 1)]
-    rows = [F.struct(*(F.lit(v).alias(k) for k, v in vars(one).items())) for one in outlooks]
-    centre = F.col("level") + F.col("climate")
+    outlooks = _outlooks(climate, ratings, horizon)
+    centre = F.col("level") + F.col("expected")
     margin = INTERVAL_WIDTH * F.sqrt(F.col("own_variance") + F.col("variance"))
-    return units.select("*", F.inline(F.array(*rows))).select(
-        "business_unit",
-        month_label(month_start(origin + F.col("months_ahead"))).alias("fiscal_month"),
-        "months_ahead",
-        F.round(F.exp(centre), 2).alias("forecast_revenue"),
-        F.round(F.exp(centre - margin), 2).alias("low_revenue"),
-        F.round(F.exp(centre + margin), 2).alias("high_revenue"),
-        "history_months",
+    units = _unit_levels(known.join(climate, ["origin", "month"])).join(outlooks, "origin")
+    return units.withColumns(
+        {
+            "month": F.col("origin") + F.col("months_ahead"),
+            "forecast_revenue": F.round(F.exp(centre), 2),
+            "low_revenue": F.round(F.exp(centre - margin), 2),
+            "high_revenue": F.round(F.exp(centre + margin), 2),
+        }
     )
 
 
-def backtest_units(history: DataFrame, ratings: Mapping[int, float], horizon: int) -> DataFrame:
-    """Forecast the last closed months from those before them, and score that per month ahead.
+def score_forecasts(forecasts: DataFrame, history: DataFrame) -> DataFrame:
+    """Per month ahead: absolute errors as a share of the actual revenue, and interval coverage.
 
-    The errors are absolute ones as a share of the actual revenue. The naive forecast, for
-    comparison, repeats each unit's last known month.
+    The naive forecast, for comparison, repeats each unit's last known month.
     """
-    climate = measure_climate(history)
-    origin = max(climate, default=0) - horizon
-    known = {month: value for month, value in climate.items() if month <= origin}
-    label = month_label(month_start("month")).alias("fiscal_month")
-    last_known = (
-        history.where(F.col("month") <= origin)
-        .groupBy("business_unit")
-        .agg(F.max_by("revenue", "month").alias("naive_revenue"))
-    )
 
     def error_pct(forecast: str) -> Column:
         return percent(F.sum(F.abs(F.col(forecast) - F.col("revenue"))), F.sum(F.abs("revenue")))
 
     covered = F.col("revenue").between(F.col("low_revenue"), F.col("high_revenue"))
     return (
-        forecast_units(history, known, ratings, horizon)
-        .join(last_known, "business_unit")
-        .join(history.select("business_unit", label, "revenue"), ["business_unit", "fiscal_month"])
-        .groupBy("fiscal_month", "months_ahead")
+        forecasts.join(history, ["business_unit", "month"])
+        .groupBy("months_ahead")
         .agg(
-            F.count("*").alias("units"),
+            F.count("*").alias("forecasts"),
             error_pct("forecast_revenue").alias("forecast_error_pct"),
-            error_pct("naive_revenue").alias("naive_error_pct"),
+            error_pct("last_revenue").alias("naive_error_pct"),
             percent(F.count_if(covered), F.count("*")).alias("interval_coverage_pct"),
         )
     )
@@ -196,27 +160,74 @@ def revenue_forecast(
     spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, horizon: int = HORIZON_MONTHS
 ) -> DataFrame:
     """Each business unit's expected revenue in the months after the last closed one."""
-    lines, feedback = read_sources(spark, source_dir, FINANCIAL_LINES, FEEDBACK)
-    history, ratings = unit_history(lines, run_date), monthly_ratings(feedback, run_date)
-    return forecast_units(history, measure_climate(history), ratings, horizon)
+    history, months, ratings = _closed_history(spark, source_dir, run_date)
+    return forecast_units(history, ratings, months[-1:], horizon).select(
+        "business_unit",
+        month_label(month_start("month")).alias("fiscal_month"),
+        "months_ahead",
+        "forecast_revenue",
+        "low_revenue",
+        "high_revenue",
+        "history_months",
+    )
 
 
 def revenue_forecast_backtest(
     spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, horizon: int = HORIZON_MONTHS
 ) -> DataFrame:
-    """How far off the revenue forecast would have been for the last closed months."""
+    """How far off the revenue forecast would have been, had it been run monthly for a year."""
+    history, months, ratings = _closed_history(spark, source_dir, run_date)
+    origins = months[:-horizon][-BACKTEST_ORIGINS:]
+    return score_forecasts(forecast_units(history, ratings, origins, horizon), history)
+
+
+def _closed_history(
+    spark: SparkSession, source_dir: str, run_date: date
+) -> tuple[DataFrame, list[int], dict[int, float]]:
     lines, feedback = read_sources(spark, source_dir, FINANCIAL_LINES, FEEDBACK)
-    history, ratings = unit_history(lines, run_date), monthly_ratings(feedback, run_date)
-    return backtest_units(history, ratings, horizon)
+    history, ratings = concurrently(
+        spark, lambda: unit_history(lines, run_date), lambda: monthly_ratings(feedback, run_date)
+    )
+    months = closed_months(history)
+    return history.where(F.col("month").isin(months)), months, ratings
 
 
-def _in_history(day: str, run_date: date) -> Column:
-    return (month_number(F.lit(run_date)) - month_number(day)).between(1, HISTORY_MONTHS)
+def _outlooks(climate: DataFrame, ratings: Mapping[int, float], horizon: int) -> DataFrame:
+    series: dict[int, dict[int, float]] = {}
+    for origin, month, value in climate.collect():
+        series.setdefault(origin, {})[month] = value
+    rows = [
+        (origin, ahead, *project_climate(series[origin], ratings, origin, ahead))
+        for origin in series
+        for ahead in range(1, horizon + 1)
+    ]
+    schema = "array<struct<origin bigint, months_ahead int, expected double, variance double>>"
+    literals = F.array(*(F.struct(*map(F.lit, row)) for row in rows)).cast(schema)
+    return climate.sparkSession.tvf.inline(literals)
 
 
-def _with_logs(history: DataFrame) -> DataFrame:
-    return history.where(F.col("revenue") > 0).withColumn("log_revenue", F.log("revenue"))
+def _unit_levels(known: DataFrame) -> DataFrame:
+    usual = _unit_median("level")
+    bounded = F.least(
+        F.greatest("level", usual - LARGEST_LOG_DEVIATION), usual + LARGEST_LOG_DEVIATION
+    )
+    weight = F.pow(0.5, (F.col("origin") - F.col("month")) / LEVEL_HALF_LIFE_MONTHS)
+    return (
+        known.withColumn("level", F.col("log_revenue") - F.col("climate"))
+        .withColumn("level", bounded)
+        .groupBy("business_unit", "origin")
+        .agg(
+            (F.sum(weight * F.col("level")) / F.sum(weight)).alias("level"),
+            (F.var_pop("level") + PRIOR_LOG_DEVIATION**2 / F.count("*")).alias("own_variance"),
+            F.count("*").alias("history_months"),
+            F.max_by("revenue", "month").alias("last_revenue"),
+        )
+    )
+
+
+def _in_history(day: str, run_date: date) -> Column:
+    return (month_number(F.lit(run_date)) - month_number(day)).between(1, HISTORY_MONTHS)
 
 
 def _unit_median(column: str) -> Column:
-    return F.median(column).over(Window.partitionBy("business_unit"))
+    return F.median(column).over(Window.partitionBy("business_unit", "origin"))

@@ -35,13 +35,13 @@ def describe_active_accounts(
 
     `signals` describes only what they did before that day; `lapsed` is what they did next.
     """
-    days_ago = days_between("signed_in_at", instant(day))
+    days_ago = F.col("days_ago")
     activity = (
         sign_ins(sessions)
-        .where(days_ago.between(1 - ACTIVE_DAYS, max(ACTIVE_DAYS, *LOOK_BACK_DAYS)))
+        .withColumn("days_ago", days_between("signed_in_at", instant(day)))
         .groupBy(F.col("user_id").alias("account_id"))
         .agg(
-            (F.count_if(days_ago <= 0) == 0).alias("lapsed"),
+            (F.count_if(days_ago.between(1 - ACTIVE_DAYS, 0)) == 0).alias("lapsed"),
             F.min(F.when(days_ago > 0, days_ago)).alias("idle_days"),
             *(F.count_if(days_ago.between(1, n)).alias(f"sign_ins_{n}d") for n in LOOK_BACK_DAYS),
         )

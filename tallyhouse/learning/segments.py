@@ -18,14 +18,14 @@ def segment_customers(customers: DataFrame, segments: int = SEGMENTS) -> DataFra
     The coordinates are the mean rating and the logarithms of the two counts, each standardised.
     Many accounts coincide, so the iterations run over distinct points, weighted by their accounts.
     """
-    rated = customers.where(F.col("avg_rating").isNotNull()).select("account_id", *MEASURES)
-    rated, counts = materialize_counting(rated, accounts=F.lit(True))
-    if not counts["accounts"]:
+    rated = materialize(customers.dropna(subset="avg_rating").select("account_id", *MEASURES))
+    points, counts = materialize_counting(rated.groupBy(*MEASURES).count(), points=F.lit(True))
+    if counts["points"] < 2:
         return rated.withColumn("segment", F.lit(0))
     coordinates = [F.col(MEASURES[0]), *map(F.log1p, MEASURES[1:])]
     features = array_to_vector(F.array(*_standardised(rated, coordinates)))
-    points = materialize(rated.groupBy(*MEASURES).count()).withColumn("features", features)
-    model = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.005, seed=1).fit(points)
+    k_means = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.005, seed=1)
+    model = k_means.fit(points.withColumn("features", features))
     ratings = [centre[0] for centre in model.clusterCenters()]
     by_rating = sorted(range(len(ratings)), key=ratings.__getitem__)
     segment = (F.array_position(F.lit(by_rating), F.col("prediction")) - 1).cast("int")

@@ -1,114 +1,138 @@
 """Discover what each product's unhappy customers keep saying.
 
 No list of topics is given. Words that mostly occur next to each other are joined into phrases,
-such as "import wizard" or "keeps crashing". A phrase is a theme of a product if it is markedly
-more common in the product's negative comments than in satisfied customers' comments at large,
-which rules out greetings and filler.
+such as "import wizard" or "keeps crashing". A phrase is a theme of a product if it is too common
+in the product's negative comments to be chance, going by how often satisfied customers use it.
+That rules out greetings and filler. People repeat themselves, so each distinct clause is taken
+apart only once.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import percent
 from tallyhouse.functions.rules import NEGATIVE, POSITIVE
 from tallyhouse.functions.text import words
-from tallyhouse.operators.frames import materialize, materialize_counting
+from tallyhouse.operators.frames import materialize
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.catalog import compute_table
 
 THEMES_PER_PRODUCT = 5
 
-# Where a clause ends. Runs that mix letters and digits, such as pasted tokens, end one too.
-CLAUSE_END = r"[.!?,;:()\n\p{So}]+"
+# Clauses end at punctuation and emoji. Long unbroken runs, such as pasted tokens, are cut out.
+CLAUSE_END = r"[a-z0-9_.-]{20,}|[.!?,;:()\n\t\p{So}]+"
 
 # English words that carry no topic, and those that belong to the word after them.
 STOP_WORDS = (
     "a an and are as be but by for from has have i in is it its me my of on or so that the their "
     "they this was we were with you your"
 ).split()
-NEGATIONS = ("no", "not", "never", "cannot", "can't", "don't", "doesn't", "isn't", "won't")
+NEGATIONS = "can't cannot doesn't don't isn't never no not won't".split()
 
 # Two words are joined if their pair's count is this share of the geometric mean of their own.
 LEAST_COHESION = 0.4
 LEAST_MENTIONS = 2
-LEAST_LIFT = 2.0
+# The log-likelihood ratio that chance alone exceeds about once in a hundred times.
+LEAST_EVIDENCE = 3.3
+# Any phrase is taken to occur once in so many more positive comments than there are.
+PRIOR_COMMENTS = 100
 
 
-def split_into_words(comments: DataFrame) -> DataFrame:
-    """One row per word of each `comment`: its place, and the word `before` it in its clause."""
-    others = [name for name in comments.columns if name != "comment"]
-    clauses = comments.select(*others, F.posexplode(F.split("comment", CLAUSE_END)))
-    clauses = clauses.select(*others, F.col("pos").alias("clause"), words("col").alias("words"))
-    return clauses.select("*", F.posexplode("words").alias("place", "word")).select(
-        *others, "clause", "place", "word", F.get("words", F.col("place") - 1).alias("before")
+def count_clauses(comments: DataFrame) -> DataFrame:
+    """How many comments of each `product_id` hold each `clause`."""
+    clauses = F.transform(F.split(F.lower("comment"), CLAUSE_END), lambda clause: F.trim(clause))
+    return (
+        comments.select("product_id", F.explode(F.array_distinct(clauses)).alias("clause"))
+        .where(F.col("clause") != "")
+        .groupBy("clause", "product_id")
+        .agg(F.count("*").alias("uses"))
+    )
+
+
+def split_into_words(clauses: DataFrame) -> DataFrame:
+    """One row per `word` of each clause but the stop words, with its place and the one `before`."""
+    return (
+        clauses.select(_clause_id(), "uses", words("clause").alias("all"))
+        .select("*", F.posexplode("all").alias("place", "word"))
+        .withColumn("before", F.get("all", F.col("place") - 1))
+        .where(~F.col("word").isin(STOP_WORDS))
+        .drop("all")
     )
 
 
 def find_bonds(tokens: DataFrame) -> DataFrame:
     """The pairs of neighbouring words that belong to one phrase."""
-    pairs = materialize(tokens.groupBy("before", "word").agg(F.count("*").alias("together")))
-    singles = pairs.groupBy("word").agg(F.sum("together").alias("word_count"))
-    counted = lookup_join(pairs.where(~F.col("before").isin(STOP_WORDS)), singles, ["word"])
-    counted = lookup_join(counted, singles.toDF("before", "before_count"), ["before"])
-    cohesion = F.col("together") / F.sqrt("word_count") / F.sqrt("before_count")
+    pairs = materialize(tokens.groupBy("before", "word").agg(F.sum("uses").alias("together")))
+    singles = pairs.groupBy("word").agg(F.sum("together").alias("word_uses"))
+    counted = lookup_join(pairs, singles, ["word"])
+    befores = singles.toDF("before", "before_uses")
+    counted = lookup_join(counted, befores, ["before"], skewed_like=pairs)
+    cohesion = F.col("together") / F.sqrt("word_uses") / F.sqrt("before_uses")
     habitual = (F.col("together") >= LEAST_MENTIONS) & (cohesion >= LEAST_COHESION)
-    return counted.where(habitual | F.col("before").isin(*NEGATIONS)).select("before", "word")
+    return counted.where(habitual | F.col("before").isin(NEGATIONS)).select("before", "word")
 
 
 def join_into_phrases(tokens: DataFrame, bonds: DataFrame) -> DataFrame:
-    """One row per comment, with the distinct `phrases` that its words form."""
-    others = [name for name in tokens.columns if name not in ("clause", "place", "word", "before")]
+    """One row per `clause_id`, with the distinct `phrases` that its words form."""
     bonded = lookup_join(tokens, bonds.withColumn("gap", F.lit(" ")), ["before", "word"], "left")
     piece = F.concat(F.coalesce("gap", F.lit("\n")), "word").alias("text")
-    # The list is one comment's words, so it is never larger than the comment was.
-    pieces = F.sort_array(F.collect_list(F.struct("clause", "place", piece)))["text"]
+    # The list holds the words of one clause, so it is never larger than a single comment.
+    pieces = F.sort_array(F.collect_list(F.struct("place", piece)))["text"]
     phrases = F.array_except(F.split(F.array_join(pieces, ""), "\n"), F.array(F.lit("")))
-    return bonded.groupBy(others).agg(phrases.alias("phrases"))
+    return bonded.groupBy("clause_id").agg(phrases.alias("phrases"))
+
+
+def count_phrases(comments: DataFrame) -> DataFrame:
+    """The `mentions` of each `theme` per product, and the commonest clause with it as `example`."""
+    clauses = materialize(count_clauses(comments))
+    tokens = split_into_words(clauses.groupBy("clause").agg(F.sum("uses").alias("uses")))
+    phrases = materialize(join_into_phrases(tokens, materialize(find_bonds(tokens))))
+    commonest_then_shortest = F.struct(-F.col("uses"), F.length("clause"), "clause")
+    return (
+        lookup_join(clauses.select("*", _clause_id()), phrases, ["clause_id"])
+        .withColumn("theme", F.explode("phrases"))
+        .groupBy("product_id", "theme")
+        .agg(
+            F.sum("uses").alias("mentions"),
+            F.min_by("clause", commonest_then_shortest).alias("example"),
+        )
+    )
 
 
 def discover_themes(feedback: DataFrame, per_product: int = THEMES_PER_PRODUCT) -> DataFrame:
-    """The phrases that most set each product's negative comments apart, ranked.
+    """The phrases that most set each product's negative comments apart, by weight of evidence.
 
-    `lift` is how many times more often they occur there than in positive comments. The rank
-    weighs the logarithm of that with the number of comments that mention the phrase.
+    `mentions` counts the clauses with the phrase, and `lift` is how many times more that is than
+    in as many positive comments.
     """
-    comments = feedback.where(
-        F.col("has_comment") & F.col("rating_category").isin(NEGATIVE, POSITIVE)
-    ).select(
-        "feedback_row_id",
-        "product_id",
-        (F.col("rating_category") == NEGATIVE).alias("negative"),
-        "comment",
-    )
-    tokens = split_into_words(comments).where(~F.col("word").isin(STOP_WORDS))
-    phrased = join_into_phrases(tokens, materialize(find_bonds(tokens)))
-    phrased, counts = materialize_counting(phrased, positive=~F.col("negative"))
-
-    theme = F.explode("phrases").alias("theme")
-    complaints = phrased.where(F.col("negative") & F.col("product_id").isNotNull())
-    volumes = complaints.groupBy("product_id").agg(F.count("*").alias("negative_comments"))
-    praise = phrased.where(~F.col("negative")).select(theme).groupBy("theme").count()
-    mentions = (
-        complaints.select("product_id", theme)
-        .groupBy("product_id", "theme")
-        .agg(F.count("*").alias("mentions"))
-        .where(F.col("mentions") >= LEAST_MENTIONS)
-    )
-    mentions = lookup_join(lookup_join(mentions, praise, ["theme"], "left"), volumes, ["product_id"])
-    usual_share = (F.coalesce("count", F.lit(0)) + 1) / (counts["positive"] + 100)
-    lift = F.col("mentions") / F.col("negative_comments") / usual_share
-    by_weight = Window.partitionBy("product_id").orderBy(F.desc("weight"), "theme")
+    category, has_product = F.col("rating_category"), F.col("product_id").isNotNull()
+    is_complaint = (category == NEGATIVE) & has_product
+    # Positive comments are the common yardstick, so they are pooled under no product.
+    comments = feedback.where(F.col("has_comment") & (is_complaint | (category == POSITIVE)))
+    comments = comments.withColumn("product_id", F.when(is_complaint, F.col("product_id")))
+    volumes = comments.groupBy("product_id").agg(F.count("*").alias("negative_comments"))
+    positive_comments = comments.agg(F.count_if(~has_product)).scalar()
+
+    counts = materialize(count_phrases(comments))
+    praise = counts.where(~has_product).select("theme", F.col("mentions").alias("in_praise"))
+    recurring = counts.where(has_product & (F.col("mentions") >= LEAST_MENTIONS))
+    candidates = lookup_join(recurring, praise, ["theme"], "left")
+    candidates = lookup_join(candidates, volumes, ["product_id"], skewed_like=recurring)
+
+    usual_rate = (F.coalesce("in_praise", F.lit(0)) + 1) / (positive_comments + PRIOR_COMMENTS)
+    lift = F.col("lift")
+    by_evidence = Window.partitionBy("product_id").orderBy(F.desc("evidence"), "theme")
     return (
-        mentions.where(lift >= LEAST_LIFT)
-        .withColumn("weight", F.col("mentions") * F.log(lift))
+        candidates.withColumn("lift", F.col("mentions") / F.col("negative_comments") / usual_rate)
+        .withColumn("evidence", F.col("mentions") * (F.log(lift) + 1 / lift - 1))
+        .where((lift > 1) & (F.col("evidence") >= LEAST_EVIDENCE))
         .select(
             "product_id",
-            F.row_number().over(by_weight).alias("theme_rank"),
+            F.row_number().over(by_evidence).alias("theme_rank"),
             "theme",
             "mentions",
             "negative_comments",
-            percent("mentions", "negative_comments").alias("share_pct"),
             F.round(lift, 1).alias("lift"),
+            "example",
         )
         .where(F.col("theme_rank") <= per_product)
     )
@@ -119,3 +143,8 @@ def comment_themes(
 ) -> DataFrame:
     """The recurring themes in each product's negative comments, which explain why it struggles."""
     return discover_themes(compute_table(spark, source_dir, "clean_feedback"), per_product)
+
+
+def _clause_id() -> Column:
+    """A fixed-size stand-in for a clause, which may be long and is carried by each of its words."""
+    return F.unhex(F.md5("clause")).alias("clause_id")

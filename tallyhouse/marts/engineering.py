@@ -76,7 +76,8 @@ def rank_against_peers(issues: DataFrame, within: Sequence[str] = ()) -> DataFra
     own = as_decimal("avg_days_to_resolve")
     peers = F.struct(F.sum(own).alias("days"), F.count(own).alias("size")).alias("peers")
     if within:
-        people = lookup_join(people, people.groupBy(*within).agg(peers), within, match_nulls=True)
+        teams = people.groupBy(*within).agg(peers)
+        people = lookup_join(people, teams, within, match_nulls=True, skewed_like=issues)
     else:
         people = people.withColumn("peers", people.agg(peers).scalar())
     # The difference from the mean, times the number of peers: exact, so that ties are ties.

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -31,9 +32,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
-    """`materialize`, and count in the same pass the rows that meet each condition."""
+def materialize_measuring(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and compute some aggregates of all rows in the same pass."""
     observation = Observation()
-    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    stored = materialize(rows.observe(observation, *counts))
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    stored = materialize(rows.observe(observation, *named))
     return stored, observation.get
+
+
+def materialize_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+    """`materialize`, and count in the same pass the rows that meet each condition."""
+    return materialize_measuring(rows, **{name: F.count_if(c) for name, c in conditions.items()})

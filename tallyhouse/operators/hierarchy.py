@@ -50,14 +50,12 @@ def find_roots(nodes: DataFrame) -> DataFrame:
 
 
 def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Each node's whole-number `measures` summed over itself and all its descendants, once each.
+    """For each node that is a parent: its whole-number `measures` summed over its subtree.
 
-    `height` is the most steps that a descendant needs to reach the node. The members of a loop
-    are descendants of each other.
+    The node and each descendant count once, and `height` is the most steps that one of them needs
+    to reach it. The members of a loop are descendants of each other.
     """
-    # Totals inside a loop keep doubling until the loop is recognised, so they need room.
-    wide = [F.col(name).cast("decimal(38,0)").alias(name) for name in measures]
-    nodes = nodes.select("id", "parent", *wide, F.lit(0).cast("bigint").alias("height"))
+    nodes = materialize(_fold_leaves(nodes, measures))
     totals, has_loops = _pass_totals_up(nodes, measures)
     if has_loops:
         totals = materialize(totals)
@@ -66,6 +64,28 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     return totals.select("id", *measures, "height")
 
 
+def _fold_leaves(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The parents alone, each with its childless children added in. Most nodes are childless."""
+    is_parent = F.col("is_parent").isNotNull()
+    parents = nodes.select(F.col("parent").alias("id"), F.lit(True).alias("is_parent")).distinct()
+    return (
+        nodes.join(parents, "id", "left")
+        .where(is_parent | F.col("parent").isNotNull())
+        .select(
+            F.when(is_parent, F.col("id")).otherwise(F.col("parent")).alias("id"),
+            F.when(is_parent, F.col("parent")).alias("parent"),
+            (~is_parent).cast("bigint").alias("height"),
+            "is_parent",
+            # Totals inside a loop keep doubling until the loop is recognised, so they need room.
+            *(F.col(name).cast("decimal(38,0)").alias(name) for name in measures),
+        )
+        .groupBy("id")
+        .agg(*_combined(measures, "parent", "is_parent"))
+        .where("is_parent")
+        .drop("is_parent")
+    )
+
+
 def _pass_totals_up(nodes: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, bool]:
     """Subtree totals that are right outside loops, and whether there are any loops.
 
@@ -78,26 +98,17 @@ def _pass_totals_up(nodes: DataFrame, measures: Sequence[str]) -> tuple[DataFram
         {
             "exists": F.lit(True),
             "ancestor": F.col("parent"),
+            "stride": F.lit(1).cast("bigint"),
             "lowest": F.col("id"),
             "position": F.lit(0).cast("bigint"),
         }
     )
-    own_columns = ["parent", "exists", "ancestor", "lowest", "position", "unsettled", "received"]
     has_ancestor, received = F.col("ancestor").isNotNull(), F.col("received")
-    pieces, stride, received_before = [], 1, None
+    finished, received_before = [], None
     while True:
-        pieces.append(state.where(~has_ancestor))
-        sending = state.where(has_ancestor)
-        sent = sending.select(
-            F.col("ancestor").alias("id"),
-            *measures,
-            (F.col("height") + stride).alias("height"),
-            F.lit(True).alias("received"),
-        )
+        finished.append(state.where(~has_ancestor))
         state, counts = materialize_counting(
-            union_all([_double_stride(sending, stride).drop("received"), sent])
-            .groupBy("id")
-            .agg(*_combined(measures), *(F.max(name).alias(name) for name in own_columns)),
+            _send_and_climb(state.where(has_ancestor), measures),
             sending=has_ancestor,
             received=received,
             unsettled=received & F.col("unsettled"),
@@ -106,36 +117,42 @@ def _pass_totals_up(nodes: DataFrame, measures: Sequence[str]) -> tuple[DataFram
         only_loops_left = counts["received"] == received_before and not counts["unsettled"]
         if only_loops_left or not counts["sending"]:
             break
-        stride, received_before = stride * 2, counts["received"]
+        received_before = counts["received"]
 
-    pieces.append(state.withColumn("loop", F.when(received & has_ancestor, F.col("lowest"))))
-    in_loop = F.col("loop").isNotNull()
+    last = state.withColumn("loop", F.when(received & has_ancestor, F.col("lowest")))
     totals = (
-        union_all(pieces)
+        union_all([*(part.drop("position") for part in finished), last])
         .groupBy("id")
-        .agg(
-            *_combined(measures),
-            *(F.max(name).alias(name) for name in ("parent", "exists", "loop")),
-            F.max(F.when(in_loop, F.col("position"))).alias("position"),
-        )
+        .agg(*_combined(measures, "parent", "exists", "loop", "position"))
     )
     return totals.where("exists"), counts["sending"] > 0
 
 
-def _double_stride(state: DataFrame, stride: int) -> DataFrame:
-    """Move each node's `ancestor` on to that ancestor's own, and extend `lowest` over the way."""
+def _send_and_climb(state: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """One pass: add each node's totals to its `ancestor`, and move on to that ancestor's own."""
+    sent = state.select(
+        F.col("ancestor").alias("id"),
+        *measures,
+        (F.col("height") + F.col("stride")).alias("height"),
+        F.lit(True).alias("received"),
+    )
     onward = state.select(
         F.col("id").alias("ancestor"), F.struct("ancestor", "lowest", "position").alias("onward")
     )
-    lower = F.col("onward.lowest") < F.col("lowest")
-    return lookup_join(state, onward, ["ancestor"], "left").withColumns(
+    lowest, onward_lowest = F.col("lowest"), F.col("onward.lowest")
+    onward_position = F.col("stride") + F.col("onward.position")
+    climbed = lookup_join(state.drop("received"), onward, ["ancestor"], "left").withColumns(
         {
             "ancestor": F.col("onward.ancestor"),
-            "lowest": F.least("lowest", "onward.lowest"),
-            "position": F.coalesce(F.when(lower, F.col("onward.position") + stride), "position"),
-            "unsettled": F.col("onward.lowest") != F.col("lowest"),
+            "stride": F.col("stride") * 2,
+            "lowest": F.least(lowest, onward_lowest),
+            "position": F.coalesce(F.when(onward_lowest < lowest, onward_position), "position"),
+            "unsettled": onward_lowest != lowest,
         }
     )
+    both = union_all([climbed.drop("onward"), sent])
+    kept = [name for name in both.columns if name not in ("id", "height", *measures)]
+    return both.groupBy("id").agg(*_combined(measures, *kept))
 
 
 def _loop_totals(nodes: DataFrame, totals: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -167,5 +184,7 @@ def _loop_totals(nodes: DataFrame, totals: DataFrame, measures: Sequence[str]) -
     return lookup_join(ranked, loops, ["loop"]).select("id", *measures, height.alias("height"))
 
 
-def _combined(measures: Sequence[str]) -> list[Column]:
-    return [*(F.sum(name).alias(name) for name in measures), F.max("height").alias("height")]
+def _combined(measures: Sequence[str], *kept: str) -> list[Column]:
+    """Aggregates that merge a node's rows. Just one of the rows has a value in a `kept` column."""
+    sums = [F.sum(name).alias(name) for name in measures]
+    return sums + [F.max(name).alias(name) for name in ("height", *kept)]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import find_hot_keys
+from tallyhouse.operators.skew import find_hot_keys, will_be_broadcast
 
 SALT = "_salt"
 
@@ -16,17 +16,19 @@ def lookup_join(
     key: Sequence[str],
     how: str = "inner",
     match_nulls: bool = False,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, where a key may be hot, to `lookup` on their common `key` columns.
 
     The rows of a hot key are dealt out to several tasks, and its lookup rows are repeated for
     each. Other keys join as usual, and the result is always that of the plain join. Whether to
-    broadcast `lookup` is left to Spark, which checks its size.
+    broadcast `lookup` is left to Spark, which checks its size. Where `rows` is costly to compute,
+    `skewed_like` can name a cheaper frame in which to look for the hot keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
     key = list(key)
-    if hot := find_hot_keys(rows, key):
+    if not will_be_broadcast(lookup) and (hot := find_hot_keys(skewed_like or rows, key)):
         # Hot keys are recognised by their hash, which differs between types.
         lookup = lookup.withColumns({c: F.col(c).cast(rows.schema[c].dataType) for c in key})
         spread = F.when(hot.condition, hot.tasks).otherwise(1)

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import materialize
+from tallyhouse.operators.frames import materialize_measuring
 from tallyhouse.operators.skew import find_hot_keys
 
 SLICE = "_slice"
@@ -111,7 +111,9 @@ def exact_median(rows: DataFrame, group: Sequence[str], column: str) -> DataFram
 
 
 def _cut(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    numbered = rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    stored, found = materialize_measuring(numbered, last=F.max(SLICE))
+    return stored.withMetadata(SLICE, {"slices": (found["last"] or 0) + 1})
 
 
 def _scan(
@@ -141,9 +143,9 @@ def _scan(
     within_slice = Window.partitionBy(*group, SLICE).orderBy(
         F.desc_nulls_last(_CARRIED), *map(direction, order)
     )
-    return (
-        sliced.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, look_back(within_slice))
-        .where(F.col(_CARRIED).isNull())
-        .drop(_CARRIED)
-    )
+    rows = sliced.unionByName(carried, allowMissingColumns=True)
+    if (slices := sliced.schema[SLICE].metadata.get("slices", 1)) > 1:
+        # One task for each. Hashing their numbers would give some tasks several and others none.
+        rows = rows.repartitionById(slices, SLICE)
+    scanned = rows.withColumn(name, look_back(within_slice))
+    return scanned.where(F.col(_CARRIED).isNull()).drop(_CARRIED)

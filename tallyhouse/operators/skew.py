@@ -53,6 +53,11 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     return HotKeys(is_hot, math.ceil(largest[0].tasks))
 
 
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark finds `rows` small enough to broadcast, in which case no key can be hot."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The optimiser's size estimate. PySpark has no public accessor for it."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -81,9 +81,10 @@ def with_changes(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> Da
     Columns that only the feed has, such as `_seq`, are null where the table's own row wins.
     """
     key = list(key)
-    changed_at = changes.groupBy(key).agg(F.max("_synced").alias("_rival_synced"))
-    stored_at = table.select(*key, F.col("_synced").alias("_rival_synced"))
-    own, rival = F.col("_synced"), F.col("_rival_synced")
-    kept = table.join(changed_at, key, "left").where(rival.isNull() | (own > rival))
-    taken = newest(changes, key).join(stored_at, key, "left").where(rival.isNull() | (own >= rival))
-    return kept.unionByName(taken, allowMissingColumns=True).drop("_rival_synced")
+    changed = changes.groupBy(key).agg(F.max("_synced").alias("_changed"))
+    stands = F.col("_synced") > F.col("_changed")
+    # Both joins only filter the table, so a small feed is broadcast and the table isn't shuffled.
+    kept = table.join(changed, key, "left").where(F.col("_changed").isNull() | stands)
+    only_replayed = table.join(changed, key).where(stands).select(key)
+    taken = newest(changes, key).join(only_replayed, key, "left_anti")
+    return kept.drop("_changed").unionByName(taken, allowMissingColumns=True)

@@ -1,8 +1,7 @@
-"""Check marts before readers see them, and publish results under a name or in a folder."""
+"""Check marts before readers see them."""
 
 from datetime import date
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from tallyhouse.session import concurrently
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
 
 CANDIDATE_BRANCH = "candidates"
-PUBLISHED = "published"
 
 
 def gated_publish(
@@ -41,8 +39,8 @@ def release(candidates: Snapshot, released: Warehouse, mart: Table) -> DataFrame
     rejected = f"{mart.name}_rejected"
     with released.transaction() as tx:
         if findings.passed:
-            tx.tables[mart.name] = candidates.tables[mart.name]
-            tx.tables.pop(rejected, None)
+            tx.adopt(mart.name, candidates)
+            tx.drop(rejected)
         else:
             tx.replace(rejected, key_violations(rows, mart.key))
     visible = released.read(mart.name) if released.has(mart.name) else rows.where(F.lit(False))
@@ -55,42 +53,3 @@ def release(candidates: Snapshot, released: Warehouse, mart: Table) -> DataFrame
         repeated_keys=F.lit(findings.repeated_values).cast("bigint"),
         published=findings.passed,
     )
-
-
-def publish(rows: DataFrame, folder: str | None = None, name: str | None = None) -> DataFrame:
-    """Replace the rows and schema that a folder or a catalog name holds; return them read back.
-
-    The previous content stays readable until the new one is complete, and for good if the write
-    fails. A name becomes a view on the new files, which the catalog swaps in one step; without a
-    folder, these go under `spark.sql.warehouse.dir`.
-    """
-    spark = rows.sparkSession
-    if not folder and not name:
-        raise ValueError("give a folder, a name or both")
-    warehouse = Warehouse(
-        spark, folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/{PUBLISHED}/{name}"
-    )
-    with warehouse.transaction() as tx:
-        tx.replace(PUBLISHED, rows)
-    if not name:
-        return warehouse.read(PUBLISHED)
-    _point_name_at(spark, name, warehouse.folder / tx.tables[PUBLISHED].base)
-    return spark.table(name)
-
-
-def read_published(spark: SparkSession, folder: str) -> DataFrame:
-    """What was last published to a folder."""
-    return Warehouse(spark, folder).read(PUBLISHED)
-
-
-def _point_name_at(spark: SparkSession, name: str, path: str) -> None:
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
-        # Dropping a table could delete its files, so it is kept under another name.
-        names = {"name": name, "kept": f"{name}_replaced_{uuid4().hex[:8]}"}
-        spark.sql("ALTER TABLE IDENTIFIER(:name) RENAME TO IDENTIFIER(:kept)", names)
-    quoted_name = ".".join(map(_quoted, name.split(".")))
-    spark.sql(f"CREATE OR REPLACE VIEW {quoted_name} AS SELECT * FROM parquet.{_quoted(path)}")
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

@@ -7,38 +7,43 @@ token reaches a shuffle file, a plan, a log or the result.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import labelled
+from tallyhouse.operators.frames import labelled, materialize
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.versions import is_live
 from tallyhouse.sources.reader import read_source, read_sources
 from tallyhouse.sources.schemas import FEEDBACK, ISSUES, SESSIONS
 
-# A whole run of letters, digits, hyphens, underscores and dots, less the dots at either end.
-TOKEN_SHAPE = r"[A-Za-z0-9_-](?:[A-Za-z0-9_.-]*[A-Za-z0-9_-])?"
+# What tokens are made of. A candidate is a whole run of these, less any dots at its ends.
+TOKEN_CHARACTER = "[A-Za-z0-9_.-]"
 
-# Lengths from here up count as one, which bounds the set of token lengths that is broadcast.
-LONG_TOKEN = 4096
+# Lengths from here up count as one, which bounds the set of token lengths.
+LONG_TOKEN = 256
 
 
 def find_leaks(texts: DataFrame, sessions: DataFrame) -> DataFrame:
     """The sessions whose `jwt` occurs in each `text`, beside the text's other columns.
 
-    Texts are cut into token-shaped words and joined on those. A word goes into the join only if
-    some token has its length, which leaves out nearly all prose and no leak.
+    Texts are cut into candidates and joined on those. A candidate is kept only if some token has
+    its length, which leaves out nearly all prose and no leak. The rest is stored first, so that
+    Spark sees how little it is and can spare the sessions a shuffle.
     """
     record = [name for name in texts.columns if name != "text"]
     tokens = sessions.where(F.col("jwt") != "")
-    lengths = tokens.select(_length_class("jwt").alias("length")).distinct()
-    words = F.array_distinct(F.regexp_extract_all("text", F.lit(TOKEN_SHAPE), 0))
+    (lengths,) = tokens.agg(F.collect_set(_length_class("jwt"))).first()
+    long_enough = f"{TOKEN_CHARACTER}{{{min(lengths, default=LONG_TOKEN)},}}"
+    runs = F.regexp_extract_all("text", F.lit(long_enough), 0)
     mentions = (
-        texts.select(*record, F.explode(words).alias("word"))
-        .join(F.broadcast(lengths), _length_class("word") == F.col("length"), "left_semi")
-        .select(*record, _digest("word"))
+        texts.select(*record, F.explode(runs).alias("run"))
+        .withColumn("candidate", F.btrim("run", F.lit(".")))
+        .where(_length_class("candidate").isin(lengths))
+        .select(*record, _digest("candidate"))
+        .distinct()
     )
     owners = tokens.select(
         F.col("_id").alias("session_id"), is_live().alias("session_live"), _digest("jwt")
     )
-    return lookup_join(owners, mentions, ["digest"]).select(*record, "session_id", "session_live")
+    leaks = lookup_join(owners, materialize(mentions), ["digest"])
+    return leaks.select(*record, "session_id", "session_live")
 
 
 def token_leak_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,9 +57,9 @@ def token_leak_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return find_leaks(texts, read_source(spark, source_dir, SESSIONS, with_secrets=True))
 
 
-def _length_class(word: str) -> Column:
-    return F.least(F.octet_length(word), F.lit(LONG_TOKEN))
+def _length_class(token: str) -> Column:
+    return F.least(F.octet_length(token), F.lit(LONG_TOKEN))
 
 
-def _digest(word: str) -> Column:
-    return F.unhex(F.sha2(word, 256)).alias("digest")
+def _digest(token: str) -> Column:
+    return F.unhex(F.sha2(token, 256)).alias("digest")

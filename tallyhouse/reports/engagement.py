@@ -1,6 +1,6 @@
 """Reports on sign-ins. They read raw sessions, since one that has ended was still a sign-in."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import (
@@ -106,23 +106,15 @@ def find_session_peaks(sessions: DataFrame) -> DataFrame:
         .withColumn("block", F.floor(F.col("second") / SWEEP_BLOCK_SECONDS))
     )
 
-    def reduce_to_peak(rows: DataFrame, *group: str) -> DataFrame:
-        highest_first = F.min(F.struct((-F.col("open")).alias("rank"), "second"))
-        return rows.groupBy(*group).agg(
-            F.sum("net").alias("net"),
-            F.sum("sessions").alias("sessions"),
-            F.max("open").alias("open"),
-            highest_first["second"].alias("second"),
-        )
-
-    in_block = F.sum("net").over(Window.partitionBy("user_id", "block").orderBy("second"))
-    blocks = reduce_to_peak(seconds.withColumn("open", in_block), "user_id", "block")
-    before_block = F.sum("net").over(Window.partitionBy("user_id").orderBy("block")) - F.col("net")
-    users = reduce_to_peak(blocks.withColumn("open", F.col("open") + before_block), "user_id")
-    return users.select(
+    blocks = _sweep(
+        seconds.withColumn("peak", F.col("net")),
+        ["user_id", "block"],
+        F.col("second") % SWEEP_BLOCK_SECONDS,
+    )
+    return _sweep(blocks, ["user_id"], F.col("block")).select(
         "user_id",
         "sessions",
-        F.col("open").alias("peak_sessions"),
+        F.col("peak").alias("peak_sessions"),
         from_epoch_seconds("second").alias("peak_at"),
     )
 
@@ -173,5 +165,27 @@ def approx_rolling_active_users(spark: SparkSession, source_dir: str) -> DataFra
     return estimate_active_users(read_source(spark, source_dir, SESSIONS))
 
 
+def _sweep(stretches: DataFrame, group: list[str], place: Column) -> DataFrame:
+    """Chain each group's consecutive stretches of time into one.
+
+    A stretch changes the open sessions by `net`, and is at most `peak` above its start, first at
+    `second`. `place` orders the stretches, and is below `SWEEP_BLOCK_SECONDS`.
+    """
+    so_far = Window.partitionBy(group).orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
+    open_before = F.sum("net").over(so_far) - F.col("net")
+    # One number that ranks by height and then by time keeps this a hash aggregate.
+    highest_then_earliest = F.col("peak") * SWEEP_BLOCK_SECONDS - place
+    return (
+        stretches.withColumn("peak", open_before + F.col("peak"))
+        .groupBy(group)
+        .agg(
+            F.sum("net").alias("net"),
+            F.sum("sessions").alias("sessions"),
+            F.max_by("second", highest_then_earliest).alias("second"),
+            F.max("peak").alias("peak"),
+        )
+    )
+
+
 def _of_users(sessions: DataFrame) -> DataFrame:
     return sign_ins(sessions.where(F.col("user_id").isNotNull()))

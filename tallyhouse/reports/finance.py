@@ -94,7 +94,7 @@ def correlate_with_lags(months: DataFrame, longest_lag: int) -> DataFrame:
             F.try_divide(covariance, spread("rating") ** 2).alias("revenue_per_star"),
         )
     )
-    every_lag = months.sparkSession.range(1).select(F.explode(lags).alias("lag_months"))
+    every_lag = months.sparkSession.tvf.explode(lags).toDF("lag_months")
     return every_lag.join(fits, "lag_months", "left").fillna({"month_pairs": 0})
 
 

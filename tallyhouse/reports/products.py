@@ -55,7 +55,7 @@ def split_by_industry(feedback: DataFrame, accounts: DataFrame) -> DataFrame:
     industries = accounts.select(F.col("account_id").alias("customer_id"), "industry")
     pairs = tally_ratings(feedback, ["product_id", "customer_id"])
     tallies = (
-        lookup_join(pairs, industries, ["customer_id"])
+        lookup_join(pairs, industries, ["customer_id"], skewed_like=feedback)
         .groupBy("product_id", "industry")
         .agg(F.count("*").alias("unique_reviewers"), *(F.sum(name).alias(name) for name in TALLIES))
     )

@@ -1,7 +1,8 @@
 -- Issues resolved per assignee and week, against the week before.
 WITH weeks AS (
     SELECT assignee, date_trunc('week', resolved)::DATE AS week_start,
-           count(*) AS resolved_issues, count(*) FILTER (priority IN (1, 2)) AS high_priority_issues,
+           count(*) AS resolved_issues,
+           count(*) FILTER (priority IN (1, 2)) AS high_priority_issues,
            median(resolved::DATE - created::DATE) AS median_days_to_resolve
     FROM tracker_issues
     WHERE _deleted IS NOT TRUE AND assignee IS NOT NULL AND resolved IS NOT NULL

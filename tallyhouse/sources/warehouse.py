@@ -72,7 +72,7 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """A table's rows. Later commits don't affect the returned DataFrame."""
-        table = self._table(name)
+        table = self.table(name)
         base = self._scan(StructType.fromJson(table.schema), table.base)
         if not table.changes:
             return base
@@ -89,7 +89,8 @@ class Snapshot:
             rows = rows.alias("row").join(claims, superseded, "left_anti")
         return rows.select(base.columns)
 
-    def _table(self, name: str) -> StoredTable:
+    def table(self, name: str) -> StoredTable:
+        """How a table is stored."""
         if name not in self.tables:
             raise MissingTableError(f"{name} is not stored in {self.folder.path}")
         return self.tables[name]
@@ -164,15 +165,25 @@ class Transaction(Snapshot):
     def add_columns(self, name: str, ddl: str) -> None:
         """Give a table those of the columns that it lacks. Stored rows read them as null."""
         self._check_owner(name)
-        table = self._table(name)
+        table = self.table(name)
         known = {column["name"] for column in table.schema["fields"]}
         added = [one.jsonValue() for one in StructType.fromDDL(ddl) if one.name not in known]
         schema = {**table.schema, "fields": table.schema["fields"] + added}
         self.tables[name] = replace(table, schema=schema)
 
+    def adopt(self, name: str, branch: Snapshot) -> None:
+        """Take over a table as another branch of this warehouse holds it, without copying."""
+        self._check_owner(name)
+        self.tables[name] = replace(branch.table(name), owner=self.owner)
+
+    def drop(self, name: str) -> None:
+        """Hide a table from readers, if it exists. Its files stay."""
+        self._check_owner(name)
+        self.tables.pop(name, None)
+
     def _change(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         self._check_owner(name)
-        if self._needs_compaction(self._table(name), list(key)):
+        if self._needs_compaction(self.table(name), list(key)):
             self.replace(name, self.read(name))
         table = self.tables[name]
         folder = self._write(name, rows.withColumn(CHANGE_NUMBER, F.lit(len(table.changes) + 1)))

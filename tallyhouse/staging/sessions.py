@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import RUN_DATE
-from tallyhouse.functions.dates import from_epoch_seconds, instant, seconds_between
-from tallyhouse.functions.text import sign_in_seconds
+from tallyhouse.functions.dates import EPOCH, from_epoch_seconds, instant, seconds_between
+from tallyhouse.functions.text import holds_sign_in_time, sign_in_seconds
 from tallyhouse.operators.versions import is_live
 from tallyhouse.sources.reader import read_source
 from tallyhouse.sources.schemas import SESSIONS
@@ -33,17 +33,20 @@ def sign_ins(sessions: DataFrame) -> DataFrame:
     Adds that time as `signed_in_at`, and as seconds since 1970 in `sign_in_second`.
     """
     return (
-        sessions.withColumn("sign_in_second", sign_in_seconds("_id"))
-        .where(F.col("sign_in_second").isNotNull())
+        sessions.where(holds_sign_in_time("_id"))
+        .withColumn("sign_in_second", sign_in_seconds("_id"))
         .withColumn("signed_in_at", from_epoch_seconds("sign_in_second"))
     )
 
 
 def date_sessions(staged: DataFrame, run_date: date | datetime) -> DataFrame:
     """When each staged session began and how old it is; null where its id doesn't tell."""
-    began = from_epoch_seconds(sign_in_seconds("session_id"))
-    return staged.select("session_id", "user_id", began.alias("session_created_at")).withColumn(
-        "age_seconds", seconds_between("session_created_at", instant(run_date))
+    second = F.when(holds_sign_in_time("session_id"), sign_in_seconds("session_id"))
+    return staged.withColumn("second", second).select(
+        "session_id",
+        "user_id",
+        from_epoch_seconds("second").alias("session_created_at"),
+        (seconds_between(instant(EPOCH), instant(run_date)) - F.col("second")).alias("age_seconds"),
     )
 
 

@@ -94,15 +94,14 @@ def _open(
     """A feed as a stream. A folder is read in place, and files that land later are picked up."""
     spark = warehouse.spark
     rows = read_source(spark, source_dir, feed)
-    sources = Folder(spark, source_dir)
-    path = sources / source_name(feed)
-    if sources.is_file(source_name(feed)):
-        name = f"streams/{job.name}/{feed.name}"
-        path = _split_export(warehouse, name, rows, sources.size(source_name(feed)), batches)
-        rows = spark.read.schema(rows.schema).parquet(path)
-    files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), MOST_FILES_PER_BATCH)
+    folder, name = Folder(spark, source_dir), source_name(feed)
+    if folder.is_file(name):
+        copy = f"streams/{job.name}/{feed.name}"
+        name = _split_export(warehouse, copy, rows, folder.size(name), batches)
+        folder = warehouse.folder
+    files_per_batch = min(math.ceil(folder.count_data_files(name) / batches), MOST_FILES_PER_BATCH)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch or MOST_FILES_PER_BATCH)
-    return reader.schema(rows.schema).parquet(path)
+    return reader.schema(feed.ddl()).parquet(folder / name)
 
 
 def _split_export(warehouse: Warehouse, name: str, rows: DataFrame, size: int, pieces: int) -> str:
@@ -118,4 +117,4 @@ def _split_export(warehouse: Warehouse, name: str, rows: DataFrame, size: int, p
             tx.notes[name] = {"folder": folder, "bytes": size}
         elif tx.notes[name]["bytes"] != size:
             raise ValueError(f"the file behind {name} has changed; land new rows as new files")
-    return warehouse.folder / tx.notes[name]["folder"]
+    return tx.notes[name]["folder"]

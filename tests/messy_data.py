@@ -66,11 +66,12 @@ UPLOAD_LINES = [
 ]
 
 
-def _session_id(moment: datetime, serial: int) -> str:
+def session_id(moment: datetime, serial: int) -> str:
+    """The id of a session that began at a moment in UTC."""
     return f"{int(moment.replace(tzinfo=timezone.utc).timestamp()):08x}{serial:016x}"
 
 
-SESSION_IDS = [_session_id(moment, serial) for serial in range(14) for moment in TIMES]
+SESSION_IDS = [session_id(moment, serial) for serial in range(14) for moment in TIMES]
 SESSION_IDS = [SESSION_IDS[0].upper(), SESSION_IDS[1] + "\n", "imported-1", "f" * 24, *SESSION_IDS]
 
 CUSTOMERS = ["A1"] * 12 + ["A2"] * 4 + ACCOUNT_IDS + ["unknown"]

@@ -1,17 +1,21 @@
 """Helpers for building small sources and for comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.reader import source_name
 from tallyhouse.sources.schemas import MONEY, SOURCES, TIME, Source
+from tallyhouse.sql_definitions import definitions, standalone_sql
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -24,6 +28,7 @@ ARROW_TYPES = {
 }
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": TIME}
 ALWAYS_FILLED = {"_synced": datetime(2024, 2, 1), "_landed": datetime(2024, 3, 15)}
+CHECKS_AT_ONCE = 6
 
 
 def arrow_table(source: Source, rows: Iterable[Mapping]) -> pa.Table:
@@ -52,17 +57,32 @@ def land(folder: Path, **rows: Iterable[Mapping]) -> str:
     for name in rows:
         landing = folder / source_name(SOURCES[name])
         landing.mkdir(parents=True, exist_ok=True)
-        file = landing / f"{len(list(landing.iterdir())):03d}.parquet"
-        pq.write_table(arrow_table(SOURCES[name], rows[name]), file)
+        draft = landing / ".draft"
+        pq.write_table(arrow_table(SOURCES[name], rows[name]), draft)
+        draft.rename(landing / f"{len(list(landing.iterdir())):03d}.parquet")
     return str(folder)
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """`rows` with one more task, which raises an error while the others are being written."""
+    fault = F.raise_error(F.concat(F.lit("made-up fault "), "id")).cast(rows.schema[0].dataType)
+    last_task = rows.sparkSession.range(0, 1, 1, 1).select(fault.alias(rows.columns[0]))
+    return rows.unionByName(last_task, allowMissingColumns=True)
+
+
+def sql_of(job: str) -> str | None:
+    """The SQL that states a job's result, if any. That of a stream is named for what it keeps."""
+    name = "feedback_change_log" if job == "stream_clean_feedback" else job.removeprefix("stream_")
+    return standalone_sql(name) if name in definitions() else None
+
+
 def run_sql(source_dir: str | Path, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a query over the sources."""
     with duckdb.connect() as connection:
         for name, source in SOURCES.items():
             path = Path(source_dir) / source_name(source)
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         result = connection.sql(sql)
         kinds = [str(kind).lower() for kind in result.types]
         return list(zip(result.columns, (SPARK_TYPES.get(k, k) for k in kinds))), result.fetchall()
@@ -76,7 +96,7 @@ def assert_matches_sql(actual: DataFrame, source_dir: str | Path, sql: str) -> N
 
 
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
-    """Assert equal rows in any order. Doubles may differ by the error of summing in other orders."""
+    """Assert equal rows in any order. Doubles may differ as sums in other orders do."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for ours, theirs in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert len(ours) == len(theirs) and all(map(_equal, ours, theirs)), f"{ours} != {theirs}"
@@ -93,8 +113,35 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stored_text(folder: str | Path) -> str:
+    """Every value in the Parquet files below a folder, and the text of all other files."""
+    files = [path for path in Path(folder).rglob("*") if path.is_file()]
+    return " ".join(
+        str(pq.ParquetFile(path).read().to_pydict() if path.suffix == ".parquet" else "")
+        + path.read_bytes().decode("latin-1")
+        for path in files
+    )
+
+
+def side_by_side(
+    request: pytest.FixtureRequest, check: Callable[..., None]
+) -> Iterator[Callable[..., None]]:
+    """Body of a fixture that starts `check(**parameters)` for all selected tests that use it.
+
+    A small Spark job leaves most cores idle, so this runs several at a time. Each test then waits
+    for its own outcome by calling the fixture's value with its parameters.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    cases = [item.callspec.params for item in users]
+    pool = ThreadPoolExecutor(CHECKS_AT_ONCE)
+    outcomes = {frozenset(case.items()): pool.submit(check, **case) for case in cases}
+    yield lambda **case: outcomes[frozenset(case.items())].result()
+    pool.shutdown(cancel_futures=True)
+
+
 def _sort_key(row: tuple) -> list:
-    return [(value is None, float(f"{value:.9g}") if type(value) is float else value) for value in row]
+    rounded = [float(f"{value:.9g}") if isinstance(value, float) else value for value in row]
+    return [(value is None, value) for value in rounded]
 
 
 def _equal(ours: object, theirs: object) -> bool:

@@ -1,52 +1,32 @@
 """Every job that has an SQL definition returns exactly what that SQL does."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from tallyhouse.jobs import JOBS
-from tallyhouse.sql_definitions import definitions, standalone_sql
-from tests.support import assert_matches_sql
-
-# For each kind of data: the fixtures that give its session and its folder.
-DATA = {
-    "sample": ("spark", "sample_dir"),
-    "messy": ("strained_spark", "messy_dir"),
-    "empty": ("spark", "empty_dir"),
-}
-JOBS_AT_ONCE = 6
-
-
-def definition_of(job: str) -> str:
-    return "feedback_change_log" if job == "stream_clean_feedback" else job.removeprefix("stream_")
+from tests.support import assert_matches_sql, side_by_side, sql_of
 
+EXACT_JOBS = [job for job in JOBS if sql_of(job)]
 
-EXACT_JOBS = [job for job in JOBS if definition_of(job) in definitions()]
 
+@pytest.fixture(scope="module")
+def comparison(request, spark, strained_spark, sample_dir, messy_dir, empty_dir):
+    inputs = {
+        "sample": (spark, sample_dir),
+        "messy": (strained_spark, messy_dir),
+        "empty": (spark, empty_dir),
+    }
 
-def compare(spark, source_dir: str, job: str) -> None:
-    assert_matches_sql(JOBS[job](spark, source_dir), source_dir, standalone_sql(definition_of(job)))
-
+    def check(data, job):
+        session, source_dir = inputs[data]
+        assert_matches_sql(JOBS[job](session, source_dir), source_dir, sql_of(job))
 
-@pytest.fixture(scope="module")
-def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected comparisons, running side by side. A small job alone leaves most cores idle."""
-    selected = [
-        (item.callspec.params["data"], item.callspec.params["job"])
-        for item in request.session.items
-        if "comparisons" in item.fixturenames
-    ]
-    inputs = {data: [request.getfixturevalue(name) for name in DATA[data]] for data, _ in selected}
-    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
-    yield {(data, job): pool.submit(compare, *inputs[data], job) for data, job in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, check)
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS)
-@pytest.mark.parametrize("data", DATA)
-def test_job_matches_its_sql(comparisons, data, job):
-    comparisons[data, job].result()
+@pytest.mark.parametrize("data", ["sample", "messy", "empty"])
+def test_job_matches_its_sql(comparison, data, job):
+    comparison(data=data, job=job)
 
 
 def test_only_estimates_and_models_have_no_sql():
