@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import instant
 from tallyhouse.operators.frames import labelled, union_all
+from tallyhouse.session import concurrently
 from tallyhouse.sources.reader import read_sources
 from tallyhouse.sources.schemas import Source
 from tallyhouse.sources.warehouse import Warehouse
@@ -57,9 +58,10 @@ def run_in_batches(
         if note in notes:
             rows = rows.where(F.col("_landed") >= instant(datetime.fromisoformat(notes[note])))
         unread[note] = rows
-    start_once(warehouse, source_dir, job)
+    _, spans = concurrently(
+        spark, lambda: start_once(warehouse, source_dir, job), lambda: _landing_spans(unread)
+    )
 
-    spans = _landing_spans(unread)
     not_yet_applied = F.lit(True)
     for cut in _cuts([moment for span in spans.values() for moment in span], batches):
         in_batch = not_yet_applied & (F.col("_landed") <= instant(cut))

@@ -45,11 +45,17 @@ from tallyhouse.plans.tables import (
     product_feedback,
     revenue_vs_sentiment,
 )
+from tallyhouse.quality.duplicates import (
+    assignee_name_variants,
+    duplicate_accounts,
+    mistyped_customer_ids,
+)
 from tallyhouse.quality.marts import check_not_null, check_unique, mart_checks
 from tallyhouse.quality.quarantine import feedback_quarantine
 from tallyhouse.quality.reconciliation import finance_reconciliation
 from tallyhouse.quality.sources import (
     approx_source_profile,
+    daily_sync_volume,
     orphan_references,
     source_freshness,
     source_key_checks,
@@ -58,6 +64,7 @@ from tallyhouse.quality.tokens import token_leak_audit
 from tallyhouse.reports.customers import (
     account_family_health,
     account_family_roots,
+    customer_360_changes,
     customer_sentiment_history,
     health_by_segment,
     health_tier_moves,
@@ -81,6 +88,7 @@ from tallyhouse.reports.finance import (
     finance_without_reuploads,
     financial_year_to_date,
     revenue_sentiment_correlation,
+    unit_monthly_results,
 )
 from tallyhouse.reports.products import (
     approx_unique_reviewers,
@@ -137,6 +145,10 @@ JOBS = {
         finance_reconciliation,
         token_leak_audit,
         approx_source_profile,
+        duplicate_accounts,
+        assignee_name_variants,
+        mistyped_customer_ids,
+        daily_sync_volume,
         merge_account_changes,
         merge_feedback_changes,
         merge_issue_changes,
@@ -177,6 +189,8 @@ JOBS = {
         issue_tree_rollup,
         approx_unique_reviewers,
         approx_rolling_active_users,
+        unit_monthly_results,
+        customer_360_changes,
         comment_sentiment_model,
         resolution_time_model,
         account_lapse_model,

@@ -23,11 +23,10 @@ from tallyhouse.functions.numbers import percent
 from tallyhouse.functions.rules import is_valid_rating
 from tallyhouse.operators.frames import materialize
 from tallyhouse.operators.versions import is_live
-from tallyhouse.reports.finance import latest_copies
+from tallyhouse.reports.finance import total_unit_months
 from tallyhouse.session import concurrently
 from tallyhouse.sources.reader import read_sources
 from tallyhouse.sources.schemas import FEEDBACK, FINANCIAL_LINES
-from tallyhouse.staging.financials import countable_lines
 
 HORIZON_MONTHS = 3
 BACKTEST_ORIGINS = 12
@@ -47,28 +46,16 @@ INTERVAL_WIDTH = 1.2816
 
 
 def unit_history(raw_lines: DataFrame, run_date: date) -> DataFrame:
-    """Each unit's revenue per month before that of `run_date`, without re-uploaded copies.
-
-    A unit is the folder that its files lie in.
-    """
-    lines = countable_lines(raw_lines).select(
-        "id", "_synced", "_file", "_line", "report_date", "revenue"
-    )
-    unit = F.regexp_extract("_file", r"([^/]*)/[^/]*\z", 1).alias("business_unit")
-    return materialize(
-        latest_copies(lines)
-        .where(_in_history("report_date", run_date))
-        .groupBy(unit, month_number("report_date").alias("month"))
-        .agg(F.sum("revenue").cast("double").alias("revenue"))
-    )
+    """Each unit's revenue per month before that of `run_date`, without re-uploaded copies."""
+    months = total_unit_months(raw_lines).where(_in_history(F.col("month"), run_date))
+    return materialize(months.select("business_unit", "month", F.col("revenue").cast("double")))
 
 
 def monthly_ratings(raw_feedback: DataFrame, run_date: date) -> dict[int, float]:
     """The mean valid rating of each month of the history."""
-    rated = raw_feedback.where(
-        is_live() & is_valid_rating() & _in_history("feedback_date", run_date)
-    )
-    return dict(rated.groupBy(month_number("feedback_date")).avg("rating").collect())
+    month = month_number("feedback_date")
+    rated = raw_feedback.where(is_live() & is_valid_rating() & _in_history(month, run_date))
+    return dict(rated.groupBy(month).avg("rating").collect())
 
 
 def closed_months(history: DataFrame) -> list[int]:
@@ -225,8 +212,8 @@ def _unit_levels(known: DataFrame) -> DataFrame:
     )
 
 
-def _in_history(day: str, run_date: date) -> Column:
-    return (month_number(F.lit(run_date)) - month_number(day)).between(1, HISTORY_MONTHS)
+def _in_history(month: Column, run_date: date) -> Column:
+    return (month_number(F.lit(run_date)) - month).between(1, HISTORY_MONTHS)
 
 
 def _unit_median(column: str) -> Column:

@@ -130,8 +130,9 @@ def _scan(
     `summary` reduces a group's rows in one slice to a single value. Looking back over these gives
     a row to put in front of each slice, which stands in for all the slices before it.
     """
-    if SLICE not in sliced.columns:
-        whole_group = Window.partitionBy(*group).orderBy(*map(direction, order))
+    slices = sliced.schema[SLICE].metadata["slices"] if SLICE in sliced.columns else 0
+    if slices < 2:
+        whole_group = Window.partitionBy(*group or [SLICE]).orderBy(*map(direction, order))
         return sliced.withColumn(name, look_back(whole_group))
     across_slices = Window.partitionBy(*group).orderBy(direction(SLICE))
     carried = (
@@ -143,9 +144,11 @@ def _scan(
     within_slice = Window.partitionBy(*group, SLICE).orderBy(
         F.desc_nulls_last(_CARRIED), *map(direction, order)
     )
-    rows = sliced.unionByName(carried, allowMissingColumns=True)
-    if (slices := sliced.schema[SLICE].metadata.get("slices", 1)) > 1:
+    return (
+        sliced.unionByName(carried, allowMissingColumns=True)
         # One task for each. Hashing their numbers would give some tasks several and others none.
-        rows = rows.repartitionById(slices, SLICE)
-    scanned = rows.withColumn(name, look_back(within_slice))
-    return scanned.where(F.col(_CARRIED).isNull()).drop(_CARRIED)
+        .repartitionById(slices, SLICE)
+        .withColumn(name, look_back(within_slice))
+        .where(F.col(_CARRIED).isNull())
+        .drop(_CARRIED)
+    )

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import will_be_broadcast
+
 VERSION = ("_synced", "_seq")
 
 
@@ -61,8 +63,7 @@ def winning_changes(
     """
     key = list(key)
     replaced = F.struct(*dict.fromkeys([*VERSION, *remember])).alias("replaced")
-    # With the semi-join a small batch filters the stored table in place, and doesn't shuffle it.
-    rivals = stored.join(changes.select(key).distinct(), key, "left_semi").select(*key, replaced)
+    rivals = _narrowed(stored.select(*key, replaced), changes, key)
     is_newer = F.struct(*VERSION) > F.struct(*(f"replaced.{name}" for name in VERSION))
     contest = newest(changes, key).join(rivals, key, "left")
     return contest.where(F.col("replaced").isNull() | is_newer)
@@ -71,8 +72,7 @@ def winning_changes(
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct rows whose non-null key isn't stored. Rows with equal keys must be copies."""
     key = list(key)
-    known = stored.select(key).join(rows.select(key).distinct(), key, "left_semi")
-    return rows.distinct().join(known, key, "left_anti")
+    return rows.distinct().join(_narrowed(stored.select(key), rows, key), key, "left_anti")
 
 
 def with_changes(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -88,3 +88,18 @@ def with_changes(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> Da
     only_replayed = table.join(changed, key).where(stands).select(key)
     taken = newest(changes, key).join(only_replayed, key, "left_anti")
     return kept.drop("_changed").unionByName(taken, allowMissingColumns=True)
+
+
+def _narrowed(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """A large stored table cut down to the keys of a batch, so that a join needn't shuffle it.
+
+    Most keys rise with time, so the range of a batch's keys lets the scan skip most stored files.
+    """
+    if will_be_broadcast(stored):
+        return stored
+    # As text, timestamps come back and go out again without passing through any time zone.
+    bounds = batch.agg(*(F.array(F.min(c), F.max(c)).cast("array<string>") for c in key)).first()
+    for name, ends in zip(key, bounds):
+        low, high = (F.lit(end).cast(stored.schema[name].dataType) for end in ends)
+        stored = stored.where(F.col(name).between(low, high))
+    return stored.join(batch.select(key).distinct(), key, "left_semi")

@@ -1,0 +1,41 @@
+"""Compare two versions of a table column by column, before a release or after a migration."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def compare_tables(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per column outside the unique `key`: in how many of the shared rows it changed.
+
+    `filled` and `emptied` are the changes from and to null. Every row also tells how many keys
+    the tables share, and how many were added and removed.
+    """
+    columns = [name for name in before.columns if name not in key]
+    old, new = F.col("old"), F.col("new")
+    shared = old.isNotNull() & new.isNotNull()
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.struct(*key).alias("key"), F.struct(*columns).alias(name))
+
+    per_column = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count_if(shared & ~old[name].eqNullSafe(new[name])).alias("changed"),
+            F.count_if(shared & old[name].isNull() & new[name].isNotNull()).alias("filled"),
+            F.count_if(shared & old[name].isNotNull() & new[name].isNull()).alias("emptied"),
+        )
+        for name in columns
+    ]
+    return (
+        packed(before, "old")
+        .join(packed(after, "new"), "key", "full")
+        .agg(
+            F.array(*per_column).alias("columns"),
+            F.count_if(shared).alias("shared_rows"),
+            F.count_if(old.isNull()).alias("added_rows"),
+            F.count_if(new.isNull()).alias("removed_rows"),
+        )
+        .select(F.inline("columns"), "shared_rows", "added_rows", "removed_rows")
+    )

@@ -1,14 +1,16 @@
-"""Checks on the raw tables: freshness, keys, dangling references and column profiles."""
+"""Checks on the raw tables: freshness, volume, keys, dangling references and column profiles."""
 
 from collections.abc import Mapping
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import RUN_DATE
 from tallyhouse.functions.dates import instant, seconds_between
+from tallyhouse.functions.rules import first_match
 from tallyhouse.functions.sketches import distinct_estimate, distinct_sketch
+from tallyhouse.operators.calendars import fill_days
 from tallyhouse.operators.frames import labelled, union_all
 from tallyhouse.operators.versions import is_live, is_live_account
 from tallyhouse.quality.checks import key_profile
@@ -25,6 +27,11 @@ from tallyhouse.sources.schemas import (
 # Columns that their applications treat as identifiers, beside each table's primary key.
 BUSINESS_KEYS = {FEEDBACK.name: "feedback_id", ISSUES.name: "key", FINANCIAL_LINES.name: "id"}
 
+# A day's volume stands out if it differs by this factor from the median of the days before.
+VOLUME_FACTOR, USUAL_VOLUME_DAYS = 3, 28
+# Below so many rows a day, such swings are chance.
+LEAST_JUDGED_ROWS = 10
+
 
 def measure_freshness(
     sources: Mapping[str, DataFrame], checked_at: date | datetime, loaded_at: str = "_synced"
@@ -37,6 +44,27 @@ def measure_freshness(
     return latest.withColumn("age_seconds", seconds_between("max_loaded_at", instant(checked_at)))
 
 
+def measure_volume(sources: Mapping[str, DataFrame], run_date: date) -> DataFrame:
+    """The rows last synced on each day before `run_date`, silent days included, per source."""
+    days = union_all(
+        rows.select(F.lit(name).alias("source"), F.col("_synced").cast("date").alias("sync_date"))
+        for name, rows in sources.items()
+    )
+    counted = days.groupBy("source", "sync_date").agg(F.count("*").alias("synced_rows"))
+    in_order = Window.partitionBy("source").orderBy("sync_date")
+    usual = F.percentile("synced_rows", 0.5).over(in_order.rowsBetween(-USUAL_VOLUME_DAYS, -1))
+    verdicts = {
+        "sparse": F.coalesce("usual_rows", F.lit(0)) < LEAST_JUDGED_ROWS,
+        "low": F.col("synced_rows") * VOLUME_FACTOR < F.col("usual_rows"),
+        "high": F.col("synced_rows") > F.col("usual_rows") * VOLUME_FACTOR,
+    }
+    return (
+        fill_days(counted, ["source"], "sync_date", run_date, counts=["synced_rows"])
+        .withColumn("usual_rows", usual)
+        .withColumn("volume", first_match(verdicts, "usual"))
+    )
+
+
 def find_orphans(
     references: Mapping[str, DataFrame], targets: DataFrame, live: Column
 ) -> DataFrame:
@@ -92,6 +120,11 @@ def source_freshness(
     return measure_freshness(_raw_tables(spark, source_dir), checked_at)
 
 
+def daily_sync_volume(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each source's daily volume against its recent median, to catch a fresh but partial sync."""
+    return measure_volume(_raw_tables(spark, source_dir), run_date)
+
+
 def source_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the primary and business keys of the raw tables identify their live rows."""
     live = {name: rows.where(is_live()) for name, rows in _raw_tables(spark, source_dir).items()}

@@ -1,8 +1,11 @@
 """Reports for customer success, built on the customer mart."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.defaults import REFRESH_DATE, RUN_DATE
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import mean_of_rounded
 from tallyhouse.functions.rules import AT_RISK, CRITICAL, HEALTHY, first_match
@@ -10,6 +13,7 @@ from tallyhouse.operators.hierarchy import find_roots
 from tallyhouse.operators.ratings import TALLIES, tally_ratings, with_rating_measures
 from tallyhouse.operators.versions import with_changes
 from tallyhouse.plans.catalog import compute_table, compute_tables
+from tallyhouse.quality.differences import compare_tables
 from tallyhouse.sources.reader import read_sources
 from tallyhouse.sources.schemas import (
     ACCOUNT_CHANGES,
@@ -18,6 +22,7 @@ from tallyhouse.sources.schemas import (
     FEEDBACK_CHANGES,
     SESSION_CHANGES,
     SESSIONS,
+    Source,
 )
 
 WORKLIST_LENGTH = 10
@@ -144,23 +149,25 @@ def owner_risk_worklist(
 
 def health_tier_moves(spark: SparkSession, source_dir: str) -> DataFrame:
     """The accounts that the change feeds move to another health tier, add or remove."""
-    tables = [ACCOUNTS, FEEDBACK, SESSIONS]
     # Only the columns that bear on health are carried through the choice of newest versions.
     feeds = [
         ACCOUNT_CHANGES.only("is_deleted"),
         FEEDBACK_CHANGES.only("customer_id", "rating"),
         SESSION_CHANGES,
     ]
-    frames = read_sources(spark, source_dir, *tables, *feeds)
-    before = {table.name: rows for table, rows in zip(tables, frames)}
-    after = {
-        table.name: with_changes(before[table.name], changes, table.key)
-        for table, changes in zip(tables, frames[len(tables) :])
-    }
-    return compare_tiers(
-        compute_table(spark, source_dir, "customer_360", sources=before),
-        compute_table(spark, source_dir, "customer_360", sources=after),
-    )
+    return compare_tiers(*_before_and_after(spark, source_dir, feeds, RUN_DATE, RUN_DATE))
+
+
+def customer_360_changes(
+    spark: SparkSession,
+    source_dir: str,
+    run_date: date = REFRESH_DATE,
+    first_run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Per column of the customer mart: in how many accounts the change feeds would alter it."""
+    feeds = [ACCOUNT_CHANGES, FEEDBACK_CHANGES, SESSION_CHANGES]
+    before, after = _before_and_after(spark, source_dir, feeds, first_run_date, run_date)
+    return compare_tables(before, after, ["account_id"])
 
 
 def customer_sentiment_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -177,3 +184,20 @@ def account_family_health(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer health rolled up from subsidiaries to their ultimate parent company."""
     customers, accounts = compute_tables(spark, source_dir, "customer_360", "clean_accounts")
     return summarise_families(customers, resolve_families(accounts))
+
+
+def _before_and_after(
+    spark: SparkSession, source_dir: str, feeds: list[Source], first_run_date: date, run_date: date
+) -> tuple[DataFrame, DataFrame]:
+    """The customer mart without and with the feeds of accounts, feedback and sessions."""
+    tables = [ACCOUNTS, FEEDBACK, SESSIONS]
+    frames = read_sources(spark, source_dir, *tables, *feeds)
+    before = {table.name: rows for table, rows in zip(tables, frames)}
+    after = {
+        table.name: with_changes(before[table.name], changes, table.key)
+        for table, changes in zip(tables, frames[len(tables) :])
+    }
+    return (
+        compute_table(spark, source_dir, "customer_360", first_run_date, before),
+        compute_table(spark, source_dir, "customer_360", run_date, after),
+    )

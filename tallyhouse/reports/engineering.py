@@ -9,6 +9,7 @@ from tallyhouse.defaults import RUN_DATE
 from tallyhouse.functions.numbers import SECONDS_PER_HOUR, as_decimal, ratio
 from tallyhouse.functions.rules import URGENT_PRIORITIES
 from tallyhouse.marts.engineering import median_days, rank_against_peers
+from tallyhouse.operators.calendars import fill_days
 from tallyhouse.operators.hierarchy import subtree_totals
 from tallyhouse.operators.sequences import exact_median
 from tallyhouse.operators.versions import is_live
@@ -40,26 +41,22 @@ def reconstruct_backlog(issues: DataFrame, run_date: date) -> DataFrame:
     """
     opened = F.col("created_at").cast("date")
     closed = F.when(F.col("is_resolved"), F.greatest(F.col("resolved_at").cast("date"), opened))
-    events = F.stack(F.lit(2), opened, F.lit(True), closed, F.lit(False)).alias("day", "opens")
-    in_order = Window.partitionBy("project_id").orderBy("day")
-    next_busy_day = F.coalesce(F.lead("day").over(in_order), F.lit(run_date))
+    events = F.stack(F.lit(2), opened, F.lit(True), closed, F.lit(False))
+    so_far = Window.partitionBy("project_id").orderBy("backlog_date")
+    net_opened = F.col("opened_issues") - F.col("closed_issues")
     busy_days = (
         issues.where(F.col("created_at").isNotNull())
-        .select("project_id", events)
-        .where(F.col("day") < F.lit(run_date))
-        .groupBy("project_id", "day")
-        .agg(F.count_if("opens").alias("opened"), F.count_if(~F.col("opens")).alias("closed"))
-        .withColumn("open_issues", F.sum(F.col("opened") - F.col("closed")).over(in_order))
-        .withColumn("quiet_days", F.datediff(next_busy_day, "day") - 1)
-    )
-    is_busy = F.col("days_on") == 0
-    return busy_days.withColumn("days_on", F.explode(F.sequence(F.lit(0), "quiet_days"))).select(
-        "project_id",
-        F.date_add("day", "days_on").alias("backlog_date"),
-        F.when(is_busy, F.col("opened")).otherwise(0).alias("opened_issues"),
-        F.when(is_busy, F.col("closed")).otherwise(0).alias("closed_issues"),
-        "open_issues",
+        .select("project_id", events.alias("backlog_date", "opens"))
+        .where(F.col("backlog_date").isNotNull())
+        .groupBy("project_id", "backlog_date")
+        .agg(
+            F.count_if("opens").alias("opened_issues"),
+            F.count_if(~F.col("opens")).alias("closed_issues"),
+        )
+        .withColumn("open_issues", F.sum(net_opened).over(so_far))
     )
+    counts = ["opened_issues", "closed_issues"]
+    return fill_days(busy_days, ["project_id"], "backlog_date", run_date, counts)
 
 
 def count_weekly_throughput(issues: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_label, month_number
+from tallyhouse.functions.dates import month_label, month_number, month_start
 from tallyhouse.functions.numbers import money_total, percent
 from tallyhouse.marts.finance import compare_revenue_with_sentiment, total_periods
+from tallyhouse.operators.frames import labelled, union_all
 from tallyhouse.operators.versions import newest
 from tallyhouse.plans.catalog import compute_table, compute_tables
 from tallyhouse.sources.reader import read_source
@@ -14,6 +15,9 @@ from tallyhouse.staging.financials import countable_lines
 
 LONGEST_LAG_MONTHS = 3
 
+# A file's business unit is the folder that it lies in.
+UNIT_FOLDER = r"([^/]*)/[^/]*\z"
+
 
 def accumulate_years(lines: DataFrame) -> DataFrame:
     """Daily totals of staged lines, with running totals that restart each January."""
@@ -32,9 +36,12 @@ def accumulate_years(lines: DataFrame) -> DataFrame:
     )
 
 
-def latest_copies(lines: DataFrame) -> DataFrame:
-    """Of raw lines with the same `id`, only the last synced. Lines without an id all stay."""
-    identified = newest(lines.where(F.col("id").isNotNull()), ["id"], ["_synced", "_file", "_line"])
+def latest_copies(raw_lines: DataFrame) -> DataFrame:
+    """The countable lines, but of those with the same `id` only the last synced."""
+    precedence = ["_synced", "_file", "_line"]
+    lines = countable_lines(raw_lines)
+    lines = lines.select("id", *precedence, "report_date", "revenue", "expenses")
+    identified = newest(lines.where(F.col("id").isNotNull()), ["id"], precedence)
     return identified.unionByName(lines.where(F.col("id").isNull()))
 
 
@@ -44,12 +51,13 @@ def total_without_reuploads(raw_lines: DataFrame) -> DataFrame:
     The superseded amounts are those of all lines less those of the kept ones, so no copy has to
     be joined back to its winner.
     """
-    lines = countable_lines(raw_lines).select(
-        "id", "_synced", "_file", "_line", "report_date", "revenue", "expenses"
-    )
     kept = F.col("kept")
-    both = latest_copies(lines).withColumn("kept", F.lit(True))
-    both = both.unionByName(lines.withColumn("kept", F.lit(False)))
+    both = union_all(
+        [
+            labelled(latest_copies(raw_lines), kept=True),
+            labelled(countable_lines(raw_lines), kept=False),
+        ]
+    )
 
     def total(amount: str, among: Column) -> Column:
         return money_total(F.when(among, F.col(amount)))
@@ -65,6 +73,33 @@ def total_without_reuploads(raw_lines: DataFrame) -> DataFrame:
     return months.withColumn("fiscal_month", month_label("fiscal_month"))
 
 
+def total_unit_months(raw_lines: DataFrame) -> DataFrame:
+    """Revenue and expenses per business unit and `month_number`, without re-uploaded copies."""
+    unit = F.regexp_extract(F.substring_index("_file", "/", -2), UNIT_FOLDER, 1)
+    return (
+        latest_copies(raw_lines)
+        .where(F.col("report_date").isNotNull())
+        .groupBy(unit.alias("business_unit"), month_number("report_date").alias("month"))
+        .agg(money_total("revenue").alias("revenue"), money_total("expenses").alias("expenses"))
+    )
+
+
+def compare_unit_months(months: DataFrame) -> DataFrame:
+    """Each unit's month against the last that it reported, and how many lie unreported between."""
+    in_order = Window.partitionBy("business_unit").orderBy("month")
+    profit, previous = F.col("revenue") - F.col("expenses"), F.lag("revenue").over(in_order)
+    return months.select(
+        "business_unit",
+        month_label(month_start("month")).alias("fiscal_month"),
+        "revenue",
+        "expenses",
+        profit.alias("profit"),
+        percent(profit, "revenue", 2).alias("profit_margin_pct"),
+        (F.col("month") - F.lag("month").over(in_order) - 1).alias("months_skipped"),
+        percent(F.col("revenue") - previous, previous, 2).alias("revenue_growth_pct"),
+    )
+
+
 def correlate_with_lags(months: DataFrame, longest_lag: int) -> DataFrame:
     """Per lag: the correlation and the slope of a month's revenue on an earlier month's rating."""
     lags = F.sequence(F.lit(0), F.lit(longest_lag))
@@ -108,6 +143,11 @@ def finance_without_reuploads(spark: SparkSession, source_dir: str) -> DataFrame
     return total_without_reuploads(read_source(spark, source_dir, FINANCIAL_LINES))
 
 
+def unit_monthly_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each business unit's revenue, profit and growth per month, counting each line once."""
+    return compare_unit_months(total_unit_months(read_source(spark, source_dir, FINANCIAL_LINES)))
+
+
 def revenue_sentiment_correlation(
     spark: SparkSession, source_dir: str, longest_lag: int = LONGEST_LAG_MONTHS
 ) -> DataFrame:

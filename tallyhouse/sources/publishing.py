@@ -4,7 +4,7 @@ A name is a view on finished files. The catalog swaps a view in one step, which
 files of a table, so readers never find it empty or half written.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,12 @@ from tallyhouse.sources.warehouse import Snapshot, Warehouse
 PUBLISHED = "published"
 
 
-def publish(rows: DataFrame, folder: str | None = None, name: str | None = None) -> DataFrame:
+def publish(
+    rows: DataFrame,
+    folder: str | None = None,
+    name: str | None = None,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
     """Replace the rows and schema that a folder or a catalog name holds; return them read back.
 
     The previous content stays readable until the new one is complete, and for good if the write
@@ -25,7 +30,7 @@ def publish(rows: DataFrame, folder: str | None = None, name: str | None = None)
         raise ValueError("give a folder, a name or both")
     folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/{PUBLISHED}/{name}"
     with Warehouse(spark, folder).transaction() as tx:
-        stored = tx.replace(PUBLISHED, rows)
+        stored = tx.replace(PUBLISHED, rows, partition_by)
     if not name:
         return stored
     _point_name_at(name, tx, PUBLISHED)
@@ -53,8 +58,13 @@ def _point_name_at(name: str, stored: Snapshot, table: str) -> None:
         # Dropping a table could delete its files, so it is kept under another name.
         kept = f"{name}_replaced_{uuid4().hex[:8]}"
         spark.sql(f"ALTER TABLE {_quoted_name(name)} RENAME TO {_quoted_name(kept)}")
-    path = _quoted(stored.folder / files.base)
-    spark.sql(f"CREATE OR REPLACE VIEW {_quoted_name(name)} AS SELECT * FROM parquet.{path}")
+    # The casts restore partition columns, whose types Spark would guess from the folder names.
+    columns = ", ".join(
+        f"CAST({_quoted(column)} AS {kind}) AS {_quoted(column)}"
+        for column, kind in stored.read(table).dtypes
+    )
+    query = f"SELECT {columns} FROM parquet.{_quoted(stored.folder / files.base)}"
+    spark.sql(f"CREATE OR REPLACE VIEW {_quoted_name(name)} AS {query}")
 
 
 def _quoted_name(name: str) -> str:

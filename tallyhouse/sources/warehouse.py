@@ -96,7 +96,8 @@ class Snapshot:
         return self.tables[name]
 
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(self.folder / one for one in folders))
+        rows = self.spark.read.schema(schema).parquet(*(self.folder / one for one in folders))
+        return rows if rows.columns == schema.names else rows.select(schema.names)
 
 
 class Transaction(Snapshot):
@@ -120,10 +121,14 @@ class Transaction(Snapshot):
         self.folder.make_folder(base)
         self.tables[name] = StoredTable(_declared(schema), base, self.owner)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table's rows and schema, and return the rows as stored."""
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace a table's rows and schema, and return the rows as stored.
+
+        In a `partition_by` column, Spark stores an empty string as null.
+        """
         self._check_owner(name)
-        self.tables[name] = StoredTable(_declared(rows.schema), self._write(name, rows), self.owner)
+        folder = self._write(name, rows, partition_by)
+        self.tables[name] = StoredTable(_declared(rows.schema), folder, self.owner)
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
@@ -206,9 +211,9 @@ class Transaction(Snapshot):
         large = changed_bytes >= COMPACTION_SHARE * self.folder.size(table.base)
         return large or len(table.changes) >= MOST_CHANGE_SETS
 
-    def _write(self, name: str, rows: DataFrame, partition_by: list[str] | None = None) -> str:
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = _new_folder(name)
-        rows.write.parquet(self.folder / folder, partitionBy=partition_by)
+        rows.write.parquet(self.folder / folder, partitionBy=list(partition_by) or None)
         return folder
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.incremental.batches import FeedJob, start_once
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.reader import read_source, read_sources, source_name
+from tallyhouse.sources.reader import CATALOG_PREFIX, read_source, read_sources, source_name
 from tallyhouse.sources.schemas import Source
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -45,6 +45,8 @@ def start_stream(
     """
     if batches < 1:
         raise ValueError("batches must be at least 1")
+    if str(source_dir).startswith(CATALOG_PREFIX):
+        raise ValueError("a stream reads landed files; give the folder of the sources")
     spark = warehouse.spark
     fixed = read_sources(spark, source_dir, *job.fixed_tables)
     _, *streams = concurrently(
@@ -100,8 +102,13 @@ def _open(
         name = _split_export(warehouse, copy, rows, folder.size(name), batches)
         folder = warehouse.folder
     files_per_batch = min(math.ceil(folder.count_data_files(name) / batches), MOST_FILES_PER_BATCH)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch or MOST_FILES_PER_BATCH)
-    return reader.schema(feed.ddl()).parquet(folder / name)
+    return (
+        spark.readStream.schema(feed.ddl())
+        .option("maxFilesPerTrigger", files_per_batch or MOST_FILES_PER_BATCH)
+        # By default a file is ignored if it was last modified a week before the newest one.
+        .option("maxFileAge", "36500d")
+        .parquet(folder / name)
+    )
 
 
 def _split_export(warehouse: Warehouse, name: str, rows: DataFrame, size: int, pieces: int) -> str:
