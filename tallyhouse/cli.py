@@ -15,7 +15,7 @@ from tallyhouse.quality.checks import run_checks
 from tallyhouse.quality.marts import MART_CHECKS
 from tallyhouse.session import create_session
 from tallyhouse.sources.publishing import expose, publish
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import NotStoredError, Warehouse, WriteConflictError
 
 OPTIONS = {
     "--source": {"required": True, "help": "folder of the raw sources, or catalog:<database>"},
@@ -25,9 +25,13 @@ OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a table wasn't built or a check failed."""
+    """Run a command. Exit with 1 if a table or a check failed, and with 2 on a bad request."""
     options = _parser().parse_args(arguments)
-    return options.command(options) or 0
+    try:
+        return options.command(options) or 0
+    except (ValueError, NotStoredError, WriteConflictError) as error:
+        print(f"tallyhouse: {error}", file=sys.stderr)
+        return 2
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.ml import Model
 
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import NotStoredError, Warehouse
 
 
 def save_model(warehouse: Warehouse, name: str, model: Model | None, **facts: Any) -> None:
@@ -24,5 +24,5 @@ def load_model(
     """The model and the facts that were last stored under a name."""
     note = warehouse.snapshot().notes.get(f"{name}/model")
     if note is None:
-        raise LookupError(f"{name} has not been trained in {warehouse.path}")
+        raise NotStoredError(f"{name} has not been trained in {warehouse.path}")
     return kind.load(warehouse.folder / note["folder"]) if note["folder"] else None, note["facts"]

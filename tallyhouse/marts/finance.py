@@ -1,13 +1,13 @@
 """The finance marts: results per period, and per month beside customer sentiment."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import money_total, percent
 from tallyhouse.functions.rules import month_signal
 from tallyhouse.operators.ratings import rating_profile
-from tallyhouse.operators.sequences import in_slices, with_previous
+from tallyhouse.operators.sequences import in_slices, with_previous, with_totals_to_date
 
 # The overview's columns that depend on nothing but the period's own lines.
 PERIOD_COLUMNS = (
@@ -48,11 +48,11 @@ def compare_periods(periods: DataFrame) -> DataFrame:
     """
     periods = periods.withColumn("undated", F.col("report_date").isNull())
     sliced = in_slices(periods, [], PERIOD_ORDER)
-    compared = with_previous(sliced, [], PERIOD_ORDER, ["total_revenue", "total_profit"])
-    # Dates have four-digit years, so the calendar bounds this side however many lines there are.
-    running = F.broadcast(_running_totals(sliced))
+    running = with_totals_to_date(
+        sliced, "report_date", cumulative_revenue="total_revenue", cumulative_profit="total_profit"
+    )
     revenue_delta = F.col("total_revenue") - F.col("previous.total_revenue")
-    return compared.join(running, F.col("report_date").eqNullSafe(F.col("up_to"))).select(
+    return with_previous(running, [], PERIOD_ORDER, ["total_revenue", "total_profit"]).select(
         *PERIOD_COLUMNS,
         F.col("previous.total_revenue").alias("prev_period_revenue"),
         F.col("previous.total_profit").alias("prev_period_profit"),
@@ -105,16 +105,3 @@ def compare_revenue_with_sentiment(periods: DataFrame, feedback: DataFrame) -> D
         .join(summarise_monthly_sentiment(feedback), "fiscal_month", "full")
         .withColumn("month_signal", month_signal("monthly_profit", "monthly_avg_rating"))
     )
-
-
-def _running_totals(periods: DataFrame) -> DataFrame:
-    """Totals up to and including each date. The window sees one row per date, not per period."""
-    so_far = Window.orderBy(F.asc_nulls_last("report_date"))
-    daily = periods.groupBy("report_date").agg(
-        F.sum("total_revenue").alias("revenue"), F.sum("total_profit").alias("profit")
-    )
-    return daily.select(
-        F.col("report_date").alias("up_to"),
-        F.sum("revenue").over(so_far).alias("cumulative_revenue"),
-        F.sum("profit").over(so_far).alias("cumulative_profit"),
-    )

@@ -73,6 +73,24 @@ def with_earlier_maximum(
     )
 
 
+def with_totals_to_date(sliced: DataFrame, day: str, **totals: str) -> DataFrame:
+    """Add the named `totals` of columns over all rows up to and including each row's `day`.
+
+    `sliced` is one sequence in order of that date. Undated rows come last.
+    """
+    by_day = F.asc_nulls_last(day)
+    if _count_slices(sliced) < 2:
+        so_far = Window.partitionBy(SLICE).orderBy(by_day)
+        return sliced.withColumns({name: F.sum(c).over(so_far) for name, c in totals.items()})
+    # This window and the broadcast see one row per date, so the calendar bounds them.
+    running = sliced.groupBy(day).agg(*(F.sum(c).alias(name) for name, c in totals.items()))
+    running = running.select(
+        F.col(day).alias("_up_to"),
+        *(F.sum(name).over(Window.orderBy(by_day)).alias(name) for name in totals),
+    )
+    return sliced.join(F.broadcast(running), F.col(day).eqNullSafe(F.col("_up_to"))).drop("_up_to")
+
+
 def exact_median(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
     """Each group's `median` of non-null values; an even count takes the mean of the middle two.
 
@@ -116,6 +134,10 @@ def _cut(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return stored.withMetadata(SLICE, {"slices": (found["last"] or 0) + 1})
 
 
+def _count_slices(rows: DataFrame) -> int:
+    return rows.schema[SLICE].metadata["slices"] if SLICE in rows.columns else 1
+
+
 def _scan(
     sliced: DataFrame,
     name: str,
@@ -130,7 +152,7 @@ def _scan(
     `summary` reduces a group's rows in one slice to a single value. Looking back over these gives
     a row to put in front of each slice, which stands in for all the slices before it.
     """
-    slices = sliced.schema[SLICE].metadata["slices"] if SLICE in sliced.columns else 0
+    slices = _count_slices(sliced)
     if slices < 2:
         whole_group = Window.partitionBy(*group or [SLICE]).orderBy(*map(direction, order))
         return sliced.withColumn(name, look_back(whole_group))

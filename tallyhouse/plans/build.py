@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.catalog import TABLES, Selection, Table, read_raw_inputs
 from tallyhouse.session import concurrently
-from tallyhouse.sources.warehouse import MissingTableError, Transaction, Warehouse
+from tallyhouse.sources.warehouse import NotStoredError, Transaction, Warehouse
 
 SUCCESS, ERROR, SKIPPED = "success", "error", "skipped"
 BUILD_NOTE = "build"
@@ -38,7 +38,7 @@ class BuildRecord:
         """The record as it is stored in the warehouse."""
         notes = warehouse.snapshot().notes
         if BUILD_NOTE not in notes:
-            raise LookupError(f"no build has run in {warehouse.path}")
+            raise NotStoredError(f"no build has run in {warehouse.path}")
         build_note = notes[BUILD_NOTE]
         outcomes = {
             name: [Outcome(**outcome) for outcome in notes[_outcome_note(name)]]
@@ -127,7 +127,7 @@ def _check_inputs(
     available = {*raw, *warehouse.snapshot().tables, *(table.name for table in tables)}
     missing = sorted({name for table in tables for name in table.inputs} - available)
     if missing:
-        raise MissingTableError(f"neither stored nor selected: {', '.join(missing)}")
+        raise NotStoredError(f"neither stored nor selected: {', '.join(missing)}")
     return raw
 
 

@@ -1,6 +1,6 @@
 """Reports that slice, trend and roll up the staged tables and marts.
 
-Each has a function of DataFrames, and a job that feeds it straight from the raw sources. A window
-here only ever sees rows that are already aggregated to one per day, week or month, so the calendar
-bounds its size whatever share of the data one customer, product or project holds.
+Each is a function of DataFrames, with a job that feeds it straight from the raw sources. Windows
+run over aggregated rows, mostly one per day, week or month, so they stay small whatever share of
+the data one customer, product or project holds.
 """

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -33,14 +33,16 @@ RECOMMENDED_SETTINGS = {
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings, overridden by `settings`.
+    """Start a session with `settings`, and with the recommended ones where nothing else is set.
 
     Leave `master` out under `spark-submit`, which supplies it.
     """
-    conf = SparkConf().setAppName("tallyhouse")
-    conf.setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
+    chosen = [*(settings or {}).items(), *([("spark.master", master)] if master else [])]
+    # What `spark-submit` and `spark-defaults.conf` have set shows only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
+    for name, value in RECOMMENDED_SETTINGS.items():
+        conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 

@@ -7,6 +7,7 @@ source, or `catalog:<database>` for tables or views of those names.
 from collections.abc import Mapping
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from tallyhouse.session import concurrently
 from tallyhouse.sources.schemas import Source
 
 CATALOG_PREFIX = "catalog:"
+NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 
 
 class MissingColumnsError(ValueError):
@@ -34,8 +36,12 @@ def read_source(
         table = spark.table(f"{source_dir.removeprefix(CATALOG_PREFIX)}.{source.name}")
         return conform(table, source, with_secrets=with_secrets)
     path = f"{source_dir}/{source_name(source)}"
-    # Given a schema, Spark would fill a missing column with nulls and say nothing.
-    _require_columns(spark.read.parquet(path), source)
+    try:
+        # Given a schema, Spark would fill a missing column with nulls and say nothing.
+        _require_columns(spark.read.parquet(path), source)
+    except AnalysisException as error:
+        if error.getCondition() != NO_FILES_YET:
+            raise
     return spark.read.schema(source.ddl(with_secrets)).parquet(path)
 
 

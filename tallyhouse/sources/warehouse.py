@@ -42,8 +42,8 @@ MOST_CHANGE_SETS = 256
 _commit_lock = threading.Lock()
 
 
-class MissingTableError(LookupError):
-    """A table that is needed has not been stored."""
+class NotStoredError(LookupError):
+    """A table, model or build record that is needed has not been stored."""
 
 
 class WriteConflictError(RuntimeError):
@@ -92,7 +92,7 @@ class Snapshot:
     def table(self, name: str) -> StoredTable:
         """How a table is stored."""
         if name not in self.tables:
-            raise MissingTableError(f"{name} is not stored in {self.folder.path}")
+            raise NotStoredError(f"{name} is not stored in {self.folder.path}")
         return self.tables[name]
 
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
@@ -113,13 +113,12 @@ class Transaction(Snapshot):
         super().__init__(spark, folder, commit)
         self.owner = owner
 
-    def create(self, name: str, schema: str | StructType) -> None:
+    def create(self, name: str, ddl: str) -> None:
         """Start a table with no rows."""
         self._check_owner(name)
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         base = _new_folder(name)
         self.folder.make_folder(base)
-        self.tables[name] = StoredTable(_declared(schema), base, self.owner)
+        self.tables[name] = StoredTable(_declared(StructType.fromDDL(ddl)), base, self.owner)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table's rows and schema, and return the rows as stored.

@@ -47,6 +47,9 @@ def start_stream(
         raise ValueError("batches must be at least 1")
     if str(source_dir).startswith(CATALOG_PREFIX):
         raise ValueError("a stream reads landed files; give the folder of the sources")
+    checkpoint, last_batch = f"streams/{job.name}/checkpoint", f"{job.name}/batch"
+    if last_batch in warehouse.snapshot().notes and not warehouse.folder.exists(checkpoint):
+        raise FileNotFoundError(f"{job.name} has lost its checkpoint; start it in a new target")
     spark = warehouse.spark
     fixed = read_sources(spark, source_dir, *job.fixed_tables)
     _, *streams = concurrently(
@@ -54,7 +57,6 @@ def start_stream(
         partial(start_once, warehouse, source_dir, job),
         *(partial(_open, warehouse, job, source_dir, feed, batches) for feed in job.feeds),
     )
-    last_batch = f"{job.name}/batch"
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         # After a stop Spark repeats the last batch. Its number is committed with its rows.
@@ -71,7 +73,7 @@ def start_stream(
         job.prepare(*streams)
         .writeStream.outputMode("update")
         .foreachBatch(store_batch)
-        .option("checkpointLocation", warehouse.folder / f"streams/{job.name}/checkpoint")
+        .option("checkpointLocation", warehouse.folder / checkpoint)
         .trigger(**trigger)
         .start()
     )

@@ -21,6 +21,7 @@ STRAIN = {
     "spark.sql.shuffle.partitions": "5",
     "spark.sql.session.timeZone": "America/St_Johns",
 }
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +31,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Tests run thousands of tiny jobs, on which the optimising compiler only costs time.
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },

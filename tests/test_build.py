@@ -15,7 +15,7 @@ from tallyhouse.plans.release import gated_publish
 from tallyhouse.plans.runs import report_attempts
 from tallyhouse.sources.reader import MissingColumnsError, source_name
 from tallyhouse.sources.schemas import ISSUES
-from tallyhouse.sources.warehouse import MissingTableError, Warehouse
+from tallyhouse.sources.warehouse import NotStoredError, Warehouse
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -53,7 +53,7 @@ def test_selection(selection, names):
     [
         (Selection(["customers"]), ValueError),
         (Selection(tags=["sales"]), ValueError),
-        (Selection(["clean_accounts", "customer_360"]), MissingTableError),
+        (Selection(["clean_accounts", "customer_360"]), NotStoredError),
         (Selection(), MissingColumnsError),
     ],
 )

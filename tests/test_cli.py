@@ -47,3 +47,8 @@ def test_run_passes_options_on_and_publishes(spark, tmp_path):
     assert main(["run", "source_freshness", *source, *options]) == 0
     ages = rows_of(read_published(spark, tmp_path / "out").dropna(), "source", "age_seconds")
     assert ages == [("crm_accounts", 60)]
+
+
+def test_a_bad_request_is_explained(tmp_path, capsys):
+    assert main(["build", "--source", "raw", "--target", str(tmp_path), "--table", "sales"]) == 2
+    assert capsys.readouterr().err == "tallyhouse: unknown tables or tags: sales\n"

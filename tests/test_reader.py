@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyhouse.marts.customers import user_session_summary
 from tallyhouse.sources.reader import MissingColumnsError, conform, read_source, source_name
@@ -18,6 +19,13 @@ def test_a_missing_column_is_an_error(spark, tmp_path):
         read_source(spark, tmp_path, SESSIONS)
 
 
+def test_a_folder_without_files_is_empty_but_an_absent_one_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_source(spark, tmp_path, SESSIONS)
+    (tmp_path / source_name(SESSIONS)).mkdir()
+    assert read_source(spark, tmp_path, SESSIONS).isEmpty()
+
+
 def test_undeclared_columns_and_secrets_are_left_out(spark, tmp_path):
     wider = arrow_table(SESSIONS, [{"_id": "s"}]).append_column("device", [["phone"]])
     pq.write_table(wider, tmp_path / source_name(SESSIONS))

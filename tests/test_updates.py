@@ -1,5 +1,7 @@
 """Incremental and streaming jobs survive stops, repeats and any split of their feeds."""
 
+import os
+import shutil
 import threading
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -217,3 +219,16 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
             assert rows_of(warehouse.read(ALERTS), "owner_id") == [("O",)] * row
     finally:
         query.stop()
+
+
+def test_a_stream_takes_files_of_any_age_but_needs_its_checkpoint(spark, tmp_path):
+    source_dir, target = tmp_path / "raw", tmp_path / "target"
+    for row in (1, 2):
+        land(source_dir, user_feedback=[{"_row": row, "feedback_date": date(2024, 1, 1)}])
+        if row == 2:
+            os.utime(max(source_dir.glob("*/*.parquet")), (86400, 86400))
+        months = stream_monthly_sentiment(spark, source_dir, target)
+        assert rows_of(months, "monthly_feedback_count") == [(row,)]
+    copy = shutil.copytree(target, tmp_path / "copy", ignore=shutil.ignore_patterns("streams"))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        stream_monthly_sentiment(spark, source_dir, copy)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.sources import warehouse as storage
 from tallyhouse.sources.files import CHECKPOINT_DIR_SETTING, Folder, scratch_folder
 from tallyhouse.sources.publishing import expose, publish, read_published
-from tallyhouse.sources.warehouse import MissingTableError, Warehouse, WriteConflictError
-from tests.support import assert_same_rows, failing, rows_of
+from tallyhouse.sources.warehouse import NotStoredError, Warehouse, WriteConflictError
+from tests.support import assert_same_rows, executed_plan, failing, rows_of
 
 
 @pytest.fixture
@@ -30,7 +30,7 @@ def test_a_failed_transaction_changes_nothing(spark, warehouse):
         tx.replace("others", failing(spark.range(3)))
     assert rows_of(warehouse.read("numbers")) == [(0,), (1,)]
     assert warehouse.snapshot().notes == {}
-    with pytest.raises(MissingTableError):
+    with pytest.raises(NotStoredError):
         warehouse.read("others")
 
 
@@ -140,6 +140,14 @@ def test_publishing_takes_over_a_name_from_a_table(spark):
     assert rows_of(spark.sql("SELECT second FROM report")) == [(0,), (1,)]
 
 
+def test_a_partitioned_publication_keeps_its_schema_and_is_pruned(spark, tmp_path):
+    rows = spark.range(4).selectExpr("id % 2 AS part", "id")
+    by_name = publish(rows, tmp_path, "partitioned", partition_by=["part"])
+    for published in (by_name, read_published(spark, tmp_path)):
+        assert (published.dtypes, rows_of(published)) == (rows.dtypes, rows_of(rows))
+        assert "PartitionFilters: [isnotnull(part" in executed_plan(published.where("part = 1"))
+
+
 def test_exposed_tables_are_readable_by_sql(spark, warehouse):
     expose(warehouse, "exposed", ["numbers"])
     assert rows_of(spark.table("exposed.numbers")) == [(0,), (1,)]
