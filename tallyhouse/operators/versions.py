@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import materialize_measuring
 from tallyhouse.operators.skew import will_be_broadcast
 
 VERSION = ("_synced", "_seq")
@@ -93,13 +94,15 @@ def with_changes(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> Da
 def _narrowed(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
     """A large stored table cut down to the keys of a batch, so that a join needn't shuffle it.
 
-    Most keys rise with time, so the range of a batch's keys lets the scan skip most stored files.
+    The keys are stored first, so that Spark knows their true size and can broadcast them. Most
+    keys rise with time, so their range also lets the scan skip most stored files.
     """
     if will_be_broadcast(stored):
         return stored
     # As text, timestamps come back and go out again without passing through any time zone.
-    bounds = batch.agg(*(F.array(F.min(c), F.max(c)).cast("array<string>") for c in key)).first()
-    for name, ends in zip(key, bounds):
+    ends_of = {name: F.array(F.min(name), F.max(name)).cast("array<string>") for name in key}
+    keys, ranges = materialize_measuring(batch.select(key).distinct(), **ends_of)
+    for name, ends in ranges.items():
         low, high = (F.lit(end).cast(stored.schema[name].dataType) for end in ends)
         stored = stored.where(F.col(name).between(low, high))
-    return stored.join(batch.select(key).distinct(), key, "left_semi")
+    return stored.join(keys, key, "left_semi")

@@ -52,12 +52,14 @@ def link_sign_ins(feedback: DataFrame, sessions: DataFrame) -> DataFrame:
             F.bool_or(F.col("signed_in_at").isNull()).alias("has_feedback"),
         )
     )
-    so_far = Window.partitionBy("customer_id").orderBy("day_number")
+    in_order = Window.partitionBy("customer_id").orderBy("day_number")
+    lead_up = in_order.rangeBetween(1 - LEAD_UP_DAYS, 0)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     answers = (
         calendar.withColumn("day_number", F.unix_date("feedback_date").cast("bigint"))
         .withColumns(
             {
-                "sign_ins_7d": F.sum("sign_ins").over(so_far.rangeBetween(1 - LEAD_UP_DAYS, 0)),
+                "sign_ins_7d": F.sum("sign_ins").over(lead_up),
                 "last_sign_in_at": F.max("latest").over(so_far),
             }
         )

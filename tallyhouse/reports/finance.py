@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_number, month_start
 from tallyhouse.functions.numbers import money_total, percent
-from tallyhouse.marts.finance import compare_revenue_with_sentiment, total_periods
+from tallyhouse.marts.finance import summarise_monthly_sentiment
 from tallyhouse.operators.frames import labelled, union_all
 from tallyhouse.operators.versions import newest
 from tallyhouse.plans.catalog import compute_table, compute_tables
@@ -25,11 +25,12 @@ def accumulate_years(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy("report_date")
         .agg(
-            F.year("report_date").alias("fiscal_year"),
+            F.year(F.max("report_date")).alias("fiscal_year"),
             money_total("revenue").alias("total_revenue"),
             money_total("profit").alias("total_profit"),
         )
-        .where(F.col("report_date").isNotNull())
+        # A filter on the date itself would be pushed into the scan, and parse every date twice.
+        .where(F.col("fiscal_year").isNotNull())
         .withColumn("ytd_revenue", F.sum("total_revenue").over(year_so_far))
         .withColumn("ytd_profit", F.sum("total_profit").over(year_so_far))
         .withColumn("ytd_margin_pct", percent("ytd_profit", "ytd_revenue", 2))
@@ -100,37 +101,45 @@ def compare_unit_months(months: DataFrame) -> DataFrame:
     )
 
 
-def correlate_with_lags(months: DataFrame, longest_lag: int) -> DataFrame:
+def correlate_with_lags(lines: DataFrame, feedback: DataFrame, longest_lag: int) -> DataFrame:
     """Per lag: the correlation and the slope of a month's revenue on an earlier month's rating."""
     lags = F.sequence(F.lit(0), F.lit(longest_lag))
-    number = month_number(F.to_date(F.col("fiscal_month")))
-    ratings = months.select(
-        number.alias("rated_in"),
-        F.col("monthly_avg_rating").alias("rating"),
-        F.explode(lags).alias("lag_months"),
+    lag = F.explode(lags).alias("lag_months")
+    revenues = (
+        lines.groupBy(month_number("report_date").alias("month"))
+        .agg(money_total("revenue").alias("revenue"))
+        .select("*", lag)
+    )
+    ratings = (
+        summarise_monthly_sentiment(feedback)
+        .select("fiscal_month", F.col("monthly_avg_rating").alias("rating"), lag)
+        .withColumn("month", month_number(F.to_date("fiscal_month")) + F.col("lag_months"))
+    )
+    # Shifting changes neither result, and keeps small differences of huge totals in the doubles.
+    shifted = F.col("revenue") - F.min("revenue").over(Window.partitionBy("lag_months"))
+    pairs = (
+        union_all([revenues, ratings])
+        .groupBy("lag_months", "month")
+        .agg(F.max("rating").alias("rating"), F.max("revenue").alias("revenue"))
+        .dropna()
+        .withColumn("revenue", shifted)
     )
-    revenues = months.select(number.alias("earned_in"), F.col("monthly_revenue").alias("revenue"))
-    pairs = ratings.join(revenues, F.col("earned_in") == F.col("rated_in") + F.col("lag_months"))
 
     def spread(column: str) -> Column:
         # A variance in doubles can miss zero by a hair; the extremes tell a constant exactly.
         return F.when(F.min(column) < F.max(column), F.stddev_pop(column))
 
-    # Shifting changes neither result, and keeps small differences of huge totals in the doubles.
-    shifted = F.col("revenue") - F.min("revenue").over(Window.partitionBy("lag_months"))
     covariance = F.covar_pop("rating", "revenue")
-    fits = (
-        pairs.dropna()
-        .withColumn("revenue", shifted)
+    every_lag = lines.sparkSession.tvf.explode(lags).toDF("lag_months")
+    return (
+        union_all([pairs, every_lag])
         .groupBy("lag_months")
         .agg(
-            F.count("*").alias("month_pairs"),
+            F.count("month").alias("month_pairs"),
             F.try_divide(covariance, spread("rating") * spread("revenue")).alias("correlation"),
             F.try_divide(covariance, spread("rating") ** 2).alias("revenue_per_star"),
         )
     )
-    every_lag = months.sparkSession.tvf.explode(lags).toDF("lag_months")
-    return every_lag.join(fits, "lag_months", "left").fillna({"month_pairs": 0})
 
 
 def financial_year_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -153,5 +162,4 @@ def revenue_sentiment_correlation(
 ) -> DataFrame:
     """How closely monthly revenue follows customer ratings, at once and in later months."""
     lines, feedback = compute_tables(spark, source_dir, "clean_financials", "clean_feedback")
-    months = compare_revenue_with_sentiment(total_periods(lines), feedback)
-    return correlate_with_lags(months, longest_lag)
+    return correlate_with_lags(lines, feedback, longest_lag)

@@ -34,9 +34,9 @@ class Folder:
             return []
         return sorted(item.getPath().getName() for item in self._fs.listStatus(self._resolve(name)))
 
-    def count_data_files(self, name: str) -> int:
-        """How many entries of a subfolder aren't hidden, as markers and checksums are."""
-        return len(self._fs.globStatus(self._resolve(f"{name}/[^_.]*")) or ())
+    def count_files(self, name: str) -> int:
+        """How many files lie below a subfolder, markers included."""
+        return self._fs.getContentSummary(self._resolve(name)).getFileCount()
 
     def size(self, name: str) -> int:
         """The bytes of all files at or below a name."""

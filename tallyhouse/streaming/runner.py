@@ -39,9 +39,10 @@ def start_stream(
     batches: int = DEFAULT_MICRO_BATCHES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start a job, working off the files at hand in about `batches` micro-batches.
+    """Start a job that works off the files at hand in about `batches` micro-batches, and stops.
 
-    It then stops, unless `every` names an interval, such as "1 minute", at which to look for more.
+    With `every`, an interval such as "1 minute", it keeps running instead, and takes whatever has
+    landed at each tick.
     """
     if batches < 1:
         raise ValueError("batches must be at least 1")
@@ -55,7 +56,7 @@ def start_stream(
     _, *streams = concurrently(
         spark,
         partial(start_once, warehouse, source_dir, job),
-        *(partial(_open, warehouse, job, source_dir, feed, batches) for feed in job.feeds),
+        *(partial(_open, warehouse, job, source_dir, feed, batches, every) for feed in job.feeds),
     )
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
@@ -93,7 +94,12 @@ def run_stream(
 
 
 def _open(
-    warehouse: Warehouse, job: StreamJob, source_dir: str, feed: Source, batches: int
+    warehouse: Warehouse,
+    job: StreamJob,
+    source_dir: str,
+    feed: Source,
+    batches: int,
+    every: str | None,
 ) -> DataFrame:
     """A feed as a stream. A folder is read in place, and files that land later are picked up."""
     spark = warehouse.spark
@@ -103,10 +109,10 @@ def _open(
         copy = f"streams/{job.name}/{feed.name}"
         name = _split_export(warehouse, copy, rows, folder.size(name), batches)
         folder = warehouse.folder
-    files_per_batch = min(math.ceil(folder.count_data_files(name) / batches), MOST_FILES_PER_BATCH)
+    files_per_batch = math.inf if every else max(folder.count_files(name) // batches, 1)
     return (
         spark.readStream.schema(feed.ddl())
-        .option("maxFilesPerTrigger", files_per_batch or MOST_FILES_PER_BATCH)
+        .option("maxFilesPerTrigger", min(files_per_batch, MOST_FILES_PER_BATCH))
         # By default a file is ignored if it was last modified a week before the newest one.
         .option("maxFileAge", "36500d")
         .parquet(folder / name)

@@ -1,6 +1,7 @@
 """Helpers for building small sources and for comparing results."""
 
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -28,7 +29,7 @@ ARROW_TYPES = {
 }
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": TIME}
 ALWAYS_FILLED = {"_synced": datetime(2024, 2, 1), "_landed": datetime(2024, 3, 15)}
-CHECKS_AT_ONCE = 6
+CHECKS_AT_ONCE = 8
 
 
 def arrow_table(source: Source, rows: Iterable[Mapping]) -> pa.Table:
@@ -113,6 +114,12 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def assert_scalable_plan(result: DataFrame) -> None:
+    """Assert that a plan neither pairs all rows of two tables nor sends rows through Python."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
+
+
 def stored_text(folder: str | Path) -> str:
     """Every value in the Parquet files below a folder, and the text of all other files."""
     files = [path for path in Path(folder).rglob("*") if path.is_file()]

@@ -6,7 +6,7 @@ from tallyhouse.functions.sketches import distinct_estimate, distinct_sketch, me
 from tallyhouse.jobs import JOBS
 from tallyhouse.sources.schemas import RAW_TABLES
 from tallyhouse.sql_definitions import with_definitions
-from tests.support import run_sql, side_by_side
+from tests.support import assert_scalable_plan, run_sql, side_by_side
 
 # For each job: how many leading columns must be exact, and SQL with exact values in all of them.
 DISTINCT_COUNTS = {
@@ -81,7 +81,9 @@ def estimation(request, spark, data_dir, messy_dir, empty_dir):
     folders = {"large": str(data_dir / "sf0.1"), "messy": messy_dir, "empty": empty_dir}
 
     def check(data, job):
-        rows = JOBS[job](spark, folders[data]).collect()
+        result = JOBS[job](spark, folders[data])
+        assert_scalable_plan(result)
+        rows = result.collect()
         if job in DISTINCT_COUNTS:
             check_distinct_counts(rows, folders[data], job)
         else:

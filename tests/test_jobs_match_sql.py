@@ -3,7 +3,7 @@
 import pytest
 
 from tallyhouse.jobs import JOBS
-from tests.support import assert_matches_sql, side_by_side, sql_of
+from tests.support import assert_matches_sql, assert_scalable_plan, side_by_side, sql_of
 
 EXACT_JOBS = [job for job in JOBS if sql_of(job)]
 
@@ -18,7 +18,9 @@ def comparison(request, spark, strained_spark, sample_dir, messy_dir, empty_dir)
 
     def check(data, job):
         session, source_dir = inputs[data]
-        assert_matches_sql(JOBS[job](session, source_dir), source_dir, sql_of(job))
+        result = JOBS[job](session, source_dir)
+        assert_matches_sql(result, source_dir, sql_of(job))
+        assert_scalable_plan(result)
 
     yield from side_by_side(request, check)
 

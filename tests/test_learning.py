@@ -18,6 +18,7 @@ from tallyhouse.staging.issues import stage_issues
 from tests.messy_data import session_id
 from tests.support import (
     assert_same_rows,
+    assert_scalable_plan,
     frame,
     rows_of,
     run_sql,
@@ -155,8 +156,9 @@ def evaluation(request, spark, strained_spark, data_dir, messy_dir, empty_dir):
 
     def check(data, job):
         session, source_dir = inputs[data]
-        rows = JOBS[job](session, source_dir).collect()
-        CHECKS[job](rows, source_dir, data in ("sample", "large"))
+        result = JOBS[job](session, source_dir)
+        CHECKS[job](result.collect(), source_dir, data in ("sample", "large"))
+        assert_scalable_plan(result)
 
     yield from side_by_side(request, check)
 

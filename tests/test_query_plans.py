@@ -1,29 +1,13 @@
 """The shape of physical plans, where it decides whether a job scales."""
 
-import inspect
 import re
 
 import pytest
 
 from tallyhouse.jobs import JOBS
+from tallyhouse.operators.versions import unseen
 from tallyhouse.plans.catalog import STAGING, Selection, compute_table
-from tests.support import executed_plan, side_by_side
-
-REPORTS = [name for name, job in JOBS.items() if "target" not in inspect.signature(job).parameters]
-UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
-
-
-@pytest.fixture(scope="module")
-def inspection(request, spark, messy_dir):
-    def check(job):
-        assert not UNSCALABLE.search(executed_plan(JOBS[job](spark, messy_dir)))
-
-    yield from side_by_side(request, check)
-
-
-@pytest.mark.parametrize("job", REPORTS)
-def test_no_report_pairs_all_rows_or_leaves_the_jvm(inspection, job):
-    inspection(job=job)
+from tests.support import executed_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +41,16 @@ def test_a_report_reads_only_the_columns_it_uses(unabridged, messy_dir):
 def test_the_worklist_is_cut_to_length_before_its_shuffle(unabridged, messy_dir):
     plan = executed_plan(JOBS["owner_risk_worklist"](unabridged, messy_dir))
     assert re.search("WindowGroupLimit .*Partial", plan)
+
+
+def test_a_small_batch_neither_scans_nor_shuffles_a_whole_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20kb")
+    session.range(100_000).write.parquet(str(tmp_path / "stored"))
+    stored = session.read.parquet(str(tmp_path / "stored"))
+    new = unseen(session.range(99_998, 100_001), stored, ["id"])
+    plan = executed_plan(new)
+    assert "GreaterThanOrEqual(id,99998)" in plan
+    assert re.search("BroadcastHashJoin .*LeftSemi", plan)
+    assert rows_of(new) == [(100_000,)]
