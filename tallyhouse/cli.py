@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
@@ -9,9 +10,9 @@ from datetime import date, datetime, timezone
 from pyspark.sql import SparkSession
 
 from tallyhouse.jobs import JOBS
+from tallyhouse.operators.checks import run_checks
 from tallyhouse.plans.build import BuildError, BuildRecord, build, restart
 from tallyhouse.plans.catalog import TABLES, Selection
-from tallyhouse.quality.checks import run_checks
 from tallyhouse.quality.marts import MART_CHECKS
 from tallyhouse.session import create_session
 from tallyhouse.sources.publishing import expose, publish
@@ -27,6 +28,8 @@ OPTIONS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command. Exit with 1 if a table or a check failed, and with 2 on a bad request."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         return options.command(options) or 0
     except (ValueError, NotStoredError, WriteConflictError) as error:
@@ -71,9 +74,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _job_parameters(job: Callable) -> dict[str, object]:
-    """A job's optional parameters that can be given as text, with their defaults."""
+    """A job's optional parameters and their defaults. Keyword-only ones are for Python callers."""
     parameters = list(inspect.signature(job).parameters.values())[2:]
-    return {one.name: one.default for one in parameters if one.default is not MART_CHECKS}
+    return {one.name: one.default for one in parameters if one.kind != one.KEYWORD_ONLY}
 
 
 def _like(default: object) -> dict:

@@ -1,5 +1,6 @@
 """Apply feeds to a warehouse batch by batch, in order of arrival."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -16,6 +17,8 @@ from tallyhouse.sources.warehouse import Warehouse
 
 DEFAULT_BATCHES = 2
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FeedJob:
@@ -68,6 +71,7 @@ def run_in_batches(
         with warehouse.transaction(job.name) as tx:
             job.apply(tx, *(rows.where(in_batch).drop("_landed") for rows in unread.values()))
             tx.notes.update({note: min(cut, last).isoformat() for note, (_, last) in spans.items()})
+        log.info("%s has applied what landed up to %s", job.name, cut)
         not_yet_applied = F.col("_landed") > instant(cut)
     return warehouse
 

@@ -18,7 +18,6 @@ from tallyhouse.incremental.state import take_in, touched
 from tallyhouse.marts.customers import profile_customers
 from tallyhouse.marts.products import summarise_products
 from tallyhouse.operators.frames import materialize
-from tallyhouse.operators.joins import restrict
 from tallyhouse.operators.versions import as_first_versions, is_live
 from tallyhouse.session import concurrently
 from tallyhouse.sources.schemas import (
@@ -50,7 +49,7 @@ def refresh_products(tx: Transaction, changes: DataFrame) -> None:
     """Redo each product that a batch gives a review to, or takes one from."""
     winners = take_in(tx, PRODUCT_REVIEWS, _without_text(changes), FEEDBACK.key, ["product_id"])
     products = touched(winners, "product_id")
-    reviews = restrict(tx.read(PRODUCT_REVIEWS).where(is_live()), products)
+    reviews = tx.read(PRODUCT_REVIEWS, matching=products).where(is_live())
     tx.replace_keys(PRODUCTS, products, summarise_products(reviews))
 
 
@@ -88,9 +87,9 @@ def refresh_customers(
     )
     rows = _customer_rows(
         run_date,
-        restrict(tx.read(CUSTOMER_ACCOUNTS), affected),
-        restrict(tx.read(CUSTOMER_REVIEWS), affected.toDF("customer_id")),
-        restrict(tx.read(CUSTOMER_SESSIONS), affected.toDF("user_id")),
+        tx.read(CUSTOMER_ACCOUNTS, matching=affected),
+        tx.read(CUSTOMER_REVIEWS, matching=affected.toDF("customer_id")),
+        tx.read(CUSTOMER_SESSIONS, matching=affected.toDF("user_id")),
     )
     tx.replace_keys(CUSTOMERS, affected.toDF("account_id"), rows)
 

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import restrict
-from tallyhouse.operators.versions import is_live, unseen, winning_changes
+from tallyhouse.operators.frames import materialize_measuring
+from tallyhouse.operators.skew import will_be_broadcast
+from tallyhouse.operators.versions import is_live, winning_changes
 from tallyhouse.sources.warehouse import Transaction
 
 
@@ -23,7 +24,8 @@ def take_in(
     rows tell in `replaced` what the `remember` columns held before, and whether that was live.
     """
     remember = [*remember, "_deleted"] if remember else []
-    return tx.upsert(table, winning_changes(tx.read(table), changes, key, remember), key)
+    stored = _stored_like(tx, table, changes, key)
+    return tx.upsert(table, winning_changes(stored, changes, key, remember), key)
 
 
 def replaced_versions(taken_in: DataFrame) -> DataFrame:
@@ -38,15 +40,41 @@ def touched(taken_in: DataFrame, column: str) -> DataFrame:
 
 
 def append_unseen(tx: Transaction, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Append once each row whose key the table lacks, and return those rows as stored."""
-    return tx.append(table, unseen(rows, tx.read(table), key))
+    """Append once each row whose key the table lacks, and return those rows as stored.
+
+    Keys must not be null, and rows with equal keys must be copies.
+    """
+    stored = _stored_like(tx, table, rows, key)
+    return tx.append(table, rows.distinct().join(stored, list(key), "left_anti"))
 
 
 def added_up(
-    totals: DataFrame, increments: DataFrame, key: Sequence[str], maxima: Sequence[str] = ()
+    tx: Transaction,
+    table: str,
+    increments: DataFrame,
+    key: Sequence[str],
+    maxima: Sequence[str] = (),
 ) -> DataFrame:
-    """The new totals of the keys in `increments`. Columns are summed, except for `maxima`."""
-    earlier = restrict(totals, increments.select(*key)).select(increments.columns)
+    """A table's new totals for the keys in `increments`. Columns are summed, except `maxima`."""
+    earlier = tx.read(table, matching=increments.select(*key)).select(increments.columns)
     measures = [name for name in increments.columns if name not in key]
     combined = [(F.max if name in maxima else F.sum)(name).alias(name) for name in measures]
     return increments.union(earlier).groupBy(*key).agg(*combined)
+
+
+def _stored_like(tx: Transaction, table: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Enough of a stored table to find the keys of a batch in: all of a small one, else just those.
+
+    The keys are stored first, so that Spark knows their true size and can broadcast them. Most
+    keys rise with time, so their range also lets the scan skip most stored files.
+    """
+    if will_be_broadcast(whole := tx.read(table)):
+        return whole
+    # As text, timestamps come back and go out again without passing through any time zone.
+    ends_of = {name: F.array(F.min(name), F.max(name)).cast("array<string>") for name in key}
+    keys, ranges = materialize_measuring(batch.select(*key).distinct(), **ends_of)
+    stored = tx.read(table, matching=keys)
+    for name, ends in ranges.items():
+        low, high = (F.lit(end).cast(stored.schema[name].dataType) for end in ends)
+        stored = stored.where(F.col(name).between(low, high))
+    return stored

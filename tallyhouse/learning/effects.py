@@ -52,7 +52,8 @@ class EffectsModel:
         rows = rows.withColumn("prediction", F.lit(stored.notes[f"{self.name}/mean"]))
         for factor, effects in zip(self.factors, tables):
             rows = _add_effects(rows, effects, factor)
-        return rows
+        # Further digits would only reflect the order in which the training rows were summed.
+        return rows.withColumn("prediction", F.rint(F.col("prediction") * 1e6) / 1e6)
 
     def _table(self, factor: Sequence[str]) -> str:
         return "_".join([self.name, "by", *factor])

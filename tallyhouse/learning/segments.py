@@ -1,14 +1,18 @@
 """Group accounts by satisfaction and engagement, as a data-driven alternative to fixed tiers."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import materialize, materialize_counting
 from tallyhouse.plans.catalog import compute_table
+from tallyhouse.session import concurrently
 
 SEGMENTS = 5
+STARTS = 3
 MEASURES = ("avg_rating", "total_feedback_count", "active_session_count")
 
 
@@ -24,8 +28,7 @@ def segment_customers(customers: DataFrame, segments: int = SEGMENTS) -> DataFra
         return rated.withColumn("segment", F.lit(0))
     coordinates = [F.col(MEASURES[0]), *map(F.log1p, MEASURES[1:])]
     features = array_to_vector(F.array(*_standardised(rated, coordinates)))
-    k_means = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.005, seed=1)
-    model = k_means.fit(points.withColumn("features", features))
+    model = _best_clustering(points.withColumn("features", features), segments)
     ratings = [centre[0] for centre in model.clusterCenters()]
     by_rating = sorted(range(len(ratings)), key=ratings.__getitem__)
     segment = (F.array_position(F.lit(by_rating), F.col("prediction")) - 1).cast("int")
@@ -38,6 +41,19 @@ def customer_segments(spark: SparkSession, source_dir: str, segments: int = SEGM
     return segment_customers(compute_table(spark, source_dir, "customer_360"), segments)
 
 
+def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
+    """The tightest of a few runs from random starts.
+
+    The default start seeks out far points, and can spend a segment on one very busy account.
+    """
+    runs = [
+        KMeans(k=segments, weightCol="count", initMode="random", maxIter=100, tol=0.01, seed=seed)
+        for seed in range(STARTS)
+    ]
+    models = concurrently(points.sparkSession, *(partial(run.fit, points) for run in runs))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def _standardised(rows: DataFrame, coordinates: list[Column]) -> list[Column]:
     """The coordinates scaled to mean 0 and variance 1 over `rows`. A constant one becomes 0."""
     moments = [F.struct(F.avg(c), F.stddev_pop(c), F.min(c) < F.max(c)) for c in coordinates]

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.files import scratch_folder
+from tallyhouse.files import scratch_folder
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

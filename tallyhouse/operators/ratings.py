@@ -13,11 +13,16 @@ from tallyhouse.functions.rules import NEGATIVE, NEUTRAL, POSITIVE, sentiment_co
 TALLIES = ("reviews", "rated", "rating_total", "positive", "neutral", "negative")
 
 
-def tally_ratings(feedback: DataFrame, by: Sequence[ColumnOrName], *more: Column) -> DataFrame:
-    """The `TALLIES` of each group's `rating` column, and `more` aggregates, in one pass."""
+def tally_ratings(
+    feedback: DataFrame, by: Sequence[ColumnOrName], *more: Column, review: str = "*"
+) -> DataFrame:
+    """The `TALLIES` of each group's `rating` column, and `more` aggregates, in one pass.
+
+    Where other rows are mixed in with the feedback, `review` names a column that only it fills.
+    """
     sentiment = sentiment_conditions()
     return feedback.groupBy(*by).agg(
-        F.count("*").alias("reviews"),
+        F.count(review).alias("reviews"),
         F.count("rating").alias("rated"),
         F.sum("rating").alias("rating_total"),
         F.count_if(sentiment[POSITIVE]).alias("positive"),

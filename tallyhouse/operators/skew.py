@@ -4,6 +4,7 @@ Adaptive execution splits a skewed partition of a plain join, but not of a windo
 next to an aggregate. Operators that need to be sure ask here, and split hot keys themselves.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ SAMPLED_ROWS_PER_HOT_KEY = 200
 MOST_HOT_KEYS = 2_000
 LEAST_BYTES_PER_ROW = 4
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -49,6 +52,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     )
     if not largest:
         return None
+    log.info("splitting %d hot values of %s", len(largest), ", ".join(key))
     is_hot = fingerprint.isin([found.fingerprint for found in largest])
     return HotKeys(is_hot, math.ceil(largest[0].tasks))
 

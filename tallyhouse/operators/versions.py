@@ -9,9 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import materialize_measuring
-from tallyhouse.operators.skew import will_be_broadcast
-
 VERSION = ("_synced", "_seq")
 
 
@@ -64,18 +61,11 @@ def winning_changes(
     """
     key = list(key)
     replaced = F.struct(*dict.fromkeys([*VERSION, *remember])).alias("replaced")
-    rivals = _narrowed(stored.select(*key, replaced), changes, key)
     is_newer = F.struct(*VERSION) > F.struct(*(f"replaced.{name}" for name in VERSION))
-    contest = newest(changes, key).join(rivals, key, "left")
+    contest = newest(changes, key).join(stored.select(*key, replaced), key, "left")
     return contest.where(F.col("replaced").isNull() | is_newer)
 
 
-def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The distinct rows whose non-null key isn't stored. Rows with equal keys must be copies."""
-    key = list(key)
-    return rows.distinct().join(_narrowed(stored.select(key), rows, key), key, "left_anti")
-
-
 def with_changes(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """A raw table after taking in a feed, tombstones included.
 
@@ -89,20 +79,3 @@ def with_changes(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> Da
     only_replayed = table.join(changed, key).where(stands).select(key)
     taken = newest(changes, key).join(only_replayed, key, "left_anti")
     return kept.drop("_changed").unionByName(taken, allowMissingColumns=True)
-
-
-def _narrowed(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
-    """A large stored table cut down to the keys of a batch, so that a join needn't shuffle it.
-
-    The keys are stored first, so that Spark knows their true size and can broadcast them. Most
-    keys rise with time, so their range also lets the scan skip most stored files.
-    """
-    if will_be_broadcast(stored):
-        return stored
-    # As text, timestamps come back and go out again without passing through any time zone.
-    ends_of = {name: F.array(F.min(name), F.max(name)).cast("array<string>") for name in key}
-    keys, ranges = materialize_measuring(batch.select(key).distinct(), **ends_of)
-    for name, ends in ranges.items():
-        low, high = (F.lit(end).cast(stored.schema[name].dataType) for end in ends)
-        stored = stored.where(F.col(name).between(low, high))
-    return stored.join(keys, key, "left_semi")

@@ -1,5 +1,6 @@
 """Build and store selected tables, keep a record of the outcome, and restart from it."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -15,6 +16,8 @@ from tallyhouse.sources.warehouse import NotStoredError, Transaction, Warehouse
 SUCCESS, ERROR, SKIPPED = "success", "error", "skipped"
 BUILD_NOTE = "build"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -143,6 +146,7 @@ def _attempt(
     not_built: set[str] = set()
 
     def record(tx: Transaction, table: Table, status: str, reason: str | None = None) -> None:
+        log.info("%s: %s%s", table.name, status, f" ({reason})" if reason else "")
         note = _outcome_note(table.name)
         tx.notes[note] = [*tx.notes[note], asdict(Outcome(attempt, status, reason))]
 

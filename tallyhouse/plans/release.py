@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import RUN_DATE
+from tallyhouse.operators.checks import key_profile, key_violations
 from tallyhouse.operators.frames import labelled, union_all
 from tallyhouse.plans.build import build
 from tallyhouse.plans.catalog import MARTS, Selection, Table
-from tallyhouse.quality.checks import key_profile, key_violations
 from tallyhouse.session import concurrently
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
 

@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import RUN_DATE
+from tallyhouse.operators.checks import Check, null_rows, repeated_values, run_checks
 from tallyhouse.plans.build import build_missing
 from tallyhouse.plans.catalog import Selection, compute_table
-from tallyhouse.quality.checks import Check, null_rows, repeated_values, run_checks
 
 MART_CHECKS = (
     Check("product_feedback", "product_id", "unique"),
@@ -25,6 +25,7 @@ def mart_checks(
     source_dir: str,
     target: str | None = None,
     run_date: date = RUN_DATE,
+    *,
     checks: Sequence[Check] = MART_CHECKS,
 ) -> DataFrame:
     """Run the declared checks on the stored marts, after building any that `target` lacks."""

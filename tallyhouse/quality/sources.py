@@ -11,9 +11,9 @@ from tallyhouse.functions.dates import instant, seconds_between
 from tallyhouse.functions.rules import first_match
 from tallyhouse.functions.sketches import distinct_estimate, distinct_sketch
 from tallyhouse.operators.calendars import fill_days
+from tallyhouse.operators.checks import key_profile
 from tallyhouse.operators.frames import labelled, union_all
 from tallyhouse.operators.versions import is_live, is_live_account
-from tallyhouse.quality.checks import key_profile
 from tallyhouse.sources.reader import read_sources
 from tallyhouse.sources.schemas import (
     ACCOUNTS,

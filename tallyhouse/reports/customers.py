@@ -9,11 +9,11 @@ from tallyhouse.defaults import REFRESH_DATE, RUN_DATE
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import mean_of_rounded
 from tallyhouse.functions.rules import AT_RISK, CRITICAL, HEALTHY, first_match
+from tallyhouse.operators.differences import compare_tables
 from tallyhouse.operators.hierarchy import find_roots
 from tallyhouse.operators.ratings import TALLIES, tally_ratings, with_rating_measures
 from tallyhouse.operators.versions import with_changes
 from tallyhouse.plans.catalog import compute_table, compute_tables
-from tallyhouse.quality.differences import compare_tables
 from tallyhouse.sources.reader import read_sources
 from tallyhouse.sources.schemas import (
     ACCOUNT_CHANGES,

@@ -9,7 +9,7 @@ folders make up each table:
 
 A commit covers several tables and a job's notes (how far it has read a feed, how a build went),
 so they never disagree. An update stores only the changed rows, and a read lays them over the
-table with one anti-join. Nothing stored is ever changed or removed.
+table with one join. Nothing stored is ever changed or removed.
 """
 
 import json
@@ -25,8 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.files import Folder, scratch_folder
+from tallyhouse.operators.joins import restrict
 from tallyhouse.session import concurrently
-from tallyhouse.sources.files import Folder, scratch_folder
 
 MAIN_BRANCH = "main"
 
@@ -70,23 +71,26 @@ class Snapshot:
         self.tables = {name: StoredTable(**table) for name, table in commit["tables"].items()}
         self.notes = dict(commit["notes"])
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows. Later commits don't affect the returned DataFrame."""
+    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        """A table's rows, or those that agree with one of the distinct rows of `matching`.
+
+        Those are picked before the changes are laid over them, so that looking up a few values
+        never shuffles the table. Later commits don't affect the returned DataFrame.
+        """
         table = self.table(name)
         base = self._scan(StructType.fromJson(table.schema), table.base)
         if not table.changes:
-            return base
+            return base if matching is None else restrict(base, matching)
         schema = StructType.fromJson(table.schema)
         schema.add(CHANGE_NUMBER, "integer").add(CHANGE_KIND, "string")
         changes = self._scan(schema, *table.changes)
         rows = base.withColumn(CHANGE_NUMBER, F.lit(0)).unionByName(
             changes.where(F.col(CHANGE_KIND) != DELETE).drop(CHANGE_KIND)
         )
+        if matching is not None:
+            rows = restrict(rows, matching)
         if table.key:
-            claims = changes.where(F.col(CHANGE_KIND) != INSERT).alias("claim")
-            superseded = [F.col(f"row.{c}").eqNullSafe(F.col(f"claim.{c}")) for c in table.key]
-            superseded.append(F.col(f"row.{CHANGE_NUMBER}") < F.col(f"claim.{CHANGE_NUMBER}"))
-            rows = rows.alias("row").join(claims, superseded, "left_anti")
+            rows = _not_superseded(rows, changes.where(F.col(CHANGE_KIND) != INSERT), table.key)
         return rows.select(base.columns)
 
     def table(self, name: str) -> StoredTable:
@@ -188,7 +192,7 @@ class Transaction(Snapshot):
     def _change(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         self._check_owner(name)
         if self._needs_compaction(self.table(name), list(key)):
-            self.replace(name, self.read(name))
+            self._compact(name)
         table = self.tables[name]
         folder = self._write(name, rows.withColumn(CHANGE_NUMBER, F.lit(len(table.changes) + 1)))
         self.tables[name] = replace(
@@ -201,6 +205,11 @@ class Transaction(Snapshot):
             if self.tables[name].owner not in (None, self.owner):
                 raise WriteConflictError(f"{name} is kept by {self.tables[name].owner}")
 
+    def _compact(self, name: str) -> None:
+        rows, key = self.read(name), self.table(name).key
+        # Files of narrow key ranges can be skipped by later batches; the hash splits a huge key.
+        self.replace(name, rows.repartitionByRange(*key, F.hash(*rows.columns)) if key else rows)
+
     def _needs_compaction(self, table: StoredTable, key: list[str]) -> bool:
         if key and table.key and key != table.key:
             return True
@@ -297,6 +306,13 @@ class Warehouse:
         return json.loads(self.folder.read_text(self._commit_name(number)))
 
 
+def _not_superseded(rows: DataFrame, claims: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key no later change set has replaced or removed."""
+    same_key = [F.col(f"row.{name}").eqNullSafe(F.col(f"claim.{name}")) for name in key]
+    later = F.col(f"claim.{CHANGE_NUMBER}") > F.col(f"row.{CHANGE_NUMBER}")
+    return rows.alias("row").join(claims.alias("claim"), [*same_key, later], "left_anti")
+
+
 def _new_folder(table: str) -> str:
     return f"tables/{table}/{uuid4().hex}"
 

@@ -1,58 +1,58 @@
-"""Customer health from two append-only streams, feedback and sessions."""
+"""Customer health from the append-only streams of feedback and sessions.
+
+The accounts pass through the same stateful aggregate, once each, and leave a mark on their id. A
+batch thus needs no join with the table of accounts, and costs only as much as its own rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.marts.customers import with_health
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.ratings import TALLIES, tally_ratings, with_rating_measures
+from tallyhouse.operators.ratings import tally_ratings, with_rating_measures
 from tallyhouse.operators.versions import is_live, is_live_account
 from tallyhouse.sources.schemas import ACCOUNTS, FEEDBACK, SESSIONS
 from tallyhouse.sources.warehouse import Transaction
 from tallyhouse.streaming.runner import DEFAULT_MICRO_BATCHES, StreamJob, run_stream
 
 HEALTH = "customer_health"
+HEALTH_SCHEMA = """
+    account_id string, total_feedback_count bigint, avg_rating double, positive_feedback_pct double,
+    active_session_count bigint, customer_health_score double, health_tier string
+"""
 
 
-def tally_activity(feedback: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Running tallies of ratings and live sessions per account id, in one stateful aggregate."""
-    ratings = feedback.where(is_live()).select(F.col("customer_id").alias("account_id"), "rating")
-    signed_in = sessions.where(is_live()).select(F.col("user_id").alias("account_id"), "_id")
-    activity = union_all([ratings, signed_in]).where(F.col("account_id").isNotNull())
-    tallies = tally_ratings(activity, ["account_id"], F.count("_id").alias("sessions"))
-    return tallies.withColumn("reviews", F.col("reviews") - F.col("sessions"))
+def tally_activity(accounts: DataFrame, feedback: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per id: running tallies of ratings and live sessions, and whether it is a live account's."""
+    marks = accounts.where(is_live_account()).select("id", F.lit(True).alias("is_account"))
+    ratings = feedback.where(is_live()).select(F.col("customer_id").alias("id"), "_row", "rating")
+    signed_in = sessions.where(is_live()).select(F.col("user_id").alias("id"), "_id")
+    return tally_ratings(
+        union_all([marks, ratings, signed_in]).where(F.col("id").isNotNull()),
+        ["id"],
+        F.count("_id").alias("sessions"),
+        F.bool_or("is_account").alias("is_account"),
+        review="_row",
+    )
 
 
-def score_tallies(tallies: DataFrame) -> DataFrame:
-    """The health of accounts with the given tallies, by the rules of the customer mart."""
-    measures = with_rating_measures(tallies).select(
-        "account_id",
+def update_health(tx: Transaction, tallies: DataFrame) -> None:
+    """Rescore the accounts whose tallies a batch changed, by the rules of the customer mart."""
+    measures = with_rating_measures(tallies.where("is_account")).select(
+        F.col("id").alias("account_id"),
         F.col("reviews").alias("total_feedback_count"),
         "avg_rating",
         F.coalesce("positive_pct", F.lit(0.0)).alias("positive_feedback_pct"),
         F.col("sessions").alias("active_session_count"),
     )
-    return with_health(measures)
-
-
-def start_health(tx: Transaction, accounts: DataFrame) -> None:
-    """Give every live account the health of one without activity."""
-    zeros = [F.lit(0).cast("bigint").alias(name) for name in (*TALLIES, "sessions")]
-    idle = accounts.where(is_live_account()).select(F.col("id").alias("account_id"), *zeros)
-    tx.replace(HEALTH, score_tallies(idle))
-
-
-def update_health(tx: Transaction, tallies: DataFrame) -> None:
-    """Rescore the accounts whose tallies a batch changed. Other ids belong to no live account."""
-    of_accounts = tallies.join(tx.read(HEALTH), "account_id", "left_semi")
-    tx.upsert(HEALTH, score_tallies(of_accounts), ["account_id"])
+    tx.upsert(HEALTH, with_health(measures), ["account_id"])
 
 
 HEALTH_STREAM = StreamJob(
     "stream_customer_health",
-    raw_tables=[ACCOUNTS],
-    feeds=[FEEDBACK.only("customer_id", "rating"), SESSIONS],
-    start=start_health,
+    raw_tables=[],
+    feeds=[ACCOUNTS.only("is_deleted"), FEEDBACK.only("customer_id", "rating"), SESSIONS],
+    start=lambda tx: tx.create(HEALTH, HEALTH_SCHEMA),
     prepare=tally_activity,
     apply=update_health,
 )
@@ -64,5 +64,5 @@ def stream_customer_health(
     target: str | None = None,
     batches: int = DEFAULT_MICRO_BATCHES,
 ) -> DataFrame:
-    """Keep the health score and tier current for the accounts that were live at the first run."""
+    """Keep each live account's health score and tier current as feedback and sessions arrive."""
     return run_stream(spark, source_dir, target, HEALTH_STREAM, batches).read(HEALTH)

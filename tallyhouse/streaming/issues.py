@@ -7,7 +7,6 @@ from tallyhouse.functions.numbers import percent
 from tallyhouse.functions.rules import URGENT_PRIORITIES
 from tallyhouse.incremental.state import added_up, replaced_versions, take_in
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import restrict
 from tallyhouse.operators.sequences import in_slices, with_previous
 from tallyhouse.operators.versions import as_first_versions, is_live
 from tallyhouse.sources.schemas import ISSUE_CHANGES, ISSUES
@@ -56,13 +55,13 @@ def update_workload(tx: Transaction, changes: DataFrame) -> None:
     added = winners.select(*WORKLOAD_COLUMNS, F.lit(1).alias("sign"))
     removed = replaced_versions(winners).select(*WORKLOAD_COLUMNS, F.lit(-1).alias("sign"))
     increments = tally_workload(added.union(removed))
-    totals = added_up(tx.read(WORKLOAD), increments, ["assignee"]).where(F.col("total_issues") > 0)
+    totals = added_up(tx, WORKLOAD, increments, ["assignee"]).where(F.col("total_issues") > 0)
     tx.replace_keys(WORKLOAD, increments.select("assignee"), _with_rate(totals))
 
 
 def count_transitions(versions: DataFrame, ids: DataFrame) -> DataFrame:
-    """For each issue in `ids`: its live versions, and what changed from each to the next."""
-    live = restrict(versions.where(is_live()), ids).select(
+    """From all `versions` of the issues in `ids`: what changed from each live one to the next."""
+    live = versions.where(is_live()).select(
         "id", "_synced", "assignee", F.col("resolved").isNotNull().alias("is_resolved")
     )
     issue, in_time = ["id"], ["_synced"]
@@ -92,7 +91,7 @@ def start_transitions(tx: Transaction, issues: DataFrame) -> None:
 def update_transitions(tx: Transaction, changes: DataFrame) -> None:
     """Put a batch's versions in their places, and recount their issues."""
     ids = take_in(tx, TIMELINES, changes, ["id", "_synced"]).select("id").distinct()
-    tx.upsert(TRANSITIONS, count_transitions(tx.read(TIMELINES), ids), ["issue_id"])
+    tx.upsert(TRANSITIONS, count_transitions(tx.read(TIMELINES, matching=ids), ids), ["issue_id"])
 
 
 WORKLOAD_STREAM = StreamJob(

@@ -1,5 +1,6 @@
 """Run a job as a stream from landed Parquet files into a warehouse."""
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -9,9 +10,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.files import Folder
 from tallyhouse.incremental.batches import FeedJob, start_once
 from tallyhouse.session import concurrently
-from tallyhouse.sources.files import Folder
 from tallyhouse.sources.reader import CATALOG_PREFIX, read_source, read_sources, source_name
 from tallyhouse.sources.schemas import Source
 from tallyhouse.sources.warehouse import Warehouse
@@ -19,6 +20,8 @@ from tallyhouse.sources.warehouse import Warehouse
 DEFAULT_MICRO_BATCHES = 3
 MOST_FILES_PER_BATCH = 10_000
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamJob(FeedJob):
@@ -68,6 +71,7 @@ def start_stream(
             else:
                 # The rows are stored, but Spark's own state advances only if they are computed.
                 batch.write.format("noop").mode("append").save()
+        log.info("%s has stored batch %d", job.name, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import hour_start
 from tallyhouse.incremental.state import added_up, append_unseen, take_in, touched
 from tallyhouse.marts.customers import summarise_user_sessions
-from tallyhouse.operators.joins import restrict
 from tallyhouse.operators.versions import as_first_versions, is_live
 from tallyhouse.sources.schemas import SESSION_CHANGES, SESSIONS
 from tallyhouse.sources.warehouse import Transaction
@@ -32,7 +31,7 @@ def update_active_sessions(tx: Transaction, changes: DataFrame) -> None:
     A sign-out may carry no user, so the user is also taken from the version that it replaces.
     """
     users = touched(take_in(tx, SESSION_VERSIONS, changes, SESSIONS.key, ["user_id"]), "user_id")
-    live = restrict(stage_sessions(tx.read(SESSION_VERSIONS)), users)
+    live = stage_sessions(tx.read(SESSION_VERSIONS, matching=users))
     tx.replace_keys(ACTIVE_SESSIONS, users, summarise_user_sessions(live))
 
 
@@ -56,7 +55,7 @@ def count_sign_ins(tx: Transaction, ids: DataFrame) -> None:
         F.count_if(F.col("kind") == "user_id").alias("users"),
     )
     key = ["hour_start"]
-    tx.upsert(HOURLY_SIGN_INS, added_up(tx.read(HOURLY_SIGN_INS), increments, key), key)
+    tx.upsert(HOURLY_SIGN_INS, added_up(tx, HOURLY_SIGN_INS, increments, key), key)
 
 
 ACTIVE_SESSIONS_STREAM = StreamJob(

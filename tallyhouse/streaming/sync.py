@@ -46,7 +46,7 @@ def update_sync_lag(tx: Transaction, deliveries: DataFrame) -> None:
         F.sum(lag.cast("decimal(38,0)")).alias("total_lag_seconds"),
     )
     key = ["feed", "hour_start"]
-    hours = added_up(tx.read(SYNC_LAG), increments, key, ["max_loaded_at", "max_lag_seconds"])
+    hours = added_up(tx, SYNC_LAG, increments, key, ["max_loaded_at", "max_lag_seconds"])
     mean_lag = ratio("total_lag_seconds", "deliveries")
     tx.upsert(SYNC_LAG, hours.withColumn("avg_lag_seconds", mean_lag), key)
 

@@ -36,7 +36,7 @@ TIMES = [
     datetime(2024, 3, 10, 2, 30, 0, 250000),
 ]
 DAYS = [date(1970, 1, 1), date(2023, 11, 11), date(2023, 11, 12), date(2042, 2, 11)]
-DAYS += [moment.date() for moment in TIMES]
+DAYS += [date.min, date(1582, 10, 10), date.max, *(moment.date() for moment in TIMES)]
 TEXTS = ["", " ", "a", "A", " a", "Ünï 商事", "\U0001f600", "～"]
 AMOUNTS = ["0", "0.01", "-0.01", "1", "8", "200", "197.99", "-50.50", "9999999999999999.99"]
 TOKENS = ["", "fake.one", "fake.One", "fake-two_2", ".fake", "x", "fake." + "long" * 1500]
@@ -47,6 +47,7 @@ REPORT_DATES = ["2023-11-05", "2023-12-31", "2024-01-01", " 2024-1-1 ", "2024-02
 REPORT_DATES *= 3
 REPORT_DATES += ["2023-02-29", "2024-01-01\n", "\t2024-01-01", "2024-01-01 10:00", "24-01-01"]
 REPORT_DATES += ["2024-01", "0000-01-01", "1500-03-01", "2024-001-01", "", "٢٠٢٤-٠١-٠١"]
+REPORT_DATES += ["0001-01-01", "9999-12-31"]
 UPLOAD_LINES = [
     "L1,2024-01-01,10,4",
     " L2 , 2023-12-31 , -0.5 , ",
@@ -75,7 +76,7 @@ SESSION_IDS = [session_id(moment, serial) for serial in range(14) for moment in
 SESSION_IDS = [SESSION_IDS[0].upper(), SESSION_IDS[1] + "\n", "imported-1", "f" * 24, *SESSION_IDS]
 
 CUSTOMERS = ["A1"] * 12 + ["A2"] * 4 + ACCOUNT_IDS + ["unknown"]
-SECONDS = [0, 17, 18, -18, 900, 3600, 3618, 5400, 7201, 10**13]
+SECONDS = [0, 17, 18, -18, 900, 3600, 3618, 5400, 7201, 10**13, 2**63 - 1]
 PROSE = ["", "  ", "\t", " ", " not good ", "Good!", "see...fake.one.", "FAKE.ONE", "x\ny"]
 PROSE += ["(fake-two_2) fake-two_2", "a.fake.one", "word " * 3000 + TOKENS[-1]]
 

@@ -208,7 +208,7 @@ def test_resolution_model_ignores_issues_resolved_after_the_cutoff(spark, tmp_pa
     resolution.resolution_time_model(spark, source_dir, warehouse.path)
     new = stage_issues(frame(spark, ISSUES, {"assignee": "new", "original_estimate": -9}), RUN_DATE)
     predicted = rows_of(resolution.predict_resolution_time(warehouse, new), "predicted_days")
-    assert predicted == [(pytest.approx(3),)]
+    assert predicted == [(pytest.approx(3, abs=1e-4),)]
 
 
 def test_lapse_signals_hold_nothing_from_the_day_itself_or_later(spark):

@@ -6,8 +6,8 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.marts.engineering import assess_engineering, summarise_assignees
+from tallyhouse.operators.checks import run_checks
 from tallyhouse.plans.build import build
-from tallyhouse.quality.checks import run_checks
 from tallyhouse.quality.marts import MART_CHECKS
 from tallyhouse.sources.schemas import ISSUES
 from tallyhouse.staging.issues import stage_issues

@@ -20,7 +20,7 @@ from tallyhouse.operators.sequences import (
     with_previous,
 )
 from tallyhouse.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys
-from tallyhouse.operators.versions import unseen, winning_changes, with_changes
+from tallyhouse.operators.versions import winning_changes, with_changes
 from tests.support import assert_same_rows, executed_plan, rows_of
 
 
@@ -179,8 +179,3 @@ def test_newest_version_wins_and_the_stored_row_loses_ties(spark):
     merged = with_changes(stored.drop("_seq"), changes, ["id"])
     assert rows_of(merged, "id", "value") == sorted([*winners, (1, "stored"), (4, "stored")])
     assert winning_changes(merged, changes, ["id"]).isEmpty()
-
-
-def test_unseen_drops_copies_and_stored_keys(spark):
-    arriving = spark.range(4).union(spark.range(4))
-    assert rows_of(unseen(arriving, spark.range(2), ["id"])) == [(2,), (3,)]

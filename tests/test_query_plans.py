@@ -1,12 +1,14 @@
 """The shape of physical plans, where it decides whether a job scales."""
 
 import re
+from unittest import mock
 
 import pytest
 
+from tallyhouse.incremental.state import append_unseen
 from tallyhouse.jobs import JOBS
-from tallyhouse.operators.versions import unseen
 from tallyhouse.plans.catalog import STAGING, Selection, compute_table
+from tallyhouse.sources.warehouse import Warehouse
 from tests.support import executed_plan, rows_of
 
 
@@ -43,14 +45,20 @@ def test_the_worklist_is_cut_to_length_before_its_shuffle(unabridged, messy_dir)
     assert re.search("WindowGroupLimit .*Partial", plan)
 
 
-def test_a_small_batch_neither_scans_nor_shuffles_a_whole_table(spark, tmp_path):
+def test_a_small_batch_neither_scans_nor_shuffles_a_much_changed_table(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "5000")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20kb")
-    session.range(100_000).write.parquet(str(tmp_path / "stored"))
-    stored = session.read.parquet(str(tmp_path / "stored"))
-    new = unseen(session.range(99_998, 100_001), stored, ["id"])
-    plan = executed_plan(new)
-    assert "GreaterThanOrEqual(id,99998)" in plan
-    assert re.search("BroadcastHashJoin .*LeftSemi", plan)
-    assert rows_of(new) == [(100_000,)]
+    with Warehouse(session).transaction() as tx:
+        tx.replace("stored", session.range(100_000))
+        tx.upsert("stored", session.range(0, 100_000, 2), ["id"])
+    batch = session.range(99_998, 100_001)
+    known = tx.read("stored", matching=batch)
+    with mock.patch.object(tx, "append", lambda _, rows: rows):
+        new = append_unseen(tx, "stored", batch.union(batch), ["id"])
+    assert (rows_of(new), rows_of(known)) == ([(100_000,)], [(99_998,), (99_999,)])
+    assert "GreaterThanOrEqual(id,99998)" in executed_plan(new)
+    # The first scan is that of the table's base. It must be filtered before anything is shuffled.
+    for result in (new, known):
+        above_scan = executed_plan(result).split("FileScan")[0]
+        assert re.search("BroadcastHashJoin .*LeftSemi", above_scan.split("Exchange")[-1])

@@ -18,6 +18,7 @@ from tallyhouse.jobs import JOBS
 from tallyhouse.sources.schemas import RAW_TABLES
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.feedback import ALERT_STREAM, ALERTS, stream_monthly_sentiment
+from tallyhouse.streaming.health import stream_customer_health
 from tallyhouse.streaming.runner import start_stream
 from tallyhouse.streaming.sessions import stream_active_sessions
 from tests.messy_data import messy_sources
@@ -208,6 +209,16 @@ def test_a_single_file_is_streamed_in_several_batches_and_must_not_change(spark,
         stream_monthly_sentiment(spark, source_dir, target)
 
 
+def test_activity_counts_once_its_account_arrives(spark, tmp_path):
+    source_dir, target = tmp_path / "raw", tmp_path / "target"
+    sessions = [{"_id": "s", "user_id": "A"}]
+    land(source_dir, crm_accounts=[], user_feedback=[], login_sessions=sessions)
+    assert stream_customer_health(spark, source_dir, target).isEmpty()
+    land(source_dir, crm_accounts=[{"id": "A"}])
+    health = stream_customer_health(spark, source_dir, target)
+    assert rows_of(health, "account_id", "customer_health_score") == [("A", 2.0)]
+
+
 def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
     source_dir = land(tmp_path, crm_accounts=[{"id": "A", "owner_id": "O"}], user_feedback=[])
     warehouse = Warehouse(spark)

@@ -7,8 +7,8 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.files import CHECKPOINT_DIR_SETTING, Folder, scratch_folder
 from tallyhouse.sources import warehouse as storage
-from tallyhouse.sources.files import CHECKPOINT_DIR_SETTING, Folder, scratch_folder
 from tallyhouse.sources.publishing import expose, publish, read_published
 from tallyhouse.sources.warehouse import NotStoredError, Warehouse, WriteConflictError
 from tests.support import assert_same_rows, executed_plan, failing, rows_of
