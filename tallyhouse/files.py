@@ -1,12 +1,17 @@
 """Small file operations on whatever file system Spark is configured to reach."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A local, HDFS or object-store folder. Names are relative to it."""
@@ -47,10 +52,14 @@ class Folder:
         self._fs.mkdirs(self._resolve(name))
 
     def make_temporary_folder(self, label: str) -> str:
-        """Create a subfolder with a new name, which is removed when the application ends."""
+        """Create a subfolder with a new name, removed when its scope or the application ends."""
         name = f"{label}-{uuid4().hex}"
-        self.make_folder(name)
-        self._fs.deleteOnExit(self._resolve(name))
+        made = self._resolve(name)
+        self._fs.mkdirs(made)
+        if scope := _scope.get():
+            scope.callback(self._fs.delete, made, True)
+        else:
+            self._fs.deleteOnExit(made)
         return self / name
 
     def read_text(self, name: str) -> str:
@@ -78,7 +87,7 @@ class Folder:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder that every executor can reach, and that lasts until the application ends.
+    """A new folder that every executor can reach. Outside a scope it lasts as long as Spark.
 
     It lies in the shared folder that `spark.checkpoint.dir` names. Only a local session may leave
     that unset, and then gets a temporary folder of its own.
@@ -91,3 +100,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
         shared = context.getCheckpointDir()
     return Folder(spark, shared).make_temporary_folder(f"tallyhouse-{label}")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the block makes when it ends, so that they don't pile up.
+
+    No DataFrame that reads one of them may outlive the block.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

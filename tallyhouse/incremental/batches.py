@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.files import scratch_scope
 from tallyhouse.functions.dates import instant
 from tallyhouse.operators.frames import labelled, union_all
 from tallyhouse.session import concurrently
@@ -38,7 +39,7 @@ class FeedJob:
 def start_once(warehouse: Warehouse, source_dir: str, job: FeedJob) -> None:
     """Store a job's first state in one commit, unless an earlier run already has."""
     note = f"{job.name}/started"
-    with warehouse.transaction(job.name) as tx:
+    with scratch_scope(), warehouse.transaction(job.name) as tx:
         if note not in tx.notes:
             job.start(tx, *read_sources(warehouse.spark, source_dir, *job.raw_tables))
             tx.notes[note] = True
@@ -68,7 +69,7 @@ def run_in_batches(
     not_yet_applied = F.lit(True)
     for cut in _cuts([moment for span in spans.values() for moment in span], batches):
         in_batch = not_yet_applied & (F.col("_landed") <= instant(cut))
-        with warehouse.transaction(job.name) as tx:
+        with scratch_scope(), warehouse.transaction(job.name) as tx:
             job.apply(tx, *(rows.where(in_batch).drop("_landed") for rows in unread.values()))
             tx.notes.update({note: min(cut, last).isoformat() for note, (_, last) in spans.items()})
         log.info("%s has applied what landed up to %s", job.name, cut)

@@ -93,11 +93,12 @@ def forecast_units(
 ) -> DataFrame:
     """From each origin: every unit's typical revenue in the next months, and its 80% interval.
 
-    A forecast uses nothing after its origin. Months without positive revenue are passed over.
+    A forecast uses nothing after its origin. Months without positive revenue are passed over, and
+    a unit that has no others is expected to earn nothing.
     """
     known = (
         history.withColumn("origin", F.explode(F.lit(list(origins)).cast("array<bigint>")))
-        .where((F.col("month") <= F.col("origin")) & (F.col("revenue") > 0))
+        .where(F.col("month") <= F.col("origin"))
         .withColumn("log_revenue", F.log("revenue"))
     )
     # Rounding leaves a bounded number of distinct values for the median over all units to hold.
@@ -105,20 +106,16 @@ def forecast_units(
     climate = materialize(
         known.withColumn("distance", distance)
         .groupBy("origin", "month")
-        .agg(F.median("distance").alias("climate"))
+        .agg(F.coalesce(F.median("distance"), F.lit(0.0)).alias("climate"))
     )
     outlooks = _outlooks(climate, ratings, horizon)
     centre = F.col("level") + F.col("expected")
     margin = INTERVAL_WIDTH * F.sqrt(F.col("own_variance") + F.col("variance"))
     units = _unit_levels(known.join(climate, ["origin", "month"])).join(outlooks, "origin")
-    return units.withColumns(
-        {
-            "month": F.col("origin") + F.col("months_ahead"),
-            "forecast_revenue": F.round(F.exp(centre), 2),
-            "low_revenue": F.round(F.exp(centre - margin), 2),
-            "high_revenue": F.round(F.exp(centre + margin), 2),
-        }
-    )
+    logs = {"forecast": centre, "low": centre - margin, "high": centre + margin}
+    amounts = {f"{name}_revenue": F.round(F.exp(value), 2) for name, value in logs.items()}
+    month = F.col("origin") + F.col("months_ahead")
+    return units.withColumns({"month": month, **amounts}).fillna(0.0, list(amounts))
 
 
 def score_forecasts(forecasts: DataFrame, history: DataFrame) -> DataFrame:
@@ -156,6 +153,7 @@ def revenue_forecast(
         "low_revenue",
         "high_revenue",
         "history_months",
+        month_label(month_start("last_month")).alias("last_reported_month"),
     )
 
 
@@ -198,15 +196,18 @@ def _unit_levels(known: DataFrame) -> DataFrame:
     bounded = F.least(
         F.greatest("level", usual - LARGEST_LOG_DEVIATION), usual + LARGEST_LOG_DEVIATION
     )
-    weight = F.pow(0.5, (F.col("origin") - F.col("month")) / LEVEL_HALF_LIFE_MONTHS)
+    earned = F.col("log_revenue").isNotNull()
+    weight = F.when(earned, F.pow(0.5, (F.col("origin") - F.col("month")) / LEVEL_HALF_LIFE_MONTHS))
+    prior_variance = F.try_divide(F.lit(PRIOR_LOG_DEVIATION**2), F.count("level"))
     return (
         known.withColumn("level", F.col("log_revenue") - F.col("climate"))
-        .withColumn("level", bounded)
+        .withColumn("level", F.when(earned, bounded))
         .groupBy("business_unit", "origin")
         .agg(
             (F.sum(weight * F.col("level")) / F.sum(weight)).alias("level"),
-            (F.var_pop("level") + PRIOR_LOG_DEVIATION**2 / F.count("*")).alias("own_variance"),
-            F.count("*").alias("history_months"),
+            (F.var_pop("level") + prior_variance).alias("own_variance"),
+            F.count("level").alias("history_months"),
+            F.max("month").alias("last_month"),
             F.max_by("revenue", "month").alias("last_revenue"),
         )
     )

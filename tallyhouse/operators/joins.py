@@ -31,7 +31,7 @@ def lookup_join(
     if not will_be_broadcast(lookup) and (hot := find_hot_keys(skewed_like or rows, key)):
         # Hot keys are recognised by their hash, which differs between types.
         lookup = lookup.withColumns({c: F.col(c).cast(rows.schema[c].dataType) for c in key})
-        spread = F.when(hot.condition, hot.tasks).otherwise(1)
+        spread = F.when(hot.condition, hot.pieces).otherwise(1)
         # Unlike a random number, the partition id is the same when a lost task is run again.
         rows = rows.withColumn(SALT, F.spark_partition_id() % spread)
         lookup = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), spread - 1)))

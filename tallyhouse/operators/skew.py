@@ -19,6 +19,8 @@ DEFAULT_HOT_KEY_ROWS = 500_000
 SAMPLED_ROWS_PER_HOT_KEY = 200
 # Only the largest keys are named. Any other holds under a 2,000th of the rows.
 MOST_HOT_KEYS = 2_000
+# A few pieces per shuffle partition even out the hashing; more would spread nothing further.
+PIECES_PER_PARTITION = 4
 LEAST_BYTES_PER_ROW = 4
 
 log = logging.getLogger(__name__)
@@ -26,10 +28,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A condition that holds for rows with a hot key, and the tasks that the largest one needs."""
+    """A condition that holds for rows with a hot key, and the pieces that the largest needs."""
 
     condition: Column
-    tasks: int
+    pieces: int
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
@@ -38,7 +40,8 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     They are estimated from a thin sample of the key columns, unless `rows` is too small to hold
     one. The answer only ever decides how work is divided, never what comes out.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    settings = rows.sparkSession.conf
+    limit = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     if _estimated_bytes(rows) < limit * LEAST_BYTES_PER_ROW:
         return None
     fingerprint, fraction = F.xxhash64(*key), min(1.0, SAMPLED_ROWS_PER_HOT_KEY / limit)
@@ -54,7 +57,8 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
         return None
     log.info("splitting %d hot values of %s", len(largest), ", ".join(key))
     is_hot = fingerprint.isin([found.fingerprint for found in largest])
-    return HotKeys(is_hot, math.ceil(largest[0].tasks))
+    most_pieces = PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    return HotKeys(is_hot, min(math.ceil(largest[0].tasks), most_pieces))
 
 
 def will_be_broadcast(rows: DataFrame) -> bool:

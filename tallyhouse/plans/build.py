@@ -9,6 +9,7 @@ from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.files import scratch_scope
 from tallyhouse.plans.catalog import TABLES, Selection, Table, read_raw_inputs
 from tallyhouse.session import concurrently
 from tallyhouse.sources.warehouse import NotStoredError, Transaction, Warehouse
@@ -161,7 +162,7 @@ def _attempt(
             return
         try:
             # One commit holds the table and its outcome, so a half-written one never counts.
-            with warehouse.transaction() as tx:
+            with scratch_scope(), warehouse.transaction() as tx:
                 stored = {name: tx.read(name) for name in table.inputs if name not in raw}
                 tx.replace(table.name, table.compute({**raw, **stored}, run_date))
                 record(tx, table, SUCCESS)

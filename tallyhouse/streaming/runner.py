@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.files import Folder
+from tallyhouse.files import Folder, scratch_scope
 from tallyhouse.incremental.batches import FeedJob, start_once
 from tallyhouse.session import concurrently
 from tallyhouse.sources.reader import CATALOG_PREFIX, read_source, read_sources, source_name
@@ -64,7 +64,7 @@ def start_stream(
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         # After a stop Spark repeats the last batch. Its number is committed with its rows.
-        with warehouse.transaction(job.name) as tx:
+        with scratch_scope(), warehouse.transaction(job.name) as tx:
             if batch_id > tx.notes.get(last_batch, -1):
                 job.apply(tx, batch, *fixed)
                 tx.notes[last_batch] = batch_id

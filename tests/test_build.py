@@ -149,7 +149,8 @@ def test_a_held_back_mart_leaves_its_earlier_release(spark, tmp_path):
 
 def test_ordered_marts_are_returned_in_order(strained_spark, messy_dir):
     periods = tables.financial_overview(strained_spark, messy_dir).collect()
-    assert periods == sorted(periods, key=lambda p: (p.report_date or date.max, p.source_file))
+    places = [(p.report_date is None, p.report_date, p.source_file) for p in periods]
+    assert places == sorted(places)
     months = tables.revenue_vs_sentiment(strained_spark, messy_dir).collect()
     assert months == sorted(months, key=lambda month: month.fiscal_month)
     people = tables.engineering_health(strained_spark, messy_dir).collect()

@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +21,11 @@ def test_list_describes_every_job(capsys):
     assert listed == set(JOBS)
 
 
+def test_every_job_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [job for job in JOBS if f"| `{job}`" not in listing] == []
+
+
 def test_build_check_restart_and_stale(spark, tmp_path, capsys):
     issues = [{"id": 1, "assignee": "ann"}, {"id": 2, "assignee": "bo"}]
     source = ["--source", write_sources(tmp_path / "raw", tracker_issues=issues)]

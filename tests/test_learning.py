@@ -250,10 +250,11 @@ def test_forecast_follows_sentiment_and_shrugs_off_bad_lines(spark, tmp_path):
     ]
     lines += [line | {"_file": line["_file"] + " copy"} for line in lines[24:48]]
     lines[60]["revenue"] *= 1000
+    lines.append(lines[0] | {"_file": "finance/idle/a.csv", "id": None, "revenue": Decimal(0)})
     source_dir = write_sources(tmp_path, financial_lines=lines, user_feedback=feedback)
     expected = forecast.revenue_forecast(spark, source_dir, horizon=1)
     assert rows_of(expected, "forecast_revenue") == [
-        (pytest.approx(size * 1.2**5, rel=0.03),) for size in (1000, 5000, 9000)
+        (pytest.approx(size * 1.2**5, rel=0.03),) for size in (0, 1000, 5000, 9000)
     ]
 
 

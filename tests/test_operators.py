@@ -73,7 +73,7 @@ def test_a_thin_sample_finds_just_the_hot_key(spark):
     rows = ids.select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000).alias("key"))
     hot = find_hot_keys(rows, ["key"])
     assert rows_of(rows.where(hot.condition).distinct()) == [(-1,)]
-    assert 9 <= hot.tasks <= 12
+    assert 9 <= hot.pieces <= 12
     assert find_hot_keys(ids, ["id"]) is None
 
 

@@ -1,15 +1,19 @@
-"""What the quarantines store, and what the token audit must not."""
+"""What the quarantines store, and what the audits find in rows that were made to trip them."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from tallyhouse.incremental.finance import LOADED_LINES, load_finance_files
+from tallyhouse.quality.duplicates import duplicate_accounts
 from tallyhouse.quality.quarantine import ACCEPTED, QUARANTINE, RULES, feedback_quarantine
+from tallyhouse.quality.sources import daily_sync_volume
 from tallyhouse.quality.tokens import token_leak_audit
 from tallyhouse.sources.schemas import FEEDBACK, FINANCIAL_LINES
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import executed_plan, rows_of, write_sources
 
+NEW_YEAR = datetime(2024, 1, 1)
+
 
 def test_feedback_is_accepted_or_quarantined_and_a_rerun_replaces_both(spark, tmp_path):
     good = {"customer_id": "A", "product_id": "P", "rating": 5, "feedback_date": date(2024, 2, 1)}
@@ -55,3 +59,24 @@ def test_a_token_is_found_at_the_end_of_a_long_text_and_never_shown(strained_spa
     leaks = token_leak_audit(strained_spark, source_dir)
     assert rows_of(leaks, "record_id", "session_id") == [(0, f"s{n}") for n in range(9)]
     assert token not in executed_plan(leaks)
+
+
+def test_a_company_entered_again_points_to_its_earliest_account(spark, tmp_path):
+    accounts = [
+        {"id": "A", "name": " ACME inc", "website": "HTTPS://www.acme.example/about"},
+        {"id": "B", "name": "Acme, Inc.", "website": "acme.example", "created_date": NEW_YEAR},
+        {"id": "C", "name": "Acme Inc", "is_deleted": True},
+        {"id": "D", "name": "-"},
+        {"id": "E", "name": "?"},
+    ]
+    found = duplicate_accounts(spark, write_sources(tmp_path, crm_accounts=accounts))
+    assert rows_of(found) == [("A", " ACME inc", "B", True, None)]
+
+
+def test_a_silent_day_and_a_flood_stand_out(spark, tmp_path):
+    volumes = [12, 12, 0, 12, 37, 36]
+    days = [NEW_YEAR + timedelta(n) for n, volume in enumerate(volumes) for _ in range(volume)]
+    rows = [{"_row": number, "_synced": day} for number, day in enumerate(days)]
+    volume = daily_sync_volume(spark, write_sources(tmp_path, user_feedback=rows), date(2024, 1, 8))
+    verdicts = [verdict for _, verdict in rows_of(volume, "sync_date", "volume")]
+    assert verdicts == ["sparse", "usual", "low", "usual", "high", "usual", "low"]

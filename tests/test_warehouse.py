@@ -7,7 +7,8 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.files import CHECKPOINT_DIR_SETTING, Folder, scratch_folder
+from tallyhouse.files import CHECKPOINT_DIR_SETTING, Folder, scratch_folder, scratch_scope
+from tallyhouse.session import concurrently
 from tallyhouse.sources import warehouse as storage
 from tallyhouse.sources.publishing import expose, publish, read_published
 from tallyhouse.sources.warehouse import NotStoredError, Warehouse, WriteConflictError
@@ -113,6 +114,14 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert Path(scratch).parent == Path(Folder(spark, shared).path)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    outside = scratch_folder(spark, "test")
+    with scratch_scope():
+        inside = concurrently(spark, *[lambda: scratch_folder(spark, "test")] * 2)
+        assert all(Folder(spark, path).exists("") for path in inside)
+    assert [Folder(spark, path).exists("") for path in (outside, *inside)] == [True, False, False]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = mock.Mock()
