@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column name wherever a column is expected."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value as a new column that later filters use instead of computing it again.
+
+    Spark pushes a filter below a projection by copying the expression into it, but not below a
+    generator.
+    """
+    return F.explode(F.array(value))

@@ -7,6 +7,7 @@ of the activity. Every match is made through a shared normal form, never by comp
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import computed_once
 from tallyhouse.functions.text import blank_to_null
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.catalog import compute_table, compute_tables
@@ -23,7 +24,7 @@ def beside_originals(rows: DataFrame, normal_form: Column, precedence: Column) -
     The struct `original` holds the first row of that form.
     """
     whole = F.struct(*rows.columns)
-    formed = rows.withColumn("form", normal_form).where(F.col("form").isNotNull())
+    formed = rows.withColumn("form", computed_once(normal_form)).where(F.col("form").isNotNull())
     originals = (
         formed.groupBy("form")
         .agg(F.min_by(whole, precedence).alias("original"), F.count("*").alias("copies"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import computed_once
 from tallyhouse.functions.dates import month_label, month_number, month_start
 from tallyhouse.functions.numbers import money_total, percent
 from tallyhouse.marts.finance import summarise_monthly_sentiment
@@ -23,14 +24,14 @@ def accumulate_years(lines: DataFrame) -> DataFrame:
     """Daily totals of staged lines, with running totals that restart each January."""
     year_so_far = Window.partitionBy("fiscal_year").orderBy("report_date")
     return (
-        lines.groupBy("report_date")
+        lines.withColumn("report_date", computed_once(F.col("report_date")))
+        .where(F.col("report_date").isNotNull())
+        .groupBy("report_date")
         .agg(
-            F.year(F.max("report_date")).alias("fiscal_year"),
+            F.year("report_date").alias("fiscal_year"),
             money_total("revenue").alias("total_revenue"),
             money_total("profit").alias("total_profit"),
         )
-        # A filter on the date itself would be pushed into the scan, and parse every date twice.
-        .where(F.col("fiscal_year").isNotNull())
         .withColumn("ytd_revenue", F.sum("total_revenue").over(year_so_far))
         .withColumn("ytd_profit", F.sum("total_profit").over(year_so_far))
         .withColumn("ytd_margin_pct", percent("ytd_profit", "ytd_revenue", 2))

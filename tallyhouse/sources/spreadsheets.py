@@ -7,6 +7,7 @@ lines, and it rounds or accepts amounts such as `1.005` and `1e3` that must be s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import computed_once
 from tallyhouse.functions.rules import first_match
 from tallyhouse.functions.text import blank_to_null
 from tallyhouse.sources.schemas import FINANCIAL_LINES, MONEY
@@ -42,7 +43,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     }
     return (
         lines.withColumns(fields)
-        .withColumn("status", first_match(faults, OK))
+        .withColumn("status", computed_once(first_match(faults, OK)))
         .withColumns({**typed, "_line": F.col("at").cast("bigint") + 1, "_deleted": F.lit(False)})
         .select(*FINANCIAL_LINES.columns, "status", "text")
     )
