@@ -105,7 +105,7 @@ def read_warc(spark: SparkSession, source: str) -> DataFrame:
     segment`, `conflicting segments`, `wrong total length` or `broken transfer framing`. A segment
     stored twice counts once. A file that isn't well-formed WARC is an error.
     """
-    files = spark.read.format("binaryFile").load(source, pathGlobFilter="*.warc{,.gz}")
+    files = spark.read.format("binaryFile").load(str(source), pathGlobFilter="*.warc{,.gz}")
     columns = HEADERS | SEGMENT_HEADERS
 
     def scan(batches: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[list[dict]]:
