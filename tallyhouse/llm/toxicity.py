@@ -9,6 +9,7 @@ between fitting the machine and choosing those sentences (multiple-instance lear
 others, 2002). A logistic curve then turns a text's sentence margins into a probability.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -108,9 +109,9 @@ def train_toxicity(
     """Fit a model to the sentences or documents whose `doc_id` has a `toxic` label of 0 or 1.
 
     The sample is bounded: of each class, in the order of a hash of the id, at most
-    `texts_per_class` whole texts with at most `characters_per_class` characters in all. Null ids
-    and null labels teach nothing, and an id with both labels is toxic. Unless both classes have
-    words, the model gives every text the smoothed share of toxic labels, a third if there are none.
+    `texts_per_class` whole texts with at most `characters_per_class` characters in all. Copies
+    count once, null ids and null labels teach nothing, and an id with both labels is toxic. Unless
+    both classes have words, every text scores the smoothed share of toxic labels, or else a third.
     """
     known = (
         labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("int"))
@@ -128,6 +129,8 @@ def train_toxicity(
     sample = (
         texts_of(docs)
         .join(F.broadcast(chosen), "doc_id")
+        .groupBy("toxic", "text")
+        .agg(F.min("doc_id").alias("doc_id"))
         .withColumn("size", F.length("text") + 1)
         .where(F.col("size") <= characters_per_class)
         .withColumn("used", F.sum("size").over(so_far))
@@ -168,8 +171,9 @@ def fit_model(
         return ToxicityModel(nothing, np.array([-1.0]), np.array([0, 0, np.log(odds)]))
 
     leaning = _leaning(sentences, toxic, kernel)
-    blamed = _blamed_words(sentences, suspect, leaning, also_above=np.inf)
-    places = _landmark_words(sentences, suspect, leaning, clean_uses, landmarks)
+    usual = np.median(leaning[_blamed_words(sentences, suspect, leaning, also_above=np.inf)])
+    blamed = _blamed_words(sentences, suspect, leaning, also_above=usual / 2)
+    places = _landmark_words(blamed, leaning, clean_uses, landmarks)
     basis = Landmarks(kernel, words.vocabulary.take(places))
     whitening = basis.whitening().astype(np.float32)
     similarities, clean = basis.similarities(words.vocabulary), np.flatnonzero(clean_uses)
@@ -223,7 +227,7 @@ def _with_letter_inserted(word: str) -> str:
 
 
 def _leaning(sentences: Sentences, toxic: np.ndarray, kernel: SubsequenceKernel) -> np.ndarray:
-    """A first guess for each word: how much commoner its subsequences are in toxic texts."""
+    """A first guess for each word: how much commoner it, or its parts, are in toxic texts."""
     words, bins = sentences.words, 1 << 21
     size = len(words.vocabulary)
     uses = np.unique(sentences.texts[owners_of(words.offsets)] * size + words.codes)
@@ -232,38 +236,37 @@ def _leaning(sentences: Sentences, toxic: np.ndarray, kernel: SubsequenceKernel)
     for part, features in kernel.in_parts(words.vocabulary):
         for total, counts in zip(totals, texts):
             np.add.at(total, features.keys % bins, counts[part].astype(float)[features.rows])
-    totals *= totals.sum(axis=1).min() / totals.sum(axis=1, keepdims=True)
-    ratios = np.maximum(np.log((totals[1] + 2) / (totals[0] + 2)), 0) ** 2
+    ratios = np.maximum(_log_ratio(totals), 0) ** 2
     leaning = np.zeros(size)
     for part, features in kernel.in_parts(words.vocabulary):
         terms = features.weights**2 * ratios[features.keys % bins]
         leaning[part] = np.bincount(features.rows, terms, features.count)
-    return leaning
+    return np.maximum(np.sqrt(leaning), _log_ratio(texts))
+
+
+def _log_ratio(counts: Sequence[np.ndarray]) -> np.ndarray:
+    """Toxic over clean counts, smoothed, with the larger class scaled down to the smaller."""
+    clean, toxic = (one * min(map(np.sum, counts)) / one.sum() for one in counts)
+    return np.log((toxic + 2) / (clean + 2))
 
 
 def _blamed_words(
-    sentences: Sentences,
-    suspect: np.ndarray,
-    by_word: np.ndarray,
-    also_above: float,
-    per_text: int = 1,
+    sentences: Sentences, suspect: np.ndarray, by_word: np.ndarray, also_above: float
 ) -> np.ndarray:
-    """The worst word of each toxic text's worst sentences, and of any others above a value."""
+    """The worst word of each toxic text's worst sentence, and of any others above a value."""
     by_rank = np.argsort(by_word, kind="stable")
     ranks, texts = sentences.worst(np.argsort(by_rank))[suspect], sentences.texts[suspect]
     order = np.lexsort((-ranks, texts))
     worst, texts = by_rank[ranks[order]], texts[order]
-    leading = np.arange(len(texts)) - np.searchsorted(texts, texts) < per_text
+    leading = np.diff(texts, prepend=-1) > 0
     return worst[leading | (by_word[worst] > also_above)]
 
 
 def _landmark_words(
-    sentences: Sentences, suspect: np.ndarray, leaning: np.ndarray, clean_uses: np.ndarray, n: int
+    blamed: np.ndarray, leaning: np.ndarray, clean_uses: np.ndarray, n: int
 ) -> np.ndarray:
     """The words most often blamed, and the clean words that could most easily pass for them."""
-    blamed, uses = np.unique(
-        _blamed_words(sentences, suspect, leaning, np.inf, per_text=3), return_counts=True
-    )
+    blamed, uses = np.unique(blamed, return_counts=True)
     insults = blamed[np.argsort(-uses * leaning[blamed], kind="stable")[: n * 5 // 8]]
     clean = np.setdiff1d(np.flatnonzero(clean_uses), insults)
     lookalikes = clean[np.argsort(-leaning[clean], kind="stable")[: n - len(insults)]]
