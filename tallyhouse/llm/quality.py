@@ -20,6 +20,7 @@ from tallyhouse.llm.expressions import bound, indices
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
+PSEUDO_COUNT = 10
 
 
 @dataclass(frozen=True)
@@ -46,8 +47,8 @@ def trusted_sample(docs: DataFrame, labels: DataFrame, most_documents: int = 20_
 def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int) -> list[float]:
     """For every bucket, the logarithm of its trusted probability over its raw one.
 
-    Raw counts get one more each. Trusted counts get as many in all, spread like the raw ones, so a
-    thin trusted sample gives ratios near zero and an empty one gives exactly zero.
+    The raw counts are scaled to the size of the trusted ones, and both get `PSEUDO_COUNT` more per
+    bucket. A thin trusted sample thus gives ratios near zero, and an empty one exactly zero.
     """
 
     def counts_of(docs: DataFrame) -> Counter:
@@ -55,9 +56,9 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int) -> list[flo
         return Counter(dict(grams.groupBy("bucket").count().collect()))
 
     in_trusted, in_raw = counts_of(trusted), counts_of(raw)
-    trusted_total, raw_total = in_trusted.total() + buckets, in_raw.total() + buckets
+    scale = in_trusted.total() / max(in_raw.total(), 1)
     return [
-        math.log((in_trusted[at] * raw_total / (in_raw[at] + 1) + buckets) / trusted_total)
+        math.log((in_trusted[at] + PSEUDO_COUNT) / (in_raw[at] * scale + PSEUDO_COUNT))
         for at in range(buckets)
     ]
 
