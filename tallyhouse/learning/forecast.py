@@ -5,13 +5,14 @@ The climate of a month is how far the median unit stood from its usual revenue.
 its trend, the season and the latest mean ratings, by one small regression per month ahead. A
 unit's level is the mean of its distance from the climate, with recent months weighing most.
 
-All work per line and per unit is done by Spark. Only the company-wide series, at most
-`HISTORY_MONTHS` values per forecast, is fitted locally. Months are given by `month_number`, and a
-forecast's origin is the last month that it knows of.
+All work per line and per unit is done by Spark. Only the company-wide series, one value per
+month, is fitted locally. Months are given by `month_number`. A forecast's origin is the last month
+that it knows of, and it uses every month up to there.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,11 +31,13 @@ from tallyhouse.sources.schemas import FEEDBACK, FINANCIAL_LINES
 
 HORIZON_MONTHS = 3
 BACKTEST_ORIGINS = 12
-HISTORY_MONTHS = 60
 SENTIMENT_MONTHS = 3
 LEVEL_HALF_LIFE_MONTHS = 12
+# The trend levels off over about this span, so a line misdated by decades has no great leverage.
+TREND_YEARS = 10
 
-# A month that fewer units report than this share of the fullest month is not closed yet.
+# A month that fewer units report than this share of the fullest one before it is not closed yet.
+# That only rules it out as an origin.
 LEAST_COVERAGE = 0.25
 # No month moves a unit's level by more than a factor of e, so a mistyped amount does little harm.
 LARGEST_LOG_DEVIATION = 1.0
@@ -45,31 +48,37 @@ PRIOR_LOG_DEVIATION = 0.3
 INTERVAL_WIDTH = 1.2816
 
 
-def unit_history(raw_lines: DataFrame, run_date: date) -> DataFrame:
-    """Each unit's revenue per month before that of `run_date`, without re-uploaded copies."""
-    months = total_unit_months(raw_lines).where(_in_history(F.col("month"), run_date))
+def unit_history(raw_lines: DataFrame) -> DataFrame:
+    """Each unit's revenue per month, null for undated lines, without re-uploaded copies."""
+    months = total_unit_months(raw_lines)
     return materialize(months.select("business_unit", "month", F.col("revenue").cast("double")))
 
 
-def monthly_ratings(raw_feedback: DataFrame, run_date: date) -> dict[int, float]:
-    """The mean valid rating of each month of the history."""
+def monthly_ratings(raw_feedback: DataFrame) -> dict[int, float]:
+    """The mean valid rating of each month."""
     month = month_number("feedback_date")
-    rated = raw_feedback.where(is_live() & is_valid_rating() & _in_history(month, run_date))
+    rated = raw_feedback.where(is_live() & is_valid_rating() & month.isNotNull())
     return dict(rated.groupBy(month).avg("rating").collect())
 
 
-def closed_months(history: DataFrame) -> list[int]:
-    """The months that enough units have reported, in order. A few misdated lines close none."""
-    units = dict(history.groupBy("month").count().collect())
-    return sorted(month for month in units if units[month] >= LEAST_COVERAGE * max(units.values()))
+def closed_months(history: DataFrame, run_date: date) -> list[int]:
+    """The months before that of `run_date` from which a forecast may start, in order.
+
+    Only earlier months decide whether a month is closed, and a few misdated lines close none.
+    """
+    past = history.where(F.col("month") < month_number(F.lit(run_date)))
+    units = sorted(past.groupBy("month").count().collect())
+    fullest = accumulate((count for _, count in units), max)
+    return [month for (month, n), most in zip(units, fullest) if n >= LEAST_COVERAGE * most]
 
 
 def project_climate(
-    climate: Mapping[int, float], ratings: Mapping[int, float], origin: int, months_ahead: int
+    climate: Mapping[int, tuple], ratings: Mapping[int, float], origin: int, months_ahead: int
 ) -> tuple[float, float]:
     """The climate expected some months after `origin`, and the variance of its error.
 
-    Each past month is regressed on what was known as many months before it.
+    `climate` has each past month's value and number of units. Weighted by that number, the month
+    is regressed on what was known as many months before it.
     """
     known = {month: rating for month, rating in sorted(ratings.items()) if month <= origin}
     usual = np.mean(list(known.values())) if known else 0.0
@@ -77,15 +86,18 @@ def project_climate(
     def predictors(month: int) -> list[float]:
         angle = 2 * np.pi * (month % 12) / 12
         mood = [known.get(month - months_ahead - lag, usual) for lag in range(SENTIMENT_MONTHS)]
-        return [(month - origin) / 12, np.sin(angle), np.cos(angle), *mood]
+        trend = TREND_YEARS * np.tanh((month - origin) / 12 / TREND_YEARS)
+        return [trend, np.sin(angle), np.cos(angle), *mood]
 
     inputs = np.array([predictors(month) for month in sorted(climate)])
-    outputs = np.array([climate[month] for month in sorted(climate)])
-    centred = inputs - inputs.mean(axis=0)
+    outputs, units = np.array([climate[month] for month in sorted(climate)]).T
+    shares, centre = units / units.max(), np.average(inputs, axis=0, weights=units)
+    centred, mean = inputs - centre, np.average(outputs, weights=units)
     penalty = RIDGE_PENALTY * np.eye(inputs.shape[1])
-    weights = np.linalg.solve(centred.T @ centred + penalty, centred.T @ outputs)
-    expected = outputs.mean() + (predictors(origin + months_ahead) - inputs.mean(axis=0)) @ weights
-    return float(expected), float(np.var(outputs - centred @ weights))
+    slopes = np.linalg.solve(centred.T * shares @ centred + penalty, centred.T * shares @ outputs)
+    expected = mean + (predictors(origin + months_ahead) - centre) @ slopes
+    variance = np.average((outputs - mean - centred @ slopes) ** 2, weights=units)
+    return float(expected), float(variance)
 
 
 def forecast_units(
@@ -106,7 +118,7 @@ def forecast_units(
     climate = materialize(
         known.withColumn("distance", distance)
         .groupBy("origin", "month")
-        .agg(F.coalesce(F.median("distance"), F.lit(0.0)).alias("climate"))
+        .agg(F.coalesce(F.median("distance"), F.lit(0.0)).alias("climate"), F.count("*").alias("n"))
     )
     outlooks = _outlooks(climate, ratings, horizon)
     centre = F.col("level") + F.col("expected")
@@ -143,44 +155,53 @@ def score_forecasts(forecasts: DataFrame, history: DataFrame) -> DataFrame:
 def revenue_forecast(
     spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, horizon: int = HORIZON_MONTHS
 ) -> DataFrame:
-    """Each business unit's expected revenue in the months after the last closed one."""
-    history, months, ratings = _closed_history(spark, source_dir, run_date)
-    return forecast_units(history, ratings, months[-1:], horizon).select(
+    """Each business unit's expected revenue in the months after the last closed one.
+
+    A unit with no dated line up to that month has its rows too, with null amounts.
+    """
+    history, ratings = _read_history(spark, source_dir)
+    origins = closed_months(history, run_date)[-1:]
+    months = [origin + ahead for origin in origins for ahead in range(1, horizon + 1)]
+    wanted = (
+        history.select("business_unit")
+        .distinct()
+        .select("*", F.posexplode(F.lit(months).cast("array<bigint>")).alias("place", "month"))
+    )
+    forecasts = forecast_units(history, ratings, origins, horizon)
+    return wanted.join(forecasts, ["business_unit", "month"], "left").select(
         "business_unit",
         month_label(month_start("month")).alias("fiscal_month"),
-        "months_ahead",
+        (F.col("place") + 1).alias("months_ahead"),
         "forecast_revenue",
         "low_revenue",
         "high_revenue",
-        "history_months",
+        F.coalesce("history_months", F.lit(0)).alias("history_months"),
         month_label(month_start("last_month")).alias("last_reported_month"),
     )
 
 
 def revenue_forecast_backtest(
-    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, horizon: int = HORIZON_MONTHS
+    spark: SparkSession,
+    source_dir: str,
+    run_date: date = RUN_DATE,
+    horizon: int = HORIZON_MONTHS,
+    origins: int = BACKTEST_ORIGINS,
 ) -> DataFrame:
-    """How far off the revenue forecast would have been, had it been run monthly for a year."""
-    history, months, ratings = _closed_history(spark, source_dir, run_date)
-    origins = months[:-horizon][-BACKTEST_ORIGINS:]
-    return score_forecasts(forecast_units(history, ratings, origins, horizon), history)
+    """How far off the revenue forecast would have been, had it been run in past months."""
+    history, ratings = _read_history(spark, source_dir)
+    months = closed_months(history, run_date)[:-horizon][-origins:]
+    return score_forecasts(forecast_units(history, ratings, months, horizon), history)
 
 
-def _closed_history(
-    spark: SparkSession, source_dir: str, run_date: date
-) -> tuple[DataFrame, list[int], dict[int, float]]:
+def _read_history(spark: SparkSession, source_dir: str) -> list:
     lines, feedback = read_sources(spark, source_dir, FINANCIAL_LINES, FEEDBACK)
-    history, ratings = concurrently(
-        spark, lambda: unit_history(lines, run_date), lambda: monthly_ratings(feedback, run_date)
-    )
-    months = closed_months(history)
-    return history.where(F.col("month").isin(months)), months, ratings
+    return concurrently(spark, lambda: unit_history(lines), lambda: monthly_ratings(feedback))
 
 
 def _outlooks(climate: DataFrame, ratings: Mapping[int, float], horizon: int) -> DataFrame:
-    series: dict[int, dict[int, float]] = {}
-    for origin, month, value in climate.collect():
-        series.setdefault(origin, {})[month] = value
+    series: dict[int, dict[int, tuple]] = {}
+    for origin, month, value, units in climate.collect():
+        series.setdefault(origin, {})[month] = value, units
     rows = [
         (origin, ahead, *project_climate(series[origin], ratings, origin, ahead))
         for origin in series
@@ -213,9 +234,5 @@ def _unit_levels(known: DataFrame) -> DataFrame:
     )
 
 
-def _in_history(month: Column, run_date: date) -> Column:
-    return (month_number(F.lit(run_date)) - month).between(1, HISTORY_MONTHS)
-
-
 def _unit_median(column: str) -> Column:
     return F.median(column).over(Window.partitionBy("business_unit", "origin"))

@@ -7,7 +7,7 @@ from tallyhouse.functions import computed_once
 from tallyhouse.functions.dates import month_label, month_number, month_start
 from tallyhouse.functions.numbers import money_total, percent
 from tallyhouse.marts.finance import summarise_monthly_sentiment
-from tallyhouse.operators.frames import labelled, union_all
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.versions import newest
 from tallyhouse.plans.catalog import compute_table, compute_tables
 from tallyhouse.sources.reader import read_source
@@ -16,6 +16,9 @@ from tallyhouse.staging.financials import countable_lines
 
 LONGEST_LAG_MONTHS = 3
 
+# What makes lines copies of each other, and which of them counts.
+IDENTITY, PRECEDENCE = ("id", "place"), ("_synced", "_file", "_line")
+
 # A file's business unit is the folder that it lies in.
 UNIT_FOLDER = r"([^/]*)/[^/]*\z"
 
@@ -40,37 +43,32 @@ def accumulate_years(lines: DataFrame) -> DataFrame:
 
 def latest_copies(raw_lines: DataFrame) -> DataFrame:
     """The countable lines, but of those with the same `id` only the last synced."""
-    precedence = ["_synced", "_file", "_line"]
-    lines = countable_lines(raw_lines)
-    lines = lines.select("id", *precedence, "report_date", "revenue", "expenses")
-    identified = newest(lines.where(F.col("id").isNotNull()), ["id"], precedence)
-    return identified.unionByName(lines.where(F.col("id").isNull()))
+    return newest(_identified_lines(raw_lines), IDENTITY, PRECEDENCE)
 
 
 def total_without_reuploads(raw_lines: DataFrame) -> DataFrame:
     """Monthly totals of each line's latest copy, beside what its superseded copies would add.
 
-    The superseded amounts are those of all lines less those of the kept ones, so no copy has to
-    be joined back to its winner.
+    Copies are first reduced to one row per line and month, so the window that finds the latest
+    sees few rows however often a line was uploaded.
     """
-    kept = F.col("kept")
-    both = union_all(
-        [
-            labelled(latest_copies(raw_lines), kept=True),
-            labelled(countable_lines(raw_lines), kept=False),
-        ]
+    lines = _identified_lines(raw_lines).withColumn("month", F.trunc("report_date", "month"))
+    tallies = [F.count("*").alias("copies"), money_total("revenue").alias("all_revenue")]
+    latest_first = Window.partitionBy(*IDENTITY).orderBy(*map(F.desc, PRECEDENCE))
+    ranked = newest(lines, [*IDENTITY, "month"], PRECEDENCE, tallies).withColumn(
+        "kept", F.row_number().over(latest_first) == 1
     )
 
-    def total(amount: str, among: Column) -> Column:
-        return money_total(F.when(among, F.col(amount)))
+    def kept(amount: str) -> Column:
+        return money_total(F.when(F.col("kept"), F.col(amount)))
 
-    months = both.groupBy(F.trunc("report_date", "month").alias("fiscal_month")).agg(
-        F.count_if(kept).alias("kept_lines"),
-        (F.count_if(~kept) - F.count_if(kept)).alias("superseded_lines"),
-        total("revenue", kept).alias("monthly_revenue"),
-        total("expenses", kept).alias("monthly_expenses"),
-        (total("revenue", kept) - total("expenses", kept)).alias("monthly_profit"),
-        (total("revenue", ~kept) - total("revenue", kept)).alias("superseded_revenue"),
+    months = ranked.groupBy(F.col("month").alias("fiscal_month")).agg(
+        F.count_if("kept").alias("kept_lines"),
+        (F.sum("copies") - F.count_if("kept")).alias("superseded_lines"),
+        kept("revenue").alias("monthly_revenue"),
+        kept("expenses").alias("monthly_expenses"),
+        (kept("revenue") - kept("expenses")).alias("monthly_profit"),
+        (F.sum("all_revenue") - kept("revenue")).alias("superseded_revenue"),
     )
     return months.withColumn("fiscal_month", month_label("fiscal_month"))
 
@@ -80,15 +78,17 @@ def total_unit_months(raw_lines: DataFrame) -> DataFrame:
     unit = F.regexp_extract(F.substring_index("_file", "/", -2), UNIT_FOLDER, 1)
     return (
         latest_copies(raw_lines)
-        .where(F.col("report_date").isNotNull())
         .groupBy(unit.alias("business_unit"), month_number("report_date").alias("month"))
         .agg(money_total("revenue").alias("revenue"), money_total("expenses").alias("expenses"))
     )
 
 
 def compare_unit_months(months: DataFrame) -> DataFrame:
-    """Each unit's month against the last that it reported, and how many lie unreported between."""
-    in_order = Window.partitionBy("business_unit").orderBy("month")
+    """Each unit's month against the last that it reported, and how many lie unreported between.
+
+    A unit's undated money has a row with a null month, which is compared with no other.
+    """
+    in_order = Window.partitionBy("business_unit", F.col("month").isNull()).orderBy("month")
     profit, previous = F.col("revenue") - F.col("expenses"), F.lag("revenue").over(in_order)
     return months.select(
         "business_unit",
@@ -164,3 +164,10 @@ def revenue_sentiment_correlation(
     """How closely monthly revenue follows customer ratings, at once and in later months."""
     lines, feedback = compute_tables(spark, source_dir, "clean_financials", "clean_feedback")
     return correlate_with_lags(lines, feedback, longest_lag)
+
+
+def _identified_lines(raw_lines: DataFrame) -> DataFrame:
+    """Countable lines with their `IDENTITY`. A line without an id is a copy of no other."""
+    place = F.when(F.col("id").isNull(), F.struct("_file", "_line")).alias("place")
+    amounts = "report_date", "revenue", "expenses"
+    return countable_lines(raw_lines).select("id", place, *PRECEDENCE, *amounts)

@@ -8,7 +8,7 @@ WITH kept AS (
 ), months AS (
     SELECT split_part(_file, '/', -2) AS business_unit, date_trunc('month', day) AS month,
            sum(revenue) AS revenue, sum(ifnull(expenses, 0)) AS expenses
-    FROM kept WHERE day IS NOT NULL GROUP BY ALL
+    FROM kept GROUP BY ALL
 )
 SELECT business_unit, strftime(month, '%Y-%m') AS fiscal_month, revenue, expenses,
        revenue - expenses AS profit,
@@ -19,4 +19,4 @@ SELECT business_unit, strftime(month, '%Y-%m') AS fiscal_month, revenue, expense
         / nullif(lag(revenue) OVER in_order, 0)::DOUBLE * 100)::TEXT::DECIMAL(38, 2)::DOUBLE
            AS revenue_growth_pct
 FROM months
-WINDOW in_order AS (PARTITION BY business_unit ORDER BY month)
+WINDOW in_order AS (PARTITION BY business_unit, month IS NULL ORDER BY month)
