@@ -1,66 +1,79 @@
-"""Discover what each product's unhappy customers keep saying.
+"""Discover what each product's unhappy customers complain about.
 
 No list of topics is given. Words that mostly occur next to each other are joined into phrases,
-such as "import wizard" or "keeps crashing". A phrase is a theme of a product if it is too common
-in the product's negative comments to be chance, going by how often satisfied customers use it.
-That rules out greetings and filler. People repeat themselves, so each distinct clause is taken
-apart only once.
+such as "import wizard". Each clause has a subject, usually the phrase after "the" or "our", and the
+rest of the clause is the symptom. Subjects rank by how often a product's complaints name them, and
+by how much more often than other products' do. People repeat themselves, so each distinct clause
+is taken apart only once.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.rules import NEGATIVE, POSITIVE
+from tallyhouse.functions.numbers import percent
+from tallyhouse.functions.rules import NEGATIVE
 from tallyhouse.functions.text import words
-from tallyhouse.operators.frames import materialize
+from tallyhouse.operators.frames import materialize, materialize_measuring
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.catalog import compute_table
 
 THEMES_PER_PRODUCT = 5
 
-# Clauses end at punctuation and emoji. Long unbroken runs, such as pasted tokens, are cut out.
-CLAUSE_END = r"[a-z0-9_.-]{20,}|[.!?,;:()\n\t\p{So}]+"
-
-# English words that carry no topic, and those that belong to the word after them.
-STOP_WORDS = (
-    "a an and are as be but by for from has have i in is it its me my of on or so that the their "
-    "they this was we were with you your"
+# A pasted token is a long unbroken run that switches at least twice between cases or to digits.
+TOKEN = (
+    r"(?<![\w.-])(?=[\w.-]{16})"
+    r"(?=(?>[\w.-]*?(?:[a-z][A-Z]|[A-Z]{2}[a-z]|[A-Za-z]\d|\d[A-Za-z]|\d{4})){2})[\w.-]+"
+)
+# Clauses end at punctuation and emoji.
+CLAUSE_END = r"[.!?,;:()\n\t\p{So}]+"
+
+# English words that announce a noun, that carry no topic, and that belong to the word after them.
+DETERMINERS = "my our the their this your".split()
+STOP_WORDS = DETERMINERS + (
+    "a an and are as be but by for from has have i in is it its me of on or so that they was we "
+    "were with you"
 ).split()
 NEGATIONS = "can't cannot doesn't don't isn't never no not won't".split()
 
 # Two words are joined if their pair's count is this share of the geometric mean of their own.
 LEAST_COHESION = 0.4
 LEAST_MENTIONS = 2
-# The log-likelihood ratio that chance alone exceeds about once in a hundred times.
-LEAST_EVIDENCE = 3.3
-# Any phrase is taken to occur once in so many more positive comments than there are.
+# The log-likelihood ratio that chance alone exceeds about once in a hundred thousand times.
+LEAST_EVIDENCE = 10
+# Other products' complaints are taken to name any subject once in so many more comments.
 PRIOR_COMMENTS = 100
 
 
 def count_clauses(comments: DataFrame) -> DataFrame:
-    """How many comments of each `product_id` hold each `clause`."""
-    clauses = F.transform(F.split(F.lower("comment"), CLAUSE_END), lambda clause: F.trim(clause))
+    """How many comments of each `product_id` hold each `clause`, and how many of them are `bare`.
+
+    A bare comment has no determiner, so whatever it says has to stand for its subject.
+    """
+    text = F.lower(F.regexp_replace("comment", TOKEN, "."))
+    clauses = F.array_distinct(F.transform(F.split(text, CLAUSE_END), lambda one: F.trim(one)))
+    bare = ~F.col("comment").rlike(rf"(?i)\b({'|'.join(DETERMINERS)}) +\w")
     return (
-        comments.select("product_id", F.explode(F.array_distinct(clauses)).alias("clause"))
+        comments.select("product_id", bare.alias("bare"), clauses.alias("clauses"))
+        .select("product_id", "bare", F.explode_outer("clauses").alias("clause"))
         .where(F.col("clause") != "")
         .groupBy("clause", "product_id")
-        .agg(F.count("*").alias("uses"))
+        .agg(F.count("*").alias("uses"), F.count_if("bare").alias("bare"))
     )
 
 
 def split_into_words(clauses: DataFrame) -> DataFrame:
-    """One row per `word` of each clause but the stop words, with its place and the one `before`."""
+    """One row per `word` of each clause, with its `place` and the word `before`."""
     return (
         clauses.select(_clause_id(), "uses", words("clause").alias("all"))
         .select("*", F.posexplode("all").alias("place", "word"))
         .withColumn("before", F.get("all", F.col("place") - 1))
-        .where(~F.col("word").isin(STOP_WORDS))
         .drop("all")
     )
 
 
 def find_bonds(tokens: DataFrame) -> DataFrame:
     """The pairs of neighbouring words that belong to one phrase."""
+    tokens = tokens.where(~F.col("word").isin(STOP_WORDS))
     pairs = materialize(tokens.groupBy("before", "word").agg(F.sum("uses").alias("together")))
     singles = pairs.groupBy("word").agg(F.sum("together").alias("word_uses"))
     counted = lookup_join(pairs, singles, ["word"])
@@ -71,71 +84,107 @@ def find_bonds(tokens: DataFrame) -> DataFrame:
     return counted.where(habitual | F.col("before").isin(NEGATIONS)).select("before", "word")
 
 
-def join_into_phrases(tokens: DataFrame, bonds: DataFrame) -> DataFrame:
-    """One row per `clause_id`, with the distinct `phrases` that its words form."""
+def find_subjects(tokens: DataFrame, bonds: DataFrame) -> DataFrame:
+    """Per `clause_id`: its subject as `theme`, whether a determiner `named` it, and the `symptom`.
+
+    In "this week the export is slow", nothing is said about the week, so the export is chosen.
+    """
     bonded = lookup_join(tokens, bonds.withColumn("gap", F.lit(" ")), ["before", "word"], "left")
     piece = F.concat(F.coalesce("gap", F.lit("\n")), "word").alias("text")
     # The list holds the words of one clause, so it is never larger than a single comment.
     pieces = F.sort_array(F.collect_list(F.struct("place", piece)))["text"]
-    phrases = F.array_except(F.split(F.array_join(pieces, ""), "\n"), F.array(F.lit("")))
-    return bonded.groupBy("clause_id").agg(phrases.alias("phrases"))
+    split = F.array_remove(F.split(F.array_join(pieces, ""), "\n"), "")
+    phrases = F.col("phrases")
+
+    def claim(phrase: Column, place: Column) -> Column:
+        named = F.get(phrases, place - 1).isin(DETERMINERS).eqNullSafe(True)
+        described = F.get(phrases, place + 1).isin(DETERMINERS).eqNullSafe(False)
+        return F.struct(
+            (~phrase.isin(STOP_WORDS)).alias("topical"),
+            named.alias("named"),
+            (named & described).alias("described"),
+            (-place).alias("earliness"),
+        )
+
+    place = -F.col("best.earliness")
+    symptom = F.array_join(F.slice(phrases, place + 2, F.size(phrases)), " ")
+    return (
+        bonded.groupBy("clause_id")
+        .agg(split.alias("phrases"))
+        .withColumn("best", F.array_max(F.transform(phrases, claim)))
+        .where("best.topical")
+        .select(
+            "clause_id",
+            phrases[place].alias("theme"),
+            "best.named",
+            F.nullif(symptom, F.lit("")).alias("symptom"),
+        )
+    )
+
 
+def count_subjects(comments: DataFrame) -> DataFrame:
+    """Per product and `theme`: its `mentions`, the `direct` ones, and the commonest `symptom`.
 
-def count_phrases(comments: DataFrame) -> DataFrame:
-    """The `mentions` of each `theme` per product, and the commonest clause with it as `example`."""
+    A mention is direct if it is named or stands in a bare comment, unlike an added "please fix it".
+    """
     clauses = materialize(count_clauses(comments))
     tokens = split_into_words(clauses.groupBy("clause").agg(F.sum("uses").alias("uses")))
-    phrases = materialize(join_into_phrases(tokens, materialize(find_bonds(tokens))))
-    commonest_then_shortest = F.struct(-F.col("uses"), F.length("clause"), "clause")
+    subjects = materialize(find_subjects(tokens, materialize(find_bonds(tokens))))
+    direct = F.when(F.col("named"), F.col("uses")).otherwise(F.col("bare"))
+    commonest = F.struct(F.col("symptom").isNull(), -F.col("uses"), "symptom")
     return (
-        lookup_join(clauses.select("*", _clause_id()), phrases, ["clause_id"])
-        .withColumn("theme", F.explode("phrases"))
+        lookup_join(clauses.select("*", _clause_id()), subjects, ["clause_id"])
+        .groupBy("product_id", "theme", "symptom")
+        .agg(F.sum("uses").alias("uses"), F.sum(direct).alias("direct"))
         .groupBy("product_id", "theme")
         .agg(
             F.sum("uses").alias("mentions"),
-            F.min_by("clause", commonest_then_shortest).alias("example"),
+            F.sum("direct").alias("direct"),
+            F.min_by("symptom", commonest).alias("symptom"),
         )
     )
 
 
 def discover_themes(feedback: DataFrame, per_product: int = THEMES_PER_PRODUCT) -> DataFrame:
-    """The phrases that most set each product's negative comments apart, by weight of evidence.
+    """The main subjects of each product's negative comments, with their usual symptoms.
 
-    `mentions` counts the clauses with the phrase, and `lift` is how many times more that is than
-    in as many positive comments.
+    `mentions` counts the clauses about a subject, and `share_pct` is that per hundred negative
+    comments. `lift` is the share over that of all other products. A product whose complaints have
+    no recurring subject gets one row with a null theme.
     """
-    category, has_product = F.col("rating_category"), F.col("product_id").isNotNull()
-    is_complaint = (category == NEGATIVE) & has_product
-    # Positive comments are the common yardstick, so they are pooled under no product.
-    comments = feedback.where(F.col("has_comment") & (is_complaint | (category == POSITIVE)))
-    comments = comments.withColumn("product_id", F.when(is_complaint, F.col("product_id")))
-    volumes = comments.groupBy("product_id").agg(F.count("*").alias("negative_comments"))
-    positive_comments = comments.agg(F.count_if(~has_product)).scalar()
-
-    counts = materialize(count_phrases(comments))
-    praise = counts.where(~has_product).select("theme", F.col("mentions").alias("in_praise"))
-    recurring = counts.where(has_product & (F.col("mentions") >= LEAST_MENTIONS))
-    candidates = lookup_join(recurring, praise, ["theme"], "left")
+    is_complaint = F.col("has_comment") & (F.col("rating_category") == NEGATIVE)
+    comments = feedback.where(is_complaint & F.col("product_id").isNotNull())
+    volumes, overall = materialize_measuring(
+        comments.groupBy("product_id").agg(F.count("*").alias("negative_comments")),
+        comments=F.coalesce(F.sum("negative_comments"), F.lit(0)),
+    )
+    counts = materialize(count_subjects(comments))
+    everywhere = counts.groupBy("theme").agg(F.sum("mentions").alias("everywhere"))
+    recurring = counts.where(F.col("mentions") >= LEAST_MENTIONS)
+    candidates = lookup_join(recurring, everywhere, ["theme"])
     candidates = lookup_join(candidates, volumes, ["product_id"], skewed_like=recurring)
 
-    usual_rate = (F.coalesce("in_praise", F.lit(0)) + 1) / (positive_comments + PRIOR_COMMENTS)
-    lift = F.col("lift")
-    by_evidence = Window.partitionBy("product_id").orderBy(F.desc("evidence"), "theme")
-    return (
-        candidates.withColumn("lift", F.col("mentions") / F.col("negative_comments") / usual_rate)
-        .withColumn("evidence", F.col("mentions") * (F.log(lift) + 1 / lift - 1))
-        .where((lift > 1) & (F.col("evidence") >= LEAST_EVIDENCE))
-        .select(
-            "product_id",
-            F.row_number().over(by_evidence).alias("theme_rank"),
-            "theme",
-            "mentions",
-            "negative_comments",
-            F.round(lift, 1).alias("lift"),
-            "example",
-        )
+    mentions, own_comments, lift = F.col("mentions"), F.col("negative_comments"), F.col("lift")
+    other_comments = overall["comments"] + PRIOR_COMMENTS - own_comments
+    other_rate = (F.col("everywhere") - mentions + 1) / other_comments
+    peculiar = (lift > 1) & (mentions * (F.log(lift) + 1 / lift - 1) >= LEAST_EVIDENCE)
+    by_weight = Window.partitionBy("product_id").orderBy(F.desc(mentions * F.log1p(lift)), "theme")
+    ranked = (
+        candidates.withColumn("lift", mentions / own_comments / other_rate)
+        .where((F.col("direct") >= LEAST_MENTIONS) | peculiar)
+        .withColumn("theme_rank", F.row_number().over(by_weight))
         .where(F.col("theme_rank") <= per_product)
     )
+    return volumes.join(ranked.drop("negative_comments"), "product_id", "left").select(
+        "product_id",
+        "theme_rank",
+        "theme",
+        "symptom",
+        "mentions",
+        "negative_comments",
+        percent(mentions, own_comments).alias("share_pct"),
+        F.round(lift, 1).alias("lift"),
+    )
 
 
 def comment_themes(
