@@ -36,30 +36,32 @@ class EffectsModel:
         )
         (mean,) = cells.agg(F.try_divide(F.sum("total"), F.sum("rows"))).first()
         mean = self.fallback if mean is None else mean
-        cells = cells.withColumn("prediction", F.lit(mean))
+        fitted = cells.withColumn("prediction", F.lit(mean))
         unexplained = F.sum(F.col("total") - F.col("rows") * F.col("prediction"))
         effect = (unexplained / (F.sum("rows") + self.prior_rows)).alias("effect")
         with warehouse.transaction() as tx:
             tx.notes[f"{self.name}/mean"] = mean
             for factor in self.factors:
-                effects = tx.replace(self._table(factor), cells.groupBy(*factor).agg(effect))
-                cells = _add_effects(cells, effects, factor)
+                effects = tx.replace(self._table(factor), fitted.groupBy(*factor).agg(effect))
+                fitted = _add_effects(fitted, effects, factor, cells)
 
     def predict(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         """`rows` with the stored model's `prediction`. An unseen level has no effect."""
         stored = warehouse.snapshot()
         tables = [stored.read(self._table(factor)) for factor in self.factors]
-        rows = rows.withColumn("prediction", F.lit(stored.notes[f"{self.name}/mean"]))
+        scored = rows.withColumn("prediction", F.lit(stored.notes[f"{self.name}/mean"]))
         for factor, effects in zip(self.factors, tables):
-            rows = _add_effects(rows, effects, factor)
+            scored = _add_effects(scored, effects, factor, rows)
         # Further digits would only reflect the order in which the training rows were summed.
-        return rows.withColumn("prediction", F.rint(F.col("prediction") * 1e6) / 1e6)
+        return scored.withColumn("prediction", F.rint(F.col("prediction") * 1e6) / 1e6)
 
     def _table(self, factor: Sequence[str]) -> str:
         return "_".join([self.name, "by", *factor])
 
 
-def _add_effects(rows: DataFrame, effects: DataFrame, factor: Sequence[str]) -> DataFrame:
-    joined = lookup_join(rows, effects, factor, "left", match_nulls=True)
+def _add_effects(
+    rows: DataFrame, effects: DataFrame, factor: Sequence[str], unjoined: DataFrame
+) -> DataFrame:
+    joined = lookup_join(rows, effects, factor, "left", match_nulls=True, skewed_like=unjoined)
     adjusted = F.col("prediction") + F.coalesce("effect", F.lit(0.0))
     return joined.withColumn("prediction", adjusted).drop("effect")

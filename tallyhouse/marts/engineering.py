@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import RUN_DATE
 from tallyhouse.functions.numbers import as_decimal, exact_mean, mean_of_rounded, percent, ratio
 from tallyhouse.functions.rules import performance_tier, speed_vs_team
+from tallyhouse.operators.frames import materialize
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.reader import read_source
 from tallyhouse.sources.schemas import ISSUES
@@ -67,17 +68,19 @@ def summarise_assignees(
     )
 
 
-def rank_against_peers(issues: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def rank_against_peers(
+    issues: DataFrame, within: Sequence[str] = (), approximate: bool = False
+) -> DataFrame:
     """Each assignee's summary, compared with the mean of all who share their `within` columns.
 
     Every assignee weighs the same in that mean, and unassigned issues don't count.
     """
-    people = summarise_assignees(_assigned(issues), within)
+    people = materialize(summarise_assignees(_assigned(issues), within, approximate))
     own = as_decimal("avg_days_to_resolve")
     peers = F.struct(F.sum(own).alias("days"), F.count(own).alias("size")).alias("peers")
     if within:
         teams = people.groupBy(*within).agg(peers)
-        people = lookup_join(people, teams, within, match_nulls=True, skewed_like=issues)
+        people = lookup_join(people, teams, within, match_nulls=True)
     else:
         people = people.withColumn("peers", people.agg(peers).scalar())
     # The difference from the mean, times the number of peers: exact, so that ties are ties.
@@ -92,10 +95,10 @@ def rank_against_peers(issues: DataFrame, within: Sequence[str] = ()) -> DataFra
     ).drop("peers")
 
 
-def assess_engineering(issues: DataFrame) -> DataFrame:
+def assess_engineering(issues: DataFrame, approximate: bool = False) -> DataFrame:
     """One row per assignee of staged issues, with their standing in the whole team."""
     urgent = F.col("highest_priority_count") + F.col("high_priority_count")
-    return rank_against_peers(issues).select(
+    return rank_against_peers(issues, approximate=approximate).select(
         "assignee",
         "total_issues",
         "open_issues",

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import materialize_measuring
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.skew import find_hot_keys
 
 SLICE = "_slice"
@@ -82,13 +83,12 @@ def with_totals_to_date(sliced: DataFrame, day: str, **totals: str) -> DataFrame
     if _count_slices(sliced) < 2:
         so_far = Window.partitionBy(SLICE).orderBy(by_day)
         return sliced.withColumns({name: F.sum(c).over(so_far) for name, c in totals.items()})
-    # This window and the broadcast see one row per date, so the calendar bounds them.
+    # This window sees one row per date, so the calendar bounds it.
     running = sliced.groupBy(day).agg(*(F.sum(c).alias(name) for name, c in totals.items()))
     running = running.select(
-        F.col(day).alias("_up_to"),
-        *(F.sum(name).over(Window.orderBy(by_day)).alias(name) for name in totals),
+        day, *(F.sum(name).over(Window.orderBy(by_day)).alias(name) for name in totals)
     )
-    return sliced.join(F.broadcast(running), F.col(day).eqNullSafe(F.col("_up_to"))).drop("_up_to")
+    return lookup_join(sliced, running, [day], match_nulls=True)
 
 
 def exact_median(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:

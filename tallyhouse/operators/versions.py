@@ -71,11 +71,15 @@ def with_changes(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> Da
 
     Columns that only the feed has, such as `_seq`, are null where the table's own row wins.
     """
-    key = list(key)
-    changed = changes.groupBy(key).agg(F.max("_synced").alias("_changed"))
-    stands = F.col("_synced") > F.col("_changed")
-    # Both joins only filter the table, so a small feed is broadcast and the table isn't shuffled.
-    kept = table.join(changed, key, "left").where(F.col("_changed").isNull() | stands)
-    only_replayed = table.join(changed, key).where(stands).select(key)
-    taken = newest(changes, key).join(only_replayed, key, "left_anti")
-    return kept.drop("_changed").unionByName(taken, allowMissingColumns=True)
+    payload = [name for name in changes.columns if name not in key]
+    latest = newest(changes, key).select(*key, F.struct(*payload).alias("_change"))
+    stands = F.col("_change").isNull() | (F.col("_synced") > F.col("_change._synced"))
+
+    def winning(name: str) -> Column:
+        own = F.col(name) if name in table.columns else None
+        return F.when(stands, own).otherwise(F.col("_change")[name] if name in payload else None)
+
+    columns = dict.fromkeys([*table.columns, *payload])
+    return table.join(latest, list(key), "full").select(
+        *(name if name in key else winning(name).alias(name) for name in columns)
+    )

@@ -140,8 +140,8 @@ def roll_up_issues(raw_issues: DataFrame) -> DataFrame:
             (F.col("issues") - 1).cast("bigint").alias("descendants"),
             (F.col("open") - F.col("itself_open")).cast("bigint").alias("open_descendants"),
             F.col("height").cast("int").alias("max_depth"),
-            F.col("spent").try_cast("bigint").alias("time_spent_seconds"),
-            F.col("remaining").try_cast("bigint").alias("remaining_seconds"),
+            F.col("spent").cast("decimal(38,0)").alias("time_spent_seconds"),
+            F.col("remaining").cast("decimal(38,0)").alias("remaining_seconds"),
         )
     )
 

@@ -10,8 +10,8 @@ WITH RECURSIVE live AS (
 SELECT issue_id, count(*) - 1 AS descendants,
        count(*) FILTER (steps > 0 AND resolved IS NULL) AS open_descendants,
        max(steps) AS max_depth,
-       TRY_CAST(sum(ifnull(time_spent, 0)) AS BIGINT) AS time_spent_seconds,
-       TRY_CAST(sum(ifnull(remaining_estimate, 0)) AS BIGINT) AS remaining_seconds
+       sum(ifnull(time_spent, 0))::DECIMAL(38, 0) AS time_spent_seconds,
+       sum(ifnull(remaining_estimate, 0))::DECIMAL(38, 0) AS remaining_seconds
 FROM below JOIN live USING (id)
 GROUP BY issue_id
 HAVING descendants > 0
