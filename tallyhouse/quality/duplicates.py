@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import computed_once
 from tallyhouse.functions.text import blank_to_null
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.plans.catalog import compute_table, compute_tables
+from tallyhouse.operators.versions import is_live, is_live_account
+from tallyhouse.plans.catalog import compute_table
+from tallyhouse.sources.reader import read_sources
+from tallyhouse.sources.schemas import ACCOUNTS, FEEDBACK
 
 # What a company name keeps when case, spacing and punctuation are ignored.
 NOT_LETTER_OR_DIGIT = r"[^\p{L}\p{N}]+"
@@ -66,17 +69,24 @@ def find_assignee_variants(issues: DataFrame) -> DataFrame:
     )
 
 
-def find_mistyped_customers(feedback: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Customer ids that match one account, and only one, once case and spaces are ignored."""
-    mentioned = feedback.groupBy("customer_id").agg(F.count("*").alias("feedback_rows"))
+def find_mistyped_customers(feedback: DataFrame, raw_accounts: DataFrame) -> DataFrame:
+    """Customer ids that match just one live account once case and spaces are ignored.
+
+    An id that exactly names any account, even a deleted one, is not mistyped.
+    """
+    mentioned = (
+        feedback.groupBy("customer_id")
+        .agg(F.count("*").alias("feedback_rows"))
+        .join(raw_accounts.select(F.col("id").alias("customer_id")), "customer_id", "left_anti")
+    )
     unambiguous = (
-        accounts.groupBy(_folded("account_id").alias("form"))
-        .agg(F.min("account_id").alias("account_id"), F.count("*").alias("accounts"))
+        raw_accounts.where(is_live_account())
+        .groupBy(_folded("id").alias("form"))
+        .agg(F.min("id").alias("account_id"), F.count("*").alias("accounts"))
         .where(F.col("accounts") == 1)
     )
     return (
         mentioned.join(unambiguous, _folded("customer_id") == F.col("form"))
-        .where(F.col("customer_id") != F.col("account_id"))
         .select("customer_id", "account_id", "feedback_rows")
     )
 
@@ -93,8 +103,8 @@ def assignee_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mistyped_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feedback that the customer mart loses to a mistyped id, and the account it belongs to."""
-    tables = compute_tables(spark, source_dir, "clean_feedback", "clean_accounts")
-    return find_mistyped_customers(*tables)
+    feedback, accounts = read_sources(spark, source_dir, FEEDBACK, ACCOUNTS)
+    return find_mistyped_customers(feedback.where(is_live()), accounts)
 
 
 def _folded(text: str) -> Column:

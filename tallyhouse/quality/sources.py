@@ -1,12 +1,12 @@
 """Checks on the raw tables: freshness, volume, keys, dangling references and column profiles."""
 
 from collections.abc import Mapping
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.defaults import RUN_DATE
+from tallyhouse.defaults import REFRESH_DATE, RUN_DATE
 from tallyhouse.functions.dates import instant, seconds_between
 from tallyhouse.functions.rules import first_match
 from tallyhouse.functions.sketches import distinct_estimate, distinct_sketch
@@ -17,7 +17,9 @@ from tallyhouse.operators.versions import is_live, is_live_account
 from tallyhouse.sources.reader import read_sources
 from tallyhouse.sources.schemas import (
     ACCOUNTS,
+    CHANGE_FEEDS,
     FEEDBACK,
+    FINANCE_UPLOADS,
     FINANCIAL_LINES,
     ISSUES,
     RAW_TABLES,
@@ -27,10 +29,11 @@ from tallyhouse.sources.schemas import (
 # Columns that their applications treat as identifiers, beside each table's primary key.
 BUSINESS_KEYS = {FEEDBACK.name: "feedback_id", ISSUES.name: "key", FINANCIAL_LINES.name: "id"}
 
-# A day's volume stands out if it differs by this factor from the median of the days before.
-VOLUME_FACTOR, USUAL_VOLUME_DAYS = 3, 28
-# Below so many rows a day, such swings are chance.
-LEAST_JUDGED_ROWS = 10
+# A day's volume stands out if it differs from the usual one by this factor, and by more standard
+# deviations of a Poisson count than chance explains.
+VOLUME_FACTOR, VOLUME_DEVIATIONS = 3, 3
+# A level is the median of up to four weeks, and is sustained once it rests on a week.
+LEVEL_DAYS, SUSTAINED_DAYS = 28, 7
 
 
 def measure_freshness(
@@ -45,23 +48,38 @@ def measure_freshness(
 
 
 def measure_volume(sources: Mapping[str, DataFrame], run_date: date) -> DataFrame:
-    """The rows last synced on each day before `run_date`, silent days included, per source."""
+    """Per source, the versions synced on each day up to and including `run_date`, and a verdict.
+
+    `usual_rows` is the highest level sustained before that day. Low days can't drag it down, so an
+    outage stays `low` for as long as it lasts. A source without rows has one `empty` day.
+    """
     days = union_all(
         rows.select(F.lit(name).alias("source"), F.col("_synced").cast("date").alias("sync_date"))
         for name, rows in sources.items()
+    ).withColumn("synced_rows", F.lit(1))
+    run_days = days.sparkSession.tvf.explode(F.lit(list(sources))).select("*", F.lit(run_date))
+    counted = (
+        days.union(run_days.select("*", F.lit(0)))
+        .groupBy("source", "sync_date")
+        .agg(F.sum("synced_rows").alias("synced_rows"))
     )
-    counted = days.groupBy("source", "sync_date").agg(F.count("*").alias("synced_rows"))
     in_order = Window.partitionBy("source").orderBy("sync_date")
-    usual = F.percentile("synced_rows", 0.5).over(in_order.rowsBetween(-USUAL_VOLUME_DAYS, -1))
+    level = F.percentile("synced_rows", 0.5).over(in_order.rowsBetween(-LEVEL_DAYS, -1))
+    sustained = F.when(F.row_number().over(in_order) > SUSTAINED_DAYS, level)
+    rows, usual = F.col("synced_rows"), F.col("usual_rows")
+    # Anscombe's transform gives a count of any size a standard deviation of about one.
+    deviations = 2 * F.abs(F.sqrt(rows + 3 / 8) - F.sqrt(usual + 3 / 8))
     verdicts = {
-        "sparse": F.coalesce("usual_rows", F.lit(0)) < LEAST_JUDGED_ROWS,
-        "low": F.col("synced_rows") * VOLUME_FACTOR < F.col("usual_rows"),
-        "high": F.col("synced_rows") > F.col("usual_rows") * VOLUME_FACTOR,
+        "empty": usual.isNull() & (rows == 0),
+        "first": usual.isNull(),
+        "low": (deviations >= VOLUME_DEVIATIONS) & (rows * VOLUME_FACTOR < usual),
+        "high": (deviations >= VOLUME_DEVIATIONS) & (rows > usual * VOLUME_FACTOR),
     }
     return (
-        fill_days(counted, ["source"], "sync_date", run_date, counts=["synced_rows"])
-        .withColumn("usual_rows", usual)
-        .withColumn("volume", first_match(verdicts, "usual"))
+        fill_days(counted, ["source"], "sync_date", run_date + timedelta(1), ["synced_rows"])
+        .withColumns({"level": level, "sustained": sustained})
+        .withColumn("usual_rows", F.coalesce(F.max("sustained").over(in_order), "level"))
+        .select(*counted.columns, "usual_rows", first_match(verdicts, "usual").alias("volume"))
     )
 
 
@@ -120,9 +138,18 @@ def source_freshness(
     return measure_freshness(_raw_tables(spark, source_dir), checked_at)
 
 
-def daily_sync_volume(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Each source's daily volume against its recent median, to catch a fresh but partial sync."""
-    return measure_volume(_raw_tables(spark, source_dir), run_date)
+def daily_sync_volume(
+    spark: SparkSession, source_dir: str, run_date: date = REFRESH_DATE
+) -> DataFrame:
+    """Each source's daily volume, feeds included, to catch a sync that is fresh but partial."""
+    *feeds, uploads = read_sources(spark, source_dir, *CHANGE_FEEDS, FINANCE_UPLOADS)
+    synced = {name: rows.select("_synced") for name, rows in _raw_tables(spark, source_dir).items()}
+    for table, feed in zip((ACCOUNTS, FEEDBACK, SESSIONS, ISSUES), feeds, strict=True):
+        deliveries = feed.select("_seq", "_synced").distinct()
+        synced[table.name] = synced[table.name].union(deliveries.select("_synced"))
+    # An upload is a whole file, so uploads can't be added to the count of finance lines.
+    synced[FINANCE_UPLOADS.name] = uploads.select("_seq", "_synced").distinct()
+    return measure_volume(synced, run_date)
 
 
 def source_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:

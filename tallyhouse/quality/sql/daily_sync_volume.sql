@@ -1,21 +1,34 @@
--- Rows synced per source and day up to 29 February 2024, against the median of the 28 days before.
-WITH synced AS (
-    SELECT 'crm_accounts' AS source, _synced::DATE AS sync_date FROM crm_accounts
-    UNION ALL SELECT 'user_feedback', _synced::DATE FROM user_feedback
-    UNION ALL SELECT 'login_sessions', _synced::DATE FROM login_sessions
-    UNION ALL SELECT 'tracker_issues', _synced::DATE FROM tracker_issues
-    UNION ALL SELECT 'financial_lines', _synced::DATE FROM financial_lines
+-- Versions synced per source and day up to 1 April 2024, against the best four weeks before.
+WITH synced(source, moment, delivery) AS (
+    SELECT 'crm_accounts', _synced, NULL FROM crm_accounts
+    UNION ALL SELECT 'user_feedback', _synced, NULL FROM user_feedback
+    UNION ALL SELECT 'login_sessions', _synced, NULL FROM login_sessions
+    UNION ALL SELECT 'tracker_issues', _synced, NULL FROM tracker_issues
+    UNION ALL SELECT 'financial_lines', _synced, NULL FROM financial_lines
+    UNION ALL SELECT DISTINCT 'crm_accounts', _synced, _seq FROM account_changes
+    UNION ALL SELECT DISTINCT 'user_feedback', _synced, _seq FROM feedback_changes
+    UNION ALL SELECT DISTINCT 'login_sessions', _synced, _seq FROM session_changes
+    UNION ALL SELECT DISTINCT 'tracker_issues', _synced, _seq FROM issue_changes
+    UNION ALL SELECT DISTINCT 'finance_uploads', _synced, _seq FROM finance_uploads
 ), days AS (
-    SELECT source,
-           unnest(range(min(sync_date), DATE '2024-03-01', INTERVAL 1 DAY))::DATE AS sync_date
-    FROM synced GROUP BY source
+    SELECT source, unnest(generate_series(least(min(moment)::DATE, DATE '2024-04-01'),
+                                          DATE '2024-04-01', INTERVAL 1 DAY))::DATE AS sync_date
+    FROM unnest(['crm_accounts', 'user_feedback', 'login_sessions', 'tracker_issues',
+                 'financial_lines', 'finance_uploads']) sources(source)
+    LEFT JOIN synced USING (source) GROUP BY source
+), counted AS (
+    SELECT days.source, sync_date, count(moment) AS synced_rows,
+           median(count(moment)) OVER weeks AS recent, count(*) OVER weeks AS days_before
+    FROM days LEFT JOIN synced ON synced.source = days.source AND moment::DATE = sync_date
+    GROUP BY days.source, sync_date
+    WINDOW weeks AS (PARTITION BY days.source ORDER BY sync_date
+                     ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
 )
-SELECT source, sync_date, count(synced.source) AS synced_rows,
-       median(count(synced.source)) OVER (
-           PARTITION BY source ORDER BY sync_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
-           AS usual_rows,
-       CASE WHEN ifnull(usual_rows, 0) < 10 THEN 'sparse'
+SELECT source, sync_date, synced_rows,
+       ifnull(max(recent) FILTER (days_before >= 7) OVER (PARTITION BY source ORDER BY sync_date),
+              recent) AS usual_rows,
+       CASE WHEN usual_rows IS NULL THEN if(synced_rows = 0, 'empty', 'first')
+            WHEN 2 * abs(sqrt(synced_rows + 0.375) - sqrt(usual_rows + 0.375)) < 3 THEN 'usual'
             WHEN synced_rows * 3 < usual_rows THEN 'low'
             WHEN synced_rows > usual_rows * 3 THEN 'high' ELSE 'usual' END AS volume
-FROM days LEFT JOIN synced USING (source, sync_date)
-GROUP BY source, sync_date
+FROM counted

@@ -155,18 +155,15 @@ def health_tier_moves(spark: SparkSession, source_dir: str) -> DataFrame:
         FEEDBACK_CHANGES.only("customer_id", "rating"),
         SESSION_CHANGES,
     ]
-    return compare_tiers(*_before_and_after(spark, source_dir, feeds, RUN_DATE, RUN_DATE))
+    return compare_tiers(*_before_and_after(spark, source_dir, feeds, RUN_DATE))
 
 
 def customer_360_changes(
-    spark: SparkSession,
-    source_dir: str,
-    run_date: date = REFRESH_DATE,
-    first_run_date: date = RUN_DATE,
+    spark: SparkSession, source_dir: str, run_date: date = REFRESH_DATE
 ) -> DataFrame:
     """Per column of the customer mart: in how many accounts the change feeds would alter it."""
     feeds = [ACCOUNT_CHANGES, FEEDBACK_CHANGES, SESSION_CHANGES]
-    before, after = _before_and_after(spark, source_dir, feeds, first_run_date, run_date)
+    before, after = _before_and_after(spark, source_dir, feeds, run_date)
     return compare_tables(before, after, ["account_id"])
 
 
@@ -187,7 +184,7 @@ def account_family_health(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _before_and_after(
-    spark: SparkSession, source_dir: str, feeds: list[Source], first_run_date: date, run_date: date
+    spark: SparkSession, source_dir: str, feeds: list[Source], run_date: date
 ) -> tuple[DataFrame, DataFrame]:
     """The customer mart without and with the feeds of accounts, feedback and sessions."""
     tables = [ACCOUNTS, FEEDBACK, SESSIONS]
@@ -198,6 +195,6 @@ def _before_and_after(
         for table, changes in zip(tables, frames[len(tables) :])
     }
     return (
-        compute_table(spark, source_dir, "customer_360", first_run_date, before),
+        compute_table(spark, source_dir, "customer_360", run_date, before),
         compute_table(spark, source_dir, "customer_360", run_date, after),
     )

@@ -1,8 +1,9 @@
--- Per column of the customer mart: how the feeds, and a month's passing, change it.
+-- Per column of the customer mart: how the feeds change it, with both sides on 1 April 2024.
 -- uses: customer_states
 WITH cells AS (
     FROM (SELECT COLUMNS(*)::TEXT
-          FROM (FROM customer_states UNION ALL BY NAME SELECT 'names only' AS state))
+          FROM (SELECT * REPLACE (DATE '2024-04-01' - account_created_at::DATE AS account_age_days)
+                FROM customer_states UNION ALL BY NAME SELECT 'names only' AS state))
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (state, account_id)))
 ), paired AS (
     SELECT column_name, bool_or(state = 'before') AS existed, bool_or(state = 'after') AS remains,
