@@ -15,13 +15,13 @@ from tallyhouse.plans.build import BuildError, BuildRecord, build, restart
 from tallyhouse.plans.catalog import TABLES, Selection
 from tallyhouse.quality.marts import MART_CHECKS
 from tallyhouse.session import create_session
-from tallyhouse.sources.publishing import expose, publish
-from tallyhouse.sources.warehouse import NotStoredError, Warehouse, WriteConflictError
+from tallyhouse.sources.publishing import publish
+from tallyhouse.sources.warehouse import NotStoredError, Warehouse
 
 OPTIONS = {
-    "--source": {"required": True, "help": "folder of the raw sources, or catalog:<database>"},
+    "--source": {"required": True, "help": "a folder, catalog:<database> or a settings.json"},
     "--target": {"required": True, "help": "folder of the warehouse"},
-    "--database": {"help": "afterwards, make the built tables readable in this catalog database"},
+    "--database": {"help": "from now on, keep the tables readable in this catalog database"},
 }
 
 
@@ -32,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         return options.command(options) or 0
-    except (ValueError, NotStoredError, WriteConflictError) as error:
+    except (ValueError, NotStoredError) as error:
         print(f"tallyhouse: {error}", file=sys.stderr)
         return 2
 
@@ -113,7 +113,7 @@ def _attempt(options: argparse.Namespace, action: Callable, *more: object) -> in
     for name, outcomes in record.outcomes.items():
         print(f"{name:24}{outcomes[-1].status:10}{outcomes[-1].reason or ''}".rstrip())
     if options.database:
-        expose(warehouse, options.database, record.outcomes.keys() - record.unfinished())
+        warehouse.expose(options.database)
     return 1 if record.unfinished() else 0
 
 
@@ -127,7 +127,7 @@ def _check(options: argparse.Namespace) -> int:
 
 
 def _stale(options: argparse.Namespace) -> None:
-    """List the folders that no table uses any more. Nothing is removed."""
+    """List the folders that hold replaced files of earlier runs. Nothing is removed."""
     for folder in Warehouse(_spark(), options.target).stale_folders():
         print(folder)
 

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -39,13 +40,30 @@ class Folder:
             return []
         return sorted(item.getPath().getName() for item in self._fs.listStatus(self._resolve(name)))
 
-    def count_files(self, name: str) -> int:
-        """How many files lie below a subfolder, markers included."""
-        return self._fs.getContentSummary(self._resolve(name)).getFileCount()
-
-    def size(self, name: str) -> int:
-        """The bytes of all files at or below a name."""
-        return self._fs.getContentSummary(self._resolve(name)).getLength()
+    def files(self, name: str) -> dict[str, int]:
+        """The names and sizes of all files at or below a name; none if it doesn't exist."""
+        if not self.exists(name):
+            return {}
+        found, waiting = {}, [(name, self._fs.getFileStatus(self._resolve(name)))]
+        while waiting:
+            name, status = waiting.pop()
+            if status.isFile():
+                found[name] = status.getLen()
+            else:
+                inside = self._fs.listStatus(status.getPath())
+                waiting += [(f"{name}/{item.getPath().getName()}", item) for item in inside]
+        return found
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder. The new name must be free."""
+        destination = self._resolve(new_name)
+        self._fs.mkdirs(destination.getParent())
+        if self._fs.exists(destination) or not self._fs.rename(self._resolve(name), destination):
+            raise OSError(f"could not move {self / name} to {self / new_name}")
+
+    def remove(self, name: str) -> None:
+        """Remove a file or folder. It must be one that this run has made."""
+        self._fs.delete(self._resolve(name), True)
 
     def make_folder(self, name: str) -> None:
         """Create a subfolder unless it exists."""
@@ -86,6 +104,16 @@ class Folder:
         return self._path_class(self / name)
 
 
+def path_of(uri: str) -> str:
+    """A file as `DataFrame.inputFiles` names it, in the form that Spark's readers take."""
+    return unquote(uri)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process, and so see this machine's folders."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that every executor can reach. Outside a scope it lasts as long as Spark.
 
@@ -95,7 +123,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
         shared = context.getCheckpointDir()

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,13 @@ from tallyhouse.files import scratch_scope
 from tallyhouse.functions.dates import instant
 from tallyhouse.operators.frames import labelled, union_all
 from tallyhouse.session import concurrently
-from tallyhouse.sources.reader import read_sources
+from tallyhouse.sources.reader import read_source, read_sources
 from tallyhouse.sources.schemas import Source
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.settings import Settings
+from tallyhouse.sources.warehouse import Snapshot, Warehouse
 
 DEFAULT_BATCHES = 2
+FILES_SCHEMA = "feed string, path string, bytes bigint, modified_millis bigint"
 
 log = logging.getLogger(__name__)
 
@@ -25,8 +28,9 @@ log = logging.getLogger(__name__)
 class FeedJob:
     """A job that keeps stored tables current.
 
-    `start(transaction, *raw_tables)` stores their first state, once. `apply(transaction, *rows)`
-    then gets one batch of each feed, and must ignore versions that it has seen before.
+    `start(transaction, *raw_tables)` stores their first state, once, and every run opens with
+    `begin_run(transaction, *fixed_tables)`. `apply(transaction, *rows)` then gets one batch of each
+    feed, and must ignore versions that it has seen before.
     """
 
     name: str
@@ -34,59 +38,93 @@ class FeedJob:
     feeds: Sequence[Source]
     start: Callable[..., object]
     apply: Callable[..., object]
-
-
-def start_once(warehouse: Warehouse, source_dir: str, job: FeedJob) -> None:
-    """Store a job's first state in one commit, unless an earlier run already has."""
-    note = f"{job.name}/started"
-    with scratch_scope(), warehouse.transaction(job.name) as tx:
-        if note not in tx.notes:
-            job.start(tx, *read_sources(warehouse.spark, source_dir, *job.raw_tables))
-            tx.notes[note] = True
+    fixed_tables: Sequence[Source] = ()
+    begin_run: Callable[..., object] = lambda tx: None
+
+    @property
+    def files_table(self) -> str:
+        """The table of the feed files that have been applied in full."""
+        return f"{self.name}_files"
+
+    def has_started(self, stored: Snapshot) -> bool:
+        """Whether the job's tables are there, and nothing else, like a build, has replaced one."""
+        versions = stored.notes.get(f"{self.name}/started")
+        now = {name: table.version for name, table in stored.tables.items()}
+        return versions is not None and versions.items() <= now.items()
+
+
+def open_run(warehouse: Warehouse, source_dir: str, job: FeedJob) -> None:
+    """Store a job's first state unless an earlier run has, and begin the run, in one commit."""
+    spark, note = warehouse.spark, f"{job.name}/started"
+    with scratch_scope(), warehouse.transaction() as tx:
+        before = dict(tx.tables)
+        if not job.has_started(tx):
+            tx.drop(job.files_table)
+            job.start(tx, *read_sources(spark, source_dir, *job.raw_tables))
+        job.begin_run(tx, *read_sources(spark, source_dir, *job.fixed_tables))
+        tx.notes[note] = tx.notes.get(note, {}) | {
+            name: table.version for name, table in tx.tables.items() if table != before.get(name)
+        }
 
 
 def run_in_batches(
     spark: SparkSession, source_dir: str, target: str | None, job: FeedJob, batches: int
 ) -> Warehouse:
-    """Apply what has landed since the job's last run, in equal spans of `_landed` time.
+    """Apply the feed files that the job hasn't seen yet, in equal spans of `_landed` time.
 
-    Each batch is one commit, which also notes how far each feed has been read. The next run starts
-    at that instant, not after it, since more rows may have landed within it.
+    Each batch is one commit, and the last also records the files. A file counts whenever it turns
+    up, however early its rows landed, and again if it changes. A feed in the catalog has no files
+    to go by and is read whole in every run.
     """
     if batches < 1:
         raise ValueError("batches must be at least 1")
     warehouse = Warehouse(spark, target)
-    notes, unread = warehouse.snapshot().notes, {}
-    for feed, rows in zip(job.feeds, read_sources(spark, source_dir, *job.feeds)):
-        note = f"{job.name}/landed/{feed.name}"
-        if note in notes:
-            rows = rows.where(F.col("_landed") >= instant(datetime.fromisoformat(notes[note])))
-        unread[note] = rows
-    _, spans = concurrently(
-        spark, lambda: start_once(warehouse, source_dir, job), lambda: _landing_spans(unread)
+    files, unread = _unread(warehouse.snapshot(), Settings.of(spark, source_dir), job)
+    _, cuts = concurrently(
+        spark, partial(open_run, warehouse, source_dir, job), partial(_cuts, unread, batches)
     )
 
     not_yet_applied = F.lit(True)
-    for cut in _cuts([moment for span in spans.values() for moment in span], batches):
+    for cut in cuts:
         in_batch = not_yet_applied & (F.col("_landed") <= instant(cut))
-        with scratch_scope(), warehouse.transaction(job.name) as tx:
-            job.apply(tx, *(rows.where(in_batch).drop("_landed") for rows in unread.values()))
-            tx.notes.update({note: min(cut, last).isoformat() for note, (_, last) in spans.items()})
+        with scratch_scope(), warehouse.transaction() as tx:
+            steps = [partial(job.apply, tx, *(f.where(in_batch).drop("_landed") for f in unread))]
+            if cut == cuts[-1]:
+                record = tx.append if job.files_table in tx.tables else tx.replace
+                steps.append(partial(record, job.files_table, files))
+            concurrently(spark, *steps)
         log.info("%s has applied what landed up to %s", job.name, cut)
         not_yet_applied = F.col("_landed") > instant(cut)
     return warehouse
 
 
-def _landing_spans(feeds: dict[str, DataFrame]) -> dict[str, tuple[datetime, datetime]]:
-    """The first and last landing time of each feed that has rows."""
-    first, last = F.min("_landed").alias("first"), F.max("_landed").alias("last")
-    spans = union_all(labelled(rows.agg(first, last), feed=name) for name, rows in feeds.items())
-    return {span.feed: (span.first, span.last) for span in spans.dropna().collect()}
-
-
-def _cuts(moments: list[datetime], batches: int) -> list[datetime]:
-    """The ends of equal spans that together cover `moments`."""
-    if not moments:
+def _unread(stored: Snapshot, settings: Settings, job: FeedJob) -> tuple[DataFrame, list]:
+    """The new files of all feeds, and the rows that each feed has in them."""
+    spark, places = stored.spark, {feed.name: settings.locate(feed) for feed in job.feeds}
+    listings = [spark.read.schema(FILES_SCHEMA).parquet()]
+    for name, place in places.items():
+        if not place.table:
+            listing = spark.read.format("binaryFile").load(place.location)
+            described = listing.select("path", "length", F.unix_millis("modificationTime"))
+            listings.append(labelled(described, feed=name).toDF(*listings[0].columns))
+    listed = union_all(listings)
+    if job.has_started(stored) and job.files_table in stored.tables:
+        listed = listed.join(stored.read(job.files_table), listed.columns, "left_anti")
+    # One short row per new file, which Spark has to hold anyway to plan the scan.
+    new = listed.toArrow()
+
+    def read(feed: Source) -> DataFrame:
+        paths = [file["path"] for file in new.to_pylist() if file["feed"] == feed.name]
+        return read_source(spark, settings, feed, files=paths)
+
+    unread = concurrently(spark, *(partial(read, feed) for feed in job.feeds))
+    return spark.createDataFrame(new, FILES_SCHEMA).coalesce(1), unread
+
+
+def _cuts(feeds: Sequence[DataFrame], batches: int) -> list[datetime]:
+    """The ends of equal spans that together cover the landing times of all rows."""
+    landings = union_all(rows.select("_landed") for rows in feeds)
+    first, last = landings.agg(F.min("_landed"), F.max("_landed")).first()
+    if first is None:
         return []
-    start, length = min(moments), max(moments) - min(moments)
-    return sorted({start + length * n // batches for n in range(1, batches + 1)})
+    return sorted({first + (last - first) * n // batches for n in range(1, batches + 1)})

@@ -1,8 +1,12 @@
 """Take in uploaded finance files. An upload is a whole new version of its file."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.files import scratch_scope
 from tallyhouse.functions.numbers import money_total
 from tallyhouse.functions.rules import first_match
 from tallyhouse.incremental.batches import DEFAULT_BATCHES, FeedJob, run_in_batches
@@ -13,7 +17,7 @@ from tallyhouse.marts.finance import (
     summarise_finances,
     total_periods,
 )
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import materialize, union_all
 from tallyhouse.operators.versions import is_live, newest
 from tallyhouse.sources.reader import read_source
 from tallyhouse.sources.schemas import FINANCE_UPLOADS, FINANCIAL_LINES
@@ -23,6 +27,8 @@ from tallyhouse.staging.financials import stage_financials
 
 LOADED_LINES, QUARANTINE = "uploaded_financial_lines", "finance_quarantine"
 OVERVIEW = "financial_overview"
+# The months in which each file has periods, and all months that the overview has.
+OVERVIEW_MONTHS, MONTHS_NOTE = "financial_overview_months", "financial_overview/months"
 
 # Which upload of each file a table holds, so that an older one that lands later is ignored.
 LINES_UPLOADS, OVERVIEW_UPLOADS = "financial_lines_uploads", "financial_overview_uploads"
@@ -43,20 +49,31 @@ def replace_lines(tx: Transaction, uploads: DataFrame) -> None:
 
 def start_overview(tx: Transaction, lines: DataFrame) -> None:
     """Store the overview of the raw lines, with no upload applied yet."""
-    tx.replace(OVERVIEW, summarise_finances(stage_financials(lines)))
+    overview = tx.replace(OVERVIEW, summarise_finances(stage_financials(lines)))
+    tx.notes[MONTHS_NOTE] = _months(tx.replace(OVERVIEW_MONTHS, _months_by_file(overview)))
     tx.create(OVERVIEW_UPLOADS, UPLOAD_VERSION)
 
 
 def restate_overview(tx: Transaction, uploads: DataFrame) -> None:
-    """Total the newly uploaded files, and redo the comparisons between all periods.
+    """Total the newly uploaded files, and redo the comparisons from the first month they change.
 
-    Other files keep the totals that the mart already holds, so their lines are never read.
+    Other files keep the totals that the mart already holds, so their lines are never read. Earlier
+    months stay as they are, and their last row carries the running totals on.
     """
     winners = take_in(tx, OVERVIEW_UPLOADS, uploads, FINANCE_UPLOADS.key)
     files = winners.select(F.col("_file").alias("source_file"))
-    kept = tx.read(OVERVIEW).join(files, "source_file", "left_anti").select(*PERIOD_COLUMNS)
-    restated = total_periods(stage_financials(good_lines(winners)))
-    tx.replace(OVERVIEW, compare_periods(kept.unionByName(restated)))
+    uploaded = materialize(total_periods(stage_financials(good_lines(winners))))
+    changed = _months(tx.read(OVERVIEW_MONTHS, matching=files).union(_months_by_file(uploaded)))
+    tx.replace_keys(OVERVIEW_MONTHS, files, _months_by_file(uploaded))
+
+    settled = [month for month in tx.notes[MONTHS_NOTE] if not changed or month < changed[0]]
+    # Undated periods come last, so they are always redone.
+    redone = _month_keys(tx.spark, {*tx.notes[MONTHS_NOTE], *changed, None} - set(settled))
+    kept = tx.read(OVERVIEW, matching=redone).join(files, "source_file", "left_anti")
+    periods = kept.select(*PERIOD_COLUMNS).unionByName(uploaded)
+    month_before = tx.read(OVERVIEW, matching=_month_keys(tx.spark, settled[-1:]))
+    tx.notes[MONTHS_NOTE] = settled + _months(periods)
+    tx.replace_keys(OVERVIEW, redone, _compare_after(month_before, periods))
 
 
 FILE_REPLACEMENT = FeedJob(
@@ -103,15 +120,17 @@ def load_finance_files(
     Returns every line with its status. The quarantine also keeps each line's original text.
     """
     uploads = read_source(spark, source_dir, FINANCE_UPLOADS)
-    lines = parse_uploads(newest(uploads, FINANCE_UPLOADS.key))
-    route = F.when(F.col("status") == OK, LOADED_LINES).otherwise(QUARANTINE)
-    tables = {
-        LOADED_LINES: list(FINANCIAL_LINES.columns),
-        QUARANTINE: ["_file", "_line", "text", "status"],
-    }
-    with Warehouse(spark, target).transaction() as tx:
-        tx.replace_routed(lines, route, tables)
-    stored = union_all([tx.read(LOADED_LINES).withColumn("status", F.lit(OK)), tx.read(QUARANTINE)])
+    warehouse, is_good = Warehouse(spark, target), F.col("status") == OK
+    with scratch_scope(), warehouse.transaction() as tx:
+        lines = materialize(parse_uploads(newest(uploads, FINANCE_UPLOADS.key)))
+        tx.replace_all(
+            {
+                LOADED_LINES: lines.where(is_good).select(*FINANCIAL_LINES.columns),
+                QUARANTINE: lines.where(~is_good).select("_file", "_line", "text", "status"),
+            }
+        )
+    loaded = warehouse.read(LOADED_LINES).withColumn("status", F.lit(OK))
+    stored = union_all([loaded, warehouse.read(QUARANTINE)])
     return stored.select(
         F.col("_file").alias("source_file"),
         F.col("_line").alias("line_number"),
@@ -137,3 +156,31 @@ def incremental_financial_overview(
 ) -> DataFrame:
     """Restate the finance mart as files are uploaded, carrying corrections into later periods."""
     return run_in_batches(spark, source_dir, target, OVERVIEW_REFRESH, batches).read(OVERVIEW)
+
+
+def _months_by_file(periods: DataFrame) -> DataFrame:
+    return periods.select("source_file", "fiscal_month").distinct()
+
+
+def _months(rows: DataFrame) -> list[str]:
+    """The months of dated rows, in order. The calendar bounds their number."""
+    return sorted(month for (month,) in rows.select("fiscal_month").dropna().distinct().collect())
+
+
+def _month_keys(spark: SparkSession, months: Iterable[str | None]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"fiscal_month": pa.array(months, pa.string())}))
+
+
+def _compare_after(earlier: DataFrame, periods: DataFrame) -> DataFrame:
+    """`compare_periods` for periods that follow the finished rows `earlier`."""
+    last = materialize(earlier.orderBy(F.desc("report_date"), F.desc("source_file")).limit(1))
+    compared = compare_periods(last.select(*PERIOD_COLUMNS).unionByName(periods))
+    if not (row := last.first()):
+        return compared
+    carried = {
+        f"cumulative_{name}": F.col(f"cumulative_{name}")
+        + F.lit(row[f"cumulative_{name}"])
+        - F.lit(row[f"total_{name}"])
+        for name in ("revenue", "profit")
+    }
+    return compared.where(~F.col("fiscal_month").eqNullSafe(row.fiscal_month)).withColumns(carried)

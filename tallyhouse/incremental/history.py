@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.incremental.batches import DEFAULT_BATCHES, FeedJob, run_in_batches
-from tallyhouse.incremental.state import take_in
+from tallyhouse.incremental.state import extend_timelines
 from tallyhouse.operators.sequences import in_slices, with_following, with_previous
 from tallyhouse.operators.versions import as_first_versions, is_live_account
 from tallyhouse.sources.schemas import ACCOUNT_CHANGES, ACCOUNTS, TIME
@@ -37,9 +37,9 @@ def start_history(tx: Transaction, accounts: DataFrame) -> None:
 
 def update_history(tx: Transaction, changes: DataFrame) -> None:
     """Put a batch's versions in their places, and redo the periods of their accounts."""
-    accounts = take_in(tx, VERSIONS, changes, ["id", "_synced"]).select("id").distinct()
-    periods = validity_periods(tx.read(VERSIONS, matching=accounts))
-    tx.replace_keys(HISTORY, accounts.toDF("account_id"), periods)
+    versions = extend_timelines(tx, VERSIONS, changes)
+    accounts = versions.select(F.col("id").alias("account_id")).distinct()
+    tx.replace_keys(HISTORY, accounts, validity_periods(versions))
 
 
 HISTORY_UPDATE = FeedJob(

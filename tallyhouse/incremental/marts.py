@@ -1,24 +1,26 @@
 """Refresh the product and customer marts, redoing only the rows that a batch affects.
 
-Distinct counts and first and last dates can't be corrected by adding and subtracting. So each job
-keeps the few columns that it needs of every record's newest version, and recomputes affected rows
-from those with the very functions that a full build uses.
+Each job keeps the few columns that it needs of every record's newest version, to know what a change
+replaces, and tallies that it corrects by the difference (see `tallies`). The last step from tallies
+to mart rows is the very function that a full build uses.
 """
 
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.defaults import REFRESH_DATE
 from tallyhouse.functions.dates import days_between, instant
 from tallyhouse.functions.text import blank_to_null
 from tallyhouse.incremental.batches import DEFAULT_BATCHES, FeedJob, run_in_batches
-from tallyhouse.incremental.state import take_in, touched
-from tallyhouse.marts.customers import profile_customers
-from tallyhouse.marts.products import summarise_products
+from tallyhouse.incremental.state import as_added, signed, take_in
+from tallyhouse.incremental.tallies import RatingTallies
+from tallyhouse.marts.customers import customer_rows, feedback_summary_rows
+from tallyhouse.marts.products import product_rows, review_counts
 from tallyhouse.operators.frames import materialize
-from tallyhouse.operators.versions import as_first_versions, is_live
+from tallyhouse.operators.versions import as_first_versions
 from tallyhouse.session import concurrently
 from tallyhouse.sources.schemas import (
     ACCOUNT_CHANGES,
@@ -30,67 +32,81 @@ from tallyhouse.sources.schemas import (
 )
 from tallyhouse.sources.warehouse import Transaction
 from tallyhouse.staging.accounts import stage_accounts
-from tallyhouse.staging.sessions import stage_sessions
 
 PRODUCTS, PRODUCT_REVIEWS = "product_feedback", "product_feedback_reviews"
 CUSTOMERS = "customer_360"
 CUSTOMER_ACCOUNTS = "customer_360_accounts"
 CUSTOMER_REVIEWS = "customer_360_reviews"
 CUSTOMER_SESSIONS = "customer_360_sessions"
+AGED_TO_NOTE = "customer_360/aged_to"
+
+REVIEW = ("customer_id", "product_id", "rating", "has_comment", "feedback_date")
+PRODUCT_TALLIES = RatingTallies(PRODUCTS, "product_id", "customer_id", review_counts)
+CUSTOMER_TALLIES = RatingTallies(CUSTOMERS, "customer_id", "product_id", review_counts)
 
 
 def start_products(tx: Transaction, feedback: DataFrame) -> None:
-    """Store the product mart and the reviews behind it."""
+    """Store the product mart and the reviews and tallies behind it."""
     reviews = tx.replace(PRODUCT_REVIEWS, as_first_versions(_without_text(feedback)))
-    tx.replace(PRODUCTS, summarise_products(reviews.where(is_live())))
+    tallies = PRODUCT_TALLIES.start(tx, as_added(reviews, REVIEW))
+    tx.replace(PRODUCTS, product_rows(PRODUCT_TALLIES.totals(tallies)))
 
 
 def refresh_products(tx: Transaction, changes: DataFrame) -> None:
     """Redo each product that a batch gives a review to, or takes one from."""
-    winners = take_in(tx, PRODUCT_REVIEWS, _without_text(changes), FEEDBACK.key, ["product_id"])
-    products = touched(winners, "product_id")
-    reviews = tx.read(PRODUCT_REVIEWS, matching=products).where(is_live())
-    tx.replace_keys(PRODUCTS, products, summarise_products(reviews))
+    winners = take_in(tx, PRODUCT_REVIEWS, _without_text(changes), FEEDBACK.key, REVIEW)
+    reviews = signed(winners, REVIEW)
+    products = reviews.select("product_id").distinct()
+    tallies = PRODUCT_TALLIES.update(tx, products, reviews)
+    tx.replace_keys(PRODUCTS, products, product_rows(PRODUCT_TALLIES.totals(tallies)))
 
 
 def start_customers(
     run_date: date, tx: Transaction, accounts: DataFrame, feedback: DataFrame, sessions: DataFrame
 ) -> None:
-    """Store the customer mart and the accounts, reviews and sessions behind it."""
-    stored = tx.replace_all(
+    """Store the customer mart and the accounts, reviews, sessions and tallies behind it."""
+    accounts, reviews, sessions = tx.replace_all(
         {
             CUSTOMER_ACCOUNTS: as_first_versions(accounts),
             CUSTOMER_REVIEWS: as_first_versions(_without_text(feedback)),
             CUSTOMER_SESSIONS: as_first_versions(sessions),
         }
     )
-    tx.replace(CUSTOMERS, _customer_rows(run_date, *stored))
+    signed_in = as_added(sessions, ["user_id"]).toDF("customer_id", "sessions")
+    tallies = CUSTOMER_TALLIES.start(tx, as_added(reviews, REVIEW), signed_in)
+    tx.replace(CUSTOMERS, _customer_rows(run_date, accounts, tallies))
+    tx.notes[AGED_TO_NOTE] = run_date.isoformat()
+
+
+def age_customers(run_date: date, tx: Transaction) -> None:
+    """On a new run date, count every stored account's age to it, so that all rows agree."""
+    if tx.notes[AGED_TO_NOTE] != run_date.isoformat():
+        age = days_between("account_created_at", instant(run_date))
+        tx.replace(CUSTOMERS, tx.read(CUSTOMERS).withColumn("account_age_days", age))
+        tx.notes[AGED_TO_NOTE] = run_date.isoformat()
 
 
 def refresh_customers(
     run_date: date, tx: Transaction, accounts: DataFrame, feedback: DataFrame, sessions: DataFrame
 ) -> None:
     """Redo each account that a batch changes, or gives activity to, or takes activity from."""
-    reviews = _without_text(feedback)
     new_accounts, new_reviews, new_sessions = concurrently(
         tx.spark,
         partial(take_in, tx, CUSTOMER_ACCOUNTS, accounts, ACCOUNTS.key),
-        partial(take_in, tx, CUSTOMER_REVIEWS, reviews, FEEDBACK.key, ["customer_id"]),
+        partial(take_in, tx, CUSTOMER_REVIEWS, _without_text(feedback), FEEDBACK.key, REVIEW),
         partial(take_in, tx, CUSTOMER_SESSIONS, sessions, SESSIONS.key, ["user_id"]),
     )
+    reviews = signed(new_reviews, REVIEW)
+    signed_in = signed(new_sessions, ["user_id"]).toDF("customer_id", "sessions")
     affected = materialize(
-        new_accounts.select("id")
-        .union(touched(new_reviews, "customer_id"))
-        .union(touched(new_sessions, "user_id"))
-        .dropna()
+        reviews.select("customer_id")
+        .union(signed_in.select("customer_id"))
+        .union(new_accounts.select("id"))
         .distinct()
     )
-    rows = _customer_rows(
-        run_date,
-        tx.read(CUSTOMER_ACCOUNTS, matching=affected),
-        tx.read(CUSTOMER_REVIEWS, matching=affected.toDF("customer_id")),
-        tx.read(CUSTOMER_SESSIONS, matching=affected.toDF("user_id")),
-    )
+    tallies = CUSTOMER_TALLIES.update(tx, affected, reviews, signed_in)
+    accounts = tx.read(CUSTOMER_ACCOUNTS, matching=affected.toDF("id"))
+    rows = _customer_rows(run_date, accounts, tallies)
     tx.replace_keys(CUSTOMERS, affected.toDF("account_id"), rows)
 
 
@@ -111,6 +127,7 @@ def customer_refresh(run_date: date) -> FeedJob:
         feeds=[ACCOUNT_CHANGES, FEEDBACK_CHANGES, SESSION_CHANGES],
         start=partial(start_customers, run_date),
         apply=partial(refresh_customers, run_date),
+        begin_run=partial(age_customers, run_date),
     )
 
 
@@ -128,14 +145,9 @@ def incremental_customer_360(
     run_date: date = REFRESH_DATE,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Keep the customer mart current from the account, feedback and session feeds.
-
-    A stored row keeps the age that its account had when it was last redone. The returned rows
-    all count their age to `run_date`.
-    """
+    """Keep the customer mart current from the account, feedback and session feeds."""
     warehouse = run_in_batches(spark, source_dir, target, customer_refresh(run_date), batches)
-    age = days_between("account_created_at", instant(run_date))
-    return warehouse.read(CUSTOMERS).withColumn("account_age_days", age)
+    return warehouse.read(CUSTOMERS)
 
 
 def _without_text(feedback: DataFrame) -> DataFrame:
@@ -144,9 +156,11 @@ def _without_text(feedback: DataFrame) -> DataFrame:
     return feedback.withColumn("has_comment", has_comment).drop("comment", "feedback_id")
 
 
-def _customer_rows(
-    run_date: date, accounts: DataFrame, reviews: DataFrame, sessions: DataFrame
-) -> DataFrame:
-    return profile_customers(
-        stage_accounts(accounts, run_date), reviews.where(is_live()), stage_sessions(sessions)
+def _customer_rows(run_date: date, accounts: DataFrame, tallies: DataFrame) -> DataFrame:
+    totals = CUSTOMER_TALLIES.totals(tallies)
+    by_user = totals.select(
+        F.col("customer_id").alias("user_id"),
+        F.col("sessions").alias("active_session_count"),
+        (F.col("sessions") > 1).alias("has_multiple_sessions"),
     )
+    return customer_rows(stage_accounts(accounts, run_date), feedback_summary_rows(totals), by_user)

@@ -1,7 +1,5 @@
 """Merge change feeds into stored tables, record by record."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +29,9 @@ def raw_table_merge(table: Source, feed: Source) -> FeedJob:
     """The job that keeps the newest version of each record of a raw table, tombstones included."""
 
     def start(tx: Transaction, rows: DataFrame) -> None:
-        tx.replace(table.name, rows)
-        tx.add_columns(table.name, replace(feed, unused=("_landed",)).ddl())
+        added = [name for name in feed.columns if name not in (*table.columns, "_landed")]
+        nulls = {name: F.lit(None).cast(feed.columns[name]) for name in added}
+        tx.replace(table.name, rows.withColumns(nulls))
 
     def apply(tx: Transaction, changes: DataFrame) -> None:
         take_in(tx, table.name, changes, table.key)

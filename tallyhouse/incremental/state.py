@@ -1,13 +1,15 @@
 """Steps that incremental and streaming jobs share in updating their stored state."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import materialize_measuring
+from tallyhouse.operators.frames import materialize, materialize_measuring
 from tallyhouse.operators.skew import will_be_broadcast
-from tallyhouse.operators.versions import is_live, winning_changes
+from tallyhouse.operators.versions import is_live, newest, winning_changes
 from tallyhouse.sources.warehouse import Transaction
 
 
@@ -18,7 +20,7 @@ def take_in(
     key: Sequence[str],
     remember: Sequence[str] = (),
 ) -> DataFrame:
-    """Upsert the changes that beat a table's stored versions, and return them as stored.
+    """Upsert the changes that beat a table's stored versions, and return them, computed once.
 
     The table keeps tombstones and `_seq`, so that a late or repeated delivery loses. The returned
     rows tell in `replaced` what the `remember` columns held before, and whether that was live.
@@ -28,24 +30,57 @@ def take_in(
     return tx.upsert(table, winning_changes(stored, changes, key, remember), key)
 
 
-def replaced_versions(taken_in: DataFrame) -> DataFrame:
-    """The remembered columns of the stored rows that `take_in` replaced."""
-    return taken_in.where(F.col("replaced").isNotNull()).select("replaced.*")
+def extend_timelines(tx: Transaction, table: str, changes: DataFrame) -> DataFrame:
+    """Add to a table with one version per `id` and `_synced`; return all versions of these ids."""
+    ids = materialize(changes.select("id").distinct())
+    versions = tx.read(table, matching=ids).unionByName(changes.drop("_landed"))
+    timelines = materialize(newest(versions, ["id", "_synced"], ["_seq"]))
+    tx.replace_keys(table, ids, timelines)
+    return timelines
 
 
-def touched(taken_in: DataFrame, column: str) -> DataFrame:
-    """The distinct values, null included, that a column of live rows held before or holds now."""
-    before = replaced_versions(taken_in).where(is_live()).select(column)
-    return taken_in.where(is_live()).select(column).union(before).distinct()
+def signed(taken_in: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The live versions that `take_in` stored, with `sign` 1, and those they replaced, with -1."""
+    replaced = taken_in.where(F.col("replaced").isNotNull()).select("replaced.*")
+    return as_added(taken_in, columns).union(as_added(replaced, columns, sign=-1))
+
+
+def as_added(versions: DataFrame, columns: Sequence[str], sign: int = 1) -> DataFrame:
+    """Some columns of the live versions, and the `sign` with which they count."""
+    return versions.where(is_live()).select(*columns, F.lit(sign).alias("sign"))
 
 
 def append_unseen(tx: Transaction, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Append once each row whose key the table lacks, and return those rows as stored.
+    """Append once each row whose key the table lacks, and return those rows, computed once.
 
     Keys must not be null, and rows with equal keys must be copies.
     """
-    stored = _stored_like(tx, table, rows, key)
-    return tx.append(table, rows.distinct().join(stored, list(key), "left_anti"))
+    unseen = rows.distinct().join(_stored_like(tx, table, rows, key), list(key), "left_anti")
+    if set(rows.columns) == set(tx.table(table).fields.names):
+        return tx.append(table, unseen)
+    unseen = materialize(unseen)
+    tx.append(table, unseen)
+    return unseen
+
+
+def summed(counts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The sums of all other columns per `key`, null being 0, where any of them is not 0."""
+    measures = [name for name in counts.columns if name not in key]
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures]
+    return counts.groupBy(*key).agg(*sums).where(reduce(or_, (F.col(m) != 0 for m in measures)))
+
+
+def add_counts(
+    tx: Transaction, table: str, keys: DataFrame, increments: DataFrame, within: Sequence[str]
+) -> DataFrame:
+    """Add to a table of counts per key and `within` columns; return all rows of the `keys`.
+
+    Every increment must have one of the distinct `keys`. A row whose counts all reach 0 goes.
+    """
+    earlier = tx.read(table, matching=keys)
+    totals = materialize(summed(earlier.unionByName(increments), [*keys.columns, *within]))
+    tx.replace_keys(table, keys, totals)
+    return totals
 
 
 def added_up(

@@ -25,10 +25,11 @@ from tallyhouse.marts.engineering import (
     assignee_issue_summary,
     team_benchmarks,
 )
-from tallyhouse.plans.release import gated_publish
+from tallyhouse.plans.release import gated_publish, open_mart_release
 from tallyhouse.plans.runs import (
     downstream_rebuild,
     full_build,
+    mapped_source_build,
     single_mart_build,
     staging_build,
     tagged_build,
@@ -90,6 +91,7 @@ from tallyhouse.reports.finance import (
     revenue_sentiment_correlation,
     unit_monthly_results,
 )
+from tallyhouse.reports.history import customer_health_backfill, feedback_by_historic_owner
 from tallyhouse.reports.products import (
     approx_unique_reviewers,
     product_feedback_by_industry,
@@ -116,7 +118,9 @@ JOBS = {
         single_mart_build,
         tagged_build,
         downstream_rebuild,
+        mapped_source_build,
         gated_publish,
+        open_mart_release,
         customer_360,
         product_feedback,
         financial_overview,
@@ -191,6 +195,8 @@ JOBS = {
         approx_rolling_active_users,
         unit_monthly_results,
         customer_360_changes,
+        customer_health_backfill,
+        feedback_by_historic_owner,
         comment_sentiment_model,
         resolution_time_model,
         account_lapse_model,

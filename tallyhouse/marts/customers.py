@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import health_score, health_tier
-from tallyhouse.operators.ratings import rating_profile
+from tallyhouse.operators.ratings import TALLIES, rating_profile, review_span, with_rating_measures
 from tallyhouse.sources.reader import read_source
 from tallyhouse.sources.schemas import FEEDBACK, SESSIONS
 from tallyhouse.staging.feedback import stage_feedback
@@ -24,14 +24,14 @@ NO_ACTIVITY = {
 
 def summarise_customer_feedback(feedback: DataFrame) -> DataFrame:
     """One row per `customer_id` of staged feedback, null and unknown ids included."""
-    profile = rating_profile(
-        feedback,
-        ["customer_id"],
-        F.count_if("has_comment").alias("commented_feedback_count"),
-        F.min("feedback_date").alias("first_feedback_date"),
-        F.max("feedback_date").alias("last_feedback_date"),
-        F.count_distinct("product_id").alias("distinct_products_rated"),
+    commented = F.count_if("has_comment").alias("commented_count")
+    return feedback_summary_rows(
+        rating_profile(feedback, ["customer_id"], commented, *review_span("product_id"))
     )
+
+
+def feedback_summary_rows(profile: DataFrame) -> DataFrame:
+    """The summary's columns, from each customer's rating profile, comment count and span."""
     return profile.select(
         "customer_id",
         F.col("reviews").alias("total_feedback_count"),
@@ -40,10 +40,10 @@ def summarise_customer_feedback(feedback: DataFrame) -> DataFrame:
         F.col("neutral").alias("neutral_feedback_count"),
         F.col("negative").alias("negative_feedback_count"),
         F.col("positive_pct").alias("positive_feedback_pct"),
-        "commented_feedback_count",
-        "first_feedback_date",
-        "last_feedback_date",
-        "distinct_products_rated",
+        F.col("commented_count").alias("commented_feedback_count"),
+        F.col("first_date").alias("first_feedback_date"),
+        F.col("last_date").alias("last_feedback_date"),
+        F.col("distinct_values").alias("distinct_products_rated"),
         "nps_proxy",
     )
 
@@ -66,13 +66,33 @@ def with_health(accounts: DataFrame) -> DataFrame:
     )
 
 
+def score_tallies(tallies: DataFrame) -> DataFrame:
+    """Replace rating tallies and `sessions`, null without activity, by the health measures."""
+    others = tallies.drop(*TALLIES, "sessions").columns
+    measures = with_rating_measures(tallies).select(
+        *others,
+        F.coalesce("reviews", F.lit(0)).alias("total_feedback_count"),
+        "avg_rating",
+        F.coalesce("positive_pct", F.lit(0.0)).alias("positive_feedback_pct"),
+        F.coalesce("sessions", F.lit(0)).alias("active_session_count"),
+    )
+    return with_health(measures)
+
+
 def profile_customers(accounts: DataFrame, feedback: DataFrame, sessions: DataFrame) -> DataFrame:
     """One wide row per staged account.
 
     Feedback and sessions are reduced to one row per account before they are joined, so the
     busiest customer weighs no more in the joins than any other.
     """
-    sentiment = summarise_customer_feedback(feedback).select(
+    return customer_rows(
+        accounts, summarise_customer_feedback(feedback), summarise_user_sessions(sessions)
+    )
+
+
+def customer_rows(accounts: DataFrame, by_customer: DataFrame, by_user: DataFrame) -> DataFrame:
+    """The mart's rows, from staged accounts and the summaries of their feedback and sessions."""
+    sentiment = by_customer.select(
         F.col("customer_id").alias("account_id"),
         "total_feedback_count",
         "avg_rating",
@@ -84,7 +104,7 @@ def profile_customers(accounts: DataFrame, feedback: DataFrame, sessions: DataFr
         "first_feedback_date",
         "last_feedback_date",
     )
-    engagement = summarise_user_sessions(sessions).select(
+    engagement = by_user.select(
         F.col("user_id").alias("account_id"), "active_session_count", "has_multiple_sessions"
     )
     profiles = accounts.select(

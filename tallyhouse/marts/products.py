@@ -1,11 +1,11 @@
 """The product mart: how each product is rated."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent
 from tallyhouse.functions.rules import product_sentiment
-from tallyhouse.operators.ratings import rating_profile
+from tallyhouse.operators.ratings import rating_profile, review_span
 
 STAR_COLUMNS = {
     "five_star_count": 5,
@@ -16,21 +16,25 @@ STAR_COLUMNS = {
 }
 
 
+def review_counts() -> list[Column]:
+    """Aggregates: the reviews with each number of stars, and those with a comment."""
+    stars = [F.count_if(F.col("rating") == n).alias(name) for name, n in STAR_COLUMNS.items()]
+    return [*stars, F.count_if("has_comment").alias("commented_count")]
+
+
 def summarise_products(feedback: DataFrame) -> DataFrame:
     """One row per `product_id` of staged feedback, null included."""
-    profile = rating_profile(
-        feedback,
-        ["product_id"],
-        F.count_distinct("customer_id").alias("unique_reviewers"),
-        *(F.count_if(F.col("rating") == stars).alias(name) for name, stars in STAR_COLUMNS.items()),
-        F.count_if("has_comment").alias("commented_count"),
-        F.min("feedback_date").alias("first_review_date"),
-        F.max("feedback_date").alias("last_review_date"),
+    return product_rows(
+        rating_profile(feedback, ["product_id"], *review_counts(), *review_span("customer_id"))
     )
+
+
+def product_rows(profile: DataFrame) -> DataFrame:
+    """The mart's columns, from each product's rating profile, review counts and span."""
     return profile.select(
         "product_id",
         F.col("reviews").alias("total_reviews"),
-        "unique_reviewers",
+        F.col("distinct_values").alias("unique_reviewers"),
         "avg_rating",
         *STAR_COLUMNS,
         F.col("positive").alias("positive_count"),
@@ -40,7 +44,7 @@ def summarise_products(feedback: DataFrame) -> DataFrame:
         "negative_pct",
         "commented_count",
         percent("commented_count", "reviews").alias("comment_rate_pct"),
-        "first_review_date",
-        "last_review_date",
+        F.col("first_date").alias("first_review_date"),
+        F.col("last_date").alias("last_review_date"),
         product_sentiment("avg_rating").alias("product_sentiment"),
     )

@@ -32,6 +32,15 @@ def tally_ratings(
     )
 
 
+def review_span(counted: str) -> list[Column]:
+    """Aggregates that don't add up: `distinct_values` of a column, `first_date` and `last_date`."""
+    return [
+        F.count_distinct(counted).alias("distinct_values"),
+        F.min("feedback_date").alias("first_date"),
+        F.max("feedback_date").alias("last_date"),
+    ]
+
+
 def with_rating_measures(tallies: DataFrame) -> DataFrame:
     """Add the mean rating, and sentiment shares of all reviews, unrated ones included."""
     return tallies.withColumns(

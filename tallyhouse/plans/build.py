@@ -10,8 +10,9 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.files import scratch_scope
-from tallyhouse.plans.catalog import TABLES, Selection, Table, read_raw_inputs
+from tallyhouse.plans.catalog import TABLES, Selection, Table, configured, read_raw_inputs
 from tallyhouse.session import concurrently
+from tallyhouse.sources.settings import Settings
 from tallyhouse.sources.warehouse import NotStoredError, Transaction, Warehouse
 
 SUCCESS, ERROR, SKIPPED = "success", "error", "skipped"
@@ -80,7 +81,7 @@ def build(
     failure after that skips only the tables that depend on the failed one.
     """
     warehouse = target if isinstance(target, Warehouse) else Warehouse(spark, target)
-    tables = selection.resolve(catalog)
+    tables = selection.resolve(configured(catalog, Settings.of(spark, source_dir)))
     raw = _check_inputs(warehouse, source_dir, tables, sources)
     names = [table.name for table in tables]
     with warehouse.transaction() as tx:
@@ -112,6 +113,7 @@ def restart(
     warehouse = target if isinstance(target, Warehouse) else Warehouse(spark, target)
     record = BuildRecord.of(warehouse)
     if record.unfinished():
+        catalog = configured(catalog, Settings.of(spark, source_dir))
         tables = Selection(record.unfinished()).resolve(catalog)
         raw = _check_inputs(warehouse, source_dir, tables, sources)
         with warehouse.transaction() as tx:

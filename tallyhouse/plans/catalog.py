@@ -1,8 +1,9 @@
 """The ten stored tables, what each reads, and ways to select among them."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from tallyhouse.sources.schemas import (
     SESSIONS,
     SOURCES,
 )
+from tallyhouse.sources.settings import Settings
 from tallyhouse.staging.accounts import stage_accounts
 from tallyhouse.staging.feedback import stage_feedback
 from tallyhouse.staging.financials import stage_financials
@@ -101,6 +103,15 @@ TABLES = (
 )
 
 
+def configured(catalog: Sequence[Table], settings: Settings) -> list[Table]:
+    """The tables, with the engineering mart's median as the settings choose it."""
+    assess = partial(assess_engineering, approximate=settings.approximate_median)
+    return [
+        replace(table, transform=assess) if table.transform is assess_engineering else table
+        for table in catalog
+    ]
+
+
 @dataclass(frozen=True)
 class Selection:
     """Tables chosen by name or by tag; with neither, all of them.

@@ -1,21 +1,24 @@
-"""Check marts before readers see them."""
+"""Check marts before readers see them, and check what readers then see."""
 
 from datetime import date
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import RUN_DATE
+from tallyhouse.incremental.marts import incremental_product_feedback
 from tallyhouse.operators.checks import key_profile, key_violations
 from tallyhouse.operators.frames import labelled, union_all
 from tallyhouse.plans.build import build
 from tallyhouse.plans.catalog import MARTS, Selection, Table
+from tallyhouse.plans.runs import CONTROL_COLUMNS, control_total
 from tallyhouse.session import concurrently
+from tallyhouse.sources.feeds import read_with_changes
+from tallyhouse.sources.schemas import FEEDBACK, FEEDBACK_CHANGES
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
 
-CANDIDATE_BRANCH = "candidates"
-
 
 def gated_publish(
     spark: SparkSession, source_dir: str, target: str | None = None, run_date: date = RUN_DATE
@@ -26,20 +29,19 @@ def gated_publish(
     stored as `<mart>_rejected`. Returns one row per mart with the findings and the decision.
     """
     released = Warehouse(spark, target)
-    candidates = Warehouse(spark, released.path, CANDIDATE_BRANCH)
-    built = build(spark, source_dir, candidates, run_date).snapshot()
+    built = build(spark, source_dir, None, run_date).snapshot()
     marts = Selection(tags=[MARTS]).resolve()
     return union_all(concurrently(spark, *(partial(release, built, released, m) for m in marts)))
 
 
 def release(candidates: Snapshot, released: Warehouse, mart: Table) -> DataFrame:
-    """Release one candidate mart, without copying it, or store why not. Returns one row."""
+    """Release one candidate mart, or store why not. Returns one row."""
     rows = candidates.read(mart.name)
     findings = key_profile(rows, [mart.key]).first()
     rejected = f"{mart.name}_rejected"
     with released.transaction() as tx:
         if findings.passed:
-            tx.adopt(mart.name, candidates)
+            tx.replace(mart.name, rows)
             tx.drop(rejected)
         else:
             tx.replace(rejected, key_violations(rows, mart.key))
@@ -53,3 +55,45 @@ def release(candidates: Snapshot, released: Warehouse, mart: Table) -> DataFrame
         repeated_keys=F.lit(findings.repeated_values).cast("bigint"),
         published=findings.passed,
     )
+
+
+def open_mart_release(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    run_date: date = RUN_DATE,
+    database: str | None = None,
+) -> DataFrame:
+    """Build, refresh and rebuild the marts under stable names; report what outside readers see.
+
+    The marts become tables of `database`, by default a new one. The refresh takes the feedback feed
+    into the product mart, and the rebuild takes it into all of them.
+    """
+    warehouse, database = Warehouse(spark, target), database or f"marts_{uuid4().hex[:12]}"
+    warehouse.expose(database)
+    changed = {FEEDBACK.name: read_with_changes(spark, source_dir, FEEDBACK, FEEDBACK_CHANGES)}
+    stages = {
+        "built": partial(build, spark, source_dir, warehouse, run_date),
+        "refreshed": partial(incremental_product_feedback, spark, source_dir, warehouse.path),
+        "rebuilt": partial(build, spark, source_dir, warehouse, run_date, sources=changed),
+    }
+    seen = []
+    for stage, run in stages.items():
+        run()
+        seen.append(labelled(read_as_outsider(warehouse, database), stage=stage))
+    return union_all(seen)
+
+
+def read_as_outsider(warehouse: Warehouse, database: str) -> DataFrame:
+    """Each mart's row count and control total right now, read by name and as a plain folder."""
+    reader = warehouse.spark.newSession()
+
+    def totals(name: str) -> DataFrame:
+        measures = F.count("*").alias("row_count"), control_total(name)
+        in_folder = reader.read.parquet(warehouse.location(name)).agg(F.struct(*measures)).scalar()
+        return labelled(reader.table(f"{database}.{name}").agg(*measures), table_name=name).select(
+            "*", *(in_folder[one].alias(f"folder_{one}") for one in ("row_count", "control_total"))
+        )
+
+    report = union_all(map(totals, CONTROL_COLUMNS))
+    return warehouse.spark.createDataFrame(report.toArrow(), report.schema)

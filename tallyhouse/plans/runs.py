@@ -16,6 +16,7 @@ from tallyhouse.operators.frames import labelled, union_all
 from tallyhouse.operators.versions import is_live, is_set
 from tallyhouse.plans.build import SUCCESS, BuildRecord, build, build_missing
 from tallyhouse.plans.catalog import STAGING, TABLES, Selection, read_raw_inputs
+from tallyhouse.quality.sources import measure_freshness
 from tallyhouse.sources.feeds import read_with_changes
 from tallyhouse.sources.schemas import (
     ACCOUNT_CHANGES,
@@ -24,6 +25,7 @@ from tallyhouse.sources.schemas import (
     FEEDBACK_CHANGES,
     FINANCIAL_LINES,
 )
+from tallyhouse.sources.settings import Settings
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
 
 # The column of each mart whose sum shows at a glance whether two builds agree.
@@ -36,22 +38,38 @@ CONTROL_COLUMNS = {
 }
 
 
+def control_total(name: str) -> Column:
+    """Aggregate: a mart's `control_total`, which is null for other tables."""
+    total = money_total(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else F.lit(None)
+    return total.cast("double").alias("control_total")
+
+
 def full_build(
     spark: SparkSession, source_dir: str, target: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Store all staging tables and marts; report each one's row count and control total."""
     stored = build(spark, source_dir, target, run_date).snapshot()
-
-    def control_total(name: str) -> Column:
-        total = money_total(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else F.lit(None)
-        return total.cast("double").alias("control_total")
-
     return union_all(
         _row_count(stored, table.name, control_total(table.name), layer=table.layer)
         for table in TABLES
     )
 
 
+def mapped_source_build(
+    spark: SparkSession,
+    source_dir: str | Settings,
+    target: str | None = None,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Build everything from sources that settings describe; report totals and source freshness."""
+    raw = read_raw_inputs(spark, source_dir, TABLES)
+    stored = build(spark, source_dir, target, run_date, sources=raw).snapshot()
+    staged_from = {t.name: raw[t.inputs[0]] for t in TABLES if t.layer == STAGING}
+    totals = union_all(_row_count(stored, t.name, control_total(t.name)) for t in TABLES)
+    freshness = measure_freshness(staged_from, run_date).withColumnRenamed("source", "table_name")
+    return totals.join(freshness, "table_name", "left")
+
+
 def staging_build(
     spark: SparkSession, source_dir: str, target: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.files import scratch_scope
 from tallyhouse.functions.rules import is_valid_rating
 from tallyhouse.functions.text import blank_to_null
+from tallyhouse.operators.frames import materialize
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.versions import is_live, is_live_account
 from tallyhouse.sources.reader import read_sources
@@ -33,11 +35,11 @@ def flag_feedback(feedback: DataFrame, accounts: DataFrame) -> DataFrame:
 def feedback_quarantine(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store accepted and quarantined feedback in one pass; list the rules each bad row breaks."""
+    """Store accepted and quarantined feedback, and list the rules each bad row breaks."""
     feedback, accounts = read_sources(spark, source_dir, FEEDBACK, ACCOUNTS)
-    flagged = flag_feedback(feedback, accounts)
-    route = F.when(F.greatest(*RULES), QUARANTINE).otherwise(ACCEPTED)
-    warehouse = Warehouse(spark, target)
-    with warehouse.transaction() as tx:
-        tx.replace_routed(flagged, route, {ACCEPTED: feedback.columns, QUARANTINE: flagged.columns})
+    warehouse, is_bad = Warehouse(spark, target), F.greatest(*RULES)
+    with scratch_scope(), warehouse.transaction() as tx:
+        flagged = materialize(flag_feedback(feedback, accounts))
+        accepted = flagged.where(~is_bad).drop(*RULES)
+        tx.replace_all({ACCEPTED: accepted, QUARANTINE: flagged.where(is_bad)})
     return warehouse.read(QUARANTINE).select(F.col("_row").alias("feedback_row_id"), *RULES)

@@ -1,17 +1,14 @@
-"""Hand results to readers: in a folder, or under a name in Spark's catalog.
+"""Hand a result to readers as plain Parquet: in a folder, and if wanted under a catalog name."""
 
-A name is a view on finished files. The catalog swaps a view in one step, which it can't do for the
-files of a table, so readers never find it empty or half written.
-"""
-
-from collections.abc import Iterable, Sequence
-from uuid import uuid4
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.warehouse import Snapshot, Warehouse
+from tallyhouse.files import Folder, is_local
+from tallyhouse.sources.names import point_name_at
+from tallyhouse.sources.swap import Swap
 
-PUBLISHED = "published"
+WAREHOUSE_DIR_SETTING = "spark.sql.warehouse.dir"
 
 
 def publish(
@@ -20,56 +17,28 @@ def publish(
     name: str | None = None,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Replace the rows and schema that a folder or a catalog name holds; return them read back.
+    """Replace all that a folder or a catalog name holds by `rows`, and return them read back.
 
     The previous content stays readable until the new one is complete, and for good if the write
-    fails. Without a folder, the files behind a name go under `spark.sql.warehouse.dir`.
+    fails. Content that this run didn't write is then kept beside the folder, in `.<folder>.work`.
+    Without a folder, the files behind a name go under `spark.sql.warehouse.dir`. In a
+    `partition_by` column, Spark stores an empty string as null.
     """
     spark = rows.sparkSession
     if not folder and not name:
         raise ValueError("give a folder, a name or both")
-    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/{PUBLISHED}/{name}"
-    with Warehouse(spark, folder).transaction() as tx:
-        stored = tx.replace(PUBLISHED, rows, partition_by)
+    path = Folder(spark, folder or _default_folder(spark, name)).path
+    parent, _, own_name = path.rpartition("/")
+    with Swap(Folder(spark, f"{parent}/"), f".{own_name}.work") as swap:
+        swap.commit([(swap.write(rows, partition_by), own_name)])
     if not name:
-        return stored
-    _point_name_at(name, tx, PUBLISHED)
-    return spark.table(name)
-
-
-def read_published(spark: SparkSession, folder: str) -> DataFrame:
-    """What was last published to a folder."""
-    return Warehouse(spark, folder).read(PUBLISHED)
-
-
-def expose(warehouse: Warehouse, database: str, tables: Iterable[str]) -> None:
-    """Let SQL and BI tools read built tables, as they stand now, as `<database>.<table>`."""
-    stored = warehouse.snapshot()
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted_name(database)}")
-    for table in tables:
-        _point_name_at(f"{database}.{table}", stored, table)
-
-
-def _point_name_at(name: str, stored: Snapshot, table: str) -> None:
-    spark, files = stored.spark, stored.table(table)
-    if files.changes:
-        raise ValueError(f"{table} has been updated in place; publish its rows instead")
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
-        # Dropping a table could delete its files, so it is kept under another name.
-        kept = f"{name}_replaced_{uuid4().hex[:8]}"
-        spark.sql(f"ALTER TABLE {_quoted_name(name)} RENAME TO {_quoted_name(kept)}")
-    # The casts restore partition columns, whose types Spark would guess from the folder names.
-    columns = ", ".join(
-        f"CAST({_quoted(column)} AS {kind}) AS {_quoted(column)}"
-        for column, kind in stored.read(table).dtypes
-    )
-    query = f"SELECT {columns} FROM parquet.{_quoted(stored.folder / files.base)}"
-    spark.sql(f"CREATE OR REPLACE VIEW {_quoted_name(name)} AS {query}")
-
-
-def _quoted_name(name: str) -> str:
-    return ".".join(map(_quoted, name.split(".")))
+        return spark.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
+    point_name_at(spark, name, path, rows.schema, partition_by)
+    return spark.table(name).to(rows.schema.toNullable())
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+def _default_folder(spark: SparkSession, name: str) -> str:
+    root = Folder(spark, spark.conf.get(WAREHOUSE_DIR_SETTING))
+    if root.path.startswith("file:") and not is_local(spark):
+        raise ValueError(f"give a folder that all executors share; {root.path} may be local")
+    return root / f"published/{name}"

@@ -1,76 +1,110 @@
-"""Read raw sources with their declared schemas.
+"""Read raw sources, wherever the settings say they lie, with their declared schemas."""
 
-A source location is a folder that holds `<name>.parquet` (a file or a folder of files) for each
-source, or `catalog:<database>` for tables or views of those names.
-"""
-
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import partial
 
-from pyspark.errors import AnalysisException
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.files import path_of
 from tallyhouse.functions.dates import in_utc
 from tallyhouse.session import concurrently
 from tallyhouse.sources.schemas import Source
+from tallyhouse.sources.settings import Settings, SourceSettings
 
-CATALOG_PREFIX = "catalog:"
-NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+FOOTERS_PER_TASK = 500
 
 
 class MissingColumnsError(ValueError):
     """A source lacks columns of its declared schema."""
 
 
-def source_name(source: Source) -> str:
-    """What a source is called inside a folder of sources."""
-    return f"{source.name}.parquet"
-
-
 def read_source(
-    spark: SparkSession, source_dir: str, source: Source, with_secrets: bool = False
+    spark: SparkSession,
+    source_dir: str | Settings,
+    source: Source,
+    with_secrets: bool = False,
+    files: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The declared columns of a source. Undeclared ones are ignored; a missing one is an error."""
-    if str(source_dir).startswith(CATALOG_PREFIX):
-        table = spark.table(f"{source_dir.removeprefix(CATALOG_PREFIX)}.{source.name}")
-        return conform(table, source, with_secrets=with_secrets)
-    path = f"{source_dir}/{source_name(source)}"
-    try:
-        # Given a schema, Spark would fill a missing column with nulls and say nothing.
-        _require_columns(spark.read.parquet(path), source)
-    except AnalysisException as error:
-        if error.getCondition() != NO_FILES_YET:
-            raise
-    return spark.read.schema(source.ddl(with_secrets)).parquet(path)
-
-
-def read_sources(spark: SparkSession, source_dir: str, *sources: Source) -> list[DataFrame]:
+    """The declared columns of a source, or of just some of its `files`.
+
+    Undeclared columns are ignored. One that is missing, from any file, is an error.
+    """
+    place = Settings.of(spark, source_dir).locate(source)
+    if place.table:
+        rows = spark.table(place.table)
+        _require_columns(rows.columns, source, place, place.table)
+    else:
+        reader = spark.read.schema(stored_ddl(source, place, with_secrets))
+        rows = reader.parquet(*([place.location] if files is None else files))
+    # A view may rename the columns of its files, and a table may take some from folder names.
+    if not place.table:
+        check_files(spark, rows.inputFiles(), source, place)
+    return conform(rows, source, place, with_secrets)
+
+
+def read_sources(
+    spark: SparkSession, source_dir: str | Settings, *sources: Source
+) -> list[DataFrame]:
     """Several sources at once, so that their file listings and schema checks overlap."""
     return concurrently(spark, *(partial(read_source, spark, source_dir, one) for one in sources))
 
 
+def stored_ddl(source: Source, place: SourceSettings, with_secrets: bool = False) -> str:
+    """The schema of a read, under the source's own column names."""
+    columns = source.readable_columns(with_secrets)
+    return ", ".join(f"`{place.own_name(name)}` {kind}" for name, kind in columns.items())
+
+
 def conform(
-    table: DataFrame,
-    source: Source,
-    renames: Mapping[str, str] | None = None,
-    with_secrets: bool = False,
+    table: DataFrame, source: Source, place: SourceSettings, with_secrets: bool = False
 ) -> DataFrame:
-    """Give any DataFrame the declared columns and types of a source.
-
-    `renames` maps the table's own names to the declared ones, for instance where a sync tool
-    calls its load-time and tombstone columns something else. Zoned timestamps become UTC.
-    """
-    table = table.withColumnsRenamed(dict(renames or {}))
-    _require_columns(table, source)
-    zoned = [name for name, kind in table.dtypes if kind == "timestamp"]
-    table = table.withColumns({name: in_utc(name) for name in zoned})
+    """Give a table or stream a source's declared names and types. Zoned timestamps become UTC."""
     columns = source.readable_columns(with_secrets)
-    return table.select(*(F.col(name).cast(kind).alias(name) for name, kind in columns.items()))
+    if table.dtypes == list(columns.items()):
+        return table
+    zoned = [name for name, kind in table.dtypes if kind == "timestamp"]
+    return table.withColumns({name: in_utc(f"`{name}`") for name in zoned}).select(
+        *(F.col(f"`{place.own_name(name)}`").cast(t).alias(name) for name, t in columns.items())
+    )
 
 
-def _require_columns(table: DataFrame, source: Source) -> None:
-    present = {name.lower() for name in table.columns}
-    missing = [name for name in source.columns if name not in present]
+def check_files(
+    spark: SparkSession, uris: Collection[str], source: Source, place: SourceSettings
+) -> None:
+    """Raise unless each file has all declared columns. Spark would read nulls and say nothing.
+
+    Executors read the footers. Spark itself then looks at the files that they didn't clear, which
+    include those on a file system that only it can reach.
+    """
+    needed = {place.own_name(name).lower() for name in source.columns}
+
+    def is_complete(uri: str) -> bool:
+        try:
+            files, path = FileSystem.from_uri(uri)
+            return needed <= {name.lower() for name in pq.read_schema(path, filesystem=files).names}
+        except (OSError, pa.ArrowException):
+            return False
+
+    def doubtful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter([not is_complete(uri) for uri in batch["uri"].to_pylist()])
+
+    if len(uris) > 1:
+        listed = spark.createDataFrame(pa.table({"uri": list(uris)}))
+        dealt = listed.coalesce(len(uris) // FOOTERS_PER_TASK + 1)
+        uris = [uri for (uri,) in dealt.mapInArrow(doubtful, listed.schema).collect()]
+    for path in map(path_of, uris):
+        _require_columns(spark.read.parquet(path).columns, source, place, path)
+
+
+def _require_columns(
+    columns: Iterable[str], source: Source, place: SourceSettings, where: str
+) -> None:
+    present = {name.lower() for name in columns}
+    missing = [name for name in map(place.own_name, source.columns) if name.lower() not in present]
     if missing:
-        raise MissingColumnsError(f"{source.name} lacks the columns {', '.join(missing)}")
+        raise MissingColumnsError(f"{source.name} lacks {', '.join(missing)} in {where}")

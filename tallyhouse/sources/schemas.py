@@ -1,4 +1,4 @@
-"""The declared schemas of the five raw tables and of the feeds that change them."""
+"""The declared schemas of the five raw tables, the feeds that change them, and one archive."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
@@ -169,6 +169,20 @@ FINANCE_UPLOADS = Source(
     key=("_file",),
 )
 
+ACCOUNT_VERSIONS = Source(
+    "account_versions",
+    {
+        "version_id": "bigint",
+        "id": "string",
+        "type": "string",
+        "owner_id": "string",
+        "industry": "string",
+        "is_deleted": "boolean",
+        **SYNC_COLUMNS,
+    },
+    key=("version_id",),
+)
+
 RAW_TABLES = (ACCOUNTS, FEEDBACK, SESSIONS, ISSUES, FINANCIAL_LINES)
 CHANGE_FEEDS = (ACCOUNT_CHANGES, FEEDBACK_CHANGES, SESSION_CHANGES, ISSUE_CHANGES)
-SOURCES = {source.name: source for source in (*RAW_TABLES, *CHANGE_FEEDS, FINANCE_UPLOADS)}
+SOURCES = {one.name: one for one in (*RAW_TABLES, *CHANGE_FEEDS, FINANCE_UPLOADS, ACCOUNT_VERSIONS)}

@@ -1,24 +1,20 @@
-"""Stored tables on plain Parquet that change all at once or not at all.
+"""A folder of plain Parquet tables that any tool can read, with the notes of their jobs.
 
-Spark's overwrite mode removes the old files before it has written the new ones, so a failed job
-loses the table. Here every write goes to a new folder, and a small JSON commit then says which
-folders make up each table:
+    <target>/tables/<table>/*.parquet
+    <target>/notes/    schemas, the last batch of each job, and how the last build went
+    <target>/work/     writes in progress, and replaced files of earlier runs
 
-    <target>/tables/<table>/<id>/part-*.parquet
-    <target>/commits/<branch>/<number>.json
-
-A commit covers several tables and a job's notes (how far it has read a feed, how a build went),
-so they never disagree. An update stores only the changed rows, and a read lays them over the
-table with one join. Nothing stored is ever changed or removed.
+A transaction's tables and notes are swapped in together (see `swap`). A table that is updated by
+key is spread over partitions by a hash of that key, and an update rewrites only those it touches.
+The partition is part of a file's name, so readers see no column for it.
 """
 
 import json
-import threading
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,72 +22,66 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.files import Folder, scratch_folder
-from tallyhouse.operators.joins import restrict
+from tallyhouse.operators.frames import materialize
+from tallyhouse.operators.joins import lookup_join, restrict
 from tallyhouse.session import concurrently
+from tallyhouse.sources.names import point_name_at
+from tallyhouse.sources.swap import Swap, settled
 
-MAIN_BRANCH = "main"
-
-# Each changed row says which change set it belongs to and what it does.
-CHANGE_NUMBER, CHANGE_KIND = "_change_number", "_change_kind"
-INSERT, UPSERT, DELETE = "insert", "upsert", "delete"
+TABLES, NOTES, WORK = "tables", "notes", "work"
+DATABASE_NOTE = "database"
 
-# After every so many change sets, a table is rewritten whole if they have grown large or many.
-COMPACTION_INTERVAL = 8
-COMPACTION_SHARE = 0.25
-MOST_CHANGE_SETS = 256
-
-_commit_lock = threading.Lock()
+PARTITION_BYTES_SETTING = "spark.tallyhouse.partitionBytes"
+DEFAULT_PARTITION_BYTES = 32 << 20
+PARTITION = "key_partition"
 
 
 class NotStoredError(LookupError):
     """A table, model or build record that is needed has not been stored."""
 
 
-class WriteConflictError(RuntimeError):
-    """A table belongs to another job, or another writer changed it at the same time."""
-
-
 @dataclass(frozen=True)
 class StoredTable:
-    """The folders that make up a table: its last full write and the change sets since."""
+    """A table's schema, an id of its last full write, and how its rows are spread over files."""
 
     schema: dict
-    base: str
-    owner: str | None = None
-    changes: list[str] = field(default_factory=list)
+    version: str
     key: list[str] = field(default_factory=list)
+    partitions: int = 1
+
+    @property
+    def fields(self) -> StructType:
+        """The schema as Spark's type."""
+        return StructType.fromJson(self.schema)
+
+    def partition(self) -> Column:
+        """The partition of a row that has the key columns."""
+        typed = [F.col(name).cast(self.fields[name].dataType) for name in self.key]
+        return F.pmod(F.xxhash64(*typed), F.lit(self.partitions))
 
 
 class Snapshot:
-    """The tables and notes of a warehouse as of one commit."""
+    """The tables and notes of a warehouse at one moment."""
 
-    def __init__(self, spark: SparkSession, folder: Folder, commit: Mapping[str, Any]):
-        self.spark = spark
-        self.folder = folder
-        self.tables = {name: StoredTable(**table) for name, table in commit["tables"].items()}
-        self.notes = dict(commit["notes"])
+    def __init__(self, spark: SparkSession, folder: Folder):
+        self.spark, self.folder = spark, folder
+        with settled(folder, WORK):
+            files = folder.files(NOTES)
+            saved = json.loads(folder.read_text(*files)) if files else {TABLES: {}, NOTES: {}}
+        self.tables = {name: StoredTable(**table) for name, table in saved[TABLES].items()}
+        self.notes = saved[NOTES]
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """A table's rows, or those that agree with one of the distinct rows of `matching`.
 
-        Those are picked before the changes are laid over them, so that looking up a few values
-        never shuffles the table. Later commits don't affect the returned DataFrame.
+        If those include the table's key, only their partitions are read. Like any Parquet scan,
+        the result is valid until the table next changes.
         """
         table = self.table(name)
-        base = self._scan(StructType.fromJson(table.schema), table.base)
-        if not table.changes:
-            return base if matching is None else restrict(base, matching)
-        schema = StructType.fromJson(table.schema)
-        schema.add(CHANGE_NUMBER, "integer").add(CHANGE_KIND, "string")
-        changes = self._scan(schema, *table.changes)
-        rows = base.withColumn(CHANGE_NUMBER, F.lit(0)).unionByName(
-            changes.where(F.col(CHANGE_KIND) != DELETE).drop(CHANGE_KIND)
-        )
-        if matching is not None:
-            rows = restrict(rows, matching)
-        if table.key:
-            rows = _not_superseded(rows, changes.where(F.col(CHANGE_KIND) != INSERT), table.key)
-        return rows.select(base.columns)
+        if matching is None:
+            return self._scan(table, self._whole(name))
+        files = self._files_holding(name, matching)
+        return restrict(self._scan(table, self._whole(name) if files is None else files), matching)
 
     def table(self, name: str) -> StoredTable:
         """How a table is stored."""
@@ -99,233 +89,202 @@ class Snapshot:
             raise NotStoredError(f"{name} is not stored in {self.folder.path}")
         return self.tables[name]
 
-    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*(self.folder / one for one in folders))
-        return rows if rows.columns == schema.names else rows.select(schema.names)
+    def _whole(self, name: str) -> list[str]:
+        return [f"{TABLES}/{name}"]
 
+    def _files(self, name: str) -> dict[str, int]:
+        return self._data_files(f"{TABLES}/{name}")
 
-class Transaction(Snapshot):
-    """Writes that readers will see together. The transaction itself sees them at once.
+    def _data_files(self, folder: str) -> dict[str, int]:
+        found = self.folder.files(folder)
+        return {file: size for file, size in found.items() if file.endswith(".parquet")}
+
+    def _files_holding(self, name: str, keys: DataFrame) -> list[str] | None:
+        """The files of the partitions of `keys`; None if the table isn't partitioned by them."""
+        table = self.table(name)
+        if table.partitions == 1 or not set(table.key) <= set(keys.columns):
+            return None
+        numbers = {str(number) for (number,) in keys.select(table.partition()).distinct().collect()}
+        return [file for file in self._files(name) if _base(file).partition("-")[0] in numbers]
+
+    def _scan(self, table: StoredTable, names: Sequence[str]) -> DataFrame:
+        rows = self.spark.read.schema(table.fields).parquet(*(self.folder / one for one in names))
+        return rows if rows.columns == table.fields.names else rows.select(table.fields.names)
 
-    Tables that a transaction with an `owner` stores can't be written by anyone else. That keeps
-    a build from replacing a table whose other half is the saved state of an incremental job.
-    """
 
-    def __init__(
-        self, spark: SparkSession, folder: Folder, commit: Mapping[str, Any], owner: str | None
-    ):
-        super().__init__(spark, folder, commit)
-        self.owner = owner
+class Transaction(Snapshot):
+    """Writes that are swapped in together. What the transaction reads is valid only within it."""
+
+    def __init__(self, spark: SparkSession, folder: Folder, swap: Swap):
+        super().__init__(spark, folder)
+        self._swap, self._notes_before = swap, dict(self.notes)
+        # A replaced table's draft folder, or None once it is dropped; and an updated one's files.
+        self._replaced: dict[str, str | None] = {}
+        self._updated: dict[str, dict[str, int]] = {}
 
     def create(self, name: str, ddl: str) -> None:
         """Start a table with no rows."""
-        self._check_owner(name)
-        base = _new_folder(name)
-        self.folder.make_folder(base)
-        self.tables[name] = StoredTable(_declared(StructType.fromDDL(ddl)), base, self.owner)
+        self.replace(name, self.spark.read.schema(ddl).parquet())
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table's rows and schema, and return the rows as stored.
-
-        In a `partition_by` column, Spark stores an empty string as null.
-        """
-        self._check_owner(name)
-        folder = self._write(name, rows, partition_by)
-        self.tables[name] = StoredTable(_declared(rows.schema), folder, self.owner)
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table's rows and schema, and return the rows as stored."""
+        self._replaced[name] = self._swap.write(rows)
+        self._updated.pop(name, None)
+        self.tables[name] = StoredTable(rows.schema.toNullable().jsonValue(), uuid4().hex)
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """`replace` several tables side by side."""
         return concurrently(self.spark, *(partial(self.replace, *one) for one in tables.items()))
 
-    def replace_routed(
-        self, rows: DataFrame, route: Column, tables: Mapping[str, Sequence[str]]
-    ) -> None:
-        """Replace several tables in one pass over `rows`.
-
-        `route` gives each row the name of its table, and `tables` each table's columns.
-        """
-        self._check_owner(*tables)
-        folder = self._write("-".join(tables), rows.withColumn("route", route), ["route"])
-        for name, columns in tables.items():
-            base = f"{folder}/route={name}"
-            self.folder.make_folder(base)
-            schema = _declared(rows.select(*columns).schema)
-            self.tables[name] = StoredTable(schema, base, self.owner)
-
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return them as stored."""
-        return self._change(name, rows.withColumn(CHANGE_KIND, F.lit(INSERT)))
+        """Add rows as new files, touching no others, and return them as stored."""
+        table = self.tables[name] = replace(self.table(name), key=[], partitions=1)
+        draft = self._swap.write(rows.to(table.fields))
+        self._updated[name] = self._files(name) | self._data_files(draft)
+        return self._scan(table, [draft])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Put each row in place of the one with its key, or add it. Keys must be distinct.
 
-        Returns the rows as stored, including any columns that the table doesn't have.
+        Returns the rows, computed once, including any columns that the table doesn't have.
         """
-        return self._change(name, rows.withColumn(CHANGE_KIND, F.lit(UPSERT)), key)
+        rows = materialize(rows)
+        self.replace_keys(name, rows.select(*key), rows)
+        return rows
 
     def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove all rows with one of the distinct `keys`, null included, and add `rows`."""
-        removals = keys.withColumn(CHANGE_KIND, F.lit(DELETE))
-        additions = rows.withColumn(CHANGE_KIND, F.lit(INSERT))
-        self._change(name, additions.unionByName(removals, allowMissingColumns=True), keys.columns)
-
-    def add_columns(self, name: str, ddl: str) -> None:
-        """Give a table those of the columns that it lacks. Stored rows read them as null."""
-        self._check_owner(name)
-        table = self.table(name)
-        known = {column["name"] for column in table.schema["fields"]}
-        added = [one.jsonValue() for one in StructType.fromDDL(ddl) if one.name not in known]
-        schema = {**table.schema, "fields": table.schema["fields"] + added}
-        self.tables[name] = replace(table, schema=schema)
+        """Remove all rows with one of the distinct `keys`, null included, and add `rows` for them.
 
-    def adopt(self, name: str, branch: Snapshot) -> None:
-        """Take over a table as another branch of this warehouse holds it, without copying."""
-        self._check_owner(name)
-        self.tables[name] = replace(branch.table(name), owner=self.owner)
+        Only the partitions of `keys` are rewritten, except when the table is first updated by this
+        key or has doubled since it was last partitioned.
+        """
+        table, files = self._sized(name, keys.columns), self._files(name)
+        touched = self._files_holding(name, keys) if table == self.tables[name] else None
+        touched = list(files) if touched is None else touched
+        kept = lookup_join(self._scan(table, touched), keys, table.key, "left_anti", True)
+        self._rewrite(name, table, touched, kept.union(rows.to(table.fields)))
+
+    def partition(self, name: str, key: Sequence[str]) -> None:
+        """Spread a large table over partitions, so that looking up a few keys reads little."""
+        table = self._sized(name, key)
+        if table != self.tables[name] and table.partitions > 1:
+            self._rewrite(name, table, list(self._files(name)), self.read(name))
 
     def drop(self, name: str) -> None:
-        """Hide a table from readers, if it exists. Its files stay."""
-        self._check_owner(name)
-        self.tables.pop(name, None)
-
-    def _change(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-        self._check_owner(name)
-        if self._needs_compaction(self.table(name), list(key)):
-            self._compact(name)
-        table = self.tables[name]
-        folder = self._write(name, rows.withColumn(CHANGE_NUMBER, F.lit(len(table.changes) + 1)))
-        self.tables[name] = replace(
-            table, changes=[*table.changes, folder], key=list(key) or table.key
-        )
-        return self._scan(rows.schema, folder).drop(CHANGE_KIND)
-
-    def _check_owner(self, *names: str) -> None:
-        for name in self.tables.keys() & names:
-            if self.tables[name].owner not in (None, self.owner):
-                raise WriteConflictError(f"{name} is kept by {self.tables[name].owner}")
-
-    def _compact(self, name: str) -> None:
-        rows, key = self.read(name), self.table(name).key
-        # Files of narrow key ranges can be skipped by later batches; the hash splits a huge key.
-        self.replace(name, rows.repartitionByRange(*key, F.hash(*rows.columns)) if key else rows)
-
-    def _needs_compaction(self, table: StoredTable, key: list[str]) -> bool:
-        if key and table.key and key != table.key:
-            return True
-        if not table.changes or len(table.changes) % COMPACTION_INTERVAL:
-            return False
-        changed_bytes = sum(map(self.folder.size, table.changes))
-        large = changed_bytes >= COMPACTION_SHARE * self.folder.size(table.base)
-        return large or len(table.changes) >= MOST_CHANGE_SETS
-
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = _new_folder(name)
-        rows.write.parquet(self.folder / folder, partitionBy=list(partition_by) or None)
-        return folder
+        """Take a table away from readers, if it exists."""
+        if self.tables.pop(name, None):
+            self._replaced[name] = None
+            self._updated.pop(name, None)
+
+    def commit(self) -> None:
+        """Swap in the changed tables and notes. What other transactions changed meanwhile stays."""
+        changed = self._replaced.keys() | self._updated.keys()
+        if not changed and self.notes == self._notes_before:
+            return
+        steps = [step for name in changed for step in self._steps(name)]
+        with settled(self.folder, WORK):
+            now, before = Snapshot(self.spark, self.folder), self._notes_before.items()
+            tables = {name: table for name, table in now.tables.items() if name not in changed}
+            tables |= {name: self.tables[name] for name in changed & self.tables.keys()}
+            notes = now.notes | dict(note for note in self.notes.items() if note not in before)
+            saved = {TABLES: {name: asdict(table) for name, table in tables.items()}, NOTES: notes}
+            self._swap.commit([*steps, (self._swap.write_json(saved), NOTES)])
+        if database := notes.get(DATABASE_NOTE):
+            for name in tables.keys() & changed:
+                path = self.folder / f"{TABLES}/{name}"
+                point_name_at(self.spark, f"{database}.{name}", path, tables[name].fields)
+
+    def _steps(self, name: str) -> list[tuple[str | None, str]]:
+        home = f"{TABLES}/{name}"
+        if name not in self._updated:
+            return [(self._replaced[name], home)]
+        old, new = self._data_files(home), self._updated[name]
+        leaving = [(None, file) for file in old if file not in new]
+        return leaving + [(file, f"{home}/{_base(file)}") for file in new if file not in old]
+
+    def _whole(self, name: str) -> list[str]:
+        if name in self._updated:
+            return list(self._updated[name])
+        return [self._replaced.get(name) or f"{TABLES}/{name}"]
+
+    def _files(self, name: str) -> dict[str, int]:
+        return self._updated.get(name) or self._data_files(*self._whole(name))
+
+    def _sized(self, name: str, key: Sequence[str]) -> StoredTable:
+        """The table by `key`, with a power of two of partitions that suits its size."""
+        table = self.table(name)
+        most_bytes = int(self.spark.conf.get(PARTITION_BYTES_SETTING, str(DEFAULT_PARTITION_BYTES)))
+        needed = max(math.ceil(sum(self._files(name).values()) / most_bytes), 1)
+        if table.key == list(key) and needed <= 2 * table.partitions:
+            return table
+        return replace(table, key=list(key), partitions=1 << (needed.bit_length() - 1))
+
+    def _rewrite(self, name: str, table: StoredTable, leaving: list[str], rows: DataFrame) -> None:
+        files = dict(self._files(name))
+        for file in leaving:
+            del files[file]
+        if table.partitions > 1:
+            spread = rows.withColumn(PARTITION, table.partition()).hint("rebalance", PARTITION)
+            draft = self._swap.write(spread, [PARTITION])
+            for file, size in self._data_files(draft).items():
+                named = f"{draft}/{file.rpartition('=')[2].replace('/', '-')}"
+                self.folder.move(file, named)
+                files[named] = size
+        if table.partitions == 1 or not files:
+            # Even without rows this writes a file, from which other tools learn the schema.
+            table = replace(table, partitions=1)
+            files |= self._data_files(self._swap.write(rows.hint("rebalance")))
+        self.tables[name], self._updated[name] = table, files
 
 
 class Warehouse:
     """A folder of stored tables. Without a `target` it is a new scratch folder.
 
-    Branches share the folder but have commits of their own, so a table can be built out of
-    readers' sight and then released without being copied.
+    One application at a time may write to it, and within that one transaction to each table.
     """
 
-    def __init__(self, spark: SparkSession, target: str | None = None, branch: str = MAIN_BRANCH):
+    def __init__(self, spark: SparkSession, target: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, target or scratch_folder(spark, "warehouse"))
         self.path = self.folder.path
-        self._branch = branch
-        self._known_commit = 0
 
     def snapshot(self) -> Snapshot:
-        """The warehouse as of its newest commit."""
-        return Snapshot(self.spark, self.folder, self._load(self._newest_commit()))
+        """The warehouse as it is now."""
+        return Snapshot(self.spark, self.folder)
 
     def has(self, name: str) -> bool:
         """Whether a table is stored."""
         return name in self.snapshot().tables
 
     def read(self, name: str) -> DataFrame:
-        """A table's rows as of the newest commit."""
+        """A table's rows."""
         return self.snapshot().read(name)
 
+    def location(self, name: str) -> str:
+        """The folder of a table, which never changes."""
+        return self.folder / f"{TABLES}/{name}"
+
     @contextmanager
-    def transaction(self, owner: str | None = None) -> Iterator[Transaction]:
+    def transaction(self) -> Iterator[Transaction]:
         """Commit the block's writes and notes together, or none of them if it raises."""
-        started = self._load(self._newest_commit())
-        transaction = Transaction(self.spark, self.folder, started, owner)
-        yield transaction
-        tables = {name: asdict(table) for name, table in transaction.tables.items()}
-        with _commit_lock:
-            number = self._newest_commit()
-            current = self._load(number)
-            merged = {
-                "tables": _merged(started["tables"], tables, current["tables"]),
-                "notes": _merged(started["notes"], transaction.notes, current["notes"]),
-            }
-            if merged != current:
-                self.folder.create_text(self._commit_name(number + 1), json.dumps(merged))
+        with Swap(self.folder, WORK) as swap:
+            transaction = Transaction(self.spark, self.folder, swap)
+            yield transaction
+            transaction.commit()
+
+    def expose(self, database: str) -> None:
+        """From now on, keep every table readable in the catalog as `<database>.<table>`."""
+        with self.transaction() as tx:
+            tx.notes[DATABASE_NOTE] = database
+        for name, table in tx.tables.items():
+            point_name_at(self.spark, f"{database}.{name}", self.location(name), table.fields)
 
     def stale_folders(self) -> list[str]:
-        """Folders that no table on any branch uses: replaced versions and failed writes.
+        """Folders of replaced files and of killed writes. They can go once no job is running."""
+        with settled(self.folder, WORK):
+            return [self.folder / f"{WORK}/{name}" for name in self.folder.children(WORK)]
 
-        They can be removed once no job is reading or writing the warehouse.
-        """
-        used = {
-            tuple(folder.split("/")[1:3])
-            for branch in self.folder.children("commits")
-            for table in Warehouse(self.spark, self.path, branch).snapshot().tables.values()
-            for folder in (table.base, *table.changes)
-        }
-        return [
-            self.folder / f"tables/{name}/{version}"
-            for name in self.folder.children("tables")
-            for version in self.folder.children(f"tables/{name}")
-            if (name, version) not in used
-        ]
-
-    def _commit_name(self, number: int) -> str:
-        return f"commits/{self._branch}/{number:012d}.json"
-
-    def _newest_commit(self) -> int:
-        # Commits are numbered without gaps, so doubling strides find the last without a listing.
-        number, stride = self._known_commit, 1
-        while stride:
-            if self.folder.exists(self._commit_name(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        self._known_commit = number
-        return number
-
-    def _load(self, number: int) -> dict[str, Any]:
-        if number == 0:
-            return {"tables": {}, "notes": {}}
-        return json.loads(self.folder.read_text(self._commit_name(number)))
-
-
-def _not_superseded(rows: DataFrame, claims: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key no later change set has replaced or removed."""
-    same_key = [F.col(f"row.{name}").eqNullSafe(F.col(f"claim.{name}")) for name in key]
-    later = F.col(f"claim.{CHANGE_NUMBER}") > F.col(f"row.{CHANGE_NUMBER}")
-    return rows.alias("row").join(claims.alias("claim"), [*same_key, later], "left_anti")
-
-
-def _new_folder(table: str) -> str:
-    return f"tables/{table}/{uuid4().hex}"
-
-
-def _declared(schema: StructType) -> dict:
-    return schema.toNullable().jsonValue()
-
-
-def _merged(started: dict, ours: dict, current: dict) -> dict:
-    """`current` with the entries that a transaction changed between `started` and `ours`."""
-    changed = {name for name in started.keys() | ours.keys() if started.get(name) != ours.get(name)}
-    clashes = sorted(name for name in changed if current.get(name) != started.get(name))
-    if clashes:
-        raise WriteConflictError(f"another writer changed {', '.join(clashes)}")
-    kept = {name: entry for name, entry in current.items() if name not in changed}
-    return kept | {name: entry for name, entry in ours.items() if name in changed}
+
+def _base(file: str) -> str:
+    return file.rpartition("/")[2]

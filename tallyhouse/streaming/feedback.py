@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.rules import NEGATIVE, sentiment_conditions
 from tallyhouse.incremental.state import append_unseen
 from tallyhouse.marts.finance import summarise_monthly_sentiment
+from tallyhouse.operators.frames import materialize
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.versions import is_live, is_live_account
 from tallyhouse.sources.schemas import ACCOUNTS, FEEDBACK, FEEDBACK_CHANGES
@@ -26,7 +27,7 @@ MONTHLY_SENTIMENT_SCHEMA = """
     monthly_positive_count bigint, monthly_negative_count bigint, monthly_positive_pct double
 """
 
-ALERTS = "negative_feedback_alerts"
+ALERTS, ALERT_OWNERS = "negative_feedback_alerts", "negative_feedback_alerts_owners"
 ALERTS_SCHEMA = """
     feedback_row_id bigint, account_id string, account_name string, owner_id string,
     product_id string, rating int, feedback_date date
@@ -59,11 +60,19 @@ def negative_ratings(feedback: DataFrame) -> DataFrame:
     )
 
 
-def raise_alerts(tx: Transaction, ratings: DataFrame, accounts: DataFrame) -> None:
-    """Append an alert, addressed to the account's owner, for each rating from a live account."""
+def store_owners(tx: Transaction, accounts: DataFrame) -> None:
+    """Store each live account's owner once per run, so that batches can look up a few."""
     owners = accounts.where(is_live_account()).select(
         F.col("id").alias("account_id"), F.col("name").alias("account_name"), "owner_id"
     )
+    tx.replace(ALERT_OWNERS, owners)
+    tx.partition(ALERT_OWNERS, ["account_id"])
+
+
+def raise_alerts(tx: Transaction, ratings: DataFrame) -> None:
+    """Append an alert, addressed to the account's owner, for each rating from a live account."""
+    ratings = materialize(ratings)
+    owners = tx.read(ALERT_OWNERS, matching=ratings.select("account_id").distinct())
     tx.append(ALERTS, lookup_join(ratings, owners, ["account_id"]))
 
 
@@ -89,6 +98,7 @@ ALERT_STREAM = StreamJob(
     feeds=[FEEDBACK.only("customer_id", "product_id", "rating", "feedback_date")],
     fixed_tables=[ACCOUNTS],
     start=lambda tx: tx.create(ALERTS, ALERTS_SCHEMA),
+    begin_run=store_owners,
     prepare=negative_ratings,
     apply=raise_alerts,
 )

@@ -1,59 +1,57 @@
 """Customer health from the append-only streams of feedback and sessions.
 
-The accounts pass through the same stateful aggregate, once each, and leave a mark on their id. A
-batch thus needs no join with the table of accounts, and costs only as much as its own rows.
+A run first scores every live account on the activity so far, so the table is complete after each
+batch. A batch adds to the tallies of its own ids, and rescores those that are accounts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.marts.customers import with_health
-from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.ratings import tally_ratings, with_rating_measures
+from tallyhouse.incremental.state import added_up
+from tallyhouse.marts.customers import score_tallies
+from tallyhouse.operators.frames import materialize, union_all
+from tallyhouse.operators.ratings import TALLIES, tally_ratings
 from tallyhouse.operators.versions import is_live, is_live_account
 from tallyhouse.sources.schemas import ACCOUNTS, FEEDBACK, SESSIONS
 from tallyhouse.sources.warehouse import Transaction
 from tallyhouse.streaming.runner import DEFAULT_MICRO_BATCHES, StreamJob, run_stream
 
-HEALTH = "customer_health"
-HEALTH_SCHEMA = """
-    account_id string, total_feedback_count bigint, avg_rating double, positive_feedback_pct double,
-    active_session_count bigint, customer_health_score double, health_tier string
-"""
+HEALTH, ACTIVITY = "customer_health", "customer_health_activity"
+ACTIVITY_SCHEMA = ", ".join(["account_id string", *(f"{n} bigint" for n in (*TALLIES, "sessions"))])
 
 
-def tally_activity(accounts: DataFrame, feedback: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Per id: running tallies of ratings and live sessions, and whether it is a live account's."""
-    marks = accounts.where(is_live_account()).select("id", F.lit(True).alias("is_account"))
-    ratings = feedback.where(is_live()).select(F.col("customer_id").alias("id"), "_row", "rating")
-    signed_in = sessions.where(is_live()).select(F.col("user_id").alias("id"), "_id")
-    return tally_ratings(
-        union_all([marks, ratings, signed_in]).where(F.col("id").isNotNull()),
-        ["id"],
-        F.count("_id").alias("sessions"),
-        F.bool_or("is_account").alias("is_account"),
-        review="_row",
+def all_activity(feedback: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Live ratings and sessions as one stream, under the id of their account."""
+    ratings = feedback.where(is_live()).select(
+        F.col("customer_id").alias("account_id"), "_row", "rating"
     )
+    signed_in = sessions.where(is_live()).select(F.col("user_id").alias("account_id"), "_id")
+    return union_all([ratings, signed_in]).where(F.col("account_id").isNotNull())
 
 
-def update_health(tx: Transaction, tallies: DataFrame) -> None:
-    """Rescore the accounts whose tallies a batch changed, by the rules of the customer mart."""
-    measures = with_rating_measures(tallies.where("is_account")).select(
-        F.col("id").alias("account_id"),
-        F.col("reviews").alias("total_feedback_count"),
-        "avg_rating",
-        F.coalesce("positive_pct", F.lit(0.0)).alias("positive_feedback_pct"),
-        F.col("sessions").alias("active_session_count"),
-    )
-    tx.upsert(HEALTH, with_health(measures), ["account_id"])
+def score_all_accounts(tx: Transaction, accounts: DataFrame) -> None:
+    """Give every live account its row, even without activity."""
+    live = accounts.where(is_live_account()).select(F.col("id").alias("account_id"))
+    tx.replace(HEALTH, score_tallies(live.join(tx.read(ACTIVITY), "account_id", "left")))
+
+
+def update_health(tx: Transaction, activity: DataFrame) -> None:
+    """Add a batch to the tallies, and rescore its accounts by the rules of the customer mart."""
+    key = ["account_id"]
+    increments = tally_ratings(activity, key, F.count("_id").alias("sessions"), review="_row")
+    tallies = tx.upsert(ACTIVITY, added_up(tx, ACTIVITY, materialize(increments), key), key)
+    accounts = tx.read(HEALTH, matching=tallies.select(key)).select(key)
+    tx.replace_keys(HEALTH, tallies.select(key), score_tallies(tallies.join(accounts, key)))
 
 
 HEALTH_STREAM = StreamJob(
     "stream_customer_health",
     raw_tables=[],
-    feeds=[ACCOUNTS.only("is_deleted"), FEEDBACK.only("customer_id", "rating"), SESSIONS],
-    start=lambda tx: tx.create(HEALTH, HEALTH_SCHEMA),
-    prepare=tally_activity,
+    feeds=[FEEDBACK.only("customer_id", "rating"), SESSIONS],
+    fixed_tables=[ACCOUNTS.only("is_deleted")],
+    start=lambda tx: tx.create(ACTIVITY, ACTIVITY_SCHEMA),
+    begin_run=score_all_accounts,
+    prepare=all_activity,
     apply=update_health,
 )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent
 from tallyhouse.functions.rules import URGENT_PRIORITIES
-from tallyhouse.incremental.state import added_up, replaced_versions, take_in
+from tallyhouse.incremental.state import added_up, extend_timelines, signed, take_in
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.sequences import in_slices, with_previous
 from tallyhouse.operators.versions import as_first_versions, is_live
@@ -52,9 +52,7 @@ def start_workload(tx: Transaction, issues: DataFrame) -> None:
 def update_workload(tx: Transaction, changes: DataFrame) -> None:
     """Take each replaced version off its assignee's counts, and add the new one to its own."""
     winners = take_in(tx, WORKLOAD_ISSUES, changes, ISSUES.key, WORKLOAD_COLUMNS)
-    added = winners.select(*WORKLOAD_COLUMNS, F.lit(1).alias("sign"))
-    removed = replaced_versions(winners).select(*WORKLOAD_COLUMNS, F.lit(-1).alias("sign"))
-    increments = tally_workload(added.union(removed))
+    increments = tally_workload(signed(winners, WORKLOAD_COLUMNS))
     totals = added_up(tx, WORKLOAD, increments, ["assignee"]).where(F.col("total_issues") > 0)
     tx.replace_keys(WORKLOAD, increments.select("assignee"), _with_rate(totals))
 
@@ -90,8 +88,9 @@ def start_transitions(tx: Transaction, issues: DataFrame) -> None:
 
 def update_transitions(tx: Transaction, changes: DataFrame) -> None:
     """Put a batch's versions in their places, and recount their issues."""
-    ids = take_in(tx, TIMELINES, changes, ["id", "_synced"]).select("id").distinct()
-    tx.upsert(TRANSITIONS, count_transitions(tx.read(TIMELINES, matching=ids), ids), ["issue_id"])
+    versions = extend_timelines(tx, TIMELINES, changes)
+    ids = versions.select("id").distinct()
+    tx.replace_keys(TRANSITIONS, ids.toDF("issue_id"), count_transitions(versions, ids))
 
 
 WORKLOAD_STREAM = StreamJob(

@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.files import Folder, scratch_scope
-from tallyhouse.incremental.batches import FeedJob, start_once
+from tallyhouse.incremental.batches import FeedJob, open_run
 from tallyhouse.session import concurrently
-from tallyhouse.sources.reader import CATALOG_PREFIX, read_source, read_sources, source_name
+from tallyhouse.sources.reader import check_files, conform, read_source, stored_ddl
 from tallyhouse.sources.schemas import Source
+from tallyhouse.sources.settings import Settings, SourceSettings
 from tallyhouse.sources.warehouse import Warehouse
 
 DEFAULT_MICRO_BATCHES = 3
@@ -28,11 +29,10 @@ class StreamJob(FeedJob):
     """A job whose feeds are read as streams.
 
     `prepare(*streams)` makes one stream of them, and may aggregate it in Spark's state store.
-    `apply(transaction, batch, *fixed_tables)` gets each micro-batch of that exactly once.
+    `apply(transaction, batch)` gets each micro-batch of that exactly once.
     """
 
     prepare: Callable[..., DataFrame] = lambda stream: stream
-    fixed_tables: Sequence[Source] = ()
 
 
 def start_stream(
@@ -49,24 +49,26 @@ def start_stream(
     """
     if batches < 1:
         raise ValueError("batches must be at least 1")
-    if str(source_dir).startswith(CATALOG_PREFIX):
-        raise ValueError("a stream reads landed files; give the folder of the sources")
     checkpoint, last_batch = f"streams/{job.name}/checkpoint", f"{job.name}/batch"
-    if last_batch in warehouse.snapshot().notes and not warehouse.folder.exists(checkpoint):
-        raise FileNotFoundError(f"{job.name} has lost its checkpoint; start it in a new target")
-    spark = warehouse.spark
-    fixed = read_sources(spark, source_dir, *job.fixed_tables)
-    _, *streams = concurrently(
+    stored = warehouse.snapshot()
+    intact = stored.folder.exists(checkpoint) and job.has_started(stored)
+    if last_batch in stored.notes and not intact:
+        raise FileNotFoundError(f"{job.name} has lost its checkpoint or a table; use a new target")
+    spark, settings = warehouse.spark, Settings.of(warehouse.spark, source_dir)
+    _, *opened = concurrently(
         spark,
-        partial(start_once, warehouse, source_dir, job),
-        *(partial(_open, warehouse, job, source_dir, feed, batches, every) for feed in job.feeds),
+        partial(open_run, warehouse, settings, job),
+        *(partial(_open, warehouse, job, settings, feed, batches, every) for feed in job.feeds),
     )
+    streams, checks = zip(*opened)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
+        for check_new_files in checks:
+            check_new_files()
         # After a stop Spark repeats the last batch. Its number is committed with its rows.
-        with scratch_scope(), warehouse.transaction(job.name) as tx:
+        with scratch_scope(), warehouse.transaction() as tx:
             if batch_id > tx.notes.get(last_batch, -1):
-                job.apply(tx, batch, *fixed)
+                job.apply(tx, batch)
                 tx.notes[last_batch] = batch_id
             else:
                 # The rows are stored, but Spark's own state advances only if they are computed.
@@ -100,27 +102,41 @@ def run_stream(
 def _open(
     warehouse: Warehouse,
     job: StreamJob,
-    source_dir: str,
+    settings: Settings,
     feed: Source,
     batches: int,
     every: str | None,
-) -> DataFrame:
-    """A feed as a stream. A folder is read in place, and files that land later are picked up."""
-    spark = warehouse.spark
-    rows = read_source(spark, source_dir, feed)
-    folder, name = Folder(spark, source_dir), source_name(feed)
-    if folder.is_file(name):
-        copy = f"streams/{job.name}/{feed.name}"
-        name = _split_export(warehouse, copy, rows, folder.size(name), batches)
-        folder = warehouse.folder
-    files_per_batch = math.inf if every else max(folder.count_files(name) // batches, 1)
-    return (
-        spark.readStream.schema(feed.ddl())
-        .option("maxFilesPerTrigger", min(files_per_batch, MOST_FILES_PER_BATCH))
+) -> tuple[DataFrame, Callable[[], None]]:
+    """A feed as a stream, and a check of the columns of the files that have landed since.
+
+    A folder or table is read in place, and files that land later are picked up.
+    """
+    spark, place = warehouse.spark, settings.locate(feed)
+    rows = read_source(spark, settings, feed)
+    checked = set(rows.inputFiles())
+    if not place.table and (export := Folder(spark, place.location)).is_file(""):
+        size = sum(export.files("").values())
+        copy = _split_export(warehouse, f"streams/{job.name}/{feed.name}", rows, size, batches)
+        place = SourceSettings(warehouse.folder / copy)
+        checked = set(spark.read.schema(rows.schema).parquet(place.location).inputFiles())
+
+    def check_new_files() -> None:
+        if not place.table:
+            landed = set(spark.read.schema(rows.schema).parquet(place.location).inputFiles())
+            check_files(spark, landed - checked, feed, place)
+            checked.update(landed)
+
+    files_per_batch = math.inf if every else max(len(checked) // batches, 1)
+    reader = spark.readStream.options(
+        maxFilesPerTrigger=min(files_per_batch, MOST_FILES_PER_BATCH),
         # By default a file is ignored if it was last modified a week before the newest one.
-        .option("maxFileAge", "36500d")
-        .parquet(folder / name)
+        maxFileAge="36500d",
     )
+    if place.table:
+        stream = reader.table(place.table)
+    else:
+        stream = reader.schema(stored_ddl(feed, place)).parquet(place.location)
+    return conform(stream, feed, place), check_new_files
 
 
 def _split_export(warehouse: Warehouse, name: str, rows: DataFrame, size: int, pieces: int) -> str:

@@ -4,15 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import hour_start
-from tallyhouse.incremental.state import added_up, append_unseen, take_in, touched
-from tallyhouse.marts.customers import summarise_user_sessions
+from tallyhouse.incremental.state import (
+    add_counts,
+    added_up,
+    append_unseen,
+    as_added,
+    signed,
+    summed,
+    take_in,
+)
+from tallyhouse.operators.frames import materialize
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.versions import as_first_versions, is_live
+from tallyhouse.session import concurrently
 from tallyhouse.sources.schemas import SESSION_CHANGES, SESSIONS
 from tallyhouse.sources.warehouse import Transaction
-from tallyhouse.staging.sessions import sign_ins, stage_sessions
+from tallyhouse.staging.sessions import sign_ins
 from tallyhouse.streaming.runner import DEFAULT_MICRO_BATCHES, StreamJob, run_stream
 
 ACTIVE_SESSIONS, SESSION_VERSIONS = "active_sessions", "active_sessions_versions"
+# Live sessions are counted per user and sync time, and summarised per user and hour. When a user's
+# first or last session ends, the next is found from one hour's counts and the hourly summaries.
+SESSION_MOMENTS, SESSION_HOURS = "active_sessions_moments", "active_sessions_hours"
+SESSION, USER_HOUR = ("user_id", "_synced"), ("user_id", "hour")
 
 HOURLY_SIGN_INS = "hourly_sign_ins"
 # The session and user ids that each hour's two counts already include.
@@ -20,19 +34,31 @@ HOURLY_COUNTED = "hourly_sign_ins_counted"
 
 
 def start_active_sessions(tx: Transaction, sessions: DataFrame) -> None:
-    """Store each user's summary and the sessions behind it."""
+    """Store each user's summary, and the sessions and counts behind it."""
     versions = tx.replace(SESSION_VERSIONS, as_first_versions(sessions))
-    tx.replace(ACTIVE_SESSIONS, summarise_user_sessions(stage_sessions(versions)))
+    moments = tx.replace(SESSION_MOMENTS, _by_moment(as_added(versions, SESSION)))
+    tx.replace(ACTIVE_SESSIONS, _by_user(tx.replace(SESSION_HOURS, _by_hour(moments))))
 
 
 def update_active_sessions(tx: Transaction, changes: DataFrame) -> None:
-    """Redo the users whose sessions a batch starts, moves or ends.
+    """Correct the counts of the sessions that a batch starts, moves or ends, and redo their users.
 
     A sign-out may carry no user, so the user is also taken from the version that it replaces.
     """
-    users = touched(take_in(tx, SESSION_VERSIONS, changes, SESSIONS.key, ["user_id"]), "user_id")
-    live = stage_sessions(tx.read(SESSION_VERSIONS, matching=users))
-    tx.replace_keys(ACTIVE_SESSIONS, users, summarise_user_sessions(live))
+    winners = take_in(tx, SESSION_VERSIONS, changes, SESSIONS.key, SESSION)
+    increments = _by_moment(signed(winners, SESSION))
+    touched = materialize(increments.select(*USER_HOUR).distinct())
+    moments = add_counts(tx, SESSION_MOMENTS, touched, increments, ["_synced"])
+    users = touched.select("user_id").distinct()
+    other_hours = lookup_join(
+        tx.read(SESSION_HOURS, matching=users), touched, USER_HOUR, "left_anti", match_nulls=True
+    )
+    hours = materialize(other_hours.union(_by_hour(moments)))
+    concurrently(
+        tx.spark,
+        lambda: tx.replace_keys(SESSION_HOURS, users, hours),
+        lambda: tx.replace_keys(ACTIVE_SESSIONS, users, _by_user(hours)),
+    )
 
 
 def start_hourly_sign_ins(tx: Transaction) -> None:
@@ -94,3 +120,25 @@ def stream_hourly_sign_ins(
 ) -> DataFrame:
     """Keep exact counts of sign-ins and distinct users per hour of sign-in time."""
     return run_stream(spark, source_dir, target, SIGN_IN_STREAM, batches).read(HOURLY_SIGN_INS)
+
+
+def _by_moment(signed_sessions: DataFrame) -> DataFrame:
+    counts = signed_sessions.withColumnRenamed("sign", "sessions")
+    return summed(counts.withColumn("hour", hour_start("_synced")), [*USER_HOUR, "_synced"])
+
+
+def _by_hour(moments: DataFrame) -> DataFrame:
+    return moments.groupBy(*USER_HOUR).agg(
+        F.sum("sessions").alias("sessions"),
+        F.min("_synced").alias("first"),
+        F.max("_synced").alias("last"),
+    )
+
+
+def _by_user(hours: DataFrame) -> DataFrame:
+    return hours.groupBy("user_id").agg(
+        F.sum("sessions").alias("active_session_count"),
+        (F.sum("sessions") > 1).alias("has_multiple_sessions"),
+        F.min("first").alias("first_seen_at"),
+        F.max("last").alias("last_seen_at"),
+    )

@@ -9,13 +9,15 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyhouse.session import create_session
+from tallyhouse.sources.warehouse import PARTITION_BYTES_SETTING
 from tests.messy_data import messy_sources
 from tests.support import write_sources
 
 # Settings under which a few dozen rows take the paths that a huge, skewed table would: keys are
-# hot, sequences are cut into many slices and nothing is broadcast. The zone has daylight saving.
+# hot, sequences and tables are cut up and nothing is broadcast. The zone has daylight saving.
 STRAIN = {
     HOT_KEY_ROWS_SETTING: "4",
+    PARTITION_BYTES_SETTING: "2500",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "5",
@@ -52,6 +54,8 @@ def strained_spark(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

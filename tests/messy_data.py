@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from tallyhouse.sources.schemas import (
     ACCOUNT_CHANGES,
+    ACCOUNT_VERSIONS,
     ACCOUNTS,
     FEEDBACK,
     FEEDBACK_CHANGES,
@@ -149,4 +150,8 @@ def messy_sources(seed: int) -> dict[str, list[dict]]:
         SESSION_CHANGES.name: feed(SESSION_CHANGES, SESSION_IDS, 100, _deleted=[True, False]),
         ISSUE_CHANGES.name: feed(ISSUE_CHANGES, issue_ids, 100, parent_id=issue_ids),
         FINANCE_UPLOADS.name: feed(FINANCE_UPLOADS, FILES[:4], 12, content=[*contents, ""]),
+        ACCOUNT_VERSIONS.name: [
+            version | {"id": chance.choice([*CUSTOMERS[:-1], "purged"])}
+            for version in table(ACCOUNT_VERSIONS, list(range(90)))
+        ],
     }

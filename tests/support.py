@@ -4,6 +4,7 @@ import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -11,11 +12,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.reader import source_name
 from tallyhouse.sources.schemas import MONEY, SOURCES, TIME, Source
+from tallyhouse.sources.settings import source_name
 from tallyhouse.sql_definitions import definitions, standalone_sql
 
 ARROW_TYPES = {
@@ -120,6 +121,20 @@ def assert_scalable_plan(result: DataFrame) -> None:
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
 
 
+@contextmanager
+def only_scalable_writes() -> Iterator[None]:
+    """Within the block, fail any write of a table or an intermediate step with an unsound plan."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert_scalable_plan(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked)
+        yield
+
+
 def stored_text(folder: str | Path) -> str:
     """Every value in the Parquet files below a folder, and the text of all other files."""
     files = [path for path in Path(folder).rglob("*") if path.is_file()]

@@ -13,8 +13,9 @@ from tallyhouse.plans.build import BuildError, BuildRecord, build, restart
 from tallyhouse.plans.catalog import TABLES, Selection
 from tallyhouse.plans.release import gated_publish
 from tallyhouse.plans.runs import report_attempts
-from tallyhouse.sources.reader import MissingColumnsError, source_name
+from tallyhouse.sources.reader import MissingColumnsError
 from tallyhouse.sources.schemas import ISSUES
+from tallyhouse.sources.settings import Settings, source_name
 from tallyhouse.sources.warehouse import NotStoredError, Warehouse
 from tests.support import (
     arrow_table,
@@ -74,6 +75,15 @@ def test_one_mart_is_rebuilt_from_stored_tables_alone(spark, messy_dir, tmp_path
     assert rows_of(after.read("customer_360")) == rows_of(before.read("customer_360"))
 
 
+@pytest.mark.parametrize("approximate, median", [(False, 2.5), (True, 2.0)])
+def test_a_setting_chooses_the_engineering_mart_s_median(spark, tmp_path, approximate, median):
+    issue = {"assignee": "ann", "created": datetime(2024, 1, 1)}
+    issues = [issue | {"id": n, "resolved": datetime(2024, 1, 1 + n)} for n in (1, 2, 3, 10)]
+    source_dir = write_sources(tmp_path, tracker_issues=issues)
+    health = tables.engineering_health(spark, Settings(source_dir, approximate_median=approximate))
+    assert rows_of(health, "median_days_to_resolve") == [(median,)]
+
+
 def test_no_token_is_stored(spark, tmp_path):
     # The token is made up for the test.
     session = {"_id": "some-session", "jwt": "made-up-token"}

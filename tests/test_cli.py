@@ -8,7 +8,6 @@ import pytest
 from tallyhouse.cli import main
 from tallyhouse.jobs import JOBS
 from tallyhouse.plans.build import BuildRecord
-from tallyhouse.sources.publishing import read_published
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import rows_of, write_sources
 
@@ -26,7 +25,7 @@ def test_every_job_is_documented():
     assert [job for job in JOBS if f"| `{job}`" not in listing] == []
 
 
-def test_build_check_restart_and_stale(spark, tmp_path, capsys):
+def test_build_check_restart_and_stale(spark, tmp_path, capsys, monkeypatch):
     issues = [{"id": 1, "assignee": "ann"}, {"id": 2, "assignee": "bo"}]
     source = ["--source", write_sources(tmp_path / "raw", tracker_issues=issues)]
     target = ["--target", str(tmp_path / "target")]
@@ -39,11 +38,13 @@ def test_build_check_restart_and_stale(spark, tmp_path, capsys):
     assert main(["check", *target]) == 1
     assert "FAIL  unique on engineering_health.open_issues" in capsys.readouterr().out
 
+    # To a new process, all stored files are those of an earlier run.
+    monkeypatch.setattr("tallyhouse.sources.swap._own_writes", set())
     assert main(["build", *source, *target, "--table", "product_feedback"]) == 0
     capsys.readouterr()
     assert main(["stale", *target]) == 0
     (stale,) = capsys.readouterr().out.splitlines()
-    assert "/tables/product_feedback/" in stale
+    assert spark.read.parquet(f"{stale}/old/tables-product_feedback").isEmpty()
 
 
 def test_run_passes_options_on_and_publishes(spark, tmp_path):
@@ -51,7 +52,7 @@ def test_run_passes_options_on_and_publishes(spark, tmp_path):
     source = ["--source", write_sources(tmp_path / "raw", crm_accounts=accounts)]
     options = ["--checked-at", "2024-01-01T00:01:00", "--publish-to", str(tmp_path / "out")]
     assert main(["run", "source_freshness", *source, *options]) == 0
-    ages = rows_of(read_published(spark, tmp_path / "out").dropna(), "source", "age_seconds")
+    ages = rows_of(spark.read.parquet(f"{tmp_path}/out").dropna(), "source", "age_seconds")
     assert ages == [("crm_accounts", 60)]
 
 

@@ -1,9 +1,15 @@
-"""Every job that has an SQL definition returns exactly what that SQL does."""
+"""Every job that has an SQL definition returns exactly what that SQL does, by sound plans."""
 
 import pytest
 
 from tallyhouse.jobs import JOBS
-from tests.support import assert_matches_sql, assert_scalable_plan, side_by_side, sql_of
+from tests.support import (
+    assert_matches_sql,
+    assert_scalable_plan,
+    only_scalable_writes,
+    side_by_side,
+    sql_of,
+)
 
 EXACT_JOBS = [job for job in JOBS if sql_of(job)]
 
@@ -22,7 +28,8 @@ def comparison(request, spark, strained_spark, sample_dir, messy_dir, empty_dir)
         assert_matches_sql(result, source_dir, sql_of(job))
         assert_scalable_plan(result)
 
-    yield from side_by_side(request, check)
+    with only_scalable_writes():
+        yield from side_by_side(request, check)
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS)

@@ -11,7 +11,7 @@ import pytest
 from tallyhouse.defaults import RUN_DATE
 from tallyhouse.jobs import JOBS
 from tallyhouse.learning import forecast, lapse, ratings, resolution, segments, sentiment, themes
-from tallyhouse.sources.schemas import ACCOUNTS, FEEDBACK, ISSUES, SESSIONS
+from tallyhouse.sources.schemas import ACCOUNTS, FEEDBACK, FINANCIAL_LINES, ISSUES, SESSIONS
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.staging.feedback import stage_feedback
 from tallyhouse.staging.issues import stage_issues
@@ -20,6 +20,7 @@ from tests.support import (
     assert_same_rows,
     assert_scalable_plan,
     frame,
+    only_scalable_writes,
     rows_of,
     run_sql,
     side_by_side,
@@ -113,8 +114,11 @@ def check_segments(rows, source_dir, realistic):
         assert centres[:, 0].argmin() == 0
 
 
-def check_forecast(rows, _, realistic):
-    assert all(0 <= r.low_revenue <= r.forecast_revenue <= r.high_revenue < math.inf for r in rows)
+def check_forecast(rows, source_dir, realistic):
+    known = [row for row in rows if row.last_reported_month]
+    assert all(0 <= r.low_revenue <= r.forecast_revenue <= r.high_revenue < math.inf for r in known)
+    units = f"SELECT DISTINCT business_unit FROM ({sql_of('unit_monthly_results')})"
+    assert {row[:1] for row in rows} == set(run_sql(source_dir, units)[1])
     assert set(Counter(row.business_unit for row in rows).values()) <= {3}
     if realistic:
         assert {row.fiscal_month for row in rows} == {"2024-02", "2024-03", "2024-04"}
@@ -127,10 +131,19 @@ def check_backtest(rows, _, realistic):
         assert all(65 <= row.interval_coverage_pct <= 95 for row in rows)
 
 
-def check_themes(rows, _, realistic):
-    assert all(row.mentions >= 2 and row.lift >= 1 and 1 <= row.theme_rank <= 5 for row in rows)
+def check_themes(rows, source_dir, realistic):
+    complaints = f"""SELECT product_id, list(lower(comment)) FROM ({sql_of("clean_feedback")})
+        WHERE rating < 3 AND has_comment AND product_id IS NOT NULL GROUP BY product_id"""
+    said = dict(run_sql(source_dir, complaints)[1])
+    assert {r.product_id: r.negative_comments for r in rows} == {p: len(said[p]) for p in said}
     assert len({(row.product_id, row.theme) for row in rows}) == len(rows)
-    assert rows or not realistic
+    if realistic:
+        # In the samples, complaints name their feature after "the", which no mood follows.
+        found = [row for row in rows if row.theme]
+        counts = [" ".join(said[row.product_id]).count(f"the {row.theme}") for row in found]
+        close = [abs(count - row.mentions) <= 0.2 * count for count, row in zip(counts, found)]
+        assert np.mean(close) >= 0.95
+        assert all(row.theme and row.symptom for row in rows if row.negative_comments >= 30)
 
 
 CHECKS = {
@@ -160,7 +173,8 @@ def evaluation(request, spark, strained_spark, data_dir, messy_dir, empty_dir):
         CHECKS[job](result.collect(), source_dir, data in ("sample", "large"))
         assert_scalable_plan(result)
 
-    yield from side_by_side(request, check)
+    with only_scalable_writes():
+        yield from side_by_side(request, check)
 
 
 @pytest.mark.parametrize("job", CHECKS)
@@ -258,17 +272,54 @@ def test_forecast_follows_sentiment_and_shrugs_off_bad_lines(spark, tmp_path):
     ]
 
 
-def test_themes_are_whole_phrases_without_filler_or_tokens(spark):
+def monthly_lines(unit, months, revenue=1000):
+    """One line of a unit for each of the given numbers of months before February 2024."""
+    days = [date(2024 + (1 - back) // 12, (1 - back) % 12 + 1, 1) for back in months]
+    line = {"_file": f"finance/{unit}/all.csv", "revenue": Decimal(revenue)}
+    return [line | {"_line": n, "report_date": str(day)} for n, day in enumerate(days)]
+
+
+def test_every_unit_keeps_its_whole_history_when_the_company_grows(spark, tmp_path):
+    lines = monthly_lines("old", range(1, 85)) + monthly_lines("closed", range(2, 14))
+    lines += [line for n in range(20) for line in monthly_lines(f"new{n}", [1])]
+    source_dir = write_sources(tmp_path, financial_lines=lines + monthly_lines("early", [0]))
+    expected = forecast.revenue_forecast(spark, source_dir, horizon=1)
+    columns = "business_unit", "history_months", "forecast_revenue"
+    assert rows_of(expected.where("business_unit NOT LIKE 'new%'"), *columns) == [
+        ("closed", 12, 1000.0),
+        ("early", 0, None),
+        ("old", 84, 1000.0),
+    ]
+
+
+def test_nothing_after_an_origin_changes_the_forecast_from_it(spark):
+    past = monthly_lines("old", range(6, 30), 500) + monthly_lines("other", range(6, 12), 900)
+    later = [line for n in range(40) for line in monthly_lines(f"new{n}", [1, 2], 10**6)]
+
+    def seen_from_the_past(lines, ratings):
+        history = forecast.unit_history(frame(spark, FINANCIAL_LINES, *lines))
+        origins = forecast.closed_months(history, RUN_DATE)[22:24]
+        return origins, rows_of(forecast.forecast_units(history, ratings, origins, horizon=2))
+
+    assert seen_from_the_past(past, {}) == seen_from_the_past(past + later, {2024 * 12: 1.0})
+
+
+def test_themes_name_each_product_s_own_cause_and_no_mood_or_token(spark):
     # The comments and the token are made up for the test.
     said = [
-        (1, "P1", "Hello team. The import wizard is down: made.up.token-0123456789"),
-        (2, "P2", "Hello team. " + "Well. " * 5000 + "It is NOT reliable"),
-        *[(5, "P1", "Hello team. Well. It is reliable, and it is never down")] * 200,
+        ("P1", "Hi. Well. This week the import wizard is down: made.Up3x.t0kenQz9Lm. Please fix"),
+        ("P2", "Hi. " + "Well. " * 5000 + "The audit log is NOT reliable. Please fix"),
+        ("P3", "two-factor-authentication"),
+        ("P4", "slow...crashes...unusable"),
+        ("P5", "made.Up3x.t0kenQz9Lm"),
     ]
-    rows = [{"rating": r, "product_id": p, "comment": c} for r, p, c in said * 10]
+    rows = [{"rating": 1, "product_id": p, "comment": c} for p, c in said * 3 + [("P6", "meh")]]
     found = themes.discover_themes(stage_feedback(frame(spark, FEEDBACK, *rows)))
-    assert rows_of(found, "product_id", "theme", "mentions", "example") == [
-        ("P1", "down", 10, "the import wizard is down"),
-        ("P1", "import wizard", 10, "the import wizard is down"),
-        ("P2", "not reliable", 10, "it is not reliable"),
+    assert rows_of(found, "product_id", "theme", "symptom", "share_pct") == [
+        ("P1", "import wizard", "is down", 100.0),
+        ("P2", "audit log", "is not reliable", 100.0),
+        ("P3", "two-factor-authentication", None, 100.0),
+        *(("P4", theme, None, 100.0) for theme in ("crashes", "slow", "unusable")),
+        ("P5", None, None, None),
+        ("P6", None, None, None),
     ]

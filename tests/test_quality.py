@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from tallyhouse.incremental.finance import LOADED_LINES, load_finance_files
-from tallyhouse.quality.duplicates import duplicate_accounts
+from tallyhouse.quality.duplicates import duplicate_accounts, mistyped_customer_ids
 from tallyhouse.quality.quarantine import ACCEPTED, QUARANTINE, RULES, feedback_quarantine
 from tallyhouse.quality.sources import daily_sync_volume
 from tallyhouse.quality.tokens import token_leak_audit
@@ -73,10 +73,36 @@ def test_a_company_entered_again_points_to_its_earliest_account(spark, tmp_path)
     assert rows_of(found) == [("A", " ACME inc", "B", True, None)]
 
 
-def test_a_silent_day_and_a_flood_stand_out(spark, tmp_path):
-    volumes = [12, 12, 0, 12, 37, 36]
+def volume_verdicts(spark, folder, volumes):
+    """The verdicts on feedback whose first day is in the stored table, and the rest in its feed."""
     days = [NEW_YEAR + timedelta(n) for n, volume in enumerate(volumes) for _ in range(volume)]
-    rows = [{"_row": number, "_synced": day} for number, day in enumerate(days)]
-    volume = daily_sync_volume(spark, write_sources(tmp_path, user_feedback=rows), date(2024, 1, 8))
-    verdicts = [verdict for _, verdict in rows_of(volume, "sync_date", "volume")]
-    assert verdicts == ["sparse", "usual", "low", "usual", "high", "usual", "low"]
+    stored = [{"_row": n, "_synced": day} for n, day in enumerate(days[: volumes[0]])]
+    changes = [{"_seq": n, "_row": 0, "_synced": day} for n, day in enumerate(days[volumes[0] :])]
+    source_dir = write_sources(folder, user_feedback=stored, feedback_changes=changes * 2)
+    volume = daily_sync_volume(spark, source_dir, NEW_YEAR.date() + timedelta(len(volumes) - 1))
+    assert rows_of(volume.where("source != 'user_feedback'"), "volume") == [("empty",)] * 5
+    rows = rows_of(volume.where("source = 'user_feedback'"), "sync_date", "synced_rows", "volume")
+    assert [count for _, count, _ in rows] == volumes
+    return [verdict for _, _, verdict in rows]
+
+
+def test_a_silent_day_and_a_flood_stand_out(spark, tmp_path):
+    verdicts = volume_verdicts(spark, tmp_path, [12, 12, 0, 12, 37, 36, 0])
+    assert verdicts == ["first", "usual", "low", "usual", "high", "usual", "low"]
+
+
+def test_every_day_of_a_long_outage_is_flagged(spark, tmp_path):
+    verdicts = volume_verdicts(spark, tmp_path, [100] * 10 + [0] * 30 + [9] * 30 + [100])
+    assert verdicts[9:] == ["usual", *["low"] * 60, "usual"]
+
+
+def test_a_quiet_source_is_judged_too(spark, tmp_path):
+    assert volume_verdicts(spark, tmp_path, [1, 1, 0, 4, 20])[2:] == ["usual", "usual", "high"]
+
+
+def test_the_exact_id_of_a_deleted_account_is_not_a_typo(spark, tmp_path):
+    accounts = [{"id": "abc"}, {"id": "ABC", "_deleted": True}, {"id": "Abc", "is_deleted": True}]
+    ids = ["abc", "ABC", "Abc", "aBC "]
+    feedback = [{"_row": n, "customer_id": name} for n, name in enumerate(ids)]
+    source_dir = write_sources(tmp_path, crm_accounts=accounts, user_feedback=feedback)
+    assert rows_of(mistyped_customer_ids(spark, source_dir)) == [("aBC ", "abc", 1)]

@@ -1,15 +1,19 @@
 """The shape of physical plans, where it decides whether a job scales."""
 
 import re
+from dataclasses import replace
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.defaults import RUN_DATE
 from tallyhouse.incremental.state import append_unseen
 from tallyhouse.jobs import JOBS
+from tallyhouse.plans.build import BuildError, build
 from tallyhouse.plans.catalog import STAGING, Selection, compute_table
-from tallyhouse.sources.warehouse import Warehouse
-from tests.support import executed_plan, rows_of
+from tallyhouse.sources.warehouse import PARTITION_BYTES_SETTING, Warehouse
+from tests.support import executed_plan, only_scalable_writes, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -45,20 +49,46 @@ def test_the_worklist_is_cut_to_length_before_its_shuffle(unabridged, messy_dir)
     assert re.search("WindowGroupLimit .*Partial", plan)
 
 
-def test_a_small_batch_neither_scans_nor_shuffles_a_much_changed_table(spark):
+def test_a_small_batch_reads_and_rewrites_only_its_own_partitions(spark):
     session = spark.newSession()
-    session.conf.set("spark.sql.maxMetadataStringLength", "5000")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20kb")
-    with Warehouse(session).transaction() as tx:
+    session.conf.set(PARTITION_BYTES_SETTING, "20000")
+    warehouse, batch = Warehouse(session), session.range(99_999, 100_001)
+    with warehouse.transaction() as tx:
         tx.replace("stored", session.range(100_000))
-        tx.upsert("stored", session.range(0, 100_000, 2), ["id"])
-    batch = session.range(99_998, 100_001)
-    known = tx.read("stored", matching=batch)
-    with mock.patch.object(tx, "append", lambda _, rows: rows):
-        new = append_unseen(tx, "stored", batch.union(batch), ["id"])
-    assert (rows_of(new), rows_of(known)) == ([(100_000,)], [(99_998,), (99_999,)])
-    assert "GreaterThanOrEqual(id,99998)" in executed_plan(new)
-    # The first scan is that of the table's base. It must be filtered before anything is shuffled.
-    for result in (new, known):
-        above_scan = executed_plan(result).split("FileScan")[0]
-        assert re.search("BroadcastHashJoin .*LeftSemi", above_scan.split("Exchange")[-1])
+        tx.partition("stored", ["id"])
+    before = set(warehouse.read("stored").inputFiles())
+    known = warehouse.snapshot().read("stored", matching=batch)
+    assert rows_of(known) == [(99_999,)]
+    assert len(known.inputFiles()) <= 2 and len(before) >= 16
+    with warehouse.transaction() as tx:
+        tx.upsert("stored", batch, ["id"])
+    assert before - set(warehouse.read("stored").inputFiles()) == set(known.inputFiles())
+    assert warehouse.read("stored").count() == 100_001
+
+
+def test_a_log_is_searched_by_key_range_and_never_rewritten(unabridged):
+    warehouse, batch = Warehouse(unabridged), unabridged.range(99_998, 100_001)
+    with warehouse.transaction() as tx:
+        tx.replace("log", unabridged.range(100_000))
+    before = set(warehouse.read("log").inputFiles())
+    with warehouse.transaction() as tx:
+        with mock.patch.object(tx, "append", lambda _, rows: rows):
+            unseen = append_unseen(tx, "log", batch, ["id"])
+        assert "GreaterThanOrEqual(id,99998)" in executed_plan(unseen)
+        assert rows_of(append_unseen(tx, "log", batch.union(batch), ["id"])) == [(100_000,)]
+    assert before < set(warehouse.read("log").inputFiles())
+
+
+@pytest.mark.parametrize(
+    "spoil",
+    [
+        lambda rows: rows.crossJoin(rows.select(F.col("product_id").alias("other"))),
+        lambda rows: rows.withColumn("product_id", F.udf(str)("product_id")),
+    ],
+)
+def test_an_unsound_plan_inside_a_stored_mart_is_noticed(spark, messy_dir, spoil):
+    staged, mart = Selection(["product_feedback"], with_inputs=True).resolve()
+    spoilt = replace(mart, transform=lambda feedback: spoil(mart.transform(feedback)))
+    with only_scalable_writes(), pytest.raises(BuildError) as failure:
+        build(spark, messy_dir, None, RUN_DATE, catalog=[staged, spoilt])
+    assert isinstance(failure.value.__cause__, AssertionError)

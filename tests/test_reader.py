@@ -1,5 +1,6 @@
 """Sources are read with their declared schemas."""
 
+import json
 from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
@@ -7,8 +8,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tallyhouse.marts.customers import user_session_summary
-from tallyhouse.sources.reader import MissingColumnsError, conform, read_source, source_name
-from tallyhouse.sources.schemas import FEEDBACK_CHANGES, SESSIONS
+from tallyhouse.sources.reader import MissingColumnsError, conform, read_source
+from tallyhouse.sources.schemas import FEEDBACK_CHANGES, SESSION_CHANGES, SESSIONS
+from tallyhouse.sources.settings import Settings, SourceSettings, source_name
+from tallyhouse.streaming.sessions import stream_active_sessions
 from tests.support import arrow_table, frame, rows_of
 
 
@@ -19,6 +22,36 @@ def test_a_missing_column_is_an_error(spark, tmp_path):
         read_source(spark, tmp_path, SESSIONS)
 
 
+@pytest.mark.parametrize("short", [0, 1, 2])
+def test_a_column_missing_from_any_file_is_an_error(spark, tmp_path, short):
+    folder = tmp_path / "raw 100%" / source_name(SESSIONS)
+    folder.mkdir(parents=True)
+    for number in range(3):
+        rows = arrow_table(SESSIONS, [{"_id": str(number), "_deleted": True}])
+        pq.write_table(rows.drop_columns(["_deleted"] * (number == short)), folder / f"{number}")
+    with pytest.raises(MissingColumnsError, match=f"lacks _deleted in .*/{short}$"):
+        read_source(spark, folder.parent, SESSIONS)
+
+
+def test_settings_give_each_source_its_own_place_and_sync_columns(spark, tmp_path):
+    stored = frame(spark, SESSIONS, *({"_id": name, "user_id": "u"} for name in "abc"))
+    stored.withColumnRenamed("_synced", "loaded").write.parquet(f"{tmp_path}/export")
+    changes = frame(spark, SESSION_CHANGES, {"_seq": 1, "_id": "a", "_deleted": True})
+    changes.withColumnRenamed("_deleted", "gone").coalesce(1).write.saveAsTable("sign_outs")
+    sources = {
+        SESSIONS.name: {"location": f"{tmp_path}/export", "loaded_at_column": "loaded"},
+        SESSION_CHANGES.name: {"location": "catalog:sign_outs", "deleted_column": "gone"},
+    }
+    (tmp_path / "settings.json").write_text(json.dumps({"sources": sources}))
+    active = stream_active_sessions(spark, f"{tmp_path}/settings.json")
+    assert rows_of(active, "user_id", "active_session_count") == [("u", 2)]
+    unmapped = Settings(sources={SESSIONS.name: SourceSettings(f"{tmp_path}/export")})
+    with pytest.raises(MissingColumnsError, match="_synced"):
+        read_source(spark, unmapped, SESSIONS)
+    with pytest.raises(ValueError, match="no location"):
+        read_source(spark, unmapped, SESSION_CHANGES)
+
+
 def test_a_folder_without_files_is_empty_but_an_absent_one_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_source(spark, tmp_path, SESSIONS)
@@ -53,6 +86,6 @@ def test_another_sync_tool_s_names_and_zoned_times_conform(strained_spark):
         [("s", 7, None, loaded.replace(tzinfo=timezone.utc), False)],
         "_ID string, user_id int, jwt string, loaded timestamp, gone boolean",
     )
-    conformed = conform(table, SESSIONS, renames={"loaded": "_synced", "gone": "_deleted"})
+    conformed = conform(table, SESSIONS, SourceSettings(None, "loaded", "gone"))
     assert dict(conformed.dtypes) == SESSIONS.readable_columns()
     assert rows_of(conformed) == [("s", "7", loaded, False)]

@@ -3,26 +3,36 @@
 import os
 import shutil
 import threading
+from collections import defaultdict
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.incremental.batches import run_in_batches
-from tallyhouse.incremental.finance import FILE_REPLACEMENT
+from tallyhouse.incremental.finance import FILE_REPLACEMENT, incremental_financial_overview
 from tallyhouse.incremental.history import account_history
-from tallyhouse.incremental.marts import PRODUCT_REFRESH, customer_refresh
+from tallyhouse.incremental.marts import (
+    PRODUCT_REFRESH,
+    customer_refresh,
+    incremental_customer_360,
+    incremental_product_feedback,
+)
 from tallyhouse.jobs import JOBS
-from tallyhouse.sources.schemas import RAW_TABLES
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.plans.tables import product_feedback
+from tallyhouse.sources.schemas import FEEDBACK, RAW_TABLES
+from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.feedback import ALERT_STREAM, ALERTS, stream_monthly_sentiment
-from tallyhouse.streaming.health import stream_customer_health
-from tallyhouse.streaming.runner import start_stream
+from tallyhouse.streaming.health import HEALTH, HEALTH_STREAM, stream_customer_health
+from tallyhouse.streaming.runner import run_stream, start_stream
 from tallyhouse.streaming.sessions import stream_active_sessions
 from tests.messy_data import messy_sources
 from tests.support import (
+    arrow_table,
     assert_matches_sql,
     land,
     rows_of,
@@ -57,13 +67,13 @@ class Stops:
 
     def wrap(self, transaction):
         @contextmanager
-        def stopping(warehouse, owner=None):
-            with transaction(warehouse, owner) as tx:
-                before = dict(tx.tables)
+        def stopping(warehouse):
+            job = warehouse.path.split("/")[-2]
+            with transaction(warehouse) as tx:
                 yield tx
-                is_batch = before and tx.tables != before
-                self._stop_if_planned(owner, "before", is_batch)
-            self._stop_if_planned(owner, "after", is_batch)
+                is_batch = bool(tx._updated)
+                self._stop_if_planned(job, "before", is_batch)
+            self._stop_if_planned(job, "after", is_batch)
 
         return stopping
 
@@ -79,13 +89,13 @@ def interrupted_runs(request, spark, tmp_path_factory):
     root, stops = tmp_path_factory.mktemp("updates"), Stops()
 
     def check(job):
-        """Land the feeds in two parts, and stop the job once while it works on each."""
+        """Land the feeds in two parts, the earlier rows last, and stop the job once on each."""
         source_dir, target = root / job / "raw", root / job / "target"
         fixed = [table.name for table in RAW_TABLES[: 1 if job in STREAMS_OF_RAW_TABLES else None]]
         first, second = {}, {}
         for name, rows in messy_sources(seed=2).items():
             if job in BATCH_UPDATES and name not in fixed:
-                rows.sort(key=lambda row: row["_landed"])
+                rows.sort(key=lambda row: row.get("_landed", 0), reverse=True)
             middle = len(rows) if name in fixed else len(rows) // 2
             first[name], second[name] = rows[:middle], rows[middle:]
         for part, moment in [(first, "after"), (second, "before")]:
@@ -113,7 +123,7 @@ def repeated_runs(request, spark, messy_dir, tmp_path_factory):
     def check(job):
         JOBS[job](spark, messy_dir, root / job, batches=1)
         with Warehouse(spark, root / job).transaction() as tx:
-            tx.notes = {note: value for note, value in tx.notes.items() if "/landed/" not in note}
+            tx.drop(f"{job}_files")
         assert_matches_sql(JOBS[job](spark, messy_dir, root / job), messy_dir, sql_of(job))
 
     yield from side_by_side(request, check)
@@ -124,10 +134,17 @@ def test_applying_a_whole_feed_again_changes_nothing(repeated_runs, job):
     repeated_runs(job=job)
 
 
-def changed_values(warehouse, table, column):
-    """The values of a column in everything written to a table since its first state."""
-    folders = [warehouse.folder / one for one in warehouse.snapshot().table(table).changes]
-    return {value for (value,) in rows_of(warehouse.spark.read.parquet(*folders), column)}
+@pytest.fixture
+def redone(monkeypatch):
+    """For each table, the values of the first key column that updates have replaced."""
+    keys_by_table, replace_keys = defaultdict(set), Transaction.replace_keys
+
+    def recording(tx, name, keys, rows):
+        keys_by_table[name].update(key[0] for key in keys.collect())
+        replace_keys(tx, name, keys, rows)
+
+    monkeypatch.setattr(Transaction, "replace_keys", recording)
+    return keys_by_table
 
 
 @pytest.fixture
@@ -149,17 +166,17 @@ def few_changes(tmp_path):
     )
 
 
-def test_only_affected_products_are_rewritten(spark, few_changes):
+def test_only_affected_products_are_rewritten(spark, few_changes, redone):
     warehouse = run_in_batches(spark, few_changes, None, PRODUCT_REFRESH, batches=1)
-    assert changed_values(warehouse, "product_feedback", "product_id") == {"P1", "P2", "P3"}
+    assert redone["product_feedback"] == {"P1", "P2", "P3"}
     reviews = rows_of(warehouse.read("product_feedback"), "product_id", "total_reviews")
     assert reviews == [("P2", 2), ("P4", 1), ("P5", 1)]
 
 
-def test_only_affected_accounts_are_rewritten(spark, few_changes, tmp_path):
+def test_only_affected_accounts_are_rewritten(spark, few_changes, tmp_path, redone):
     job = customer_refresh(date(2024, 4, 1))
     warehouse = run_in_batches(spark, few_changes, tmp_path / "target", job, batches=1)
-    assert changed_values(warehouse, "customer_360", "account_id") == {"A1", "A2", "A3", "A4"}
+    assert redone["customer_360"] == {"A1", "A2", "A3", "A4"}
     assert "made-up-token" not in stored_text(tmp_path / "target")
 
 
@@ -168,7 +185,7 @@ def test_no_token_reaches_a_stream_s_files(spark, few_changes, tmp_path):
     assert "made-up-token" not in stored_text(tmp_path / "target")
 
 
-def test_an_older_upload_that_lands_later_is_ignored(spark, tmp_path):
+def test_an_older_upload_that_lands_later_is_ignored(spark, tmp_path, redone):
     def upload(number, synced_day, revenue):
         times = {"_synced": datetime(2024, 3, synced_day), "_landed": datetime(2024, 3, 9 + number)}
         return {"_seq": number, "_file": "a", "content": f"header\nL,,{revenue},0"} | times
@@ -179,7 +196,7 @@ def test_an_older_upload_that_lands_later_is_ignored(spark, tmp_path):
     warehouse = run_in_batches(spark, source_dir, None, FILE_REPLACEMENT, batches=2)
     stored = rows_of(warehouse.read("financial_lines"), "_file", "revenue")
     assert stored == [("a", 50), ("b", 1), ("b", 1)]
-    assert changed_values(warehouse, "financial_lines", "_file") == {"a"}
+    assert redone["financial_lines"] == {"a"}
 
 
 def test_a_late_version_splits_a_stored_period(spark, tmp_path):
@@ -202,13 +219,61 @@ def test_a_single_file_is_streamed_in_several_batches_and_must_not_change(spark,
     source_dir, target = write_sources(tmp_path / "raw", user_feedback=rows), tmp_path / "target"
     months = stream_monthly_sentiment(spark, source_dir, target, batches=3)
     assert rows_of(months, "monthly_feedback_count") == [(9,)]
-    counts = changed_values(Warehouse(spark, target), "monthly_sentiment", "monthly_feedback_count")
-    assert counts == {3, 6, 9}
+    assert Warehouse(spark, target).snapshot().notes["stream_monthly_sentiment/batch"] == 2
     write_sources(tmp_path / "raw", user_feedback=rows[:1])
     with pytest.raises(ValueError, match="has changed"):
         stream_monthly_sentiment(spark, source_dir, target)
 
 
+def test_every_batch_leaves_all_accounts_scored_on_the_activity_so_far(spark, tmp_path):
+    source_dir, seen = land(tmp_path, crm_accounts=[{"id": name} for name in "ABC"]), []
+    for number in range(3):
+        review = {"_row": number, "customer_id": "C", "rating": 5}
+        session = {"_id": str(number), "user_id": "B"}
+        land(tmp_path, user_feedback=[review], login_sessions=[session])
+
+    def watched(tx, batch):
+        HEALTH_STREAM.apply(tx, batch)
+        seen.append(rows_of(tx.read(HEALTH), "account_id", "customer_health_score"))
+
+    run_stream(spark, source_dir, None, replace(HEALTH_STREAM, apply=watched), batches=3)
+    assert seen == [[("A", 0.0), ("B", 2.0 * sessions), ("C", 80.0)] for sessions in (1, 2, 3)]
+
+
+def test_a_refresh_starts_over_once_a_build_has_replaced_its_mart(spark, few_changes, tmp_path):
+    target = tmp_path / "target"
+    refreshed = rows_of(incremental_product_feedback(spark, few_changes, target))
+    assert rows_of(product_feedback(spark, few_changes, target)) != refreshed
+    assert rows_of(incremental_product_feedback(spark, few_changes, target)) == refreshed
+
+
+def test_a_later_run_ages_every_stored_account_and_reapplies_nothing(spark, tmp_path, redone):
+    account = {"_seq": 1, "id": "A", "created_date": datetime(2024, 1, 1)}
+    source_dir = write_sources(tmp_path / "raw", account_changes=[account])
+    for day, expected in [(2, {"A"}), (9, set())]:
+        incremental_customer_360(spark, source_dir, tmp_path / "target", date(2024, 1, day))
+        stored = spark.read.parquet(f"{tmp_path}/target/tables/customer_360")
+        assert rows_of(stored, "account_age_days") == [(day - 1,)]
+        assert redone.pop("customer_360", set()) == expected
+
+
+def test_months_before_an_upload_are_not_restated(spark, tmp_path, redone):
+    lines = [
+        {"_file": f"{month}", "_line": 1, "report_date": f"2023-{month}-1", "revenue": Decimal(10)}
+        for month in (1, 2, 3, 4)
+    ]
+    upload = {"_seq": 1, "_file": "3", "content": "header\nL,2023-05-01,5,0"}
+    source_dir = write_sources(tmp_path, financial_lines=lines, finance_uploads=[upload])
+    overview = incremental_financial_overview(spark, source_dir)
+    assert rows_of(overview, "fiscal_month", "prev_period_revenue", "cumulative_revenue") == [
+        ("2023-01", None, 10),
+        ("2023-02", 10, 20),
+        ("2023-04", 10, 30),
+        ("2023-05", 10, 35),
+    ]
+    assert redone["financial_overview"] == {"2023-03", "2023-04", "2023-05", None}
+
+
 def test_activity_counts_once_its_account_arrives(spark, tmp_path):
     source_dir, target = tmp_path / "raw", tmp_path / "target"
     sessions = [{"_id": "s", "user_id": "A"}]
@@ -219,7 +284,7 @@ def test_activity_counts_once_its_account_arrives(spark, tmp_path):
     assert rows_of(health, "account_id", "customer_health_score") == [("A", 2.0)]
 
 
-def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
+def test_a_running_stream_picks_up_files_as_they_land_but_no_short_one(spark, tmp_path):
     source_dir = land(tmp_path, crm_accounts=[{"id": "A", "owner_id": "O"}], user_feedback=[])
     warehouse = Warehouse(spark)
     query = start_stream(warehouse, source_dir, ALERT_STREAM, every="100 milliseconds")
@@ -228,6 +293,12 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
             land(tmp_path, user_feedback=[{"_row": row, "customer_id": "A", "rating": 1}])
             query.processAllAvailable()
             assert rows_of(warehouse.read(ALERTS), "owner_id") == [("O",)] * row
+        short = arrow_table(FEEDBACK, [{"_row": 3, "customer_id": "A", "rating": 1}])
+        pq.write_table(short.drop_columns(["_deleted"]), tmp_path / "short")
+        (tmp_path / "short").rename(tmp_path / "user_feedback.parquet" / "short.parquet")
+        with pytest.raises(StreamingQueryException, match="lacks _deleted"):
+            query.processAllAvailable()
+        assert warehouse.read(ALERTS).count() == 2
     finally:
         query.stop()
 

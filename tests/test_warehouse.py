@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.files import CHECKPOINT_DIR_SETTING, Folder, scratch_folder, scratch_scope
 from tallyhouse.session import concurrently
-from tallyhouse.sources import warehouse as storage
-from tallyhouse.sources.publishing import expose, publish, read_published
-from tallyhouse.sources.warehouse import NotStoredError, Warehouse, WriteConflictError
+from tallyhouse.sources import swap
+from tallyhouse.sources.publishing import publish
+from tallyhouse.sources.warehouse import NotStoredError, Warehouse
 from tests.support import assert_same_rows, executed_plan, failing, rows_of
 
 
@@ -35,24 +35,43 @@ def test_a_failed_transaction_changes_nothing(spark, warehouse):
         warehouse.read("others")
 
 
-def test_a_reader_keeps_the_version_it_started_with(spark, warehouse):
-    earlier = warehouse.read("numbers")
-    with warehouse.transaction() as tx:
-        tx.replace("numbers", spark.range(7, 8))
-    assert rows_of(earlier) == [(0,), (1,)]
-    assert rows_of(Warehouse(spark, warehouse.path).read("numbers")) == [(7,)]
+def test_a_swap_that_is_cut_off_at_any_rename_is_finished_by_the_next_reader(spark, warehouse):
+    move = Folder.move
+    for renames in range(6):
+        left = iter(range(renames))
+
+        def dying(folder, name, new_name):
+            if next(left, None) is None:
+                raise InterruptedError("made-up stop")
+            move(folder, name, new_name)
+
+        with mock.patch.object(Folder, "move", dying), pytest.raises(InterruptedError):
+            with warehouse.transaction() as tx:
+                tx.replace_all(dict.fromkeys(["numbers", "twin"], spark.range(renames, 7)))
+                tx.notes["renames"] = renames
+        stored = warehouse.snapshot()
+        assert stored.notes == {"renames": renames}
+        assert stored.read("numbers").count() == stored.read("twin").count() == 7 - renames
+
+
+def test_only_what_this_run_wrote_is_removed(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(swap, "_own_writes", set())
+    for number in (7, 8, 9):
+        with warehouse.transaction() as tx:
+            tx.replace("numbers", spark.range(number, number + 1))
+        assert rows_of(spark.read.parquet(warehouse.location("numbers"))) == [(number,)]
     (stale,) = warehouse.stale_folders()
-    assert rows_of(spark.read.parquet(stale)) == [(0,), (1,)]
+    assert rows_of(spark.read.parquet(f"{stale}/old/tables-numbers")) == [(0,), (1,)]
 
 
-def test_random_updates_match_a_list_across_compactions(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "COMPACTION_INTERVAL", 4)
+def test_random_updates_match_a_list_as_the_table_outgrows_its_partitions(strained_spark):
+    spark, warehouse = strained_spark, Warehouse(strained_spark)
     chance, schema, expected = random.Random(2), "key string, step int", []
     with warehouse.transaction() as tx:
         tx.create("items", schema)
-    for step, action in enumerate(["append", "upsert", "replace_keys"] * 3 + ["append"]):
-        keys = chance.sample([None, "", " ", "a", "A"], 3)
-        rows = [(key, step) for key in (keys[:2] * 2 if action == "replace_keys" else keys)]
+    for step, action in enumerate(["upsert", "append", *["upsert", "replace_keys"] * 4]):
+        keys = chance.sample([None, "", " ", *map(str, range(5000))], 1500 if step < 7 else 3)
+        rows = [(key, step) for key in (keys[1:] * 2 if action == "replace_keys" else keys)]
         new = spark.createDataFrame(rows, schema).coalesce(1)
         with warehouse.transaction() as tx:
             if action == "append":
@@ -62,42 +81,25 @@ def test_random_updates_match_a_list_across_compactions(spark, warehouse, monkey
             else:
                 tx.replace_keys("items", spark.createDataFrame(zip(keys), "key string"), new)
         expected = [row for row in expected if action == "append" or row[0] not in keys] + rows
-        assert_same_rows(rows_of(warehouse.read("items")), expected)
-    assert len(warehouse.snapshot().table("items").changes) == 2
+        assert_same_rows(rows_of(spark.read.parquet(warehouse.location("items"))), expected)
+    assert warehouse.snapshot().table("items").partitions > 2
+    assert warehouse.stale_folders() == []
 
 
-def test_added_columns_are_null_in_earlier_rows(spark, warehouse):
+def test_a_table_whose_last_row_goes_stays_readable(strained_spark):
+    warehouse, numbers = Warehouse(strained_spark), strained_spark.range(5_000)
     with warehouse.transaction() as tx:
-        tx.add_columns("numbers", "id bigint, name string")
-        tx.upsert("numbers", spark.range(1, 2).withColumn("name", F.lit("one")), ["id"])
-    assert rows_of(warehouse.read("numbers")) == [(0, None), (1, "one")]
+        tx.replace("numbers", numbers)
+        tx.replace_keys("numbers", numbers, numbers.where(F.lit(False)))
+    assert strained_spark.read.parquet(warehouse.location("numbers")).select("id").isEmpty()
 
 
-def test_writers_of_different_tables_merge_and_of_one_table_conflict(spark, warehouse):
+def test_writers_of_different_tables_keep_each_other_s_work(spark, warehouse):
     other = Warehouse(spark, warehouse.path)
     with warehouse.transaction() as ours, other.transaction() as theirs:
         ours.create("ours", "id int")
         theirs.create("theirs", "id int")
     assert set(warehouse.snapshot().tables) == {"numbers", "ours", "theirs"}
-    with pytest.raises(WriteConflictError):
-        with warehouse.transaction() as ours, other.transaction() as theirs:
-            ours.create("numbers", "ours int")
-            theirs.create("numbers", "theirs int")
-    assert warehouse.read("numbers").columns == ["theirs"]
-
-
-def test_a_job_s_table_is_closed_to_other_writers(spark, warehouse):
-    with warehouse.transaction("some_job") as tx:
-        tx.create("state", "id bigint")
-    with pytest.raises(WriteConflictError, match="some_job"), warehouse.transaction() as tx:
-        tx.replace("state", spark.range(1))
-
-
-def test_the_newest_of_many_commits_is_found(spark, warehouse):
-    for number in range(20):
-        with warehouse.transaction() as tx:
-            tx.notes["number"] = number
-        assert Warehouse(spark, warehouse.path).snapshot().notes == {"number": number}
 
 
 def test_a_text_file_is_never_overwritten(spark, tmp_path):
@@ -131,13 +133,22 @@ def test_a_cluster_must_name_a_shared_folder(master):
         scratch_folder(session, "test")
 
 
-def test_publishing_to_a_folder_replaces_rows_and_schema(spark, tmp_path):
-    publish(spark.range(3), tmp_path)
-    texts = [("",), (" a ",), (None,)]
-    assert rows_of(publish(spark.createDataFrame(texts, "text string"), tmp_path)) == texts
+def test_publishing_replaces_plain_parquet_and_sets_it_aside(spark, tmp_path):
+    target, texts = str(tmp_path / "report"), [("",), (" a ",), (None,)]
+    spark.range(3).write.parquet(target)
+    for _ in range(3):
+        assert rows_of(publish(spark.createDataFrame(texts, "text string"), target)) == texts
     with pytest.raises(Exception, match="made-up fault"):
-        publish(failing(spark.range(3)), tmp_path)
-    assert rows_of(read_published(spark, tmp_path), "text") == texts
+        publish(failing(spark.range(3)), target)
+    assert rows_of(spark.read.parquet(target, mergeSchema=True)) == texts
+    (kept,) = tmp_path.glob(".report.work/*")
+    assert spark.read.parquet(f"{kept}/old/report").count() == 3
+
+
+def test_a_cluster_does_not_publish_to_a_local_default_folder(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.publishing.is_local", lambda _: False)
+    with pytest.raises(ValueError, match="all executors share"):
+        publish(spark.range(1), name="somewhere")
 
 
 def test_publishing_takes_over_a_name_from_a_table(spark):
@@ -151,12 +162,19 @@ def test_publishing_takes_over_a_name_from_a_table(spark):
 
 def test_a_partitioned_publication_keeps_its_schema_and_is_pruned(spark, tmp_path):
     rows = spark.range(4).selectExpr("id % 2 AS part", "id")
-    by_name = publish(rows, tmp_path, "partitioned", partition_by=["part"])
-    for published in (by_name, read_published(spark, tmp_path)):
+    by_name = publish(rows, tmp_path / "named", "partitioned", partition_by=["part"])
+    for published in (by_name, publish(rows, tmp_path / "unnamed", partition_by=["part"])):
         assert (published.dtypes, rows_of(published)) == (rows.dtypes, rows_of(rows))
         assert "PartitionFilters: [isnotnull(part" in executed_plan(published.where("part = 1"))
 
 
-def test_exposed_tables_are_readable_by_sql(spark, warehouse):
-    expose(warehouse, "exposed", ["numbers"])
+def test_exposed_tables_follow_updates_and_rebuilds(spark, warehouse):
+    warehouse.expose("exposed")
     assert rows_of(spark.table("exposed.numbers")) == [(0,), (1,)]
+    with warehouse.transaction() as tx:
+        tx.replace_keys("numbers", spark.range(1, 3), spark.range(2, 3))
+    assert rows_of(spark.table("exposed.numbers")) == [(0,), (2,)]
+    with warehouse.transaction() as tx:
+        tx.replace("numbers", spark.range(1).select(F.lit("one").alias("word")))
+    assert rows_of(spark.table("exposed.numbers"), "word") == [("one",)]
+    assert [table.name for table in spark.catalog.listTables("exposed")] == ["numbers"]
