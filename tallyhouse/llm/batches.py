@@ -55,7 +55,9 @@ def map_cogroups(
 ) -> DataFrame:
     """`map_groups` over the rows that two frames have for each key."""
     declared = _prepare(left.sparkSession, schema)
-    together = left.groupBy(*key).cogroup(right.groupBy(*key))
+    # Renaming keeps Spark from confusing the key columns of two frames with a common source.
+    ours, theirs = (side.toDF(*side.columns).groupBy(*key) for side in (left, right))
+    together = ours.cogroup(theirs)
     return together.applyInArrow(lambda a, b: pa.table(transform(a, b), declared), schema)
 
 
@@ -99,6 +101,17 @@ def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return offsets_of(np.asarray(sizes)), np.asarray(pc.list_flatten(lists))
 
 
+def content_of(strings: pa.Array) -> pa.Buffer:
+    """The UTF-8 bytes of all strings, one after another."""
+    return pc.binary_join(lists_of([0, len(strings)], strings), "")[0].as_buffer()
+
+
+def strings_of(offsets: np.ndarray, content: pa.Buffer) -> pa.Array:
+    """Runs of UTF-8 bytes as a column of strings."""
+    edges = pa.py_buffer(offsets.astype(np.int32))
+    return pa.StringArray.from_buffers(len(offsets) - 1, edges, content)
+
+
 def _bounded(batch: pa.RecordBatch | pa.Array) -> Iterator:
     if len(batch) > 1 and batch.nbytes > BATCH_BYTES:
         yield from _bounded(batch.slice(0, len(batch) // 2))

@@ -8,7 +8,6 @@ Before the join, a bit filter of the benchmark's seeds discards most of the corp
 bounded, and a benchmark too large for it only lets more seeds through.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceNormalizer
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from tallyhouse.llm.batches import flattened, lists_of, offsets_of
+from tallyhouse.llm.batches import content_of, flattened, lists_of, offsets_of, strings_of
 from tallyhouse.llm.words import WordMemo
 
 Output = TypeVar("Output")
@@ -77,25 +77,27 @@ class PieceTransducer:
         """
         normal = self.normalise(texts)
         offsets = offsets_of(np.asarray(pc.binary_length(normal)))
-        content = pc.binary_join(lists_of([0, len(normal)], normal), "")[0].as_buffer()
+        content = content_of(normal)
         octets = np.frombuffer(content, np.uint8)
         cuts = np.ones(len(octets) + 1, bool)
         cuts[1:-1] = self._separable.take(octets[:-1].astype(np.uint16) << 8 | octets[1:])
         cuts[offsets] = True
-        edges = np.flatnonzero(cuts).astype(np.int32)
-        stretches = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), content)
-        distinct = stretches.dictionary_encode()
+        edges = np.flatnonzero(cuts)
+        distinct = strings_of(edges, content).dictionary_encode()
         id_offsets, ids = flattened(self._paths(distinct.dictionary).take(distinct.indices))
         return lists_of(id_offsets[np.searchsorted(edges, offsets)], ids)
 
     def decode(self, token_ids: pa.Array) -> list[str]:
-        """Run the lexicon backwards. Stray bytes become U+FFFD, and unknown ids the model's sign."""
+        """Run the lexicon backwards. Bytes that form no character become U+FFFD."""
         surfaces, offsets = self._surfaces, flattened(token_ids)[0]
         ids = np.asarray(pc.list_flatten(token_ids).fill_null(-1))
         ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, self._unknown_id)
         joined = pc.binary_join(lists_of(offsets, surfaces.take(ids)), b"")
-        added = " " if self._adds_space else ""
-        return [text.decode(errors="replace").removeprefix(added) for text in joined.to_pylist()]
+        added = SPACE_MARK.encode() if self._adds_space else b""
+        return [
+            text.removeprefix(added).replace(SPACE_MARK.encode(), b" ").decode(errors="replace")
+            for text in joined.to_pylist()
+        ]
 
     def normalise(self, texts: pa.Array) -> pa.Array:
         """What the normaliser writes for each text, with the space mark as a plain space."""
@@ -195,7 +197,7 @@ class PieceTransducer:
         surfaces = [b""] * len(self._proto.pieces)
         surfaces[self._unknown_id] = self._proto.trainer_spec.unk_surface.encode()
         for characters, (number, _) in self._pieces.items():
-            surfaces[number] = characters.encode()
+            surfaces[number] = characters.replace(" ", SPACE_MARK).encode()
         for octet, number in self._byte_ids.items():
             surfaces[number] = bytes([octet])
         return pa.array(surfaces)
