@@ -12,6 +12,7 @@ A file is a sequence of little-endian 64-bit fields:
     words           the packed token ids
 """
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from itertools import chain
@@ -26,7 +27,15 @@ from tokenizers import Tokenizer
 
 from tallyhouse.files import Folder
 from tallyhouse.llm import simple8b
-from tallyhouse.llm.batches import Columns, flattened, lists_of, map_partitions, offsets_of
+from tallyhouse.llm.batches import (
+    Columns,
+    content_of,
+    flattened,
+    lists_of,
+    map_partitions,
+    offsets_of,
+    strings_of,
+)
 from tallyhouse.llm.corpus import texts_of
 from tallyhouse.llm.shared_files import empty_folder, open_file, write_part
 from tallyhouse.llm.words import WordMemo, Words
@@ -35,14 +44,17 @@ MAGIC = b"SIMPLE8B"
 SECTIONS = 6
 MANIFEST = "manifest"
 DEFAULT_FILE_TOKENS = 2_000_000
-# A tokenizer that keeps white space, or joins words, encodes this differently word by word.
-SPACING_PROBE = " It's one of\tthe  U.S. 12 34 words ,\r\nin New York\x0b\x0c!\n\n"
+TRAILING = "!#$%&*,.:;?"
+PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{TRAILING}]*$"
+# A tokenizer that keeps white space or case, or joins words to what follows, shows it on this text.
+PROBE = f" It's one of\tthe  U.S. 12 34 words ,\r\nin New York, Café{TRAILING} END.\x0b\x0c!\n\n"
 
 
 class TextEncoder:
     """Encodes texts with a `tokenizers` vocabulary, without adding special tokens.
 
-    Where the tokenizer drops white space, each distinct word is encoded once and remembered.
+    Where the tokenizer ignores white space and case and sets punctuation apart, each distinct word
+    is encoded once and remembered, in lower case and without the punctuation after it.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -55,9 +67,7 @@ class TextEncoder:
                 texts.to_pylist(), add_special_tokens=False
             )
             return flattened(pa.array([one.ids for one in encodings], pa.list_(pa.int32())))
-        words = Words.split(texts)
-        word_offsets, ids = flattened(self._memo(words.vocabulary).take(words.codes))
-        return word_offsets[words.offsets], ids
+        return self._encode_by_word(texts)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -73,10 +83,17 @@ class TextEncoder:
     @cached_property
     def _word_by_word(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(token.content.split() != [token.content] for token in added):
+        if not all(re.fullmatch(r"[<\[]\S+", token.content) for token in added):
             return False
-        whole = self._tokenizer.encode(SPACING_PROBE, add_special_tokens=False).ids
-        return whole == self._encode_words(pa.array(SPACING_PROBE.split())).flatten().to_pylist()
+        whole = self._tokenizer.encode(PROBE, add_special_tokens=False).ids
+        return whole == self._encode_by_word(pa.array([PROBE]))[1].tolist()
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.split(texts)
+        halves = _stems_and_endings(words.vocabulary).dictionary_encode()
+        half_offsets, ids = flattened(self._memo(halves.dictionary).take(halves.indices))
+        word_offsets, ids = flattened(lists_of(half_offsets[::2], ids).take(words.codes))
+        return word_offsets[words.offsets], ids
 
     def _encode_words(self, words: pa.Array, at_once: int = 256) -> pa.Array:
         ids, sizes = [], np.zeros(len(words), np.int64)
@@ -110,7 +127,7 @@ def write_token_files(
 
     def tokenise(batch: pa.RecordBatch) -> pa.Table:
         offsets, ids = encoder.value.encode(batch["text"])
-        ended = np.insert(ids.astype(np.int64), offsets[1:], end_id)
+        ended = np.insert(ids, offsets[1:], end_id)
         token_ids = lists_of(offsets + np.arange(len(offsets)), ended)
         return pa.table({"doc_id": batch["doc_id"], "token_ids": token_ids})
 
@@ -185,6 +202,19 @@ def decode_file(content: bytes) -> tuple[pa.Array, np.ndarray, simple8b.Packed]:
     return pa.array(doc_ids, mask=np.isin(np.arange(len(doc_ids)), missing)), offsets, packed
 
 
+def _stems_and_endings(words: pa.Array) -> pa.Array:
+    """Two strings per word: a plain one's lower-cased letters and its punctuation.
+
+    Any other word stays whole, and is followed by an empty string.
+    """
+    plain = pc.match_substring_regex(words, PLAIN_WORD)
+    words = pc.if_else(plain, pc.ascii_lower(words), words)
+    sizes = np.asarray(pc.binary_length(words))
+    stems = np.where(plain, pc.binary_length(pc.ascii_rtrim(words, TRAILING)), sizes)
+    halves = np.column_stack([stems, sizes - stems]).ravel()
+    return strings_of(offsets_of(halves), content_of(words))
+
+
 def _spans(offsets: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
     """Runs of documents, each ending with the one that takes it to `most` ids."""
     first, count = 0, len(offsets) - 1
