@@ -140,7 +140,8 @@ def train_toxicity(
         .sort_by([("toxic", "ascending"), ("used", "ascending")])
     )
     texts, toxic = sample["text"].combine_chunks(), np.asarray(sample["toxic"]) == 1
-    return fit_model(texts, toxic, kernel, landmarks, cost)
+    (prevalence,) = known.agg(F.avg("toxic")).first()
+    return fit_model(texts, toxic, prevalence, kernel, landmarks, cost)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -158,9 +159,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def fit_model(
-    texts: pa.Array, toxic: np.ndarray, kernel: SubsequenceKernel, landmarks: int, cost: float
+    texts: pa.Array,
+    toxic: np.ndarray,
+    prevalence: float,
+    kernel: SubsequenceKernel,
+    landmarks: int,
+    cost: float,
 ) -> ToxicityModel:
-    """Fit the machine and its calibration to a sample that fits in memory."""
+    """Fit to a sample in memory. Of all labelled texts, the share `prevalence` is toxic."""
     sentences = Sentences.split(texts)
     words, suspect = sentences.words, toxic[sentences.texts]
     in_suspect = suspect[owners_of(words.offsets)]
@@ -192,7 +198,8 @@ def fit_model(
         machine = np.append(whitening @ weights[:-1], weights[-1])
         margins = _affine(similarities, machine)
         blamed = _blamed_words(sentences, suspect, margins, also_above=0)
-    calibration = _fit_logistic(sentences.evidence(sentences.worst(margins)), toxic)
+    shares = np.where(toxic, prevalence / toxic.mean(), (1 - prevalence) / (1 - toxic.mean()))
+    calibration = _fit_logistic(sentences.evidence(sentences.worst(margins)), toxic, shares)
     return ToxicityModel(basis, machine, calibration)
 
 
@@ -301,13 +308,14 @@ def _fit_machine(examples: list[tuple[np.ndarray, int, np.ndarray]], start: np.n
     return weights
 
 
-def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray, shares: np.ndarray) -> np.ndarray:
     rows = np.column_stack([evidence, np.ones(len(evidence))])
     weights, ridge = np.zeros(rows.shape[1]), 0.1
     for _ in range(25):
         chances = _sigmoid(rows @ weights)
-        curvature = (rows.T * chances * (1 - chances)) @ rows + ridge * np.eye(len(weights))
-        weights += np.linalg.solve(curvature, (toxic - chances) @ rows - ridge * weights)
+        spread = shares * chances * (1 - chances)
+        curvature = (rows.T * spread) @ rows + ridge * np.eye(len(weights))
+        weights += np.linalg.solve(curvature, (shares * (toxic - chances)) @ rows - ridge * weights)
     return weights
 
 
