@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tallyhouse.incremental.state import add_counts, summed
 from tallyhouse.operators.frames import materialize, union_all
 from tallyhouse.operators.ratings import tally_ratings, with_rating_measures
-from tallyhouse.session import concurrently
 from tallyhouse.sources.warehouse import Transaction
 
 
@@ -46,12 +45,8 @@ class RatingTallies:
         gained = (F.col("n") > 0).cast("int") - (F.col("before") > 0).cast("int")
         distinct = pairs.select(self.key, gained.alias("distinct_values"))
         increments = union_all([self._by_day(reviews), distinct, *more])
-        _, days = concurrently(
-            tx.spark,
-            lambda: tx.replace_keys(table, pairs.select(pair), pairs.where(F.col("n") > 0)),
-            lambda: add_counts(tx, f"{self.name}_days", keys, increments, ["feedback_date"]),
-        )
-        return days
+        tx.replace_keys(table, pairs.select(pair), pairs.where(F.col("n") > 0))
+        return add_counts(tx, f"{self.name}_days", keys, increments, ["feedback_date"])
 
     def totals(self, days: DataFrame) -> DataFrame:
         """Per key: all tallies, the rating measures, `first_date` and `last_date`."""

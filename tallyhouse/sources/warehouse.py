@@ -33,7 +33,11 @@ DATABASE_NOTE = "database"
 
 PARTITION_BYTES_SETTING = "spark.tallyhouse.partitionBytes"
 DEFAULT_PARTITION_BYTES = 32 << 20
+# A table is partitioned anew once its partitions average so many times that size.
+TOLERATED_GROWTH = 4
 PARTITION = "key_partition"
+# Beyond so many files, the update of an unpartitioned table also merges them.
+MOST_SMALL_FILES = 8
 
 
 class NotStoredError(LookupError):
@@ -121,6 +125,13 @@ class Transaction(Snapshot):
         # A replaced table's draft folder, or None once it is dropped; and an updated one's files.
         self._replaced: dict[str, str | None] = {}
         self._updated: dict[str, dict[str, int]] = {}
+        self._postponed: dict[str, tuple[DataFrame, DataFrame]] = {}
+
+    def table(self, name: str) -> StoredTable:
+        """How a table is stored, once any postponed update of it is written."""
+        if name in self._postponed:
+            self._write_update(name, *self._postponed.pop(name))
+        return super().table(name)
 
     def create(self, name: str, ddl: str) -> None:
         """Start a table with no rows."""
@@ -128,8 +139,7 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's rows and schema, and return the rows as stored."""
-        self._replaced[name] = self._swap.write(rows)
-        self._updated.pop(name, None)
+        self._start_over(name, self._swap.write(rows))
         self.tables[name] = StoredTable(rows.schema.toNullable().jsonValue(), uuid4().hex)
         return self.read(name)
 
@@ -157,13 +167,10 @@ class Transaction(Snapshot):
         """Remove all rows with one of the distinct `keys`, null included, and add `rows` for them.
 
         Only the partitions of `keys` are rewritten, except when the table is first updated by this
-        key or has doubled since it was last partitioned.
+        key or has outgrown its partitions. The write waits until the table is next used or
+        committed, so that all tables of a batch are written side by side.
         """
-        table, files = self._sized(name, keys.columns), self._files(name)
-        touched = self._files_holding(name, keys) if table == self.tables[name] else None
-        touched = list(files) if touched is None else touched
-        kept = lookup_join(self._scan(table, touched), keys, table.key, "left_anti", True)
-        self._rewrite(name, table, touched, kept.union(rows.to(table.fields)))
+        self._postponed[name] = keys, rows.to(self.table(name).fields)
 
     def partition(self, name: str, key: Sequence[str]) -> None:
         """Spread a large table over partitions, so that looking up a few keys reads little."""
@@ -174,11 +181,11 @@ class Transaction(Snapshot):
     def drop(self, name: str) -> None:
         """Take a table away from readers, if it exists."""
         if self.tables.pop(name, None):
-            self._replaced[name] = None
-            self._updated.pop(name, None)
+            self._start_over(name, None)
 
     def commit(self) -> None:
         """Swap in the changed tables and notes. What other transactions changed meanwhile stays."""
+        concurrently(self.spark, *(partial(self.table, name) for name in self._postponed))
         changed = self._replaced.keys() | self._updated.keys()
         if not changed and self.notes == self._notes_before:
             return
@@ -211,14 +218,27 @@ class Transaction(Snapshot):
     def _files(self, name: str) -> dict[str, int]:
         return self._updated.get(name) or self._data_files(*self._whole(name))
 
+    def _write_update(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        table = self._sized(name, keys.columns)
+        touched = self._files_holding(name, keys) if table == self.tables[name] else None
+        touched = list(self._files(name)) if touched is None else touched
+        stored = self._scan(table, touched)
+        kept = lookup_join(stored, keys, table.key, "left_anti", match_nulls=True)
+        self._rewrite(name, table, touched, kept.union(rows))
+
+    def _start_over(self, name: str, draft: str | None) -> None:
+        self._replaced[name] = draft
+        self._updated.pop(name, None)
+        self._postponed.pop(name, None)
+
     def _sized(self, name: str, key: Sequence[str]) -> StoredTable:
-        """The table by `key`, with a power of two of partitions that suits its size."""
+        """The table by `key`, with a number of partitions that suits its size."""
         table = self.table(name)
         most_bytes = int(self.spark.conf.get(PARTITION_BYTES_SETTING, str(DEFAULT_PARTITION_BYTES)))
         needed = max(math.ceil(sum(self._files(name).values()) / most_bytes), 1)
-        if table.key == list(key) and needed <= 2 * table.partitions:
+        if table.key == list(key) and needed <= TOLERATED_GROWTH * table.partitions:
             return table
-        return replace(table, key=list(key), partitions=1 << (needed.bit_length() - 1))
+        return replace(table, key=list(key), partitions=needed)
 
     def _rewrite(self, name: str, table: StoredTable, leaving: list[str], rows: DataFrame) -> None:
         files = dict(self._files(name))
@@ -234,7 +254,8 @@ class Transaction(Snapshot):
         if table.partitions == 1 or not files:
             # Even without rows this writes a file, from which other tools learn the schema.
             table = replace(table, partitions=1)
-            files |= self._data_files(self._swap.write(rows.hint("rebalance")))
+            gathered = rows.hint("rebalance") if len(leaving) > MOST_SMALL_FILES else rows
+            files |= self._data_files(self._swap.write(gathered))
         self.tables[name], self._updated[name] = table, files
 
 

@@ -16,7 +16,6 @@ from tallyhouse.incremental.state import (
 from tallyhouse.operators.frames import materialize
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.versions import as_first_versions, is_live
-from tallyhouse.session import concurrently
 from tallyhouse.sources.schemas import SESSION_CHANGES, SESSIONS
 from tallyhouse.sources.warehouse import Transaction
 from tallyhouse.staging.sessions import sign_ins
@@ -54,11 +53,8 @@ def update_active_sessions(tx: Transaction, changes: DataFrame) -> None:
         tx.read(SESSION_HOURS, matching=users), touched, USER_HOUR, "left_anti", match_nulls=True
     )
     hours = materialize(other_hours.union(_by_hour(moments)))
-    concurrently(
-        tx.spark,
-        lambda: tx.replace_keys(SESSION_HOURS, users, hours),
-        lambda: tx.replace_keys(ACTIVE_SESSIONS, users, _by_user(hours)),
-    )
+    tx.replace_keys(SESSION_HOURS, users, hours)
+    tx.replace_keys(ACTIVE_SESSIONS, users, _by_user(hours))
 
 
 def start_hourly_sign_ins(tx: Transaction) -> None:

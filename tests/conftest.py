@@ -17,7 +17,7 @@ from tests.support import write_sources
 # hot, sequences and tables are cut up and nothing is broadcast. The zone has daylight saving.
 STRAIN = {
     HOT_KEY_ROWS_SETTING: "4",
-    PARTITION_BYTES_SETTING: "2500",
+    PARTITION_BYTES_SETTING: "1500",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "5",

@@ -43,8 +43,9 @@ def test_build_check_restart_and_stale(spark, tmp_path, capsys, monkeypatch):
     assert main(["build", *source, *target, "--table", "product_feedback"]) == 0
     capsys.readouterr()
     assert main(["stale", *target]) == 0
-    (stale,) = capsys.readouterr().out.splitlines()
-    assert spark.read.parquet(f"{stale}/old/tables-product_feedback").isEmpty()
+    stale = [Path(line.removeprefix("file:")) for line in capsys.readouterr().out.splitlines()]
+    set_aside = {path.name for folder in stale for path in folder.glob("old/*")}
+    assert set_aside == {"notes", "tables-product_feedback"}
 
 
 def test_run_passes_options_on_and_publishes(spark, tmp_path):

@@ -71,7 +71,7 @@ class Stops:
             job = warehouse.path.split("/")[-2]
             with transaction(warehouse) as tx:
                 yield tx
-                is_batch = bool(tx._updated)
+                is_batch = bool(tx._updated or tx._postponed)
                 self._stop_if_planned(job, "before", is_batch)
             self._stop_if_planned(job, "after", is_batch)
 
