@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
-from graphlib import TopologicalSorter
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -144,9 +144,10 @@ def _attempt(
     run_date: date,
     attempt: int,
 ) -> None:
-    """Build `tables`, handing Spark all those at once whose inputs have been dealt with."""
+    """Build `tables` side by side, each as soon as its own inputs have been dealt with."""
     errors: dict[str, Exception] = {}
-    not_built: set[str] = set()
+    dealt_with = {table.name: Event() for table in tables}
+    not_built = set(dealt_with)
 
     def record(tx: Transaction, table: Table, status: str, reason: str | None = None) -> None:
         log.info("%s: %s%s", table.name, status, f" ({reason})" if reason else "")
@@ -154,7 +155,6 @@ def _attempt(
         tx.notes[note] = [*tx.notes[note], asdict(Outcome(attempt, status, reason))]
 
     def give_up(table: Table, status: str, reason: str) -> None:
-        not_built.add(table.name)
         with warehouse.transaction() as tx:
             record(tx, table, status, reason)
 
@@ -168,15 +168,20 @@ def _attempt(
                 stored = {name: tx.read(name) for name in table.inputs if name not in raw}
                 tx.replace(table.name, table.compute({**raw, **stored}, run_date))
                 record(tx, table, SUCCESS)
+            not_built.remove(table.name)
         except Exception as error:
             errors[table.name] = error
             give_up(table, ERROR, f"{type(error).__name__}: {error}".splitlines()[0])
 
-    order = TopologicalSorter({table.name: table.inputs for table in tables})
-    order.prepare()
-    while ready := order.get_ready():
-        concurrently(warehouse.spark, *(partial(store, t) for t in tables if t.name in ready))
-        order.done(*ready)
+    def in_turn(table: Table) -> None:
+        try:
+            for name in dealt_with.keys() & table.inputs:
+                dealt_with[name].wait()
+            store(table)
+        finally:
+            dealt_with[table.name].set()
+
+    concurrently(warehouse.spark, *(partial(in_turn, table) for table in tables))
     if errors:
         raise BuildError(f"not built: {', '.join(sorted(not_built))}") from errors[min(errors)]
 
