@@ -66,6 +66,12 @@ def will_be_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that `rows` is computed from, as far as Spark knows it."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The optimiser's size estimate. PySpark has no public accessor for it."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
