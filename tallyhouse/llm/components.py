@@ -8,21 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, map_partitions
-from tallyhouse.operators.frames import materialize, materialize_counting
+from tallyhouse.llm.corpus import in_few_files
+from tallyhouse.operators.frames import materialize, materialize_counting, materialize_measuring
 from tallyhouse.operators.joins import lookup_join
 
-EDGES_IN_MEMORY = 1_000_000
+TASK_EDGES = 1_000_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """For edges between `node` and `parent`: each node with the smallest node that it reaches.
 
     That smallest node has no row itself. In each pass, tasks contract the edges they hold, every
     node adopts its smallest neighbour, and edges move up to the adopted nodes. Long chains halve,
     and no node's edges need to meet in one task. Every pass is stored, so none is ever redone.
+    Fewer than `task_edges` edges fit one task, whose contraction ends the work.
     """
     while True:
-        edges = materialize(_contracted(edges.select("node", "parent").distinct()))
+        distinct = edges.select("node", "parent").where("node != parent").distinct()
+        edges, size = materialize_measuring(in_few_files(distinct), edges=F.count("*"))
+        if size["edges"] < task_edges:
+            return materialize(_contracted(edges.coalesce(1), task_edges))
+        edges = materialize(_contracted(edges, task_edges))
         adopted, found = materialize_counting(
             edges.groupBy("node").agg(F.min("parent").alias("adopted"), F.count("*").alias("n")),
             undecided=F.col("n") > 1,
@@ -52,7 +58,7 @@ def smallest_reachable(count: int, first: np.ndarray, second: np.ndarray) -> np.
     return roots
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, task_edges: int) -> DataFrame:
     def stars(batches: list[pa.RecordBatch]) -> Columns:
         ends = np.concatenate([batch[name] for name in ("node", "parent") for batch in batches])
         nodes, places = np.unique(ends, return_inverse=True)
@@ -63,7 +69,7 @@ def _contracted(edges: DataFrame) -> DataFrame:
         held = []
         for batch in batches:
             held.append(batch)
-            if sum(map(len, held)) >= EDGES_IN_MEMORY:
+            if sum(map(len, held)) >= task_edges:
                 yield stars(held)
                 held = []
         if held:

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import materialize, materialize_measuring
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.skew import input_bytes
 
 BROADCAST_ENTRIES_SETTING = "spark.tallyhouse.broadcastEntries"
 # An entry is a few numbers, so this many make a hash table of under 100 MB.
 DEFAULT_BROADCAST_ENTRIES = 1_000_000
+INPUT_BYTES_PER_FILE = 64 << 20
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -39,6 +41,13 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), F.struct("*").alias("document"))
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather a narrow result before it is written, or each shuffle partition makes a tiny file."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files = min(max(input_bytes(rows) // INPUT_BYTES_PER_FILE, cores), 1 << 30)
+    return rows.hint("rebalance").coalesce(files)
+
+
 def join_findings(
     rows: DataFrame, findings: DataFrame, on: str, how: str = "inner", entries: Column | None = None
 ) -> DataFrame:
@@ -47,10 +56,15 @@ def join_findings(
     Up to `spark.tallyhouse.broadcastEntries` of them are broadcast, so `rows` stay where they are.
     More take a shuffle join with salted hot keys. `entries` counts the items of a row with a list.
     """
-    setting = rows.sparkSession.conf.get(BROADCAST_ENTRIES_SETTING, str(DEFAULT_BROADCAST_ENTRIES))
     size = F.count("*") if entries is None else F.sum(entries)
-    stored, measured = materialize_measuring(findings.hint("rebalance"), size=size)
-    if (measured["size"] or 0) <= int(setting):
+    stored, measured = materialize_measuring(in_few_files(findings), size=size)
+    return join_counted(rows, stored, measured["size"] or 0, on, how)
+
+
+def join_counted(rows: DataFrame, stored: DataFrame, entries: int, on: str, how: str) -> DataFrame:
+    """`join_findings` for findings that are already stored and counted."""
+    setting = rows.sparkSession.conf.get(BROADCAST_ENTRIES_SETTING, str(DEFAULT_BROADCAST_ENTRIES))
+    if entries <= int(setting):
         return rows.join(F.broadcast(stored), on, how)
     return lookup_join(rows, stored, [on], how)
 

@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, map_cogroups, map_groups
 from tallyhouse.llm.components import connected_components, smallest_reachable
-from tallyhouse.llm.corpus import join_findings, store_and_release
+from tallyhouse.llm.corpus import in_few_files, join_counted, join_findings, store_and_release
 from tallyhouse.llm.shingles import sets_with_contacts
 from tallyhouse.llm.voronoi import NO_PROGRESS, PIVOT_CANDIDATES, ROUNDING, JaccardSpace
-from tallyhouse.operators.frames import materialize, materialize_counting, union_all
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.frames import materialize, materialize_measuring, union_all
 
 MEMBER = ["region", "doc_id", "copies", "shingles", "marks"]
 # Marks for the two sides of a tile and for a core. Each level's guests take the next bit.
@@ -68,14 +67,19 @@ def jaccard_components(
     """
     sets = store_and_release(sets_with_contacts(docs, settings.width, settings.space.threshold))
     touching = sets.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
-    classes = materialize(
-        touching.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    classes = touching.groupBy("digest").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("copies")
     )
+    classes, size = materialize_measuring(in_few_files(classes), classes=F.count("*"))
+
+    def with_classes(rows: DataFrame, per_class: DataFrame, on: str, how: str) -> DataFrame:
+        return join_counted(rows, per_class, size["classes"], on, how)
+
     firsts = classes.select(F.col("first").alias("doc_id"), "copies")
-    islands = _islands(touching.join(firsts, "doc_id").select("doc_id", "contacts"))
-    members = join_findings(touching, islands.join(firsts, "doc_id"), "doc_id")
+    distinct = with_classes(touching, firsts, "doc_id", "inner")
+    members = with_classes(distinct, _islands(distinct), "doc_id", "inner")
     members = members.withColumn("marks", F.lit(0).cast("bigint")).select(*MEMBER)
-    found = materialize(_join_regions(members, settings, count_links))
+    found = materialize(in_few_files(_join_regions(members, settings, count_links)))
 
     roots = connected_components(found).toDF("first", "root")
     links = found.groupBy(F.col("node").alias("first")).agg(F.sum("links").alias("links"))
@@ -83,7 +87,7 @@ def jaccard_components(
     digest = F.when(F.col("doc_id").isNotNull(), F.col("digest"))
     # Documents without a set get a key of their own, which matches nothing and is never hot.
     digest = F.coalesce(digest, F.xxhash64("doc_id").cast("string").cast("binary")).alias("digest")
-    result = join_findings(sets.select("doc_id", "n_shingles", digest), outcomes, "digest", "left")
+    result = with_classes(sets.select("doc_id", "n_shingles", digest), outcomes, "digest", "left")
     n_links = F.coalesce(F.coalesce("links", F.lit(0)) + F.col("copies") - 1, F.lit(0))
     return result.select(
         "doc_id",
@@ -123,17 +127,17 @@ def _join_regions(members: DataFrame, settings: JoinSettings, count_links: bool)
     for level in range(MOST_LEVELS + 1):
         load, in_core = F.sum(settings.load()), F.col("marks").bitwiseAND(CORE) > 0
         shrank = load < NO_PROGRESS * F.max("parent_load")
-        regions, found = materialize_counting(
-            members.groupBy("region").agg(
-                load.alias("load"),
-                ((load > 1) & shrank & F.lit(level < MOST_LEVELS)).alias("divide"),
-                F.sum(F.when(in_core, settings.load()).otherwise(0)).alias("core_load"),
-                F.min(F.when(in_core, F.col("doc_id"))).alias("core_first"),
-                F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
-            ),
-            to_divide=F.col("divide"),
+        regions = members.groupBy("region").agg(
+            load.alias("load"),
+            ((load > 1) & shrank & F.lit(level < MOST_LEVELS)).alias("divide"),
+            F.sum(F.when(in_core, settings.load()).otherwise(0)).alias("core_load"),
+            F.min(F.when(in_core, F.col("doc_id"))).alias("core_first"),
+            F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+        )
+        regions, found = materialize_measuring(
+            in_few_files(regions), regions=F.count("*"), to_divide=F.count_if("divide")
         )
-        members = join_findings(members, regions, "region")
+        members = join_counted(members, regions, found["regions"], "region", "inner")
         settled = members.where(~F.col("divide"))
         ready.append(_in_tiles(settled))
         cores.append(
