@@ -20,7 +20,7 @@ from tallyhouse.llm.expressions import bound, indices
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
-PSEUDO_COUNT = 10
+PSEUDO_COUNT, PSEUDO_DOCUMENTS = 10, 50
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,9 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int) -> list[flo
     """For every bucket, the logarithm of its trusted probability over its raw one.
 
     The raw counts are scaled to the size of the trusted ones, and both get `PSEUDO_COUNT` more per
-    bucket. A thin trusted sample thus gives ratios near zero, and an empty one exactly zero.
+    bucket. A few documents can also miss a language's share by chance, so they are mixed with
+    `PSEUDO_DOCUMENTS` average ones. A thin trusted sample thus errs towards keeping documents, and
+    an empty one gives ratios of exactly zero.
     """
 
     def counts_of(docs: DataFrame) -> Counter:
@@ -57,9 +59,11 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int) -> list[flo
 
     in_trusted, in_raw = counts_of(trusted), counts_of(raw)
     scale = in_trusted.total() / max(in_raw.total(), 1)
+    belief = 1 - PSEUDO_DOCUMENTS / (trusted.count() + PSEUDO_DOCUMENTS)
+    expected = [in_raw[bucket] * scale for bucket in range(buckets)]
     return [
-        math.log((in_trusted[at] + PSEUDO_COUNT) / (in_raw[at] * scale + PSEUDO_COUNT))
-        for at in range(buckets)
+        math.log1p(belief * (in_trusted[bucket] - usual) / (usual + PSEUDO_COUNT))
+        for bucket, usual in enumerate(expected)
     ]
 
 

@@ -47,7 +47,8 @@ def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(spark):
     raw, trusted = sum(grams, Counter()), grams[0]
 
     def log_ratio(gram):
-        return math.log((trusted[gram] + 10) / (raw[gram] * trusted.total() / raw.total() + 10))
+        usual = raw[gram] * trusted.total() / raw.total()
+        return math.log(((trusted[gram] + 50 * usual) / 51 + 10) / (usual + 10))
 
     docs = documents(spark, enumerate(texts))
     scores = rows_of(score_quality(docs, docs.where("doc_id = 0")), "doc_id", "score")
@@ -56,7 +57,7 @@ def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(spark):
 
 
 TOO_FEW_TRUSTED = pytest.mark.xfail(
-    reason="170 trusted documents have half the corpus's share of German, so 2% of good ones go"
+    reason="170 trusted documents are too few to keep 99% of the good and drop 90% of the junk"
 )
 
 
