@@ -50,8 +50,10 @@ def measure_freshness(
 def measure_volume(sources: Mapping[str, DataFrame], run_date: date) -> DataFrame:
     """Per source, the versions synced on each day up to and including `run_date`, and a verdict.
 
-    `usual_rows` is the highest level sustained before that day. Low days can't drag it down, so an
-    outage stays `low` for as long as it lasts. A source without rows has one `empty` day.
+    A day is `high` against the best level ever sustained, and `low` against `usual_rows`, the best
+    since the source last came back from a lull. Low days can't drag that down, so an outage is
+    flagged for as long as it lasts, while a source that syncs in monthly bursts is left in peace.
+    A source without rows has one `empty` day.
     """
     days = union_all(
         rows.select(F.lit(name).alias("source"), F.col("_synced").cast("date").alias("sync_date"))
@@ -66,19 +68,29 @@ def measure_volume(sources: Mapping[str, DataFrame], run_date: date) -> DataFram
     in_order = Window.partitionBy("source").orderBy("sync_date")
     level = F.percentile("synced_rows", 0.5).over(in_order.rowsBetween(-LEVEL_DAYS, -1))
     sustained = F.when(F.row_number().over(in_order) > SUSTAINED_DAYS, level)
-    rows, usual = F.col("synced_rows"), F.col("usual_rows")
-    # Anscombe's transform gives a count of any size a standard deviation of about one.
-    deviations = 2 * F.abs(F.sqrt(rows + 3 / 8) - F.sqrt(usual + 3 / 8))
+    rows, best, usual = F.col("synced_rows"), F.col("best"), F.col("usual_rows")
+    in_lull = rows * VOLUME_FACTOR < best
+    comebacks = F.count_if(F.col("was_in_lull") & ~in_lull).over(in_order)
+    since_comeback = Window.partitionBy("source", "comebacks").orderBy("sync_date")
+
+    def far_above(high: Column, low: Column) -> Column:
+        # Anscombe's transform gives a count of any size a standard deviation of about one.
+        deviations = 2 * (F.sqrt(high + 3 / 8) - F.sqrt(low + 3 / 8))
+        return (high > low * VOLUME_FACTOR) & (deviations >= VOLUME_DEVIATIONS)
+
     verdicts = {
         "empty": usual.isNull() & (rows == 0),
         "first": usual.isNull(),
-        "low": (deviations >= VOLUME_DEVIATIONS) & (rows * VOLUME_FACTOR < usual),
-        "high": (deviations >= VOLUME_DEVIATIONS) & (rows > usual * VOLUME_FACTOR),
+        "low": far_above(usual, rows),
+        "high": far_above(rows, best),
     }
     return (
         fill_days(counted, ["source"], "sync_date", run_date + timedelta(1), ["synced_rows"])
         .withColumns({"level": level, "sustained": sustained})
-        .withColumn("usual_rows", F.coalesce(F.max("sustained").over(in_order), "level"))
+        .withColumn("best", F.coalesce(F.max("sustained").over(in_order), "level"))
+        .withColumn("was_in_lull", F.lag(in_lull).over(in_order))
+        .withColumn("comebacks", comebacks)
+        .withColumn("usual_rows", F.coalesce(F.max("sustained").over(since_comeback), "level"))
         .select(*counted.columns, "usual_rows", first_match(verdicts, "usual").alias("volume"))
     )
 

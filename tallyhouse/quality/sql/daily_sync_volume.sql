@@ -23,12 +23,24 @@ WITH synced(source, moment, delivery) AS (
     GROUP BY days.source, sync_date
     WINDOW weeks AS (PARTITION BY days.source ORDER BY sync_date
                      ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+), levels AS (
+    SELECT *, if(days_before >= 7, recent, NULL) AS sustained,
+           ifnull(max(sustained) OVER (PARTITION BY source ORDER BY sync_date), recent) AS best
+    FROM counted
+), episodes AS (
+    SELECT *, count(*) FILTER (was_in_lull AND synced_rows * 3 >= best)
+                  OVER (PARTITION BY source ORDER BY sync_date) AS comebacks
+    FROM (SELECT *, lag(synced_rows * 3 < best) OVER (PARTITION BY source ORDER BY sync_date)
+                        AS was_in_lull
+          FROM levels)
 )
 SELECT source, sync_date, synced_rows,
-       ifnull(max(recent) FILTER (days_before >= 7) OVER (PARTITION BY source ORDER BY sync_date),
-              recent) AS usual_rows,
+       ifnull(max(sustained) OVER (PARTITION BY source, comebacks ORDER BY sync_date), recent)
+           AS usual_rows,
        CASE WHEN usual_rows IS NULL THEN if(synced_rows = 0, 'empty', 'first')
-            WHEN 2 * abs(sqrt(synced_rows + 0.375) - sqrt(usual_rows + 0.375)) < 3 THEN 'usual'
-            WHEN synced_rows * 3 < usual_rows THEN 'low'
-            WHEN synced_rows > usual_rows * 3 THEN 'high' ELSE 'usual' END AS volume
-FROM counted
+            WHEN usual_rows > synced_rows * 3
+                 AND 2 * (sqrt(usual_rows + 0.375) - sqrt(synced_rows + 0.375)) >= 3 THEN 'low'
+            WHEN synced_rows > best * 3
+                 AND 2 * (sqrt(synced_rows + 0.375) - sqrt(best + 0.375)) >= 3 THEN 'high'
+            ELSE 'usual' END AS volume
+FROM episodes

@@ -96,6 +96,11 @@ def test_every_day_of_a_long_outage_is_flagged(spark, tmp_path):
     assert verdicts[9:] == ["usual", *["low"] * 60, "usual"]
 
 
+def test_a_source_that_syncs_in_bursts_is_flagged_in_its_first_lull_only(spark, tmp_path):
+    verdicts = volume_verdicts(spark, tmp_path, ([50] * 8 + [0] * 22) * 3)
+    assert verdicts[8:] == ["low"] * 22 + ["usual"] * 60
+
+
 def test_a_quiet_source_is_judged_too(spark, tmp_path):
     assert volume_verdicts(spark, tmp_path, [1, 1, 0, 4, 20])[2:] == ["usual", "usual", "high"]
 
