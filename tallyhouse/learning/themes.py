@@ -123,7 +123,7 @@ def find_subjects(tokens: DataFrame, bonds: DataFrame) -> DataFrame:
 
 
 def count_subjects(comments: DataFrame) -> DataFrame:
-    """Per product and `theme`: its `mentions`, the `direct` ones, and the commonest `symptom`.
+    """Per product and `theme`: its `mentions`, the `direct` ones, and the usual `symptom`.
 
     A mention is direct if it is named or stands in a bare comment, unlike an added "please fix it".
     """
@@ -131,11 +131,16 @@ def count_subjects(comments: DataFrame) -> DataFrame:
     tokens = split_into_words(clauses.groupBy("clause").agg(F.sum("uses").alias("uses")))
     subjects = materialize(find_subjects(tokens, materialize(find_bonds(tokens))))
     direct = F.when(F.col("named"), F.col("uses")).otherwise(F.col("bare"))
-    commonest = F.struct(F.col("symptom").isNull(), -F.col("uses"), "symptom")
-    return (
+    said = materialize(
         lookup_join(clauses.select("*", _clause_id()), subjects, ["clause_id"])
         .groupBy("product_id", "theme", "symptom")
         .agg(F.sum("uses").alias("uses"), F.sum(direct).alias("direct"))
+    )
+    overall = said.groupBy("symptom").agg(F.sum("uses").alias("overall"))
+    # Among few mentions, a symptom that is common in all complaints beats a stray compliment.
+    commonest = F.struct(F.col("symptom").isNull(), -F.col("uses") * F.sqrt("overall"), "symptom")
+    return (
+        lookup_join(said, overall, ["symptom"], match_nulls=True)
         .groupBy("product_id", "theme")
         .agg(
             F.sum("uses").alias("mentions"),
