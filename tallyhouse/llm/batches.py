@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working arrays take some thirty times the text they describe.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 3 << 20
 
 Columns = Mapping[str, Iterable]
 
@@ -27,6 +27,9 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(part for batch in batches for part in _bounded(batch)):
             yield from pa.table(columns, declared).to_batches()
+        # A worker outlives its task, and would keep all that it ever needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, schema)
 

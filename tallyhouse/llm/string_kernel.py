@@ -80,10 +80,11 @@ class Landmarks:
         self._keys, self._offsets = pa.array(keys), offsets_of(sizes)
         self._rows, self._weights = own.rows[order], own.weights[order]
 
-    def similarities(self, words: pa.Array) -> np.ndarray:
-        """The kernel between each of `words` and each landmark."""
+    def similarities(self, words: pa.Array, times: np.ndarray | None = None) -> np.ndarray:
+        """The kernel between each of `words` and each landmark, if wanted `times` a matrix."""
         width = len(self.words)
-        matrix = np.zeros((len(words), width), np.float32)
+        times = np.eye(width) if times is None else times
+        matrix = np.zeros((len(words), times.shape[1]), np.float32)
         for part, features in self.kernel.in_parts(words):
             shared, places = self._look_up(features)
             sizes = np.diff(self._offsets)[places]
@@ -91,7 +92,7 @@ class Landmarks:
             cells = features.rows[ours] * width + self._rows[entries]
             products = features.weights[ours] * self._weights[entries]
             sums = np.bincount(cells, products, features.count * width)
-            matrix[part] = sums.reshape(features.count, width)
+            matrix[part] = sums.reshape(features.count, width).astype(times.dtype) @ times
         return matrix
 
     def whitening(self) -> np.ndarray:

@@ -182,22 +182,20 @@ def fit_model(
     places = _landmark_words(blamed, leaning, clean_uses, landmarks)
     basis = Landmarks(kernel, words.vocabulary.take(places))
     whitening = basis.whitening().astype(np.float32)
-    similarities, clean = basis.similarities(words.vocabulary), np.flatnonzero(clean_uses)
-    clean_features = similarities[clean] @ whitening
+    features = basis.similarities(words.vocabulary, whitening)
     weights = np.zeros(whitening.shape[1] + 1)
     for _ in range(TRAINING_PASSES):
         insults, uses = np.unique(blamed, return_counts=True)
-        spellings = words.vocabulary.take(insults).to_pylist()
-        disguised = basis.similarities(pa.array(map(_with_letter_inserted, spellings)))
+        disguised = pa.array(map(_with_letter_inserted, words.vocabulary.take(insults).to_pylist()))
         examples = [
-            (clean_features, -1, cost * clean_uses[clean]),
-            (similarities[insults] @ whitening, 1, cost * uses),
-            (disguised @ whitening, 1, cost * uses / 4),
+            (features, -1, cost * clean_uses),
+            (features[insults], 1, cost * uses),
+            (basis.similarities(disguised, whitening), 1, cost * uses / 4),
         ]
         weights = _fit_machine(examples, weights)
-        machine = np.append(whitening @ weights[:-1], weights[-1])
-        margins = _affine(similarities, machine)
+        margins = _affine(features, weights)
         blamed = _blamed_words(sentences, suspect, margins, also_above=0)
+    machine = np.append(whitening @ weights[:-1], weights[-1])
     shares = np.where(toxic, prevalence / toxic.mean(), (1 - prevalence) / (1 - toxic.mean()))
     calibration = _fit_logistic(sentences.evidence(sentences.worst(margins)), toxic, shares)
     return ToxicityModel(basis, machine, calibration)
@@ -235,7 +233,7 @@ def _with_letter_inserted(word: str) -> str:
 
 def _leaning(sentences: Sentences, toxic: np.ndarray, kernel: SubsequenceKernel) -> np.ndarray:
     """A first guess for each word: how much commoner it, or its parts, are in toxic texts."""
-    words, bins = sentences.words, 1 << 21
+    words, bins = sentences.words, 1 << 20
     size = len(words.vocabulary)
     uses = np.unique(sentences.texts[owners_of(words.offsets)] * size + words.codes)
     texts = [np.bincount(uses[toxic[uses // size] == kind] % size, None, size) for kind in (0, 1)]
@@ -294,7 +292,7 @@ def _fit_machine(examples: list[tuple[np.ndarray, int, np.ndarray]], start: np.n
     for _ in range(30):
         descent, curvature = -weights, np.eye(len(weights))
         for (rows, sign, costs), slack in zip(examples, slacks(weights)):
-            for active in np.array_split(np.flatnonzero(slack), len(rows) // 8192 + 1):
+            for active in np.array_split(np.flatnonzero(costs * slack), len(rows) // 8192 + 1):
                 roots = np.sqrt(costs[active], dtype=np.float32)
                 scaled = np.column_stack([rows[active] * roots[:, None], roots])
                 descent = descent + sign * (roots * slack[active]) @ scaled
