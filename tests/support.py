@@ -81,10 +81,9 @@ def sql_of(job: str) -> str | None:
 def run_sql(source_dir: str | Path, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a query over the sources."""
     with duckdb.connect() as connection:
-        for name, source in SOURCES.items():
-            path = Path(source_dir) / source_name(source)
+        for path in Path(source_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).to_view(name)
+            connection.read_parquet(str(files)).to_view(path.stem)
         result = connection.sql(sql)
         kinds = [str(kind).lower() for kind in result.types]
         return list(zip(result.columns, (SPARK_TYPES.get(k, k) for k in kinds))), result.fetchall()
