@@ -4,7 +4,6 @@ import random
 import re
 from collections.abc import Iterable
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -69,11 +68,3 @@ def sample_column(folder: str, name: str, column: str) -> dict:
     """A column of a sample table, by the table's first column."""
     rows = pq.read_table(f"{folder}/{name}.parquet")
     return dict(zip(rows.column(0).to_pylist(), rows[column].to_pylist()))
-
-
-def run_sql(folder: str, sql: str) -> list[tuple]:
-    """The rows of a query over the sample documents and pages."""
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
-            connection.read_parquet(f"{folder}/{name}.parquet").to_view(name)
-        return connection.sql(sql).fetchall()

@@ -11,8 +11,8 @@ from tallyhouse.llm import components, jobs
 from tallyhouse.llm.definitions import NEAR_DUPLICATE_COMPONENTS_SQL
 from tallyhouse.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_components
 from tallyhouse.llm.voronoi import JaccardSpace
-from tests.llm.support import ODD_ROWS, documents, prose, run_sql, words_of
-from tests.support import assert_same_rows, rows_of
+from tests.llm.support import ODD_ROWS, documents, prose, words_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 
 def linked_pairs(sets, threshold):
@@ -104,5 +104,5 @@ def test_odd_documents(odd_docs, no_docs):
 
 
 def test_the_sample_corpus_matches_its_sql(spark, sample_dir):
-    found = jobs.near_duplicate_components(spark, sample_dir).collect()
-    assert_same_rows(found, run_sql(sample_dir, NEAR_DUPLICATE_COMPONENTS_SQL))
+    found = jobs.near_duplicate_components(spark, sample_dir)
+    assert_matches_sql(found, sample_dir, NEAR_DUPLICATE_COMPONENTS_SQL)

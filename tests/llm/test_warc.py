@@ -11,8 +11,8 @@ import pytest
 from tallyhouse.llm import jobs, warc_format
 from tallyhouse.llm.definitions import ARCHIVED_PAGES_SQL
 from tallyhouse.llm.warc import WarcLayout, index_pages, read_warc, write_warc
-from tests.llm.support import run_sql, table
-from tests.support import assert_same_rows, rows_of
+from tests.llm.support import table
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 DAY = date(2024, 1, 1)
 TINY = WarcLayout(file_bytes=2_000, segment_bytes=333, chunk_bytes=50)
@@ -102,5 +102,4 @@ def test_chunked_framing(body, payload):
 
 
 def test_the_sample_pages_match_their_sql(spark, sample_dir):
-    found = jobs.archived_pages(spark, sample_dir).collect()
-    assert_same_rows(found, run_sql(sample_dir, ARCHIVED_PAGES_SQL))
+    assert_matches_sql(jobs.archived_pages(spark, sample_dir), sample_dir, ARCHIVED_PAGES_SQL)
