@@ -33,7 +33,7 @@ def point_name_at(
     if not spark.catalog.tableExists(table):
         create(table)
         return
-    details = {row.col_name: row.data_type for row in spark.sql(f"DESC EXTENDED {table}").collect()}
+    details = describe(spark, table)
     ours = details["Type"] == "EXTERNAL" and _same_place(details["Location"], path)
     same_columns = spark.table(table).schema.simpleString() == schema.simpleString()
     if ours and same_columns and not partition_by and "# Partition Information" not in details:
@@ -48,6 +48,12 @@ def point_name_at(
         spark.sql(f"DROP TABLE {old}")
 
 
+def describe(spark: SparkSession, table: str) -> dict[str, str]:
+    """What the catalog says about a table, such as its `Type`, `Provider` and `Location`."""
+    rows = spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", args=[table]).collect()
+    return {row.col_name: row.data_type for row in rows}
+
+
 def _same_place(described: str, path: str) -> bool:
     return urlsplit(path) in (urlsplit(described), urlsplit(unquote(described)))
 

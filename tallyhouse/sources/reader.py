@@ -1,5 +1,6 @@
 """Read raw sources, wherever the settings say they lie, with their declared schemas."""
 
+import re
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import partial
 
@@ -9,13 +10,16 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.files import path_of
+from tallyhouse.files import Folder, path_of
 from tallyhouse.functions.dates import in_utc
 from tallyhouse.session import concurrently
+from tallyhouse.sources.names import describe
 from tallyhouse.sources.schemas import Source
 from tallyhouse.sources.settings import Settings, SourceSettings
 
 FOOTERS_PER_TASK = 500
+# A partitioned source keeps some columns in the names of its folders.
+FOLDER_COLUMN = re.compile(r"/([^/=]+)=[^/]*(?=/)")
 
 
 class MissingColumnsError(ValueError):
@@ -39,9 +43,10 @@ def read_source(
         _require_columns(rows.columns, source, place, place.table)
     else:
         reader = spark.read.schema(stored_ddl(source, place, with_secrets))
+        if files and not Folder(spark, place.location).is_file(""):
+            reader = reader.option("basePath", place.location)
         rows = reader.parquet(*([place.location] if files is None else files))
-    # A view may rename the columns of its files, and a table may take some from folder names.
-    if not place.table:
+    if is_plain_parquet(spark, place):
         check_files(spark, rows.inputFiles(), source, place)
     return conform(rows, source, place, with_secrets)
 
@@ -72,6 +77,11 @@ def conform(
     )
 
 
+def is_plain_parquet(spark: SparkSession, place: SourceSettings) -> bool:
+    """Whether a source's columns are those of its files, unlike in a view or another format."""
+    return not place.table or describe(spark, place.table).get("Provider", "").lower() == "parquet"
+
+
 def check_files(
     spark: SparkSession, uris: Collection[str], source: Source, place: SourceSettings
 ) -> None:
@@ -85,7 +95,8 @@ def check_files(
     def is_complete(uri: str) -> bool:
         try:
             files, path = FileSystem.from_uri(uri)
-            return needed <= {name.lower() for name in pq.read_schema(path, filesystem=files).names}
+            names = pq.read_schema(path, filesystem=files).names + FOLDER_COLUMN.findall(path)
+            return needed <= {name.lower() for name in names}
         except (OSError, pa.ArrowException):
             return False
 
@@ -98,7 +109,8 @@ def check_files(
         dealt = listed.coalesce(len(uris) // FOOTERS_PER_TASK + 1)
         uris = [uri for (uri,) in dealt.mapInArrow(doubtful, listed.schema).collect()]
     for path in map(path_of, uris):
-        _require_columns(spark.read.parquet(path).columns, source, place, path)
+        columns = spark.read.parquet(path).columns + FOLDER_COLUMN.findall(path)
+        _require_columns(columns, source, place, path)
 
 
 def _require_columns(

@@ -13,7 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.files import Folder, scratch_scope
 from tallyhouse.incremental.batches import FeedJob, open_run
 from tallyhouse.session import concurrently
-from tallyhouse.sources.reader import check_files, conform, read_source, stored_ddl
+from tallyhouse.sources.reader import (
+    check_files,
+    conform,
+    is_plain_parquet,
+    read_source,
+    stored_ddl,
+)
 from tallyhouse.sources.schemas import Source
 from tallyhouse.sources.settings import Settings, SourceSettings
 from tallyhouse.sources.warehouse import Warehouse
@@ -114,18 +120,24 @@ def _open(
     spark, place = warehouse.spark, settings.locate(feed)
     rows = read_source(spark, settings, feed)
     checked = set(rows.inputFiles())
+
+    def landed() -> set[str]:
+        if not place.table:
+            return set(spark.read.schema(rows.schema).parquet(place.location).inputFiles())
+        spark.catalog.refreshTable(place.table)
+        return set(spark.table(place.table).inputFiles())
+
+    def check_new_files() -> None:
+        if is_plain_parquet(spark, place):
+            new = landed() - checked
+            check_files(spark, new, feed, place)
+            checked.update(new)
+
     if not place.table and (export := Folder(spark, place.location)).is_file(""):
         size = sum(export.files("").values())
         copy = _split_export(warehouse, f"streams/{job.name}/{feed.name}", rows, size, batches)
         place = SourceSettings(warehouse.folder / copy)
-        checked = set(spark.read.schema(rows.schema).parquet(place.location).inputFiles())
-
-    def check_new_files() -> None:
-        if not place.table:
-            landed = set(spark.read.schema(rows.schema).parquet(place.location).inputFiles())
-            check_files(spark, landed - checked, feed, place)
-            checked.update(landed)
-
+        checked = landed()
     files_per_batch = math.inf if every else max(len(checked) // batches, 1)
     reader = spark.readStream.options(
         maxFilesPerTrigger=min(files_per_batch, MOST_FILES_PER_BATCH),

@@ -31,6 +31,19 @@ def test_a_column_missing_from_any_file_is_an_error(spark, tmp_path, short):
         pq.write_table(rows.drop_columns(["_deleted"] * (number == short)), folder / f"{number}")
     with pytest.raises(MissingColumnsError, match=f"lacks _deleted in .*/{short}$"):
         read_source(spark, folder.parent, SESSIONS)
+    name = f"short_{short}"
+    spark.sql(f"CREATE TABLE {name} ({SESSIONS.ddl(True)}) USING parquet LOCATION '{folder}'")
+    settings = Settings(sources={SESSIONS.name: SourceSettings(f"catalog:{name}")})
+    with pytest.raises(MissingColumnsError, match="lacks _deleted"):
+        read_source(spark, settings, SESSIONS)
+
+
+def test_a_column_may_lie_in_the_names_of_folders(spark, tmp_path):
+    rows = frame(spark, SESSIONS, {"_id": "a", "user_id": "u"}, {"_id": "b", "user_id": "v"})
+    rows.write.parquet(str(tmp_path / source_name(SESSIONS)), partitionBy=["user_id"])
+    assert rows_of(read_source(spark, tmp_path, SESSIONS), "user_id") == [("u",), ("v",)]
+    files = [str(path) for path in tmp_path.glob("*/user_id=v/*.parquet")]
+    assert rows_of(read_source(spark, tmp_path, SESSIONS, files=files), "user_id") == [("v",)]
 
 
 def test_settings_give_each_source_its_own_place_and_sync_columns(spark, tmp_path):
