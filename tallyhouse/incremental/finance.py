@@ -70,7 +70,7 @@ def restate_overview(tx: Transaction, uploads: DataFrame) -> None:
     # Undated periods come last, so they are always redone.
     redone = _month_keys(tx.spark, {*tx.notes[MONTHS_NOTE], *changed, None} - set(settled))
     kept = tx.read(OVERVIEW, matching=redone).join(files, "source_file", "left_anti")
-    periods = kept.select(*PERIOD_COLUMNS).unionByName(uploaded)
+    periods = materialize(kept.select(*PERIOD_COLUMNS).unionByName(uploaded))
     month_before = tx.read(OVERVIEW, matching=_month_keys(tx.spark, settled[-1:]))
     tx.notes[MONTHS_NOTE] = settled + _months(periods)
     tx.replace_keys(OVERVIEW, redone, _compare_after(month_before, periods))
