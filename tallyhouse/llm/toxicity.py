@@ -81,7 +81,7 @@ class ToxicityModel:
     machine: np.ndarray
     calibration: np.ndarray
 
-    def judge(self, texts: pa.Array) -> Columns:
+    def assess(self, texts: pa.Array) -> Columns:
         """The columns of `VERDICT_SCHEMA` for a batch of texts."""
         sentences = Sentences.split(texts)
         margins = sentences.worst(np.asarray(self._word_margins(sentences.words.vocabulary)))
@@ -205,7 +205,7 @@ def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
     spark = docs.sparkSession
     unused = ToxicityModel(model.landmarks, model.machine, model.calibration)
     shared = spark.sparkContext.broadcast(unused)
-    return map_column(spark, whole_text(), lambda texts: shared.value.judge(texts), VERDICT_SCHEMA)
+    return map_column(spark, whole_text(), lambda texts: shared.value.assess(texts), VERDICT_SCHEMA)
 
 
 def _join_spaced_letters(words: Words) -> Words:

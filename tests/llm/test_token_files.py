@@ -26,7 +26,7 @@ from tests.support import rows_of
 RUNS = st.lists(st.tuples(st.integers(0, 64), st.integers(1, 300)), max_size=6)
 
 
-def reference_ids(name, texts):
+def library_ids(name, texts):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     return [tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
 
@@ -90,7 +90,7 @@ def test_odd_documents_come_back_in_order(spark, odd_docs, tmp_path, name):
     target = tmp_path / "token files"
     write_token_files(odd_docs, target, tokenizer_file(name), 1, file_tokens=100, block_size=16)
     in_order = sorted(ODD_ROWS, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
-    ids = reference_ids(name, [text for _, text in in_order])
+    ids = library_ids(name, [text for _, text in in_order])
     expected = zip(accumulate(map(len, ids), initial=0), [doc_id for doc_id, _ in in_order], ids)
     assert rows_of(read_token_files(spark, target), "start", "doc_id", "token_ids") == [*expected]
     assert len(list(target.glob("*.s8b"))) > 4
@@ -105,7 +105,7 @@ def test_no_documents_give_no_rows(spark, no_docs, tmp_path):
 
 def test_digests_of_the_sample_corpus(shuffling_spark, sample_dir):
     texts = dict(sorted(sample_column(sample_dir, "documents", "text").items()))
-    ids = reference_ids(jobs.WORD_VOCABULARY, texts.values())
+    ids = library_ids(jobs.WORD_VOCABULARY, texts.values())
     sums = [zlib.crc32(np.array(some, "<u4")) for some in ids]
     expected = zip(texts, accumulate(map(len, ids), initial=0), map(len, ids), sums)
     assert rows_of(jobs.token_file_digests(shuffling_spark, sample_dir)) == [*expected]
