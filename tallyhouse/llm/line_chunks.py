@@ -1,11 +1,14 @@
 """Remove runs of lines that the corpus repeats, with content-defined chunking.
 
-A rolling hash of two line hashes stands at every gap between lines, and a text is cut where that
-hash is lower than at both neighbouring gaps. A cut thus depends on four lines only, so a passage is
-cut alike wherever it stands. No two cuts are adjacent: chunks have two lines or more, on average
-three. Hashes only find the suspects; a chunk goes when its bytes equal those of an earlier one.
+A window of two lines rolls over the text, so chunks overlap and one is anchored at every gap
+between lines. Where the two lines have too few bytes, the window grows until it has enough, once
+forwards and once backwards. A chunk thus depends on its own content only, and every passage of two
+or more lines and enough bytes is covered by chunks that lie inside it, whatever surrounds it.
+Hashes only find the suspects; a chunk goes when its bytes equal those of an earlier one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,31 +21,32 @@ DEFAULT_LEAST_BYTES = 20
 
 
 def line_chunks(docs: DataFrame, least_bytes: int = DEFAULT_LEAST_BYTES) -> DataFrame:
-    """Each multi-line `chunk`, with its document's `key`, its `place` there and its `hash`."""
-    chunks = docs.select(
-        document_key().alias("key"), F.posexplode(chunks_of(whole_text())).alias("place", "chunk")
-    )
-    counts = F.col("chunk").contains("\n") & (F.octet_length("chunk") >= least_bytes)
-    return chunks.where(counts).withColumn("hash", chunk_hash(F.col("chunk")))
+    """Each of `chunks_of` the documents, with its document's `key` and its `hash`."""
+    texts = docs.select(document_key().alias("key"), whole_text().alias("whole"))
+    chunks = texts.select("key", F.inline(chunks_of(F.col("whole"), least_bytes)))
+    return chunks.withColumn("hash", chunk_hash(F.col("chunk")))
 
 
 def remove_repeated_chunks(docs: DataFrame, least_bytes: int = DEFAULT_LEAST_BYTES) -> DataFrame:
     """Each row as the struct `document`, with its remaining `text` and what it lost.
 
-    Of equal chunks the first stays, by `doc_id` and then by place, also within one text. The other
-    columns are `n_chunks_removed` and `n_lines_removed`. A null, empty or one-line text is left as
-    it is, and a text whose chunks all go becomes empty. Rows equal in id and text are one document
-    and come out alike. A null id comes before all others.
+    A line goes if it lies in a run of two or more lines and `least_bytes` that stood whole before,
+    by `doc_id` and then by place, also within one text. `n_lines_removed` counts those lines, and
+    `n_chunks_removed` the unbroken stretches that they form. A null, empty or one-line text is left
+    as it is, and a text whose lines all go becomes empty. Rows equal in id and text are one
+    document and come out alike. A null id comes before all others.
     """
     chunks = line_chunks(docs, least_bytes)
     repeated = chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     suspects = materialize(join_findings(chunks, repeated, "hash"))
-    occurrence = F.struct("key", "place")
-    firsts = suspects.groupBy("hash", "chunk").agg(F.min(occurrence).alias("first"))
+    occurrence = ["key", "origin", "size"]
+    firsts = suspects.groupBy("hash", "chunk").agg(F.min(F.struct(*occurrence)).alias("first"))
+    covered = F.sequence("place", F.col("place") + F.col("size") - 1)
     removals = (
-        suspects.join(firsts.select("first.*"), ["key", "place"], "left_anti")
+        suspects.join(firsts.select("first.*"), occurrence, "left_anti")
+        .select("key", F.explode(covered).alias("line"))
         .groupBy("key")
-        .agg(F.collect_set("place").alias("removed"))
+        .agg(_stretches(F.collect_set("line")).alias("removed"))
     )
     rows = docs.select(
         document_key().alias("key"), F.struct("*").alias("document"), whole_text().alias("whole")
@@ -54,7 +58,7 @@ def remove_repeated_chunks(docs: DataFrame, least_bytes: int = DEFAULT_LEAST_BYT
         F.lit(0).cast("bigint").alias("n_lines_removed"),
     )
     outcome = F.when(F.col("removed").isNull(), untouched).otherwise(
-        bound(chunks_of(F.col("whole")), lambda chunks: _without(chunks, F.col("removed")))
+        bound(F.split("whole", "\n"), lambda lines: _without(lines, F.col("removed")))
     )
     return marked.select("document", F.inline(F.array(outcome)))
 
@@ -79,30 +83,44 @@ def deduplicate_lines(docs: DataFrame, least_bytes: int = DEFAULT_LEAST_BYTES) -
     )
 
 
-def chunks_of(text: Column) -> Column:
-    """A text's chunks. Joined with line feeds, they give the text again."""
-
-    def cut(lines: Column, edges: Column) -> Column:
-        return F.transform(
-            indices(F.size(edges) - 1),
-            lambda i: F.concat_ws("\n", F.slice(lines, edges[i] + 1, edges[i + 1] - edges[i])),
-        )
-
-    def edges_of(hashes: Column) -> Column:
-        def rolling(gap: Column) -> Column:
-            before = hashes[gap - 1]
-            rotated = F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63))
-            return rotated.bitwiseXOR(hashes[gap])
+def chunks_of(text: Column, least_bytes: int = DEFAULT_LEAST_BYTES) -> Column:
+    """A text's chunks. Each has `size` lines from line `place` on, which read `chunk`.
 
-        cuts = F.filter(
-            indices(F.size(hashes) - 1, first=2),
-            lambda gap: rolling(gap) < F.least(rolling(gap - 1), rolling(gap + 1)),
-        )
-        return F.concat(F.array(F.lit(0)), cuts, F.array(F.size(hashes)))
+    Its `origin` is the first place of an equal chunk that overlaps it, or else its own place.
+    """
 
     def of_lines(lines: Column) -> Column:
-        edges = bound(F.transform(lines, lambda line: F.xxhash64(line)), edges_of)
-        return bound(edges, lambda found: cut(lines, found))
+        def run(place: Column, size: Column) -> Column:
+            return F.slice(lines, place + 1, size)
+
+        def enough(place: Column, size: Column) -> Column:
+            total = F.aggregate(run(place, size), size - 1, lambda n, one: n + F.octet_length(one))
+            return total >= least_bytes
+
+        def chunk(place: Column, size: Column) -> Column:
+            overlapping = F.sequence(F.greatest(place - size + 1, F.lit(0)), place)
+            equal = F.filter(overlapping, lambda other: run(other, size) == run(place, size))
+            return F.struct(
+                place.alias("place"),
+                size.alias("size"),
+                equal[0].alias("origin"),
+                F.concat_ws("\n", run(place, size)).alias("chunk"),
+            )
+
+        def grown(place_of: Callable[[Column], Column], room: Column) -> Column:
+            # So many lines have enough bytes in their line feeds alone.
+            sizes = indices(F.least(room, F.lit(least_bytes + 1)) + 1, first=3)
+            least = F.get(F.filter(sizes, lambda size: enough(place_of(size), size)), 0)
+            return bound(least, lambda size: F.when(size.isNotNull(), chunk(place_of(size), size)))
+
+        def anchored(place: Column) -> Column:
+            forwards = grown(lambda _: place, F.size(lines) - place)
+            backwards = grown(lambda size: place + 2 - size, place + 2)
+            return F.when(enough(place, F.lit(2)), F.array(chunk(place, F.lit(2)))).otherwise(
+                F.filter(F.array(forwards, backwards), lambda one: one.isNotNull())
+            )
+
+        return F.flatten(F.transform(indices(F.size(lines) - 1), anchored))
 
     return bound(F.split(text, "\n"), of_lines)
 
@@ -112,13 +130,27 @@ def chunk_hash(chunk: Column) -> Column:
     return F.xxhash64(chunk)
 
 
-def _without(chunks: Column, removed: Column) -> Column:
-    kept = F.transform(F.array_except(indices(F.size(chunks)), removed), lambda i: chunks[i])
-    lines = F.aggregate(
-        removed, F.lit(0).cast("bigint"), lambda sum_, i: sum_ + F.size(F.split(chunks[i], "\n"))
+def _stretches(lines: Column) -> Column:
+    """Distinct line numbers as unbroken stretches from `start` up to `stop`, in order."""
+    following = F.transform(lines, lambda line: line + 1)
+    return F.zip_with(
+        F.sort_array(F.array_except(lines, following)),
+        F.sort_array(F.array_except(following, lines)),
+        lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")),
+    )
+
+
+def _without(lines: Column, removed: Column) -> Column:
+    kept = F.zip_with(
+        F.concat(F.array(F.lit(0)), removed["stop"]),
+        F.concat(removed["start"], F.array(F.size(lines))),
+        lambda start, stop: F.slice(lines, start + 1, stop - start),
+    )
+    lost = F.aggregate(
+        removed, F.lit(0).cast("bigint"), lambda sum_, one: sum_ + one["stop"] - one["start"]
     )
     return F.struct(
-        F.concat_ws("\n", kept).alias("text"),
+        F.concat_ws("\n", F.flatten(kept)).alias("text"),
         F.size(removed).cast("bigint").alias("n_chunks_removed"),
-        lines.alias("n_lines_removed"),
+        lost.alias("n_lines_removed"),
     )

@@ -1,6 +1,7 @@
 """Chunk boundaries follow the content, and only equal bytes are removed."""
 
 import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -17,14 +18,49 @@ def chunked(spark, texts):
     return [chunks for _, chunks in rows_of(found)]
 
 
+def without_repeats(texts):
+    """What comparing every run of lines with every earlier one leaves of each text."""
+    first_ends, expected = {}, []
+    for doc_id, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for start, stop in combinations(range(len(lines) + 1), 2):
+            run = "\n".join(lines[start:stop]).encode()
+            repeated = first_ends.setdefault(run, (doc_id, stop)) <= (doc_id, start)
+            if repeated and stop - start >= 2 and len(run) >= 20:
+                gone.update(range(start, stop))
+        kept = "\n".join(line for at, line in enumerate(lines) if at not in gone)
+        expected.append((doc_id, kept, sum(at - 1 not in gone for at in gone), len(gone)))
+    return expected
+
+
 def test_a_passage_is_cut_alike_wherever_it_stands(spark):
     texts = [f"{in_lines(prose(shift + 2, 9 * shift + 1))}\n{PASSAGE}" for shift in range(5)]
     alone, *shifted = chunked(spark, [PASSAGE, *texts])
     assert len(alone) > 12
     for text, chunks in zip(texts, shifted):
-        assert "\n".join(chunks) == text
-        assert all("\n" in chunk for chunk in chunks)
-        assert chunks[1 - len(alone) :] == alone[1:]
+        lines = {pair for one in chunks for pair in enumerate(one.chunk.split("\n"), one.place)}
+        assert "\n".join(line for _, line in sorted(lines)) == text
+        assert all("\n" in one.chunk for one in chunks)
+        assert [one.chunk for one in chunks[-len(alone) :]] == [one.chunk for one in alone]
+
+
+def test_short_passages_go_whole_whatever_surrounds_them(spark):
+    texts, expected = [PASSAGE], [(0, PASSAGE, 0, 0)]
+    for doc_id, size in enumerate([2, 3, 4, 5, 6] * 10, 1):
+        before, after = (in_lines(prose(seed + doc_id, 27)) for seed in (100, 200))
+        texts.append("\n".join([before, *PASSAGE.split("\n")[doc_id : doc_id + size], after]))
+        expected.append((doc_id, f"{before}\n{after}", 1, size))
+    found = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    assert rows_of(found, "document.doc_id", *found.columns[1:]) == expected
+
+
+def test_tiny_lines_and_runs_that_overlap_themselves_agree_with_brute_force(spark):
+    chance, lines = random.Random(1), ["", "", "}", "end", "商事", "nine more", "a longer line" * 2]
+    texts = ["\n".join([letter * 10] * count) for count, letter in enumerate("abcde", 1)]
+    texts += ["\n".join(chance.choices(lines, k=chance.randint(1, 25))) for _ in range(200)]
+    texts += ["\n" * 30, "\n" * 19, "\n" * 20]
+    found = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    assert rows_of(found, "document.doc_id", *found.columns[1:]) == without_repeats(texts)
 
 
 def test_removal_agrees_with_one_pass_in_order_even_if_hashes_collide(either_spark, monkeypatch):
@@ -33,13 +69,7 @@ def test_removal_agrees_with_one_pass_in_order_even_if_hashes_collide(either_spa
     spans = [sorted(chance.sample(range(len(lines) + 1), 2)) for _ in range(40)]
     texts = ["\n".join(lines[start:stop] * chance.choice([1, 2])) for start, stop in spans]
     texts += [PASSAGE] * 20 + [PASSAGE.upper()]
-    seen, expected = set(), []
-    for doc_id, chunks in enumerate(chunked(either_spark, texts)):
-        kept, gone = [], []
-        for chunk in chunks:
-            (gone if chunk in seen and "\n" in chunk and len(chunk) >= 20 else kept).append(chunk)
-            seen.add(chunk)
-        expected.append((doc_id, "\n".join(kept), len(gone), sum(c.count("\n") + 1 for c in gone)))
+    expected = without_repeats(texts)
     found = remove_repeated_chunks(documents(either_spark, enumerate(texts)))
     assert rows_of(found, "document.doc_id", *found.columns[1:]) == expected
     assert expected[-1][1] == PASSAGE.upper() and expected[-2][1] == ""
