@@ -2,10 +2,12 @@
 
 Two words are similar if they share subsequences of letters (Lodhi and others, 2002). Each letter
 that an occurrence skips multiplies its weight by `decay`, so a word with a letter slipped in stays
-close to the plain one. The start and the end of a word count as letters.
+close to the plain one. The start and the end of a word count as letters. So does a blank, which
+lets the kernel compare runs of several words in the same way.
 """
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -13,12 +15,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.batches import offsets_of, owners_of, ranges
+from tallyhouse.llm.batches import lists_of, offsets_of, owners_of, ranges
 from tallyhouse.llm.words import window_hashes
 
 WORDS_AT_ONCE = 2_048
 # An occurrence is sorted as one integer: its word, the hash of its subsequence, and its gaps.
 HASH_BITS, GAP_BITS = 44, 4
+# A `Ceiling` spells a subsequence in so many bits, so its rarer letters are all of one kind.
+SPELLING_BITS = 20
+LETTERS_AT_ONCE = 32_768
+ROUNDING = 1e-3
 
 
 @dataclass(frozen=True)
@@ -39,20 +45,26 @@ class SubsequenceKernel:
     most_gaps: int = 2
     decay: float = 0.7
 
+    @property
+    def patterns(self) -> list[tuple[tuple[int, ...], int]]:
+        """Each way to pick a subsequence: its letters' distances from the first, and its gaps."""
+        return [
+            ((0, *later), later[-1] + 1 - length)
+            for length in self.lengths
+            for later in combinations(range(1, length + self.most_gaps), length - 1)
+        ]
+
     def features(self, words: pa.Array) -> Features:
         """The vectors whose dot products are the kernel."""
-        marked = "".join(f"^{word}$" for word in words.to_numpy(zero_copy_only=False))
-        letters = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64)
+        letters = _marked(words).astype(np.uint64)
         offsets = offsets_of(np.asarray(pc.utf8_length(words)) + 2)
         rows = owners_of(offsets)
         room = offsets[rows + 1] - np.arange(len(rows))
         tags = rows.astype(np.uint64) << (HASH_BITS + GAP_BITS)
         found = []
-        for length in self.lengths:
-            for later in combinations(range(1, length + self.most_gaps), length - 1):
-                keys = window_hashes(letters, (0, *later)) >> (64 - HASH_BITS)
-                gaps = later[-1] + 1 - length
-                found.append((tags | keys << GAP_BITS | gaps)[room > later[-1]])
+        for pattern, gaps in self.patterns:
+            keys = window_hashes(letters, pattern) >> (64 - HASH_BITS)
+            found.append((tags | keys << GAP_BITS | gaps)[room > pattern[-1]])
         occurrences = np.sort(np.concatenate(found)).view(np.int64)
         decayed = (self.decay ** np.arange(1 << GAP_BITS))[occurrences & ((1 << GAP_BITS) - 1)]
         occurrences >>= GAP_BITS
@@ -103,7 +115,7 @@ class Landmarks:
 
     def combine(self, coefficients: np.ndarray, words: pa.Array) -> np.ndarray:
         """`similarities(words) @ coefficients`, at a cost that doesn't depend on the landmarks."""
-        by_key = np.bincount(owners_of(self._offsets), self._weights * coefficients[self._rows])
+        by_key = self._by_key(coefficients)
         sums = np.zeros(len(words))
         for part, features in self.kernel.in_parts(words):
             shared, places = self._look_up(features)
@@ -111,8 +123,97 @@ class Landmarks:
             sums[part] = np.bincount(features.rows[shared], terms, features.count)
         return sums
 
+    def worth(self, coefficients: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """What `combine` multiplies the features of these subsequences by."""
+        places = np.asarray(pc.index_in(keys, self._keys).fill_null(-1))
+        return np.append(self._by_key(coefficients), 0)[places]
+
+    def _by_key(self, coefficients: np.ndarray) -> np.ndarray:
+        return np.bincount(owners_of(self._offsets), self._weights * coefficients[self._rows])
+
     def _look_up(self, features: Features) -> tuple[np.ndarray, np.ndarray]:
         """The features that some landmark has too, and their places among the landmarks' keys."""
         places = np.asarray(pc.index_in(features.keys, self._keys).fill_null(-1))
         shared = np.flatnonzero(places >= 0)
         return shared, places[shared]
+
+
+class Ceiling:
+    """An upper bound of `Landmarks.combine` for all runs of adjacent words, in one pass.
+
+    The sum over a run's subsequences is a difference of running sums. Its norm is at least that of
+    a string of the same length in which no subsequence occurs twice.
+    """
+
+    def __init__(self, landmarks: Landmarks, coefficients: np.ndarray):
+        kernel, letters = landmarks.kernel, _marked(landmarks.words)
+        self._bits = min(SPELLING_BITS // max(kernel.lengths), 8)
+        rare = (1 << self._bits) - 1
+        self._patterns = [(pattern, kernel.decay**gaps) for pattern, gaps in kernel.patterns]
+        self._reach = max(pattern[-1] for pattern, _ in self._patterns)
+        alphabet, uses = np.unique(letters, return_counts=True)
+        common = alphabet[np.argsort(-uses, kind="stable")[:rare]]
+        self._kinds = np.full(sys.maxunicode + 1, rare, np.uint8)
+        self._kinds[common] = np.arange(len(common))
+        self._tables = {n: np.zeros(1 << self._bits * n, np.float32) for n in kernel.lengths}
+        for pattern, _ in self._patterns:
+            starts = np.arange(len(letters) - pattern[-1])
+            keys = window_hashes(letters.astype(np.uint64), pattern)[starts] >> (64 - HASH_BITS)
+            worth = landmarks.worth(coefficients, keys.view(np.int64))
+            kinds = self._kinds[letters[np.add.outer(pattern, starts)]]
+            table, cells = self._tables[len(pattern)], self._cells(kinds)
+            exact = (kinds < rare).all(axis=0)
+            table[cells[exact]] = worth[exact]
+            np.maximum.at(table, cells[~exact], worth[~exact])
+
+    def of_runs(self, words: pa.Array, widths: Iterable[int]) -> Iterator[np.ndarray]:
+        """For each width, the bounds of so many `words` joined by blanks, by their first word."""
+        reach, padding = self._reach, " " * self._reach
+        joined = pc.binary_join(lists_of([0, len(words)], words), " ")[0].as_py()
+        kinds = self._kinds.take(_letters(padding + joined + padding))
+        edges = offsets_of(np.asarray(pc.utf8_length(words)) + 1) + reach
+        starts, stops = edges[:-1], edges[1:] - 1
+        begun, ended = np.zeros((2, len(kinds)))
+        for at in range(0, len(kinds) - reach, LETTERS_AT_ONCE):
+            stop = min(at + LETTERS_AT_ONCE, len(kinds) - reach)
+            by_reach = np.zeros((reach + 1, stop - at), np.float32)
+            for pattern, weight in self._patterns:
+                picked = [kinds[at + step : stop + step] for step in pattern]
+                by_reach[pattern[-1]] += self._terms(picked, weight)
+            for step in {pattern[-1] for pattern, _ in self._patterns}:
+                begun[at:stop] += by_reach[step]
+                ended[at + step : stop + step] += by_reach[step]
+        opening, closing = -begun.cumsum(out=begun)[starts - 1], ended.cumsum(out=ended)[stops - 1]
+        first, last = (np.full(len(words), kind) for kind in self._kinds[_letters("^$")])
+        heads = [first, *(kinds[starts + step] for step in range(reach))]
+        tails = [last, *(kinds[stops - 1 - step] for step in range(reach))]
+        for pattern, weight in self._patterns:
+            opening += self._terms([heads[step] for step in pattern], weight)
+            closing += self._terms([tails[pattern[-1] - step] for step in pattern], weight)
+        per_letter = sum(weight**2 for _, weight in self._patterns)
+        at_ends = sum(weight**2 * (2 - pattern[-1]) for pattern, weight in self._patterns)
+        for width in widths:
+            count = max(len(words) - width + 1, 0)
+            sizes = stops[width - 1 :] - starts[:count]
+            sums = np.maximum(opening[:count] + closing[width - 1 :], 0) + ROUNDING
+            norms = np.sqrt(per_letter * np.maximum(sizes, reach) + at_ends)
+            # In a tiny run one subsequence can touch both ends, which the sums don't allow for.
+            yield np.where(sizes < reach, np.inf, sums / norms)
+
+    def _terms(self, kinds: Sequence[np.ndarray], weight: float) -> np.ndarray:
+        return self._tables[len(kinds)].take(self._cells(kinds)) * weight
+
+    def _cells(self, kinds: Sequence[np.ndarray]) -> np.ndarray:
+        cells = kinds[0].astype(np.uint32)
+        for later in kinds[1:]:
+            cells <<= self._bits
+            cells |= later
+        return cells
+
+
+def _marked(words: pa.Array) -> np.ndarray:
+    return _letters("".join(f"^{word}$" for word in words.to_numpy(zero_copy_only=False)))
+
+
+def _letters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")

@@ -1,7 +1,8 @@
 """Score documents for toxicity with a string-kernel support vector machine.
 
-The machine judges sentences. A sentence is as toxic as its worst word, and words are compared by
-the subsequence kernel, so an insult is still recognised with letters slipped in. Punctuation inside
+The machine judges sentences. A sentence is as toxic as its worst word or window of adjacent words.
+These are compared by the subsequence kernel, which runs across blanks, so an insult is recognised
+with letters or blanks slipped in, and also when each of its words is harmless. Punctuation inside
 a word is ignored, and letters that are spaced out are read as one word.
 
 A label on a longer text says only that some sentence of it is toxic. Training therefore alternates
@@ -9,7 +10,8 @@ between fitting the machine and choosing those sentences (multiple-instance lear
 others, 2002). A logistic curve then turns a text's sentence margins into a probability.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,10 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import Columns, map_column, offsets_of, owners_of
+from tallyhouse.llm.batches import Columns, lists_of, map_column, offsets_of, owners_of, ranges
 from tallyhouse.llm.corpus import texts_of, whole_text
-from tallyhouse.llm.string_kernel import Landmarks, SubsequenceKernel
-from tallyhouse.llm.words import SENTENCE_END, WordMemo, Words
+from tallyhouse.llm.string_kernel import Ceiling, Landmarks, SubsequenceKernel
+from tallyhouse.llm.words import SENTENCE_END, WordMemo, Words, window_hashes
 from tallyhouse.operators.frames import union_all
 
 VERDICT_SCHEMA = "score double, n_sentences bigint, n_toxic_sentences bigint"
@@ -30,6 +32,13 @@ VERDICT_SCHEMA = "score double, n_sentences bigint, n_toxic_sentences bigint"
 LONGEST_WORD = 48
 LEAST_SPACED_LETTERS = 3
 TRAINING_PASSES = 3
+# Windows overlap, so a longer insult is recognised by its parts.
+WIDEST_WINDOW = 8
+# Margins up to this one are no evidence at all.
+HARMLESS_MARGIN = -0.5
+# A phrase is blamed only if chance, and clean texts, account for at most this share of its kind.
+DOUBT = 0.05
+END_WORDS = (r"^\S+ ", r" \S+$")
 # Added to a text's words when taking the share of insults, so that tiny texts aren't extreme.
 PRIOR_WORDS = 50
 
@@ -59,13 +68,28 @@ class Sentences:
         """Each sentence's greatest value of `by_word`, which follows the vocabulary."""
         return np.maximum.reduceat(by_word[self.words.codes], self.words.offsets[:-1])
 
+    @cached_property
+    def owners(self) -> np.ndarray:
+        """The sentence of each word."""
+        return owners_of(self.words.offsets)
+
+    def fitting(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """Those of `starts` from which `width` words lie in one sentence."""
+        return starts[starts + width <= self.words.offsets[self.owners[starts] + 1]]
+
+    def windows(self, starts: np.ndarray, widths: np.ndarray | int) -> pa.Array:
+        """So many words from each of `starts`, joined by blanks."""
+        widths = np.broadcast_to(widths, len(starts))
+        words = self.words.vocabulary.take(self.words.codes[ranges(starts, widths)])
+        return pc.binary_join(lists_of(offsets_of(widths), words), " ")
+
     def total(self, by_sentence: np.ndarray | None = None) -> np.ndarray:
         """Each text's sum of `by_sentence`, by default its number of sentences."""
         return np.bincount(self.texts, by_sentence, self.text_count)
 
     def evidence(self, margins: np.ndarray) -> np.ndarray:
         """For each text, how toxic its worst sentence is and how dense the toxic ones are."""
-        strengths = np.clip(margins + 0.5, 0, 1)
+        strengths = np.clip(margins - HARMLESS_MARGIN, 0, 1)
         worst = np.zeros(self.text_count)
         np.maximum.at(worst, self.texts, strengths)
         lengths = self.total(np.diff(self.words.offsets))
@@ -84,13 +108,40 @@ class ToxicityModel:
     def assess(self, texts: pa.Array) -> Columns:
         """The columns of `VERDICT_SCHEMA` for a batch of texts."""
         sentences = Sentences.split(texts)
-        margins = sentences.worst(np.asarray(self._word_margins(sentences.words.vocabulary)))
+        margins = self.margins(sentences)
         return {
             "score": _sigmoid(_affine(sentences.evidence(margins), self.calibration)),
             "n_sentences": sentences.total(),
             "n_toxic_sentences": sentences.total(margins > 0).astype(np.int64),
         }
 
+    def margins(self, sentences: Sentences) -> np.ndarray:
+        """Each sentence's greatest margin, among its words and `suspicious_windows`."""
+        margins = sentences.worst(np.asarray(self._word_margins(sentences.words.vocabulary)))
+        for owners, _, by_window in self.suspicious_windows(sentences):
+            np.maximum.at(margins, owners, by_window)
+        return margins
+
+    def suspicious_windows(
+        self, sentences: Sentences
+    ) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+        """Width by width, the sentence, text and margin of every window that is not harmless."""
+        words, widths = sentences.words, range(2, WIDEST_WINDOW + 1)
+        ceilings = self._ceiling.of_runs(words.vocabulary.take(words.codes), widths)
+        for width, ceiling in zip(widths, ceilings):
+            starts = np.flatnonzero(ceiling + self.machine[-1] > HARMLESS_MARGIN)
+            starts = sentences.fitting(starts, width)
+            windows = sentences.windows(starts, width)
+            distinct = windows.dictionary_encode()
+            sums = self.landmarks.combine(self.machine[:-1], distinct.dictionary)
+            margins = sums[np.asarray(distinct.indices)] + self.machine[-1]
+            above = margins > HARMLESS_MARGIN
+            yield sentences.owners[starts[above]], windows.filter(above), margins[above]
+
+    @cached_property
+    def _ceiling(self) -> Ceiling:
+        return Ceiling(self.landmarks, self.machine[:-1])
+
     @cached_property
     def _word_margins(self) -> WordMemo:
         coefficients, intercept = self.machine[:-1], self.machine[-1]
@@ -176,29 +227,43 @@ def fit_model(
         nothing = Landmarks(kernel, words.vocabulary[:0])
         return ToxicityModel(nothing, np.array([-1.0]), np.array([0, 0, np.log(odds)]))
 
+    phrases, phrase_uses, explained = _blamed_phrases(sentences, toxic)
+    unexplained = suspect & ~explained[sentences.texts]
     leaning = _leaning(sentences, toxic, kernel)
-    usual = np.median(leaning[_blamed_words(sentences, suspect, leaning, also_above=np.inf)])
-    blamed = _blamed_words(sentences, suspect, leaning, also_above=usual / 2)
-    places = _landmark_words(blamed, leaning, clean_uses, landmarks)
-    basis = Landmarks(kernel, words.vocabulary.take(places))
+    blamed = _blamed_words(sentences, unexplained, leaning, also_above=np.inf)
+    if len(blamed):
+        usual = np.median(leaning[blamed])
+        blamed = _blamed_words(sentences, unexplained, leaning, also_above=usual / 2)
+    chosen = words.vocabulary.take(_landmark_words(blamed, leaning, clean_uses, landmarks))
+    basis = Landmarks(kernel, pa.concat_arrays([chosen, _with_parts(phrases[:landmarks])]).unique())
     whitening = basis.whitening().astype(np.float32)
     features = basis.similarities(words.vocabulary, whitening)
-    weights = np.zeros(whitening.shape[1] + 1)
+    weights, mistaken = np.zeros(whitening.shape[1] + 1), Counter()
+
+    def mapped(strings: Iterable[str]) -> np.ndarray:
+        return basis.similarities(pa.array(strings, pa.string()), whitening)
+
     for _ in range(TRAINING_PASSES):
-        insults, uses = np.unique(blamed, return_counts=True)
-        disguised = pa.array(map(_with_letter_inserted, words.vocabulary.take(insults).to_pylist()))
+        places, uses = np.unique(blamed, return_counts=True)
+        insults = words.vocabulary.take(places).to_pylist() + phrases.to_pylist()
+        uses = np.concatenate([uses, phrase_uses])
         examples = [
             (features, -1, cost * clean_uses),
-            (features[insults], 1, cost * uses),
-            (basis.similarities(disguised, whitening), 1, cost * uses / 4),
+            (mapped(list(mistaken)), -1, cost * np.array(list(mistaken.values()))),
+            (mapped(insults), 1, cost * uses),
+            (mapped(map(_with_letter_inserted, insults)), 1, cost * uses / 4),
         ]
         weights = _fit_machine(examples, weights)
-        margins = _affine(features, weights)
-        blamed = _blamed_words(sentences, suspect, margins, also_above=0)
-    machine = np.append(whitening @ weights[:-1], weights[-1])
+        by_word = _affine(features, weights)
+        blamed = _blamed_words(sentences, unexplained, by_word, also_above=0)
+        model = ToxicityModel(basis, np.append(whitening @ weights[:-1], weights[-1]), np.zeros(3))
+        margins = sentences.worst(by_word)
+        for owners, windows, by_window in model.suspicious_windows(sentences):
+            np.maximum.at(margins, owners, by_window)
+            mistaken |= Counter(windows.filter(~suspect[owners]).to_pylist())
     shares = np.where(toxic, prevalence / toxic.mean(), (1 - prevalence) / (1 - toxic.mean()))
-    calibration = _fit_logistic(sentences.evidence(sentences.worst(margins)), toxic, shares)
-    return ToxicityModel(basis, machine, calibration)
+    calibration = _fit_logistic(sentences.evidence(margins), toxic, shares)
+    return ToxicityModel(basis, model.machine, calibration)
 
 
 def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
@@ -267,6 +332,52 @@ def _blamed_words(
     return worst[leading | (by_word[worst] > also_above)]
 
 
+def _blamed_phrases(
+    sentences: Sentences, toxic: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Windows that explain toxic texts better than any word, how many each does, and which texts.
+
+    Of the words and windows that clean texts all but lack, the one in most unexplained texts is
+    taken, the narrower on a tie, for as long as chance is unlikely to give such a count.
+    """
+    codes, texts = sentences.words.codes.astype(np.uint64), sentences.texts[sentences.owners]
+    candidates, by_count = [], np.zeros(len(toxic) + 2)
+    for width in range(1, WIDEST_WINDOW + 1):
+        starts = sentences.fitting(np.arange(len(codes)), width)
+        distinct = pa.array(window_hashes(codes, range(width))[starts]).dictionary_encode()
+        kinds, example = np.asarray(distinct.indices, int), np.zeros(len(distinct.dictionary), int)
+        example[kinds] = starts
+        pairs = np.sort(kinds * len(toxic) + texts[starts])
+        kinds, holders = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(toxic))
+        counts, clean = np.bincount(kinds), np.bincount(kinds, ~toxic[holders])
+        by_count += np.bincount(counts, minlength=len(by_count))
+        telling = ((counts > 1) & (clean <= DOUBT * counts))[kinds] & toxic[holders]
+        candidates.append([width * len(codes) + example[kinds[telling]], holders[telling]])
+    names, holders = np.concatenate(candidates, axis=1)
+    names, kinds = np.unique(names, return_inverse=True)
+    widths, starts = np.divmod(names, len(codes))
+    by_chance = by_count[::-1].cumsum()[::-1] * toxic[texts].mean() ** np.arange(len(by_count))
+    taken, uses, explained = [], [], np.zeros(len(toxic), bool)
+    while len(kinds):
+        best = np.bincount(kinds).argmax()
+        covered = holders[kinds == best]
+        if by_chance[len(covered)] > DOUBT:
+            break
+        if widths[best] > 1:
+            taken.append(best)
+            uses.append(len(covered))
+            explained[covered] = True
+        left = ~np.isin(holders, covered)
+        kinds, holders = kinds[left], holders[left]
+    return sentences.windows(starts[taken], widths[taken]), np.array(uses), explained
+
+
+def _with_parts(phrases: pa.Array) -> pa.Array:
+    """Phrases, and each without its first or its last word, which could most easily pass for it."""
+    parts = [pc.replace_substring_regex(phrases, end, "", max_replacements=1) for end in END_WORDS]
+    return pa.concat_arrays([phrases, *parts])
+
+
 def _landmark_words(
     blamed: np.ndarray, leaning: np.ndarray, clean_uses: np.ndarray, n: int
 ) -> np.ndarray:

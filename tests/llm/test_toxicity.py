@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import jobs
 from tallyhouse.llm.corpus import read_table
-from tallyhouse.llm.string_kernel import Landmarks, SubsequenceKernel
+from tallyhouse.llm.string_kernel import Ceiling, Landmarks, SubsequenceKernel
 from tallyhouse.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.support import ODD_ROWS, documents, prose, sample_column, table
 from tests.support import assert_same_rows, rows_of
@@ -68,6 +68,39 @@ def test_disguised_insults_are_recognised_and_clean_sentences_are_not(spark, mod
     assert rows_of(flagged, "doc_id") == [(n,) for n in range(len(disguised))]
 
 
+def test_an_insult_in_fragments_is_recognised(spark, model):
+    # These broken spellings are made up for the test.
+    broken = ["tw erp", "twe rp", "bloc khead", "ninco mpoop", "nin com poop"]
+    texts = [sentence(1000 + n, insult) for n, insult in enumerate(broken)]
+    flagged = score_toxicity(documents(spark, enumerate(texts)), model).where("score >= 0.5")
+    assert rows_of(flagged, "doc_id") == [(n,) for n in range(len(broken))]
+
+
+@pytest.mark.parametrize("other", ["twerp", "soggy old sock"])
+def test_an_insult_of_harmless_words_is_recognised(spark, other):
+    # These rude and harmless phrases are made up for the test.
+    rude = ["go eat gravel", other]
+    harmless = ["go eat", "eat gravel", "gravel eat go", "soggy old", "old sock"]
+    texts = [sentence(n, rude[n % 2] if n < 90 else harmless[n % 5]) for n in range(400)]
+    labels = labels_of(spark, [(n, int(n < 90)) for n in range(400)])
+    model = train_toxicity(documents(spark, enumerate(texts)), labels)
+    texts = [sentence(1000 + n, phrase) for n, phrase in enumerate(rude * 10 + harmless * 10)]
+    flagged = score_toxicity(documents(spark, enumerate(texts)), model).where("score >= 0.5")
+    assert rows_of(flagged, "doc_id") == [(n,) for n in range(20)]
+
+
+@pytest.mark.parametrize("letters", ["abé商", "abcdefghijklmnopqrstuvwxyz0123456789äöüé商事"])
+def test_no_window_exceeds_its_ceiling(letters):
+    chance = random.Random(1)
+    words = ["".join(chance.choices(letters, k=chance.randint(1, 7))) for _ in range(300)]
+    runs = {n: [" ".join(words[at : at + n]) for at in range(301 - n)] for n in (2, 3, 8)}
+    landmarks = Landmarks(SubsequenceKernel(), pa.array(words[:60] + runs[2][:40]))
+    coefficients = np.random.default_rng(1).normal(size=100)
+    ceilings = Ceiling(landmarks, coefficients).of_runs(pa.array(words), runs)
+    for windows, ceiling in zip(runs.values(), ceilings, strict=True):
+        assert (landmarks.combine(coefficients, pa.array(windows)) <= ceiling).all()
+
+
 def test_the_end_of_a_long_text_is_read(spark, model):
     text = " ".join([sentence(300)] * 5000 + [sentence(1, "twerp")])
     found = score_toxicity(documents(spark, [(1, text)]), model)
