@@ -4,19 +4,24 @@ A spaced seed is a mask that hashes some positions of a window and ignores the o
 others, 2002). The seeds of both sides are joined, and each hit fixes an alignment of an item in a
 document, along which the words are then compared. Case and punctuation are ignored.
 
+An item with fewer words than the window must stand whole in the document. Such items take a pass of
+their own, in which they are also found amid the letters of a script that is written without spaces.
+
 Before the join, a bit filter of the benchmark's seeds discards most of the corpus's. Its size is
 bounded, and a benchmark too large for it only lets more seeds through.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import Columns, lists_of, map_batches, offsets_of
+from tallyhouse.llm.batches import Columns, lists_of, map_batches, offsets_of, owners_of, ranges
 from tallyhouse.llm.corpus import document_key, join_findings, whole_text, without_documents
 from tallyhouse.llm.words import Words, window_hashes
 from tallyhouse.operators.frames import materialize, materialize_measuring
@@ -25,6 +30,12 @@ from tallyhouse.operators.frames import materialize, materialize_measuring
 LEAST_FILTER_BITS, MOST_FILTER_BITS = 16, 22
 BIT_SHIFTS = (12, 18, 24, 30)
 SEEDS = "words binary, seeds array<struct<hash: bigint, position: int>>"
+# The scripts that put no spaces between words, and their punctuation.
+UNSPACED = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+    r"\p{Tibetan}\p{Javanese}\p{Balinese}\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}"
+    r"\x{3000}-\x{30FF}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF1F}\x{FF5F}-\x{FF9F}]"
+)
 
 
 def _positions(mask: str) -> list[int]:
@@ -55,85 +66,85 @@ class SpacedSeeds:
     def of_texts(self, texts: pa.Array, bit_filter: np.ndarray | None = None) -> pa.RecordBatch:
         """The `row`, hashed `words` and `seeds` of each text with a seed that passes the filter."""
         words = Words.split(texts).folded()
-        hashes, found = words.hashes(), []
-        for mask in self.masks:
-            seeds = window_hashes(hashes, _positions(mask)) ^ np.uint64(int(mask, 2))
-            starts = np.arange(len(seeds)) if bit_filter is None else _passing(seeds, bit_filter)
-            rows = np.searchsorted(words.offsets, starts, "right") - 1
-            fits = starts + len(mask) <= words.offsets[rows + 1]
-            columns = [rows, seeds[starts].view(np.int64), starts - words.offsets[rows]]
-            found.append(np.array(columns)[:, fits])
-        found = np.concatenate(found, axis=1)
-        rows, seeds, positions = found[:, np.argsort(found[0], kind="stable")]
-        rows, sizes = np.unique(rows, return_counts=True)
-        entries = pa.StructArray.from_arrays([seeds, positions.astype("i4")], ["hash", "position"])
-        packed = [hashes[words.offsets[row] : words.offsets[row + 1]].tobytes() for row in rows]
-        return pa.record_batch(
-            [rows, pa.array(packed, pa.binary()), lists_of(offsets_of(sizes), entries)],
-            ["row", "words", "seeds"],
-        )
+        return _seeds_of(words.offsets, words.hashes()[:, None], self.masks, bit_filter)
+
+    def of_items(self, texts: pa.Array) -> pa.RecordBatch:
+        """`of_texts` for a benchmark. An item shorter than the window gets one seed instead.
+
+        That seed hashes the item's first `span` units (see `WholeItems`). Other items have span 0.
+        """
+        short = np.diff(Words.split(texts).folded().offsets) < self.window
+        seeded = self.of_texts(pc.if_else(short, "", texts))
+        parts = [seeded.append_column("span", pa.repeat(0, len(seeded)))]
+        offsets, units = _units_of(pc.if_else(short, texts, ""))
+        spans = np.minimum(np.diff(offsets), self.window)
+        for span in np.unique(spans[spans > 0]).tolist():
+            rows = np.flatnonzero(spans == span)
+            seeds = _hashed(units[:, 0], "1" * span)[offsets[rows]].view(np.int64)
+            seeded = _packed(offsets, units, np.array([rows, seeds, np.zeros_like(rows)]))
+            parts.append(seeded.append_column("span", pa.repeat(span, len(rows))))
+        return pa.concat_batches(parts)
 
     def overlap(self, document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
         """With the item's first word at `shift`: matching words, and the first and last of them.
 
-        Only words inside a window with few enough substitutions count. An item shorter than the
-        window must match whole.
+        Only words inside a window with few enough substitutions count.
         """
         start, stop = max(shift, 0), min(shift + len(item), len(document))
-        window = min(self.window, len(item))
-        if stop - start < window:
+        if stop - start < self.window:
             return 0, 0, 0
         equal = document[start:stop] == item[start - shift : stop - shift]
-        needed = window - self.substitutions if window == self.window else window
-        ones = np.ones(window, int)
+        needed, ones = self.window - self.substitutions, np.ones(self.window, int)
         covered = np.convolve(np.convolve(equal, ones, "valid") >= needed, ones) > 0
         matching = np.flatnonzero(equal & covered) + start
         return (len(matching), matching[0], matching[-1]) if len(matching) else (0, 0, 0)
 
 
+@dataclass(frozen=True)
+class WholeItems:
+    """An overlap is all of an item's units: its words, or characters in a script without spaces.
+
+    The seeds hash as many adjacent units as the items' seeds do, which are the `spans`.
+    """
+
+    spans: tuple[int, ...]
+
+    def of_texts(self, texts: pa.Array, bit_filter: np.ndarray | None = None) -> pa.RecordBatch:
+        """Like `SpacedSeeds.of_texts`, with the hash and the word of each unit as `words`."""
+        return _seeds_of(*_units_of(texts), ["1" * span for span in self.spans], bit_filter)
+
+    def overlap(self, document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
+        """With the item's first unit at `shift`: the words that hold it, and the first and last."""
+        wanted = item[::2]
+        hashes, words = document.reshape(-1, 2)[shift : shift + len(wanted)].T
+        if not np.array_equal(hashes, wanted):
+            return 0, 0, 0
+        first, last = int(words[0]), int(words[-1])
+        return last - first + 1, first, last
+
+
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
     """One row for each document `key` and `item_id` that overlap, describing the best alignment.
 
     `matched_words` are equal there, from the document's word `first_word` to its `last_word`.
-    Null and empty texts overlap nothing, and neither does an item shorter than every mask. Ids may
-    be null or repeated on either side; rows equal in id and text count once.
+    Texts without a letter or digit, null included, overlap nothing. Ids may be null or repeated on
+    either side; rows equal in id and text count once.
     """
+    texts = benchmark.select(F.col("item_id").alias("doc_id"), "text")
+    short = F.col("span") > 0
     items, totals = materialize_measuring(
-        _seeded(benchmark.select(F.col("item_id").alias("doc_id"), "text"), seeds),
-        seeds=F.sum(F.size("seeds")),
-    )
-    items = items.withColumnsRenamed({"key": "item", "words": "item_words"})
-    item_seeds = items.select("item", F.inline("seeds")).withColumnRenamed("position", "offset")
-    suspects = materialize(_seeded(docs, seeds, _bit_filter(item_seeds, totals["seeds"] or 0)))
-    alignments = (
-        join_findings(suspects.select("key", F.inline("seeds")), item_seeds, "hash")
-        .groupBy("key", "item")
-        .agg(F.collect_set(F.col("position") - F.col("offset")).alias("shifts"))
-    )
-    pairs = join_findings(
-        alignments.join(suspects.select("key", "words"), "key"),
-        items.select("item", "item_words"),
-        "item",
-        entries=F.octet_length("item_words") / 32 + 1,
+        _seeded(texts, seeds.of_items, f"{SEEDS}, span bigint"),
+        spaced=F.sum(F.when(~short, F.size("seeds"))),
+        whole=F.count_if(short),
+        spans=F.collect_set(F.when(short, F.col("span"))),
     )
-
-    def verify(batch: pa.RecordBatch) -> Columns:
-        best = []
-        for row in batch.select(["words", "item_words", "shifts"]).to_pylist():
-            sides = [np.frombuffer(row[name], np.uint64) for name in ("words", "item_words")]
-            best.append(max(seeds.overlap(*sides, shift) for shift in row["shifts"]))
-        measures = zip(("matched_words", "first_word", "last_word"), np.array(best).T.copy())
-        return {"key": batch["key"], "item_id": batch["item"].field("doc_id"), **dict(measures)}
-
-    verified = map_batches(
-        pairs,
-        verify,
-        f"key {dict(suspects.dtypes)['key']}, item_id bigint, matched_words bigint,"
-        " first_word bigint, last_word bigint",
-    )
-    return verified.where(F.col("matched_words") > 0).distinct()
+    found = _aligned(docs, items.where(~short), totals["spaced"] or 0, seeds)
+    if totals["whole"]:
+        whole = WholeItems(tuple(totals["spans"]))
+        found = found.union(_aligned(docs, items.where(short), totals["whole"], whole))
+    return found.distinct()
 
 
 def flag_contamination(
@@ -164,16 +175,94 @@ def decontaminate(
     return without_documents(docs, find_overlaps(docs, benchmark, seeds))
 
 
-def _seeded(docs: DataFrame, seeds: SpacedSeeds, bit_filter: np.ndarray | None = None) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(bit_filter)
+def _aligned(
+    docs: DataFrame, items: DataFrame, seed_count: int, seeds: SpacedSeeds | WholeItems
+) -> DataFrame:
+    """`find_overlaps` for items that have their seeds, `seed_count` in all."""
+    items = items.withColumnsRenamed({"key": "item", "words": "item_words"})
+    item_seeds = items.select("item", F.inline("seeds")).withColumnRenamed("position", "offset")
+    shared = docs.sparkSession.sparkContext.broadcast(_bit_filter(item_seeds, seed_count))
+    suspects = materialize(_seeded(docs, lambda texts: seeds.of_texts(texts, shared.value), SEEDS))
+    alignments = (
+        join_findings(suspects.select("key", F.inline("seeds")), item_seeds, "hash")
+        .groupBy("key", "item")
+        .agg(F.collect_set(F.col("position") - F.col("offset")).alias("shifts"))
+    )
+    pairs = join_findings(
+        alignments.join(suspects.select("key", "words"), "key"),
+        items.select("item", "item_words"),
+        "item",
+        entries=F.octet_length("item_words") / 32 + 1,
+    )
+
+    def verify(batch: pa.RecordBatch) -> Columns:
+        best = []
+        for row in batch.select(["words", "item_words", "shifts"]).to_pylist():
+            sides = [np.frombuffer(row[name], np.uint64) for name in ("words", "item_words")]
+            best.append(max(seeds.overlap(*sides, shift) for shift in row["shifts"]))
+        measures = zip(("matched_words", "first_word", "last_word"), np.array(best).T.copy())
+        return {"key": batch["key"], "item_id": batch["item"].field("doc_id"), **dict(measures)}
+
+    verified = map_batches(
+        pairs,
+        verify,
+        f"key {dict(suspects.dtypes)['key']}, item_id bigint, matched_words bigint,"
+        " first_word bigint, last_word bigint",
+    )
+    return verified.where(F.col("matched_words") > 0)
+
+
+def _seeded(docs: DataFrame, seed: Callable[[pa.Array], pa.RecordBatch], schema: str) -> DataFrame:
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
 
     def hash_seeds(batch: pa.RecordBatch) -> Columns:
-        found = seeds.of_texts(batch["text"], shared.value)
+        found = seed(batch["text"])
         keys = batch["key"].take(found["row"])
-        return {"key": keys, "words": found["words"], "seeds": found["seeds"]}
-
-    return map_batches(texts, hash_seeds, f"key {dict(texts.dtypes)['key']}, {SEEDS}")
+        return {"key": keys, **{name: found[name] for name in found.schema.names[1:]}}
+
+    return map_batches(texts, hash_seeds, f"key {dict(texts.dtypes)['key']}, {schema}")
+
+
+def _units_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text's units begin, and for each unit its hash and the number of its word."""
+    raw = Words.split(texts)
+    pieces = Words.split(pc.replace_substring_regex(raw.vocabulary, UNSPACED, r" \0 ")).folded()
+    sizes = np.diff(pieces.offsets)[raw.codes]
+    hashes = pieces.hashes()[ranges(pieces.offsets[raw.codes], sizes)]
+    before = offsets_of(sizes > 0)
+    numbers = (before[:-1] - before[raw.offsets][owners_of(raw.offsets)]).astype(np.uint64)
+    return offsets_of(sizes)[raw.offsets], np.column_stack([hashes, np.repeat(numbers, sizes)])
+
+
+def _hashed(hashes: np.ndarray, mask: str) -> np.ndarray:
+    return window_hashes(hashes, _positions(mask)) ^ np.uint64(int(mask, 2) % (1 << 64))
+
+
+def _seeds_of(
+    offsets: np.ndarray, words: np.ndarray, masks: Sequence[str], bit_filter: np.ndarray | None
+) -> pa.RecordBatch:
+    """The seeds that pass the filter. Each row of `words` begins with a hash."""
+    hashes, found = np.ascontiguousarray(words[:, 0]), []
+    for mask in masks:
+        seeds = _hashed(hashes, mask)
+        starts = np.arange(len(seeds)) if bit_filter is None else _passing(seeds, bit_filter)
+        rows = np.searchsorted(offsets, starts, "right") - 1
+        fits = starts + len(mask) <= offsets[rows + 1]
+        columns = [rows, seeds[starts].view(np.int64), starts - offsets[rows]]
+        found.append(np.array(columns)[:, fits])
+    return _packed(offsets, words, np.concatenate(found, axis=1))
+
+
+def _packed(offsets: np.ndarray, words: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
+    """The rows, hashes and positions of seeds as one record for each text that has any."""
+    rows, seeds, positions = found[:, np.argsort(found[0], kind="stable")]
+    rows, sizes = np.unique(rows, return_counts=True)
+    entries = pa.StructArray.from_arrays([seeds, positions.astype("i4")], ["hash", "position"])
+    packed = [words[offsets[row] : offsets[row + 1]].tobytes() for row in rows]
+    return pa.record_batch(
+        [rows, pa.array(packed, pa.binary()), lists_of(offsets_of(sizes), entries)],
+        ["row", "words", "seeds"],
+    )
 
 
 def _bit_filter(seeds: DataFrame, count: int) -> np.ndarray:

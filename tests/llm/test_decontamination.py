@@ -51,6 +51,32 @@ def test_texts_of_few_distinct_words_agree_with_brute_force(either_spark):
     assert rows_of(found, "key.doc_id", "item_id") == expected != []
 
 
+def test_short_items_are_found_exactly_where_they_stand_whole(either_spark):
+    chance = random.Random(2)
+    texts = [" ".join(chance.choices("ab", k=chance.randint(0, 40))) for _ in range(60)]
+    items = [" ".join(chance.choices("ab", k=size)) for size in [*range(1, 13)] * 2]
+    texts += items
+    found = find_overlaps(
+        documents(either_spark, enumerate(texts)),
+        benchmark(either_spark, enumerate(f"{item.upper()}?" for item in items)),
+    )
+    assert rows_of(found, "key.doc_id", "item_id", "matched_words") == [
+        (doc_id, item_id, len(item.split()))
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if f" {item} " in f" {text} "
+    ]
+
+
+def test_items_without_spaces_are_found_amid_other_letters(spark):
+    # These questions are made up for the test.
+    chinese, thai = "红色的盒子里有几个苹果？", "กล่องสีแดงมีส้มกี่ลูก"
+    texts = [f"a - b 请问{chinese}3个", f"ถามว่า{thai}ครับ", chinese.replace("果", "菓"), thai[:-1]]
+    items = benchmark(spark, enumerate([chinese, thai]))
+    found = find_overlaps(documents(spark, enumerate(texts)), items)
+    assert rows_of(found, "key.doc_id", *found.columns[1:]) == [(0, 0, 1, 2, 2), (1, 1, 1, 0, 0)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask finds"):
         SpacedSeeds(masks=("1111111",))
@@ -62,11 +88,14 @@ def test_odd_documents_and_items(spark, odd_docs, no_docs):
     items = benchmark(spark, rows)
     found = find_overlaps(odd_docs, items)
     assert rows_of(found, "key.doc_id", *found.columns[1:]) == [
+        (-(2**63), 4, 1, 0, 0),
         (8, 1, 20, 39_980, 39_999),
+        (8, 4, 1, 35_735, 35_735),
         (12, None, 10, 0, 9),
     ]
     kept = decontaminate(odd_docs, items)
-    clean = [row for row in ODD_ROWS if row[0] != 8 and row[1] != in_lines(prose(3, 30))]
+    leaks = ("one", in_lines(prose(3, 30)))
+    clean = [row for row in ODD_ROWS if row[0] != 8 and row[1] not in leaks]
     assert kept.columns == odd_docs.columns
     assert_same_rows(rows_of(kept, "doc_id", "text"), clean)
     assert decontaminate(odd_docs, benchmark(spark, [])).count() == len(ODD_ROWS)
